@@ -27,7 +27,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     - ``shape``: nested, paginated or flat; or unparseable or unknown, for which ``readable`` is false
     - ``has_more``, ``next_cursor`` and ``total``: the paging fields
     - ``item_count``, and ``fetched``: how many items are records, that is objects with a string id
-    - ``items``, ``item_ids``, ``item_texts``: per item its value, string id and JSON text
+    - ``items``, ``item_ids``, ``item_texts``: per item its value, and for records their id and JSON text
     - ``event_times``: per item its time in milliseconds if it is an event, else null. An event is
       a record whose id isn't empty and whose timestamp can be read.
     """
@@ -147,7 +147,7 @@ def _parsing_steps() -> tuple[list[Column], ...]:
             count_filled("item_ids").alias("fetched"),
             F.col("items"),
             F.col("item_ids"),
-            F.transform("items", lambda item: JsonValue(item).text()).alias("item_texts"),
+            F.transform("items", lambda item: JsonValue(item).unquoted()).alias("item_texts"),
             F.zip_with("items", "item_ids", event_time).alias("event_times"),
         ],
     )

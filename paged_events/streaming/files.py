@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paged_events.schemas import Table
 from paged_events.session import configure
+from paged_events.sources.page_files import NO_AGE_LIMIT
 from paged_events.sources.tables import SPLIT_BYTES, Tables
 from paged_events.storage.files import Location
 
@@ -18,8 +19,7 @@ def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch
         configure(spark)
         .readStream.schema(table.ddl)
         .option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark ignores a file that is a week older than the newest; no file is too late here.
-        .option("maxFileAge", "36500d")
+        .options(**NO_AGE_LIMIT)
         .option("recursiveFileLookup", True)
         .parquet(folder)
     )
