@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paged_events.functions.replies import FALLBACK_ENDPOINT, MAIN_ENDPOINT
 from paged_events.jobs import event_table, exports, ingest, write_queue
 from paged_events.jobs.runs import start_runs
 from paged_events.queries import catalog
@@ -74,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 def _fetch(options: argparse.Namespace) -> int:
     """Land the remaining pages of all runs from an HTTP source. Exits with 1 if a chunk failed."""
     tables, store = _open(options)
-    urls = {"feed": options.url} | ({"events": options.fallback_url} if options.fallback_url else {})
+    urls = {MAIN_ENDPOINT: options.url} | ({FALLBACK_ENDPOINT: options.fallback_url} if options.fallback_url else {})
     getter, policy = HttpGetter(urls, options.key_variable), FetchPolicy(endpoints=tuple(urls))
     positions = fetch_feeds(store, tables.runs, store.read(CHECKPOINTS), getter, policy)
     return int(FAILED in _print_counts(positions, "status"))
@@ -83,7 +84,8 @@ def _fetch(options: argparse.Namespace) -> int:
 def _run(options: argparse.Namespace) -> int:
     """Resume or explore all runs, and export the ids that they ask for. Exits with 1 if one is rejected."""
     tables, store = _open(options)
-    outcomes = start_runs(store, tables.runs, _input(tables, store, PAGES), _input(tables, store, PROBES), options.output)
+    pages, probes = _input(tables, store, PAGES), _input(tables, store, PROBES)
+    outcomes = start_runs(store, tables.runs, pages, probes, options.output)
     return int("rejected" in _print_counts(exports.publish(outcomes, f"{options.output}/outcomes"), "outcome"))
 
 
@@ -124,15 +126,15 @@ def _start_stream(options: argparse.Namespace) -> StreamJob:
 
     match options.job:
         case "pages":
-            return ingest_streams.ingest_pages(store, landing(PAGES), tables.runs, every=every)
+            return ingest_streams.ingest_pages(store, landing(PAGES), lambda: tables.runs, every=every)
         case "tasks":
             return ingest_streams.commit_tasks(store, landing(WRITE_TASKS), every=every)
         case "recent-repeats":
             return ingest_streams.drop_recent_repeats(store, landing(PAGES), every=every)
         case "chunk-progress":
-            return monitors.track_chunk_progress(store, landing(PAGES), tables.runs, every=every)
+            return monitors.track_chunk_progress(store, landing(PAGES), lambda: tables.runs, every=every)
         case "worker-rates":
-            return monitors.track_worker_rates(store, landing(REPORTS), tables.runs, every=every)
+            return monitors.track_worker_rates(store, landing(REPORTS), lambda: tables.runs, every=every)
         case "request-health":
             return monitors.track_request_health(store, landing(REQUESTS), every=every)
         case _:

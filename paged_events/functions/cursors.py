@@ -38,7 +38,8 @@ def with_cursor_fields(rows: DataFrame, cursor: str) -> DataFrame:
 
     Both base64 alphabets are read, with or without padding. No damaged cursor raises an error.
     """
-    encoded = F.when(F.col(cursor).rlike(_BASE64_TEXT), F.translate(cursor, "-_=", "+/"))
+    standard = F.replace(F.replace(cursor, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
+    encoded = F.when(F.col(cursor).rlike(_BASE64_TEXT), F.rtrim(standard, F.lit("=")))
     text = F.try_validate_utf8(F.try_to_binary(encoded, F.lit("base64")).cast("string"))
     decoded, fields = with_json(rows, text, "_cursor")
     return decoded.withColumns(

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from paged_events.functions.expressions import let
 from paged_events.session import configure
 
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_STRING_TOKEN = f'"{_STRING_CONTENT}"'
+_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER_TOKEN = r"-?[0-9][0-9.eE+-]*+"
 _LARGEST_EXACT_DOUBLE = 2.0**53
 
+# Only an object converts to this type, and it does so without being copied.
+_ANY_OBJECT = "struct<_:int>"
+
+# The JSON types, by the first letters of the SQL types that the parser gives them.
+_JSON_TYPES = "OBJE:object,ARRA:array,STRI:string,BIGI:number,DECI:number,DOUB:number,BOOL:boolean,VOID:null"
+
 
 @dataclass(frozen=True, eq=False)
 class JsonValue:
@@ -40,7 +45,7 @@ class JsonValue:
 
     def number(self) -> Column:
         """A JSON number as a double."""
-        return F.when(self.string().isNull() & ~self._is_boolean(), self._converted("double"))
+        return F.when(self.string().isNull() & ~self.unquoted().isin("true", "false"), self._converted("double"))
 
     def floored(self) -> Column:
         """The floor of a JSON number as an exact bigint; null if that needs more than 64 bits."""
@@ -56,15 +61,19 @@ class JsonValue:
         """A JSON number without a fraction, as a bigint."""
         return F.when(self._converted("double") % 1 == 0, self.floored())
 
-    def elements(self) -> Column:
-        return self._converted("array<variant>")
+    def elements(self, sql_type: str = "variant") -> Column:
+        """The elements of an array, each converted to ``sql_type`` or else null."""
+        return self._converted(f"array<{sql_type}>")
+
+    def length(self) -> Column:
+        """The number of elements of an array."""
+        return F.array_size(self.elements(_ANY_OBJECT))
 
     def members(self) -> Column:
         return self._converted("map<string,variant>")
 
     def is_object(self) -> Column:
-        # Asking for one field tests the type without copying the object.
-        return self._converted("struct<_:int>").isNotNull()
+        return self._converted(_ANY_OBJECT).isNotNull()
 
     def is_truthy(self) -> Column:
         """False for a missing value, null, false, 0 and the empty string; true for all else."""
@@ -72,21 +81,14 @@ class JsonValue:
 
     def type_name(self) -> Column:
         """One of object, array, string, number, boolean and null; SQL null for a missing value."""
-        return (
-            F.when(self.string().isNotNull(), "string")
-            .when(self.is_object(), "object")
-            .when(self._converted("array<struct<_:int>>").isNotNull(), "array")
-            .when(self._is_boolean(), "boolean")
-            .when(self._converted("double").isNotNull(), "number")
-            .when(self._converted("variant").isNotNull(), "null")
-        )
+        return F.try_element_at(F.str_to_map(F.lit(_JSON_TYPES)), F.schema_of_variant(self._alone()).substr(1, 4))
 
     def text(self) -> Column:
         """Compact JSON text with sorted keys."""
-        return F.to_json(self.variant if self.path == "$" else self._converted("variant"))
+        return F.to_json(self._alone())
 
-    def _is_boolean(self) -> Column:
-        return self.unquoted().isin("true", "false")
+    def _alone(self) -> Column:
+        return self.variant if self.path == "$" else self._converted("variant")
 
     def _converted(self, sql_type: str) -> Column:
         return F.try_variant_get(self.variant, self.path, sql_type)
@@ -125,13 +127,6 @@ def canonical_text(text: Column) -> Column:
     return F.when(text.rlike(r"\.(?:[0-9]+E|0(?![0-9]))"), F.array_join(respelled, "")).otherwise(text)
 
 
-def skeleton_text(text: Column) -> Column:
-    """JSON text with all strings emptied and all numbers set to 0: its keys and types alone."""
-    key = rf"{_STRING_TOKEN}\s*+:"
-    no_strings = F.regexp_replace(text, f'({key})|("){_STRING_CONTENT}(")', "$1$2$3")
-    return F.regexp_replace(no_strings, rf'\G(?<kept>(?:{_STRING_TOKEN}|[^"0-9-]++)*+){_NUMBER_TOKEN}', "${kept}0")
-
-
 def _parse_to_end(text: Column) -> Column:
     """An array that holds the VARIANT ``[value, seal]`` if ``text`` is JSON and is empty otherwise.
 

@@ -15,6 +15,10 @@ DENIED = (401, 403)
 THROTTLED = 429
 FIRST_SERVER_ERROR = 500
 
+# The endpoint that workers start with, and the one that they turn to when it denies them.
+MAIN_ENDPOINT = "feed"
+FALLBACK_ENDPOINT = "events"
+
 # The client's policy: attempts per page, the limits of its doubling back-off, its timeout, and
 # the margin that it adds when it waits for a quota to reset.
 MAX_ATTEMPTS = 8

@@ -28,7 +28,7 @@ def insert_events(transaction: Transaction, copies: DataFrame, order: Sequence[s
     The rows keep the columns of ``copies``, which tell where each came from. Their number is
     reported in the commit.
     """
-    if transaction.holds(EVENTS):
+    if transaction.commit.folders_of(EVENTS):
         new = absent_events(copies, transaction.read(EVENTS), order)
     else:
         new = first_per_key(copies, ["event_id"], order)
@@ -39,8 +39,8 @@ def insert_events(transaction: Transaction, copies: DataFrame, order: Sequence[s
 
 def events_marked_new(store: Store, since: Commit) -> DataFrame:
     """The event table with ``is_new``: whether a row was added after the given commit."""
-    old = since.folders.get(EVENTS.name, [])
-    current = store.last_commit().folders.get(EVENTS.name, [])
+    old = since.folders_of(EVENTS)
+    current = store.last_commit().folders_of(EVENTS)
     if current[: len(old)] != old:
         raise ValueError(f"the event table was rewritten after commit {since.number}")
     before, added = (read_folders(store.spark, folders, EVENTS.ddl) for folders in (old, current[len(old) :]))
@@ -70,7 +70,7 @@ def compact_events(store: Store) -> DataFrame:
 
 def read_event_day(store: Store, day: int) -> DataFrame:
     """The events of one UTC day. Of the compacted part of the table, only that day's folder is opened."""
-    folders = store.last_commit().folders.get(EVENTS.name, [])
+    folders = store.last_commit().folders_of(EVENTS)
     if folders:
         oldest = Location(store.spark, folders[0])
         day_folders = [name for name in oldest.child_names() if name.startswith("event_day=")]

@@ -1,7 +1,6 @@
 """Files that leave the service. Each export is a new edition of its folder; nothing is sent anywhere."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paged_events.operators.keyed import without_repeats
 from paged_events.operators.ordered import row_no, scan_in_order
@@ -30,10 +29,9 @@ def export_ids(events: DataFrame, folder: str) -> int:
     return events.count()
 
 
-def export_ids_by_feed(events: DataFrame, folder: str) -> DataFrame:
-    """Like `export_ids`, into one subfolder ``feed_id=N`` per feed. Returns each feed's ``exported`` count."""
+def export_ids_by_feed(events: DataFrame, folder: str) -> None:
+    """Like `export_ids`, into one subfolder ``feed_id=N`` per feed."""
     _write_sorted_lines(events.select("feed_id", "event_id"), folder, subfolders="feed_id")
-    return events.groupBy("feed_id").agg(F.count("*").alias("exported"))
 
 
 def export_line_numbers(events: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Both loads parse each page once, keep the parsed pages as a scratch table, and d
 events and the new checkpoints from it. One commit then makes both visible.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from paged_events.functions.cursors import time_token
 from paged_events.jobs.event_table import insert_events
 from paged_events.operators.chunk_state import PAGE_FACTS, advance_checkpoints, summarize_chunks, with_inserted_counts
 from paged_events.operators.clipping import KEPT_EVENT_COLUMNS, judge_pages, kept_events
-from paged_events.operators.keyed import join_summary
 from paged_events.operators.pages import parse_pages, rejects
 from paged_events.plans.checkpoints import reconcile, unfinished
 from paged_events.plans.chunks import with_planned_bounds
@@ -36,7 +37,7 @@ QUARANTINE = Table(
 
 def load_pages(store: Store, pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Ingest all pages of planned chunks, wherever their checkpoints stand. Returns the events added."""
-    judged = judged_for_writing(with_planned_bounds(pages, runs))
+    judged = _judged_for_writing(with_planned_bounds(pages, runs))
     with store.transaction() as transaction, scratch_table(judged) as parsed:
         checkpoints = reconcile(transaction.read(CHECKPOINTS), runs).drop("origin")
         return _write_pages(transaction, parsed, checkpoints, resumed=False)
@@ -48,15 +49,17 @@ def resume_runs(store: Store, pages: DataFrame, runs: DataFrame) -> DataFrame:
     Completed chunks read nothing. The others read from the page of their saved cursor through the
     next page that ends them; the pages before that cursor aren't parsed.
     """
-    with store.transaction() as transaction:
+    with store.transaction() as transaction, ExitStack() as scratch:
         checkpoints = materialize(reconcile(transaction.read(CHECKPOINTS), runs).drop("origin"))
         chunks = unfinished(checkpoints).join(valid_ingest_runs(runs).select("run_id"), "run_id")
-        onward = join_summary(pages, _first_pages(pages, chunks), CHUNK_KEY)
-        with scratch_table(judged_for_writing(onward.where(F.col("page_seq") >= F.col("first_seq")))) as parsed:
-            ends = parsed.where("ends_chunk").groupBy(*CHUNK_KEY).agg(F.min("page_seq").alias("last_seq"))
-            marked = parsed.join(materialize(ends), list(CHUNK_KEY), "left")
-            read = marked.where(F.isnull("last_seq") | (F.col("page_seq") <= F.col("last_seq")))
-            return _write_pages(transaction, read, checkpoints, resumed=True)
+        starts = scratch.enter_context(scratch_table(_first_pages(pages, chunks)))
+        onward = pages.join(starts, list(CHUNK_KEY)).where(F.col("page_seq") >= F.col("first_seq"))
+        parsed = scratch.enter_context(scratch_table(_judged_for_writing(onward)))
+
+        ends = parsed.where("ends_chunk").groupBy(*CHUNK_KEY).agg(F.min("page_seq").alias("last_seq"))
+        marked = parsed.join(materialize(ends), list(CHUNK_KEY), "left")
+        read = marked.where(F.isnull("last_seq") | (F.col("page_seq") <= F.col("last_seq")))
+        return _write_pages(transaction, read, checkpoints, resumed=True)
 
 
 def save_reconciled_checkpoints(store: Store, runs: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def quarantine(store: Store, pages: DataFrame) -> DataFrame:
         return transaction.append(QUARANTINE, new)
 
 
-def judged_for_writing(bounded_pages: DataFrame) -> DataFrame:
+def _judged_for_writing(bounded_pages: DataFrame) -> DataFrame:
     """Parse and judge pages that carry their chunk's bounds, keeping only what a write needs."""
     return judge_pages(parse_pages(bounded_pages)).select(*KEPT_EVENT_COLUMNS, "item_texts", *PAGE_FACTS)
 
@@ -96,4 +99,5 @@ def _first_pages(pages: DataFrame, chunks: DataFrame) -> DataFrame:
     fallback = F.when(F.isnotnull("next_cursor"), time_token(F.col("last_ts")))
     cursors = chunks.select(*CHUNK_KEY, "start_ms", "end_ms", "next_cursor", fallback.alias("fallback"))
     first_seq = F.coalesce(first_answer_to("next_cursor"), first_answer_to("fallback"), F.min("page_seq"))
-    return pages.join(cursors, list(CHUNK_KEY)).groupBy(*CHUNK_KEY, "start_ms", "end_ms").agg(first_seq.alias("first_seq"))
+    candidates = pages.join(cursors, list(CHUNK_KEY))
+    return candidates.groupBy(*CHUNK_KEY, "start_ms", "end_ms").agg(first_seq.alias("first_seq"))

@@ -46,7 +46,9 @@ def start_runs(store: Store, runs: DataFrame, pages: DataFrame, probes: DataFram
 
     feeds = outcomes.where("exports").select("feed_id").distinct()
     handed_over = join_summary(store.read(EVENTS), feeds, ["feed_id"], "left_semi")
-    exported = export_ids_by_feed(handed_over, f"{output}/{EVENT_IDS_FOLDER}")
+    if not outcomes.where("exports").isEmpty():
+        export_ids_by_feed(handed_over, f"{output}/{EVENT_IDS_FOLDER}")
+    exported = handed_over.groupBy("feed_id").agg(F.count("*").alias("exported"))
     return (
         join_summary(outcomes, exported, ["feed_id"], "left")
         .join(report.groupBy("run_id").agg(F.count("*").alias("probes")), "run_id", "left")

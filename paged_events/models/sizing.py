@@ -100,7 +100,8 @@ def _worker_behaviour(reports: DataFrame, settings: DataFrame) -> DataFrame:
 def _run_seconds(workers: Column, page_size: Column) -> Column:
     # A worker only learns that it is done from a page that crosses its bound, hence the further page.
     pages_each = (F.floor(F.col("expected_events") / workers / page_size) + 1.0).cast("double")
-    fetch_ms = F.greatest("base_ms", F.lit(1.0)) + F.greatest(F.col("ms_per_kb") * F.col("kb_per_item"), F.lit(0.0)) * page_size
+    fetch_ms_per_item = F.greatest(F.col("ms_per_kb") * F.col("kb_per_item"), F.lit(0.0))
+    fetch_ms = F.greatest("base_ms", F.lit(1.0)) + fetch_ms_per_item * page_size
     write_ms = F.greatest("write_ms_per_item", F.lit(0.0)) * page_size
     working_ms = (workers - 1.0) * WORKER_LAUNCH_MS + (pages_each - 1) * F.greatest(fetch_ms, write_ms)
     waiting_ms = F.floor((pages_each * workers - 1) / F.col("quota")) * F.col("quota_window_ms").cast("double")

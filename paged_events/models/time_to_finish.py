@@ -73,7 +73,8 @@ def _run_totals(reports: DataFrame) -> DataFrame:
     state = F.struct(*(value.alias(name) for name, value in counters.items()))
     states = without_repeats(reports, REPORTS).select(*CHUNK_KEY, *REPORT_ORDER, state.alias("state"))
     changes = scan_in_order(states, CHUNK_KEY, REPORT_ORDER, before=previous(F.col("state")))
-    totals = {name: running_sum(F.col("state")[name] - F.coalesce(F.col("before")[name], F.lit(0))) for name in counters}
+    now, before = F.col("state"), F.col("before")
+    totals = {name: running_sum(now[name] - F.coalesce(before[name], F.lit(0))) for name in counters}
     return scan_in_order(changes, ["run_id"], REPORT_ORDER, report_count=row_no(), **totals)
 
 

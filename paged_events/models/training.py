@@ -1,6 +1,7 @@
 """What the learned models share: their feature vectors and the way they are saved."""
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from paged_events.storage.editions import next_edition
 from paged_events.storage.files import Location
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Backtest:
@@ -52,4 +55,5 @@ def save_model(
     model.save(model_path)
     (edition / "card.json").write_text(json.dumps({"features": list(features), "quality": dict(quality)}, indent=1))
     (edition / "_SUCCESS").write_text("")
+    _log.info("saved a model with %s to %s", quality, model_path)
     return model_path

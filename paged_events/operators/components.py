@@ -40,7 +40,8 @@ def _merge_within_batches(edges: DataFrame) -> DataFrame:
                     parents[high] = low
             yield pa.record_batch([list(parents), [root(parents, node) for node in parents]], schema=batch.schema)
 
-    return edges.mapInArrow(merge, edges.schema)
+    # Sorted, a task that is run again after a lost executor sees the same batches and gives the same edges.
+    return edges.sortWithinPartitions("parent", "node").mapInArrow(merge, edges.schema)
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    neighbours = _both_directions(edges).groupBy("node").agg(F.min("parent").alias("least"), F.count("*").alias("degree"))
+    by_node = _both_directions(edges).groupBy("node")
+    neighbours = by_node.agg(F.min("parent").alias("least"), F.count("*").alias("degree"))
     return neighbours.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 

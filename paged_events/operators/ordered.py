@@ -89,25 +89,43 @@ def scan_in_order(
         rows = materialize(rows.withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
         order = [*order, _TIE_BREAK]
 
-    block = _block_of_row(rows, keys, order)
-    if block is None:
+    cuts = _sample_cuts(rows, keys, order)
+    if cuts is None:
         window = _window(keys, order, descending)
         return rows.select(*given, *(_within(window, column).alias(name) for name, column in columns.items()))
 
-    blocked = rows.withColumn(_BLOCK, block)
     # At most two rows per cut, and the number of cuts is bounded by the number of shuffle partitions.
-    carried = F.broadcast(_carried_into_blocks(blocked, keys, order, descending, columns))
+    carried = _carried_into_blocks(cuts.with_blocks(rows.where(cuts.in_large_group)), keys, order, descending, columns)
     window = _window([*keys, _BLOCK], order, descending)
-    scanned = blocked.withColumns({name: _within(window, column) for name, column in columns.items()})
+    scanned = cuts.with_blocks(rows).withColumns({name: _within(window, column) for name, column in columns.items()})
     merged = (column.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, column in columns.items())
-    return scanned.join(carried, [*keys, _BLOCK], "left").select(*given, *merged)
+    return scanned.join(F.broadcast(carried), [*keys, _BLOCK], "left").select(*given, *merged)
 
 
-def _block_of_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises along the order of a large group and is null in the other groups.
+@dataclass(frozen=True, eq=False)
+class _Cuts:
+    """Where large groups are cut: a constant array of ``count`` ascending values of ``position``."""
 
-    Returns None if no group is large.
-    """
+    positions: Column
+    count: int
+    position: Column
+    in_large_group: Column
+
+    def with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Number each row of a large group by the cuts at or before it. All other rows get block 0.
+
+        This is a binary search with one projection per step, which keeps it in generated code.
+        """
+        rows = rows.withColumns({"_position": F.when(self.in_large_group, self.position), _BLOCK: F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            further = F.col(_BLOCK) + (1 << bit)
+            passed = F.get(self.positions, further - 1) <= F.col("_position")
+            rows = rows.withColumn(_BLOCK, F.when(passed, further).otherwise(F.col(_BLOCK)))
+        return rows.drop("_position")
+
+
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Cuts that leave no group much more than a task's share of the rows; None if no group needs any."""
     spark = rows.sparkSession
     row_count = rows.count()
     most_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(spark)
@@ -121,6 +139,7 @@ def _block_of_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
     group = F.xxhash64(F.lit(0), *keys)
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
+    # The sample has about stride * most_blocks rows, whatever the size of the input.
     sample = rows.select(group.alias("group"), position.alias("position")).sample(stride / block_rows, seed=0)
     numbered = sample.withColumn("no", F.row_number().over(Window.partitionBy("group").orderBy("position")))
     cuts = numbered.where(F.col("no") % stride == 0).orderBy("position").limit(2 * most_blocks).collect()
@@ -130,17 +149,7 @@ def _block_of_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     positions = F.from_json(
         F.lit(json.dumps([cut.position.asDict() for cut in cuts])), ArrayType(sample.schema["position"].dataType)
     )
-    return F.when(group.isin({cut.group for cut in cuts}), _count_at_or_below(positions, len(cuts), position))
-
-
-def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search in a constant array."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(length.bit_length()))))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count),
-    )
+    return _Cuts(positions, len(cuts), position, group.isin({cut.group for cut in cuts}))
 
 
 def _carried_into_blocks(
@@ -160,8 +169,7 @@ def _carried_into_blocks(
         return column.aggregate(F.col(name)).over(frame).alias(f"_carried_{name}")
 
     return (
-        blocked.where(F.col(_BLOCK).isNotNull())
-        .groupBy(*keys, _BLOCK)
+        blocked.groupBy(*keys, _BLOCK)
         .agg(*(summary(column).alias(name) for name, column in columns.items()))
         .select(*keys, _BLOCK, *(carried(name, column) for name, column in columns.items()))
     )

@@ -122,32 +122,39 @@ def _parsing_steps() -> tuple[list[Column], ...]:
             meta["total"].whole_number().alias("total"),
         )
 
-    def event_time(item: Column, item_id: Column) -> Column:
-        return F.when(item_id != "", epoch_ms(JsonValue(item)["timestamp"]))
+    def event_time(record: Column) -> Column:
+        return F.when(F.length(record.id) > 0, epoch_ms(JsonValue(record.timestamp)))
+
+    def items_as(sql_type: str) -> Column:
+        return F.coalesce(data["data"].elements(sql_type), data.elements(sql_type), F.array())
 
     nested, direct = F.col("_nested").isNotNull(), F.col("_direct").isNotNull()
     unreadable_shape = F.when(body.variant.isNull(), "unparseable").otherwise("unknown")
     return (
-        [data["data"].elements().alias("_nested"), data.elements().alias("_direct")],
+        [
+            data["data"].length().alias("_nested"),
+            data.length().alias("_direct"),
+            # Only a JSON string converts to binary, so any other id is null.
+            items_as("struct<id:binary,timestamp:variant>").alias("_records"),
+        ],
         [
             F.when(nested, envelope("nested", data["pagination"], data["meta"]))
             .when(direct & body["pagination"].is_object(), envelope("paginated", body["pagination"], body["meta"]))
             .when(direct, envelope("flat", body, body["meta"]))
             .alias("_envelope"),
-            F.coalesce("_nested", "_direct", F.array()).alias("items"),
+            F.col("_records.id").cast("array<string>").alias("item_ids"),
         ],
-        [F.transform("items", lambda item: JsonValue(item)["id"].string()).alias("item_ids")],
         [
             F.coalesce("_envelope.shape", unreadable_shape).alias("shape"),
             F.col("_envelope").isNotNull().alias("readable"),
             F.coalesce("_envelope.has_more", F.lit(False)).alias("has_more"),
             F.col("_envelope.next_cursor"),
             F.col("_envelope.total"),
-            F.size("items").cast("bigint").alias("item_count"),
+            F.coalesce("_nested", "_direct", F.lit(0)).cast("bigint").alias("item_count"),
             count_filled("item_ids").alias("fetched"),
-            F.col("items"),
+            items_as("variant").alias("items"),
             F.col("item_ids"),
-            F.transform("items", lambda item: JsonValue(item).unquoted()).alias("item_texts"),
-            F.zip_with("items", "item_ids", event_time).alias("event_times"),
+            items_as("string").alias("item_texts"),
+            F.transform("_records", event_time).alias("event_times"),
         ],
     )

@@ -55,7 +55,8 @@ def coverage_gaps(checkpoints: DataFrame, runs: DataFrame) -> DataFrame:
     # Counting all time outside the wanted range as read leaves only gaps inside it.
     before = F.struct(F.lit(MIN_LONG).alias("start_ms"), F.min("start_ms").alias("end_ms"))
     after = F.struct(F.max("end_ms").alias("start_ms"), F.lit(MAX_LONG).alias("end_ms"))
-    unwanted = ranges.groupBy("feed_id").agg(F.array(before, after).alias("outside")).select("feed_id", F.inline("outside"))
+    outside = ranges.groupBy("feed_id").agg(F.array(before, after).alias("sides"))
+    unwanted = outside.select("feed_id", F.inline("sides"))
 
     swept = scan_in_order(
         read.unionByName(unwanted), ["feed_id"], ["start_ms"], gap_start_ms=max_before(F.col("end_ms"))

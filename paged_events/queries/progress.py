@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paged_events.jobs import exports
 from paged_events.reports import logs, progress
+from paged_events.schemas import WRITE_TASKS
 from paged_events.sources.tables import Tables
 from paged_events.storage.scratch import new_folder
 
@@ -14,6 +15,17 @@ def progress_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return exports.publish(progress.snapshots(tables.reports, tables.runs), new_folder(spark, "snapshots"), "json")
 
 
+def run_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The few whole numbers that a health check needs of each run."""
+    tables = Tables(spark, folder)
+    return progress.health(progress.snapshots(tables.reports, tables.runs))
+
+
+def write_queue_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's queued writes, and whether they are so many that its workers have to pause."""
+    return progress.queue_backlog(Tables(spark, folder).read(WRITE_TASKS))
+
+
 def progress_log(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's totals, throughput and time to finish, every fifteen seconds while reports come in."""
     tables = Tables(spark, folder)

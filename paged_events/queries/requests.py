@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paged_events.reports import requests
+from paged_events.schemas import REQUESTS
 from paged_events.sources.tables import Tables
 
 
 def decode_cursors(spark: SparkSession, folder: str) -> DataFrame:
     """The feed position and expiry in each request's cursor, null where the cursor is damaged."""
-    return requests.request_cursors(Tables(spark, folder).requests)
+    return requests.request_cursors(Tables(spark, folder).read_for_parsing(REQUESTS))
 
 
 def request_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +17,16 @@ def request_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return requests.retry_outcomes(Tables(spark, folder).requests)
 
 
+def retry_backoff_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each retry waited as long as its back-off and the source's headers asked."""
+    return requests.backoff_audit(Tables(spark, folder).requests)
+
+
+def endpoint_fallbacks(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs that were denied or used the fallback endpoint, and how the latency of their pages changed."""
+    return requests.endpoint_fallbacks(Tables(spark, folder).requests)
+
+
 def cursor_recovery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a worker went on at the same place after each refused cursor, or reread or skipped events."""
     return requests.cursor_recoveries(Tables(spark, folder).requests)

@@ -4,7 +4,7 @@ FROM (
     SELECT run_id,
         count(p.start_ms) AS planned_chunks,
         count(s.start_ms) AS saved_chunks,
-        count(*) FILTER (p.start_ms IS DISTINCT FROM s.start_ms OR p.end_ms IS DISTINCT FROM s.end_ms) AS differing_chunks,
+        count(*) FILTER ((p.start_ms = s.start_ms AND p.end_ms = s.end_ms) IS NOT TRUE) AS differing_chunks,
         CASE
             WHEN saved_chunks = 0 THEN 'fresh'
             WHEN saved_chunks <> planned_chunks THEN 'count_changed'

@@ -16,6 +16,7 @@ WITH busy AS (
     JOIN busy USING (feed_id)
     GROUP BY ALL
 )
-SELECT feed_id, first_hour * 3600000 AS start_ms, next_hour * 3600000 AS end_ms, weight::DOUBLE / active_days AS expected_events
+SELECT feed_id, first_hour * 3600000 AS start_ms, next_hour * 3600000 AS end_ms,
+    weight::DOUBLE / active_days AS expected_events
 FROM weighed
 WHERE weight >= 20 * active_days

@@ -1,5 +1,6 @@
 -- Each run's repeated deliveries by their distance from the copy before.
-SELECT run_id, cause, count(*) AS repeats, count(DISTINCT event_id) AS event_count, count(*) FILTER (moved) AS time_changed
+SELECT run_id, cause, count(*) AS repeats, count(DISTINCT event_id) AS event_count,
+    count(*) FILTER (moved) AS time_changed
 FROM (
     SELECT run_id, event_id, timestamp_ms <> lag(timestamp_ms) OVER same_id AS moved,
         CASE

@@ -21,6 +21,9 @@ WITH RECURSIVE answers AS (
     WHERE NOT w.ends_chunk AND NOT list_contains(w.trail, l.page_seq)
 )
 SELECT run_id, chunk_no, len(trail) - 1 AS hop, page_seq,
-    CASE WHEN ends_chunk THEN 'ended' WHEN next_seq IS NULL THEN 'no_page' WHEN list_contains(trail, next_seq) THEN 'loop' END
-        AS stop_reason
+    CASE
+        WHEN ends_chunk THEN 'ended'
+        WHEN next_seq IS NULL THEN 'no_page'
+        WHEN list_contains(trail, next_seq) THEN 'loop'
+    END AS stop_reason
 FROM walk

@@ -19,6 +19,10 @@ SELECT run_id, page_count, unreadable_pages, count(fate) AS item_count,
     count(*) FILTER (fate = 'already_stored') AS already_stored,
     count(*) FILTER (fate = 'duplicates') AS duplicates,
     count(*) FILTER (fate = 'inserted') AS inserted
-FROM (SELECT run_id, count(*) AS page_count, count(*) FILTER (NOT readable) AS unreadable_pages FROM parsed_pages GROUP BY ALL)
+FROM (
+    SELECT run_id, count(*) AS page_count, count(*) FILTER (NOT readable) AS unreadable_pages
+    FROM parsed_pages
+    GROUP BY run_id
+)
 LEFT JOIN fates USING (run_id)
 GROUP BY ALL

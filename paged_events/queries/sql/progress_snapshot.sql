@@ -13,7 +13,8 @@ SELECT run_id,
     if(throughput_eps > 0, greatest(target - total_inserted, 0) / throughput_eps, NULL) AS eta_seconds,
     (epoch_us(max(reported_at)) - epoch_us(started_at)) / 1e6 AS uptime_seconds,
     coalesce(
-        list(struct_pack(chunk_no, fetched_count, inserted_count, status) ORDER BY chunk_no) FILTER (chunk_no IS NOT NULL),
+        list(struct_pack(chunk_no, fetched_count, inserted_count, status) ORDER BY chunk_no)
+            FILTER (chunk_no IS NOT NULL),
         []
     ) AS workers
 FROM (SELECT *, coalesce(target_events, 3000000) AS target FROM ingest_runs)

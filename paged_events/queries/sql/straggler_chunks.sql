@@ -1,7 +1,8 @@
 -- Each worker's duration against its run's lower median.
 WITH timed AS (
     SELECT *, epoch_us(reported_at) // 1000 - epoch_us(started_at) // 1000 AS elapsed_ms,
-        elapsed_ms - lag(elapsed_ms, 1, 0) OVER (PARTITION BY run_id, chunk_no ORDER BY reported_at, report_id) AS silence_ms
+        elapsed_ms - lag(elapsed_ms, 1, 0) OVER (PARTITION BY run_id, chunk_no ORDER BY reported_at, report_id)
+            AS silence_ms
     FROM (SELECT DISTINCT * FROM progress_reports)
     JOIN ingest_runs USING (run_id)
 ), workers AS (

@@ -1,5 +1,6 @@
 -- The successful requests whose page didn't land within 45 seconds.
-SELECT DISTINCT request_id, run_id, chunk_no, page_seq, sent_at, run_id IN (SELECT run_id FROM raw_pages) AS run_has_pages
+SELECT DISTINCT request_id, run_id, chunk_no, page_seq, sent_at,
+    run_id IN (SELECT run_id FROM raw_pages) AS run_has_pages
 FROM http_requests r
 WHERE http_status BETWEEN 200 AND 299 AND NOT EXISTS (
     FROM raw_pages p

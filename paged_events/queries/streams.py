@@ -37,7 +37,7 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     store = tables.open_store(new_folder(spark, "streamed-load"), EVENTS)
     before = store.last_commit()
-    ingest.ingest_pages(store, _stream(tables, PAGES), tables.runs).wait()
+    ingest.ingest_pages(store, _stream(tables, PAGES), lambda: tables.runs).wait()
     return events_marked_new(store, before).drop("ingested_at")
 
 
@@ -59,14 +59,14 @@ def stream_dedup_recent(spark: SparkSession, folder: str) -> DataFrame:
 def stream_chunk_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Each chunk's progress, kept current from the stream of pages, and whether all its pages are there."""
     tables, store = Tables(spark, folder), Store(spark, new_folder(spark, "chunk-progress"))
-    monitors.track_chunk_progress(store, _stream(tables, PAGES), tables.runs).wait()
-    return store.read(monitors.CHUNK_PROGRESS)
+    monitors.track_chunk_progress(store, _stream(tables, PAGES), lambda: tables.runs).wait()
+    return monitors.current_chunk_progress(store)
 
 
 def stream_throughput_ema(spark: SparkSession, folder: str) -> DataFrame:
     """Each worker's smoothed insert rate, kept current from the stream of reports."""
     tables, store = Tables(spark, folder), Store(spark, new_folder(spark, "worker-rates"))
-    monitors.track_worker_rates(store, _stream(tables, REPORTS), tables.runs).wait()
+    monitors.track_worker_rates(store, _stream(tables, REPORTS), lambda: tables.runs).wait()
     return monitors.current_worker_rates(store)
 
 

@@ -67,7 +67,8 @@ def funnel(pages: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
         kept_events(judged).select("event_id", *ARRIVAL_ORDER).join(stored, "event_id", "left_anti")
     )
     new = new_copies.groupBy("run_id").agg(F.count("*").alias("new"))
-    winners = first_per_key(new_copies, ["event_id"], ARRIVAL_ORDER).groupBy("run_id").agg(F.count("*").alias("inserted"))
+    first_copies = first_per_key(new_copies, ["event_id"], ARRIVAL_ORDER)
+    winners = first_copies.groupBy("run_id").agg(F.count("*").alias("inserted"))
     return (
         before_lookup.join(new, "run_id", "left")
         .join(winners, "run_id", "left")

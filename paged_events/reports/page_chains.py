@@ -94,7 +94,8 @@ def cursor_walks(pages: DataFrame, runs: DataFrame) -> DataFrame:
     node_key = [*CHUNK_KEY, "node"]
     last_nodes = visited.groupBy(*CHUNK_KEY).agg(F.max_by("node", "hop").alias("node"))
     stops = last_nodes.join(links, node_key).select(*node_key, reason.alias("stop_reason"))
-    return visited.join(stops, node_key, "left").select(*CHUNK_KEY, "hop", F.col("node").alias("page_seq"), "stop_reason")
+    walks = visited.join(stops, node_key, "left")
+    return walks.select(*CHUNK_KEY, "hop", F.col("node").alias("page_seq"), "stop_reason")
 
 
 def _lost_ids(in_sequence: DataFrame) -> DataFrame:

@@ -1,56 +1,48 @@
 """What is inside the schemaless payloads, and where copies of one event disagree."""
 
 import json
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.functions.expressions import let
-from paged_events.functions.json_values import JsonValue, canonical_text, is_json, skeleton_text, with_json
+from paged_events.functions.json_values import JsonValue, canonical_text, with_json
 from paged_events.functions.timestamps import event_day
 from paged_events.operators.keyed import join_summary
 from paged_events.operators.pages import explode_events, parse_pages
-from paged_events.session import configure
-from paged_events.storage.scratch import materialize
+from paged_events.storage.scratch import materialize, scratch_table
 
 
 def conflicts(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered ids whose copies, the stored one included, differ as JSON values, and in which keys."""
-    copies = explode_events(parse_pages(pages), payload=True)
-    delivered = materialize(copies.select("event_id", canonical_text(F.col("payload")).alias("version")).distinct())
-    parsed, payload = with_json(stored.join(delivered, "event_id", "left_semi"), "payload")
-    stored_version = F.when(payload.is_object(), let(payload.text(), canonical_text))
-    stored_versions = materialize(parsed.select("event_id", stored_version.alias("version")))
-
-    versions = delivered.unionByName(stored_versions.where(F.isnotnull("version"))).distinct()
-    disputed = materialize(
-        versions.groupBy("event_id").agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
-    )
-    members = versions.join(disputed, "event_id").select(
-        "event_id", "versions", F.explode(JsonValue(F.parse_json("version")).members())
+    with scratch_table(explode_events(parse_pages(pages), payload=True).select("event_id", "payload")) as copies:
+        versions = materialize(_versions_of_repeated_ids(copies, stored))
+    disputed = versions.groupBy("event_id").agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
+    event = ("event_id", "versions", "is_stored")
+    members = join_summary(versions, disputed, ["event_id"]).select(
+        *event, F.explode(JsonValue(F.parse_json("version")).members())
     )
     differs = (F.count("*") < F.col("versions")) | (F.min("value") != F.max("value"))
-    differing = (
+    return (
         members.withColumn("value", let(JsonValue(F.col("value")).text(), canonical_text))
-        .groupBy("event_id", "versions", "key")
+        .groupBy(*event, "key")
         .agg(differs.alias("differs"))
-        .groupBy("event_id", "versions")
-        .agg(F.sort_array(F.collect_list(F.when(F.col("differs"), F.col("key")))).alias("differing_keys"))
+        .where("differs")
+        .groupBy(*event)
+        .agg(F.sort_array(F.collect_list("key")).alias("differing_keys"))
     )
-    marked = differing.join(stored_versions.select("event_id", F.lit(True).alias("found")), "event_id", "left")
-    return marked.select("event_id", "versions", F.isnotnull("found").alias("is_stored"), "differing_keys")
 
 
 def schema_profile(events: DataFrame) -> DataFrame:
     """Every path and JSON type in the payloads, to any depth, with the events and feeds that have it.
 
-    Paths are JSON pointers from the root ``$``, with ``*`` for any array index. Payloads are first
-    reduced to their keys and types and counted, so only each feed's distinct layouts are walked.
+    Paths are JSON pointers from the root ``$``, with ``*`` for any array index.
     """
-    layouts = _with_layouts(events).groupBy("feed_id", "layout").agg(F.count("*").alias("events"))
     return (
-        layouts.select("feed_id", "events", F.inline_outer(_typed_paths(F.col("layout"))))
+        _path_counts(events)
         .groupBy("path", "json_type")
         .agg(F.sum("events").alias("event_count"), F.count_distinct("feed_id").alias("feed_count"))
     )
@@ -79,34 +71,45 @@ def schema_drift(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_layouts(events: DataFrame) -> DataFrame:
-    """Add ``layout``: the payload without its values, or null if it isn't JSON."""
-    configure(events.sparkSession)
-    return events.withColumn("layout", F.when(is_json(F.col("payload")), skeleton_text(F.col("payload"))))
-
-
-def _typed_paths(layout: Column) -> Column:
-    """The distinct pairs of path and type in a JSON text. Built-in functions can't recurse, so Python does."""
-
-    @F.arrow_udf("array<struct<path:string,json_type:string>>")
-    def walk(texts: pa.Array) -> pa.Array:
-        type_names = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
-
-        def pairs(text: str | None) -> list[tuple[str, str]]:
-            if text is None:
-                return [("$", "invalid")]
-            found, pending = set(), [("$", json.loads(text))]
-            while pending:
-                path, value = pending.pop()
-                found.add((path.encode(errors="replace").decode(), type_names[type(value)]))
+def _versions_of_repeated_ids(copies: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct contents of the ids that came twice or are stored. The other copies aren't compared."""
+    counts = copies.groupBy("event_id").count()
+    looked_up = counts.join(stored.select("event_id", "payload"), "event_id", "left")
+    repeated = materialize(
+        looked_up.withColumn("is_stored", F.isnotnull("payload")).where(F.col("is_stored") | (F.col("count") > 1))
+    )
+    parsed, payload = with_json(repeated, "payload")
+    stored_copies = parsed.where(payload.is_object()).select("event_id", "is_stored", payload.text().alias("payload"))
+    texts = copies.join(repeated.select("event_id", "is_stored"), "event_id").unionByName(stored_copies)
+    return texts.select("event_id", "is_stored", let(F.col("payload"), canonical_text).alias("version")).distinct()
+
+
+def _path_counts(events: DataFrame) -> DataFrame:
+    """Per Arrow batch, feed, path and type, the number of events. Built-in functions can't recurse, so Python does."""
+
+    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+        # NaN and Infinity aren't JSON; int refuses them.
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
+
+        def typed_paths(text: str) -> set[tuple[str, str]]:
+            try:
+                values = [("$", decoder.decode(text))]
+            except (ValueError, RecursionError):
+                return {("$", "invalid")}
+            for path, value in values:
                 if isinstance(value, list):
-                    pending.extend((f"{path}/*", element) for element in value)
+                    values += [(f"{path}/*", element) for element in value]
                 elif isinstance(value, dict):
-                    for key, member in value.items():
-                        pending.append((f"{path}/{key.replace('~', '~0').replace('/', '~1')}", member))
-            return list(found)
-
-        pair_type = pa.struct([("path", pa.string()), ("json_type", pa.string())])
-        return pa.array([pairs(text) for text in texts.to_pylist()], pa.list_(pair_type))
-
-    return walk(layout)
+                    values += [(f"{path}/{key.replace('~', '~0').replace('/', '~1')}", value[key]) for key in value]
+            return {(path, names[type(value)]) for path, value in values}
+
+        for batch in batches:
+            rows = zip(batch["feed_id"].to_pylist(), batch["payload"].to_pylist(), strict=True)
+            counts = Counter((feed_id, *pair) for feed_id, text in rows for pair in typed_paths(text))
+            feed_ids, paths, types = zip(*counts, strict=True)
+            paths = pa.array([path.encode(errors="replace") for path in paths], pa.string())
+            yield pa.record_batch({"feed_id": feed_ids, "path": paths, "json_type": types, "events": counts.values()})
+
+    schema = "feed_id bigint, path string, json_type string, events bigint"
+    return events.select("feed_id", "payload").mapInArrow(count_paths, schema)

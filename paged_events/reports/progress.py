@@ -9,7 +9,7 @@ from paged_events.operators.keyed import join_summary, last_per_key, without_rep
 from paged_events.operators.ordered import group_sum, previous, row_no, running_sum, scan_in_order
 from paged_events.operators.ranks import nearest_rank_percentile, with_ranks
 from paged_events.operators.smoothing import final_average, with_moving_average, without_noise
-from paged_events.schemas import CHUNK_KEY, COMPLETED, FAILED, REPORT_ORDER, REPORTS, RUNNING
+from paged_events.schemas import CHUNK_KEY, COMPLETED, FAILED, REPORT_ORDER, REPORTS, RUNNING, WRITE_TASKS
 
 # The time between two lines of a run's progress log.
 TICK_SECONDS = 15
@@ -18,6 +18,9 @@ TICK_SECONDS = 15
 WARM_UP_SECONDS = 1
 SHORTEST_INTERVAL_SECONDS = 0.001
 
+# A run's workers pause while this many of its writes are queued.
+MAX_PENDING_WRITES = 100
+
 
 def checkpoint_rollup(checkpoints: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run with checkpoints, its chunks by status, its saved totals and its share of the target."""
@@ -98,6 +101,33 @@ def snapshots(reports: DataFrame, runs: DataFrame, tick_seconds: int = TICK_SECO
     )
 
 
+def health(run_snapshots: DataFrame) -> DataFrame:
+    """The short form of `snapshots` that a health check polls, in whole seconds and whole events per second."""
+    return run_snapshots.select(
+        "run_id",
+        F.floor(F.col("uptime_seconds") + 0.5).alias("uptime_seconds"),
+        "total_inserted",
+        F.floor(F.col("throughput_eps") + 0.5).alias("throughput_eps"),
+        "active_workers",
+    )
+
+
+def queue_backlog(tasks: DataFrame, max_pending: int = MAX_PENDING_WRITES) -> DataFrame:
+    """Per run, the writes that wait in the queue, and whether they are enough to hold its workers back."""
+    sizes = tasks.select("task_id", *CHUNK_KEY, "enqueued_at", F.size("event_rows.timestamp_ms").alias("events"))
+    return (
+        without_repeats(sizes, WRITE_TASKS)
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("pending_writes"),
+            F.sum("events").alias("pending_events"),
+            F.count_distinct("chunk_no").alias("waiting_chunks"),
+            F.min("enqueued_at").alias("oldest_enqueued_at"),
+            (F.count("*") >= max_pending).alias("holds_workers_back"),
+        )
+    )
+
+
 def rate_samples(reports: DataFrame, runs: DataFrame) -> DataFrame:
     """The distinct reports from which rates are taken, with their run's ``started_at``."""
     counters = without_repeats(reports.select(*CHUNK_KEY, *REPORT_ORDER, "inserted_count"), REPORTS)

@@ -67,15 +67,64 @@ def retry_outcomes(requests: DataFrame, max_attempts: int = replies.MAX_ATTEMPTS
     )
 
 
+def backoff_audit(requests: DataFrame) -> DataFrame:
+    """Each retry's wait against its own back-off and against what the failed reply's headers demanded.
+
+    The verdict is ignored_headers, skipped_backoff or patient, whichever applies first.
+    """
+    doublings = F.least(F.greatest("attempt", F.lit(1)) - 1, F.lit(30))
+    failure = F.struct(
+        replies.is_retryable().alias("retryable"),
+        replies.replied_at_ms().alias("replied_at_ms"),
+        F.least(replies.FIRST_BACKOFF_MS * F.pow(F.lit(2), doublings), F.lit(replies.MAX_BACKOFF_MS)).alias("backoff"),
+        F.greatest(replies.quota_wait_ms(), replies.retry_after_ms()).alias("demanded"),
+    )
+    attempts = without_repeats(requests.select(*PAGE_KEY, *REQUEST_ORDER, failure.alias("reply")), REQUESTS)
+    paired = scan_in_order(attempts, PAGE_KEY, REQUEST_ORDER, before=previous(F.col("reply")))
+    before = F.col("before")
+    waited = F.unix_millis("sent_at") - before.replied_at_ms
+    verdict = F.when(waited < F.nullif(before.demanded, F.lit(0)), "ignored_headers")
+    return paired.where(before.retryable).select(
+        "request_id",
+        "run_id",
+        waited.alias("waited_ms"),
+        before.backoff.cast("bigint").alias("backoff_ms"),
+        before.demanded.alias("demanded_ms"),
+        verdict.when(waited < before.backoff, "skipped_backoff").otherwise("patient").alias("verdict"),
+    )
+
+
+def endpoint_fallbacks(requests: DataFrame) -> DataFrame:
+    """Per run that was denied or used the fallback endpoint: since when, and what a page took on each endpoint."""
+    denied = F.col("http_status").isin(*replies.DENIED)
+    on_fallback = F.col("endpoint") == replies.FALLBACK_ENDPOINT
+    main_page, fallback_page = replies.is_success() & ~on_fallback, replies.is_success() & on_fallback
+    return (
+        without_repeats(requests, REQUESTS)
+        .groupBy("run_id")
+        .agg(
+            F.count_if(denied).alias("denials"),
+            F.min(F.when(denied, F.col("sent_at"))).alias("first_denied_at"),
+            F.min(F.when(on_fallback, F.col("sent_at"))).alias("fell_back_at"),
+            F.count_if(main_page).alias("main_pages"),
+            F.count_if(fallback_page).alias("fallback_pages"),
+            F.avg(F.when(main_page, F.col("latency_ms"))).alias("main_latency_ms"),
+            F.avg(F.when(fallback_page, F.col("latency_ms"))).alias("fallback_latency_ms"),
+        )
+        .where((F.col("denials") > 0) | F.isnotnull("fell_back_at"))
+    )
+
+
 def cursor_recoveries(requests: DataFrame) -> DataFrame:
     """Each refused cursor against its chunk's next successful request: same position, reread or skipped."""
     refused = F.col("http_status") == replies.CURSOR_REFUSED
-    decoded = with_cursor_fields(requests.where(refused | replies.is_success()), "request_cursor")
-    positions = without_repeats(decoded.select(*CHUNK_KEY, *REQUEST_ORDER, "http_status", "cursor_ts"), REQUESTS)
-    success = F.when(replies.is_success(), F.struct("request_id", "cursor_ts"))
-    paired = scan_in_order(positions, CHUNK_KEY, REQUEST_ORDER, descending=True, recovery=previous(success))
+    relevant = requests.where(refused | replies.is_success())
+    sequence = without_repeats(relevant.select(*CHUNK_KEY, *REQUEST_ORDER, "http_status", "request_cursor"), REQUESTS)
+    success = F.when(replies.is_success(), F.struct("request_id", "request_cursor"))
+    paired = scan_in_order(sequence, CHUNK_KEY, REQUEST_ORDER, descending=True, recovery=previous(success))
+    refusals = with_cursor_fields(paired.where(refused), "request_cursor").withColumnRenamed("cursor_ts", "refused_ts")
 
-    refused_ts, resumed_ts = F.col("cursor_ts"), F.col("recovery.cursor_ts")
+    refused_ts, resumed_ts = F.col("refused_ts"), F.col("cursor_ts")
     verdict = (
         F.when(F.isnull("recovery"), "not_recovered")
         .when(resumed_ts == refused_ts, "same")
@@ -83,10 +132,10 @@ def cursor_recoveries(requests: DataFrame) -> DataFrame:
         .when(resumed_ts < refused_ts, "skipped")
         .otherwise("unknown")
     )
-    return paired.where(refused).select(
+    return with_cursor_fields(refusals, "recovery.request_cursor").select(
         "request_id",
         F.col("recovery.request_id").alias("recovery_id"),
-        refused_ts.alias("refused_ts"),
+        refused_ts,
         resumed_ts.alias("resumed_ts"),
         verdict.alias("verdict"),
     )

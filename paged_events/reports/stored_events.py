@@ -84,16 +84,18 @@ def volume_holes(events: DataFrame, min_expected: int = 20) -> DataFrame:
         .agg(F.sum("count").alias("events"), F.count_if(opens_day).alias("days_opened"))
         .groupBy("feed_id")
         .agg(
-            F.collect_list(F.struct("hour_of_day", "events")).alias("rhythm"), F.sum("days_opened").alias("active_days")
+            _events_before_each_hour(F.collect_list(F.struct("hour_of_day", "events"))).alias("before_hour"),
+            F.sum("events").alias("per_day"),
+            F.sum("days_opened").alias("active_days"),
         )
     )
 
-    def add_hour_of_day(total: Column, entry: Column) -> Column:
-        passed = floor_div(hour - 1 - entry.hour_of_day, _DAY_HOURS) - floor_div(before - entry.hour_of_day, _DAY_HOURS)
-        return total + passed.cast("decimal(18,0)") * entry.events
+    def expected_up_to(end_hour: Column) -> Column:
+        whole_days = floor_div(end_hour, _DAY_HOURS).cast("decimal(15,0)") * F.col("per_day")
+        return whole_days + F.get("before_hour", F.pmod(end_hour, _DAY_HOURS).cast("int"))
 
     holes = join_summary(hours.where(hour - before > 1), rhythms, ["feed_id"]).withColumn(
-        "over_all_days", F.aggregate("rhythm", F.lit(0).cast("decimal(38,0)"), add_hour_of_day)
+        "over_all_days", expected_up_to(hour) - expected_up_to(before + 1)
     )
     return holes.where(F.col("over_all_days") >= min_expected * F.col("active_days")).select(
         "feed_id",
@@ -101,3 +103,13 @@ def volume_holes(events: DataFrame, min_expected: int = 20) -> DataFrame:
         (hour * HOUR_MS).alias("end_ms"),
         (F.col("over_all_days").cast("double") / F.col("active_days")).alias("expected_events"),
     )
+
+
+def _events_before_each_hour(counts: Column) -> Column:
+    """From at most 24 counts by hour of day, the sum over the earlier hours for each hour of the day."""
+
+    def sum_before(hour_of_day: Column) -> Column:
+        earlier = F.filter(counts, lambda count: count.hour_of_day < hour_of_day)
+        return F.aggregate(earlier.events, F.lit(0).cast("bigint"), lambda total, events: total + events)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(_DAY_HOURS - 1)), sum_before)

@@ -22,7 +22,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def group_rows(spark: SparkSession) -> int:
     """The number of rows up to which a group is never split between tasks."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, "100000"))
+    return int(spark.conf.get(GROUP_ROWS_SETTING, "50000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -17,8 +17,10 @@ from email.utils import parsedate_to_datetime
 from paged_events.functions.replies import (
     DENIED,
     EPOCH_SECONDS_ABOVE,
+    FALLBACK_ENDPOINT,
     FIRST_BACKOFF_MS,
     FIRST_SERVER_ERROR,
+    MAIN_ENDPOINT,
     MAX_ATTEMPTS,
     MAX_BACKOFF_MS,
     NO_REPLY,
@@ -62,7 +64,7 @@ PageGetter = Callable[[PageRequest], Reply]
 class FetchPolicy:
     """How patient a worker is."""
 
-    endpoints: tuple[str, ...] = ("feed", "events")
+    endpoints: tuple[str, ...] = (MAIN_ENDPOINT, FALLBACK_ENDPOINT)
     """The endpoints to use; a worker moves on to the next when one denies it."""
     max_attempts: int = MAX_ATTEMPTS
     first_backoff_ms: float = FIRST_BACKOFF_MS
@@ -111,7 +113,8 @@ class ChunkReader:
 
     def _backoff_ms(self, attempt: int) -> float:
         """Doubles with each attempt, with jitter so that workers don't return in step."""
-        return min(self._policy.first_backoff_ms * 2 ** (attempt - 1) * random.uniform(1, 1.3), self._policy.max_backoff_ms)
+        doubled = self._policy.first_backoff_ms * 2 ** (attempt - 1)
+        return min(doubled * random.uniform(1, 1.3), self._policy.max_backoff_ms)
 
     def _send(self, cursor: str) -> dict:
         chunk, endpoint = self._chunk, self._endpoints[0]

@@ -11,7 +11,7 @@ from dataclasses import replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,7 +68,7 @@ def fetch_feeds(
     chunks go on regardless, and the next call tries the failed ones again.
     """
     policy = policy or FetchPolicy()
-    earlier_logs = len(store.last_commit().folders.get(REQUESTS.name, []))
+    earlier_logs = len(store.last_commit().folders_of(REQUESTS))
     chunks = materialize(_open_chunks(store, runs, checkpoints, policy))
     while not chunks.isEmpty():
         with store.transaction() as transaction, scratch_table(_fetch_wave(chunks, getter, policy)) as attempts:
@@ -76,7 +76,7 @@ def fetch_feeds(
             transaction.append(PAGES, attempts.where("readable").select(PAGES.columns))
             unreadable = attempts.where(is_success() & ~F.col("readable"))
             transaction.append(UNREADABLE_REPLIES, unreadable.select(PAGES.columns))
-            asked = read_folders(store.spark, transaction.commit.folders[REQUESTS.name][earlier_logs:], REQUESTS.ddl)
+            asked = read_folders(store.spark, transaction.commit.folders_of(REQUESTS)[earlier_logs:], REQUESTS.ddl)
             positions = _fail_circles(_next_positions(chunks, attempts), asked)
             chunks = transaction.upsert(FETCH_POSITIONS, positions).where(F.col("status") == RUNNING)
     return store.read(FETCH_POSITIONS)

@@ -8,8 +8,8 @@ from paged_events.session import configure
 from paged_events.storage.files import Location
 from paged_events.storage.store import Store
 
-# The usual size of a Parquet row group, below which a file may not be splittable.
-SPLIT_BYTES = 128 << 20
+# Spark doesn't cut files into splits much smaller than this, however costly their rows are to parse.
+_SMALLEST_SPLIT_BYTES = 8 << 20
 
 
 class Tables:
@@ -35,7 +35,7 @@ class Tables:
         """Like `read`, but a table too small to give each core a split is dealt out over all cores."""
         cores = self.spark.sparkContext.defaultParallelism
         rows = self.read(table)
-        return rows.repartition(cores) if self.size_bytes(table) < cores * SPLIT_BYTES else rows
+        return rows.repartition(cores) if self.size_bytes(table) < cores * _SMALLEST_SPLIT_BYTES else rows
 
     def open_store(self, root: str, *tables: Table) -> Store:
         """The store at ``root``, in which those of ``tables`` that it lacks start as copies of these."""
@@ -78,7 +78,7 @@ class Tables:
 
     @property
     def logs(self) -> DataFrame:
-        return self.read(schemas.LOGS)
+        return self.read_for_parsing(schemas.LOGS)
 
     @property
     def probes(self) -> DataFrame:

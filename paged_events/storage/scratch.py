@@ -38,11 +38,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold wide ``rows`` as Parquet during the block, so that each reader pays only for its columns."""
-    folder = Location(rows.sparkSession, new_folder(rows.sparkSession, "scratch"))
+def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Hold wide ``rows`` as Parquet during the block, so that each use pays only for its columns.
+
+    ``reader`` moves them to another session. That frees the batch of a stateful stream from its own
+    session, in which adaptive execution, and with it the splitting of hot join keys, is off.
+    """
+    spark = reader or rows.sparkSession
+    folder = Location(spark, new_folder(spark, "scratch"))
     try:
         rows.write.parquet(folder.uri)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+        yield spark.read.schema(rows.schema).parquet(folder.uri)
     finally:
         folder.remove()

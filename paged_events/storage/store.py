@@ -21,7 +21,9 @@ from paged_events.schemas import Table
 from paged_events.session import configure
 from paged_events.storage.files import Location
 
-_COMMIT_NO = "commit_no"
+MOST_REVISIONS = 32
+
+_REVISION = "_revision"
 
 
 @dataclass
@@ -38,6 +40,10 @@ class Commit:
     counts: dict[str, int] = field(default_factory=dict)
     """What the job behind this commit reported, such as the number of events it added."""
 
+    def folders_of(self, table: Table) -> list[str]:
+        """The folders that hold the table's rows, oldest first; none if it was never written."""
+        return self.folders.get(table.name, [])
+
 
 class Store:
     """The tables under ``root``. A table that was never written reads as empty."""
@@ -71,7 +77,7 @@ class Store:
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders left by replaced versions and stopped jobs, for the owner's retention policy."""
-        used = set(self.last_commit().folders.get(table.name, []))
+        used = set(self.last_commit().folders_of(table))
         parent = self.root / table.name
         return [path for name in parent.child_names() if (path := f"{parent.uri}/{name}") not in used]
 
@@ -95,13 +101,9 @@ class Transaction:
         """The table with this transaction's writes so far."""
         return _read_table(self._store.spark, self.commit, table)
 
-    def holds(self, table: Table) -> bool:
-        """Whether the table was ever written."""
-        return bool(self.commit.folders.get(table.name))
-
     def adopt(self, table: Table, path: str) -> None:
         """Start ``table`` as a copy of existing Parquet files, which are shared and never changed."""
-        if self.holds(table):
+        if self.commit.folders_of(table):
             raise ValueError(f"{table.name} already exists in {self._store.root.uri}")
         self.commit.folders[table.name] = [Location(self._store.spark, path).uri]
 
@@ -116,11 +118,16 @@ class Transaction:
         return self._store.spark.read.schema(rows.schema).parquet(folder)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows that supersede the stored ones with their key, without rewriting the others."""
-        if self.holds(table) and table.name not in self.commit.revised:
+        """Add rows that supersede the stored ones with their key.
+
+        The other rows are rewritten only now and then, to keep the number of folders that a read merges small.
+        """
+        if len(self.commit.folders_of(table)) >= MOST_REVISIONS:
+            self.replace(table, self.read(table))
+        if self.commit.folders_of(table) and table.name not in self.commit.revised:
             self.commit.revised.append(table.name)
-        numbered = rows.withColumn(_COMMIT_NO, F.lit(self.commit.number).cast("bigint"))
-        return self.append(table, numbered).drop(_COMMIT_NO)
+        numbered = rows.withColumn(_REVISION, F.lit(len(self.commit.folders_of(table))))
+        return self.append(table, numbered).drop(_REVISION)
 
     def replace(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -137,10 +144,10 @@ def read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFr
 
 
 def _read_table(spark: SparkSession, commit: Commit, table: Table) -> DataFrame:
-    folders = commit.folders.get(table.name, [])
+    folders = commit.folders_of(table)
     if table.name not in commit.revised:
         return read_folders(spark, folders, table.ddl)
-    versions = read_folders(spark, folders, f"{table.ddl}, {_COMMIT_NO} bigint")
+    versions = read_folders(spark, folders, f"{table.ddl}, {_REVISION} int")
     values = F.struct(*(name for name in table.columns if name not in table.key))
-    newest = F.max_by(values, F.coalesce(_COMMIT_NO, F.lit(0))).alias("newest")
+    newest = F.max_by(values, F.coalesce(_REVISION, F.lit(0))).alias("newest")
     return versions.groupBy(*table.key).agg(newest).select(*table.key, "newest.*").select(*table.columns)

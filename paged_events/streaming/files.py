@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from paged_events.schemas import Table
 from paged_events.session import configure
 from paged_events.sources.page_files import NO_AGE_LIMIT
-from paged_events.sources.tables import SPLIT_BYTES, Tables
+from paged_events.sources.tables import Tables
 from paged_events.storage.files import Location
 
+_REPLAY_FILE_BYTES = 128 << 20
+
 
 def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """The rows of the files that land in ``folder``, oldest files first, in batches of bounded size."""
@@ -33,7 +35,7 @@ def replay(tables: Tables, table: Table, order: Sequence[str], folder: str, min_
     """
     spark = tables.spark
     cores = spark.sparkContext.defaultParallelism
-    file_count = max(min_batches * cores, math.ceil(tables.size_bytes(table) / SPLIT_BYTES))
+    file_count = max(min_batches * cores, math.ceil(tables.size_bytes(table) / _REPLAY_FILE_BYTES))
     tables.read(table).repartitionByRange(file_count, *order).write.option("maxRecordsPerFile", 0).parquet(folder)
 
     landing = Location(spark, folder)

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.jobs.event_table import insert_events
-from paged_events.jobs.ingest import judged_for_writing
 from paged_events.jobs.write_queue import with_verdicts, write_checked_tasks
-from paged_events.operators.clipping import kept_events
+from paged_events.operators.clipping import judge_pages, kept_events
 from paged_events.operators.pages import explode_events, parse_pages
 from paged_events.plans.chunks import with_planned_bounds
 from paged_events.schemas import ARRIVAL_ORDER, ITEM_KEY, Table
 from paged_events.storage.scratch import scratch_table
 from paged_events.storage.store import Store, Transaction
-from paged_events.streaming.runner import StreamJob
+from paged_events.streaming.runner import RunsReader, StreamJob
 
 PASSED_EVENTS = Table(
     "passed_events",
@@ -31,19 +30,19 @@ PASSED_EVENTS = Table(
 )
 
 
-def ingest_pages(store: Store, pages: DataFrame, runs: DataFrame, *, every: str | None = None) -> StreamJob:
+def ingest_pages(store: Store, pages: DataFrame, read_runs: RunsReader, *, every: str | None = None) -> StreamJob:
     """Add the kept events of a stream of pages to the event table, each id once for all time.
 
     The event table itself is the memory of ids, so no event is ever too late or too old to be
     recognized. Each commit reports the number of events that its batch added.
     """
 
-    def write(transaction: Transaction, copies: DataFrame) -> None:
-        with scratch_table(copies) as parsed:
-            insert_events(transaction, parsed, ARRIVAL_ORDER)
+    def write(transaction: Transaction, batch: DataFrame) -> None:
+        judged = judge_pages(parse_pages(with_planned_bounds(batch, read_runs())))
+        with scratch_table(kept_events(judged, payload=True)) as copies:
+            insert_events(transaction, copies, ARRIVAL_ORDER)
 
-    copies = kept_events(judged_for_writing(with_planned_bounds(pages, runs)), payload=True)
-    return StreamJob(store, "ingest_pages", copies, write, every=every)
+    return StreamJob(store, "ingest_pages", pages, write, every=every)
 
 
 def commit_tasks(store: Store, tasks: DataFrame, *, every: str | None = None) -> StreamJob:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from paged_events.functions import replies
 from paged_events.functions.expressions import floor_div
-from paged_events.operators.chunk_state import on_last_page, time_reached
 from paged_events.operators.clipping import judge_pages
 from paged_events.operators.keyed import join_summary, without_repeats
 from paged_events.operators.ordered import group_sum, previous, row_no, scan_in_order
@@ -14,8 +13,9 @@ from paged_events.operators.smoothing import faded, final_average, without_noise
 from paged_events.plans.chunks import with_planned_bounds
 from paged_events.reports.progress import instant_rate, rate_samples, reading
 from paged_events.schemas import CHUNK_KEY, PAGE_KEY, PAGES, REPORT_ORDER, REQUESTS, Table
+from paged_events.storage.scratch import materialize, scratch_table
 from paged_events.storage.store import Store, Transaction
-from paged_events.streaming.runner import StreamJob
+from paged_events.streaming.runner import RunsReader, StreamJob
 
 CHUNK_PROGRESS = Table(
     "chunk_progress",
@@ -26,10 +26,9 @@ CHUNK_PROGRESS = Table(
         "page_count": "bigint not null",
         "fetched_count": "bigint not null",
         "kept_count": "bigint not null",
-        "next_cursor": "string",
-        "last_ts": "bigint",
-        "ended": "boolean not null",
-        "safe": "boolean not null",
+        "numbered_pages": "bigint not null",
+        "last_page": "struct<page_seq:bigint,next_cursor:string,ends_chunk:boolean,readable:boolean> not null",
+        "last_with_events": "struct<page_seq:bigint,min_ts:bigint>",
     },
 )
 
@@ -67,29 +66,41 @@ OPEN_REQUESTS = Table(
 )
 
 
-def track_chunk_progress(store: Store, pages: DataFrame, runs: DataFrame, *, every: str | None = None) -> StreamJob:
-    """Keep `CHUNK_PROGRESS` current while pages land in any order.
+def track_chunk_progress(
+    store: Store, pages: DataFrame, read_runs: RunsReader, *, every: str | None = None
+) -> StreamJob:
+    """Keep `CHUNK_PROGRESS` current while pages land in any order and any number of times.
+
+    A chunk's row consists of sums and maxima, so each new page is merged into it as a row of its own.
+    """
+
+    def write(transaction: Transaction, new_pages: DataFrame) -> None:
+        with scratch_table(new_pages, store.spark) as parsed:
+            changes = materialize(_merge_progress(_as_progress(judge_pages(with_planned_bounds(parsed, read_runs())))))
+        saved = transaction.read(CHUNK_PROGRESS).join(changes, list(CHUNK_KEY), "left_semi")
+        transaction.upsert(CHUNK_PROGRESS, _merge_progress(saved.unionByName(changes)))
+
+    parsed_pages = parse_pages(pages).select(*PAGE_KEY, "readable", "has_more", "next_cursor", "fetched", "event_times")
+    return StreamJob(store, CHUNK_PROGRESS.name, without_repeats(parsed_pages, PAGES), write, every=every)
+
+
+def current_chunk_progress(store: Store) -> DataFrame:
+    """Each chunk's counts, cursor and time reached, as `track_chunk_progress` last published them.
 
     A chunk has ``ended`` when its highest page says so. It is ``safe`` only if that page is readable
     and no page before it is missing.
     """
-    judged = judge_pages(parse_pages(with_planned_bounds(pages, runs)))
-    facts = judged.select(*PAGE_KEY, "fetched", "kept", "min_ts", "next_cursor", "ends_chunk", "readable")
-    gapless = F.count_if(F.col("page_seq") >= 0) > F.max("page_seq")
-    progress = (
-        without_repeats(facts, PAGES)
-        .groupBy(*CHUNK_KEY)
-        .agg(
-            F.count("*").alias("page_count"),
-            F.sum("fetched").alias("fetched_count"),
-            F.sum("kept").alias("kept_count"),
-            on_last_page("next_cursor").alias("next_cursor"),
-            time_reached().alias("last_ts"),
-            on_last_page("ends_chunk").alias("ended"),
-            (on_last_page("ends_chunk") & on_last_page("readable") & gapless).alias("safe"),
-        )
+    last_page = F.col("last_page")
+    return store.read(CHUNK_PROGRESS).select(
+        *CHUNK_KEY,
+        "page_count",
+        "fetched_count",
+        "kept_count",
+        "last_page.next_cursor",
+        F.col("last_with_events.min_ts").alias("last_ts"),
+        last_page.ends_chunk.alias("ended"),
+        (last_page.ends_chunk & last_page.readable & (F.col("numbered_pages") > last_page.page_seq)).alias("safe"),
     )
-    return _keep_current(store, CHUNK_PROGRESS, progress, every)
 
 
 def track_request_health(store: Store, requests: DataFrame, *, every: str | None = None) -> StreamJob:
@@ -106,17 +117,24 @@ def track_request_health(store: Store, requests: DataFrame, *, every: str | None
             F.avg(F.when(replies.is_success(), F.col("latency_ms"))).alias("mean_ok_latency_ms"),
         )
     )
-    return _keep_current(store, REQUEST_HEALTH, health, every)
 
+    def write(transaction: Transaction, changed: DataFrame) -> None:
+        transaction.upsert(REQUEST_HEALTH, changed)
+
+    return StreamJob(store, REQUEST_HEALTH.name, health, write, output_mode="update", every=every)
 
-def track_worker_rates(store: Store, reports: DataFrame, runs: DataFrame, *, every: str | None = None) -> StreamJob:
+
+def track_worker_rates(
+    store: Store, reports: DataFrame, read_runs: RunsReader, *, every: str | None = None
+) -> StreamJob:
     """Keep `WORKER_RATES` current from reports whose batches come in order of time.
 
     The table is also the job's state. A report at or before a worker's last sample is a repeat.
     """
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.upsert(WORKER_RATES, _advance_rates(transaction.read(WORKER_RATES), rate_samples(batch, runs)))
+        samples = rate_samples(batch, read_runs())
+        transaction.upsert(WORKER_RATES, _advance_rates(transaction.read(WORKER_RATES), samples))
 
     return StreamJob(store, WORKER_RATES.name, reports, write, every=every)
 
@@ -151,11 +169,24 @@ def unlanded_pages(store: Store) -> DataFrame:
     return marked.select(*OPEN_REQUESTS.columns, F.isnotnull("landed").alias("run_has_pages"))
 
 
-def _keep_current(store: Store, table: Table, aggregate: DataFrame, every: str | None) -> StreamJob:
-    def write(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.upsert(table, changed)
+def _as_progress(judged: DataFrame) -> DataFrame:
+    """Each page as the progress of a chunk that has no other."""
+    return judged.select(
+        *CHUNK_KEY,
+        F.lit(1).alias("page_count"),
+        F.col("fetched").alias("fetched_count"),
+        F.col("kept").alias("kept_count"),
+        (F.col("page_seq") >= 0).cast("int").alias("numbered_pages"),
+        F.struct("page_seq", "next_cursor", "ends_chunk", "readable").alias("last_page"),
+        F.when(F.isnotnull("min_ts"), F.struct("page_seq", "min_ts")).alias("last_with_events"),
+    )
+
 
-    return StreamJob(store, table.name, aggregate, write, output_mode="update", every=every)
+def _merge_progress(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*CHUNK_KEY).agg(
+        *(F.sum(name).alias(name) for name in ("page_count", "fetched_count", "kept_count", "numbered_pages")),
+        *(F.max(name).alias(name) for name in ("last_page", "last_with_events")),
+    )
 
 
 def _advance_rates(rates: DataFrame, samples: DataFrame) -> DataFrame:

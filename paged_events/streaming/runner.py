@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paged_events.storage.store import Store, Transaction
 
-BatchWriter = Callable[[Transaction, DataFrame], object]
+BatchWriter = Callable[[Transaction, DataFrame], None]
+
+RunsReader = Callable[[], DataFrame]
+"""Reads the table of runs. Streams call it for every batch, so that they see runs added since they started."""
 
 _STATE_SETTINGS = {
     # State that outgrows an executor's memory goes to its disk, and only its changes are uploaded.

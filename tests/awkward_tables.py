@@ -213,7 +213,8 @@ def _tasks(dice, chunks):
     tasks = []
     for task_id in range(90):
         chunk = dice.choice([chunks[0], dice.choice(chunks), dice.choice(chunks)])
-        row = task(task_id, [_event_id(dice) for _ in range(dice.randrange(6))], **_key(chunk), feed_id=chunk["feed_id"])
+        event_ids = [_event_id(dice) for _ in range(dice.randrange(6))]
+        row = task(task_id, event_ids, **_key(chunk), feed_id=chunk["feed_id"])
         row |= {"enqueued_at": at(dice.randrange(100)), "next_cursor": dice.choice([None, "next"]), "last_ts": task_id}
         if dice.random() < 0.2:
             row["event_rows"].insert(0, dice.choice(bad_rows))
@@ -232,7 +233,8 @@ def _reports(dice, chunks):
             inserted = max(0, inserted + dice.choices([0, 5, 17, -40], [3, 10, 10, 1])[0])
             status = "running" if left else dice.choices(["completed", "running", "failed"], [9, 1, 1])[0]
             timings = {name: dice.choice([None, dice.randrange(500)]) for name in ("fetch_ms", "db_tx_ms")}
-            rows.append(report(next(report_ids), 0, inserted, **_key(chunk), **timings, reported_at=moment, status=status))
+            row = report(next(report_ids), 0, inserted, **_key(chunk), **timings, status=status)
+            rows.append(row | {"reported_at": moment})
     return rows
 
 

@@ -4,19 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from paged_events.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING, configure
+from paged_events.session import configure
 from paged_events.storage.store import Store
 from tests import awkward_tables
-from tests.helpers import session_settings
-
-# Settings under which small tables take the paths of huge ones: groups are split and nothing is
-# broadcast unless its size is bounded. The time zone shows up any dependence on it.
-AS_IF_HUGE = {
-    GROUP_ROWS_SETTING: "4",
-    BROADCAST_BYTES_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-}
+from tests.helpers import AS_IF_HUGE, session_settings
 
 
 def pytest_addoption(parser):
@@ -30,7 +21,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         # The tests run thousands of tiny jobs, for which the JVM's quick compiler alone is fastest.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -17,10 +17,20 @@ from pyspark.sql.types import StructType
 
 from paged_events.queries import sql_definition
 from paged_events.schemas import Table
+from paged_events.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 
 START = datetime(2026, 1, 20, tzinfo=UTC)
 T0 = 1768176000000
 
+# Settings under which small tables take the paths of huge ones: groups are split and nothing is
+# broadcast unless its size is bounded. The time zone shows up any dependence on it.
+AS_IF_HUGE = {
+    GROUP_ROWS_SETTING: "4",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)

@@ -14,7 +14,19 @@ from paged_events.reports.progress import snapshots
 from paged_events.schemas import EVENTS, LOGS, REPORTS, RUNS
 from paged_events.storage.editions import current_edition
 from tests.awkward_tables import ODD_IDS
-from tests.helpers import START, cursor_fields, dicts, event, frame, json_value, report, run, sql_rows, table_rows, tuples
+from tests.helpers import (
+    START,
+    cursor_fields,
+    dicts,
+    event,
+    frame,
+    json_value,
+    report,
+    run,
+    sql_rows,
+    table_rows,
+    tuples,
+)
 
 
 def published_lines(spark, folder):
@@ -24,7 +36,8 @@ def published_lines(spark, folder):
 
 def test_ids_ascend_over_the_files_and_replace_the_last_export(spark, tmp_path):
     for ids in (["old"], [*ODD_IDS, *(f"e{no}" for no in range(500))]):
-        assert exports.export_ids(frame(spark, EVENTS, [event(event_id) for event_id in ids]), str(tmp_path)) == len(ids)
+        events = frame(spark, EVENTS, [event(event_id) for event_id in ids])
+        assert exports.export_ids(events, str(tmp_path)) == len(ids)
         assert published_lines(spark, tmp_path) == sorted(ids, key=str.encode)
 
 

@@ -90,7 +90,8 @@ def test_a_bulk_load_sets_single_rows_aside(spark, store):
 
 
 def test_the_entry_point_exports_only_after_a_complete_ingest(spark, store, tmp_path):
-    runs = [run(1, auto_submit=True), run(2, feed_id=8, auto_submit=True), run(3, run_mode="explore"), run(4, run_mode="?")]
+    ingesting = [run(1, auto_submit=True), run(2, feed_id=8, auto_submit=True)]
+    runs = [*ingesting, run(3, run_mode="explore"), run(4, run_mode="?")]
     pages = [*THREE_PAGES, page(0, {"unfinished": 5}, "more", run_id=2, feed_id=8)]
     probes = [
         {"probe_id": run_id, "run_id": run_id, "probed_at": START, "endpoint": "GET /events", "http_status": 404}

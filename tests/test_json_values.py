@@ -1,11 +1,10 @@
 """The corrupted JSON texts in here are made up for the tests."""
 
-import json
 import random
 
 from pyspark.sql import functions as F
 
-from paged_events.functions.json_values import canonical_text, is_json, skeleton_text, with_json
+from paged_events.functions.json_values import canonical_text, is_json, with_json
 from tests.helpers import frame, json_value, tuples
 
 
@@ -68,7 +67,7 @@ def test_the_last_of_repeated_keys_wins(spark):
 
 def test_canonical_texts_are_equal_exactly_for_equal_values(spark):
     dice = random.Random(1)
-    texts = ["0", "-0.0", "0e0", "-0e0", '"1.0"', '"1"', '"1.0E7"', '"10000000"', "9007199254740993", "9007199254740992"]
+    texts = ["0", "-0.0", "0e0", "-0e0", '"1.0"', '"1"', '"1.0E7"', '"10000000"', str(2**53), str(2**53 + 1)]
     for _ in range(100):
         digits, exponent = dice.choice([1, -1, 25, 1005, -1769802125]), dice.randrange(-12, 22)
         plain = str(digits * 10**exponent) if exponent >= 0 else f"{digits * 10.0**exponent:.{-exponent}f}"
@@ -78,9 +77,3 @@ def test_canonical_texts_are_equal_exactly_for_equal_values(spark):
     canonical = read(spark, texts, lambda value: canonical_text(value.text()))
     assert all(json_value(text) == json_value(respelled) for text, respelled in canonical.items())
     assert len(set(canonical.values())) == len(set(map(json_value, texts)))
-
-
-def test_a_skeleton_keeps_keys_and_types_only(spark):
-    text = json.dumps({"k1": -1.5e-7, 'q":': ['x": 5', "\\", 12, True, None], "long": {"2": "y" * 100_000}}, indent=1)
-    skeleton = read(spark, [text], lambda _: skeleton_text(F.col("text")))[text]
-    assert json.loads(skeleton) == {"k1": 0, 'q":': ["", "", 0, True, None], "long": {"2": ""}}

@@ -45,9 +45,12 @@ class Source:
             return Reply(503) if fault == "goes down" else Reply(200, "<html>")
 
         newest = (position["ts"] - 1) // 50 * 50
-        items = [{"id": f"{request.feed_id}:{ms - T0}", "timestamp": ms} for ms in range(newest, 0, -50)[: request.limit]]
+        times = range(newest, 0, -50)[: request.limit]
+        items = [{"id": f"{request.feed_id}:{ms - T0}", "timestamp": ms} for ms in times]
         following = {"ts": items[-1]["timestamp"], "exp": 0 if halfway and fault == "expires" else 1}
-        encoded = request.cursor if fault == "is stuck" else base64.urlsafe_b64encode(json.dumps(following).encode()).decode()
+        encoded = base64.urlsafe_b64encode(json.dumps(following).encode()).decode()
+        if fault == "is stuck":
+            encoded = request.cursor
         return Reply(200, json.dumps({"data": {"data": items, "pagination": {"hasMore": True, "nextCursor": encoded}}}))
 
 
@@ -107,9 +110,10 @@ def test_a_worker_gives_up_rather_than_wait_for_days_or_repeat_a_refusal(read_ch
 
 
 def test_fetched_pages_ingest_to_exactly_the_events_of_the_range(spark, store):
-    runs = [run(1, feed_id=1, partition_count=3), run(2, feed_id=2), run(3, feed_id=3), run(4, feed_id=4), run(5, feed_id=5)]
+    runs = [run(1, feed_id=1, partition_count=3), *(run(run_id, feed_id=run_id) for run_id in (2, 3, 4, 5))]
     runs = frame(spark, RUNS, [settings | {"batch_size": 4} for settings in runs])
-    saved = [checkpoint(run_id=4, next_cursor=cursor(T0, exp=0), last_ts=T0 + 200), checkpoint(run_id=5, status="completed")]
+    expired = checkpoint(run_id=4, next_cursor=cursor(T0, exp=0), last_ts=T0 + 200)
+    saved = [expired, checkpoint(run_id=5, status="completed")]
     with store.transaction() as transaction:
         checkpoints = transaction.append(CHECKPOINTS, frame(spark, CHECKPOINTS, saved))
 

@@ -36,7 +36,8 @@ def test_throttling_is_predicted_well_on_later_requests(history, tmp_path):
         (bisect_left(others, risk) + bisect_right(others, risk)) / 2 / len(others) for _, hit, risk in scored if hit
     )
     assert area >= 0.9
-    assert json.loads(next(tmp_path.glob("*/card.json")).read_text())["quality"]["area_under_roc"] == pytest.approx(area)
+    card = json.loads(next(tmp_path.glob("*/card.json")).read_text())
+    assert card["quality"]["area_under_roc"] == pytest.approx(area)
     assert LogisticRegressionModel.load(backtest.model_path).numClasses == 2
 
 
@@ -75,7 +76,8 @@ def test_forecasts_beat_the_median_on_later_runs(history, tmp_path):
 
 
 def test_forecast_features_see_no_later_report(spark, any_size):
-    reports = [report(no, no // 2, 10 * no, chunk_no=no % 2, status="completed" if no > 6 else "running") for no in range(9)]
+    statuses = ["running"] * 7 + ["completed"] * 2
+    reports = [report(no, no // 2, 10 * no, chunk_no=no % 2, status=status) for no, status in enumerate(statuses)]
     runs = frame(spark, RUNS, [run(partition_count=2, target_events=200)])
     whole, cut = (
         features(time_to_finish.forecast_examples(frame(spark, REPORTS, rows), runs), "report_id")
@@ -90,7 +92,8 @@ def test_models_answer_without_any_history(spark, tmp_path):
     assert risks.quality == {"area_under_roc": None}
 
     reports, runs = frame(spark, REPORTS, [report(1, 5, 10)]), frame(spark, RUNS, [run()])
-    [(*known, predicted)] = tuples(time_to_finish.backtest_time_to_finish(reports, runs, START, str(tmp_path)).predictions)
+    forecasts = time_to_finish.backtest_time_to_finish(reports, runs, START, str(tmp_path))
+    [(*known, predicted)] = tuples(forecasts.predictions)
     assert known == [1, 1, None] and 0 <= predicted < math.inf
 
 
@@ -104,7 +107,8 @@ def test_more_workers_are_advised_only_where_they_help(spark):
         for no in range(3)
         for size in (10, 1000)
     ]
-    advice = sizing.recommend_sizes(frame(spark, RUNS, runs), frame(spark, REQUESTS, requests), frame(spark, REPORTS, []))
+    history = frame(spark, REQUESTS, requests), frame(spark, REPORTS, [])
+    advice = sizing.recommend_sizes(frame(spark, RUNS, runs), *history)
     assert tuples(advice, "feed_id", "partition_count", "batch_size") == [(0, 1, 50), (1, 64, 5000), (2, 1, 5000)]
 
 

@@ -85,7 +85,9 @@ def test_overlapping_ranges_equal_comparing_all_pairs(spark, any_size):
     starts = dice.choices(range(300), k=70)
     ranges = [(dice.choice([1, 1, 2]), no, start, start + dice.choice([1, 3, 40])) for no, start in enumerate(starts)]
     points = [(key, ms) for key in (1, 2, 3) for ms in range(-1, 345)]
-    covering = {point: [no for key, no, start, end in ranges if key == point[0] and start <= point[1] < end] for point in points}
+    covering = {
+        point: [no for key, no, start, end in ranges if key == point[0] and start <= point[1] < end] for point in points
+    }
 
     marks = topmost_ranges(frame(spark, RANGES, ranges), ["key"], F.col("range_id"))
     claimed = join_as_of(frame(spark, POINTS, points), marks, ["key"], "timestamp_ms")

@@ -20,7 +20,8 @@ ENVELOPES = {
     '{"data":[],"pagination":{},"hasMore":true,"nextCursor":"root"}': ("paginated", 0, False, None, None),
     '{"data":{"data":[1,null],"pagination":{"hasMore":1},"meta":{"total":3000}}}': ("nested", 2, True, None, 3000),
     '{"data":[1,2,3],"data":{"data":[]},"meta":{"total":1}}': ("nested", 0, False, None, None),
-    **dict.fromkeys(["null", "[]", '{"Data":[]}', '{"data":{"data":{}},"hasMore":true}'], ("unknown", 0, False, None, None)),
+    '{"data":{"data":{}},"hasMore":true}': ("unknown", 0, False, None, None),
+    **dict.fromkeys(["null", "[]", '{"Data":[]}'], ("unknown", 0, False, None, None)),
     **dict.fromkeys([None, "", "<html>", '{"data":[', '{"data":[]} x'], ("unparseable", 0, False, None, None)),
 }
 

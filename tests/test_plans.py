@@ -38,13 +38,15 @@ def test_defaults_limits_and_errors(spark):
 
 def test_the_last_chunk_includes_the_maximum(spark):
     chunks = plan_chunks(frame(spark, RUNS, [ranged(1, 0, 3000, 3), ranged(2, 100, 200, 1)]))
-    assert tuples(chunks, "run_id", "start_ms", "end_ms") == [(1, 0, 1000), (1, 1000, 2000), (1, 2000, 3001), (2, 100, 201)]
+    expected = [(1, 0, 1000), (1, 1000, 2000), (1, 2000, 3001), (2, 100, 201)]
+    assert tuples(chunks, "run_id", "start_ms", "end_ms") == expected
 
 
 @settings(max_examples=4, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(-(2**62), 2**61), st.integers(1, 2**62), st.integers(1, 50)), min_size=20))
 def test_chunks_tile_their_range_and_own_their_bounds(spark, ranges):
-    runs = frame(spark, RUNS, [ranged(no, first, first + span, count) for no, (first, span, count) in enumerate(ranges)])
+    configured = [ranged(no, first, first + span, count) for no, (first, span, count) in enumerate(ranges)]
+    runs = frame(spark, RUNS, configured)
     chunks = tuples(plan_chunks(runs), "run_id", "chunk_no", "start_ms", "end_ms")
     for (first, span, count), (_, rows) in zip(ranges, groupby(chunks, lambda row: row[0]), strict=True):
         bounds = [row[2:] for row in rows]

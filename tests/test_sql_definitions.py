@@ -1,22 +1,42 @@
 """Every query that has a SQL definition gives the rows of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from paged_events.queries import catalog, has_sql_definition
-from tests.helpers import assert_same_rows, dicts, json_value, sql_rows
+from tests.helpers import AS_IF_HUGE, assert_same_rows, dicts, json_value, sql_rows
 
-# Payloads that a query copies must keep their text. Those that it takes from a page may be respelled.
-KEEPS_PAYLOAD_TEXT = {"insert_if_absent"}
+JSON_COLUMNS = ("payload", "item_json", "raw_text")
 
 
 def comparable(name: str, row: dict) -> dict:
-    if name in KEEPS_PAYLOAD_TEXT or row.get("is_new") is False or row.get("pos") == -1:
+    """JSON taken from a page may be respelled. Stored payloads, queued payloads and whole bodies may not."""
+    if name == "insert_if_absent" or row.get("is_new") is False or row.get("pos") == -1:
         return row
-    return {key: json_value(value) if key in ("payload", "item_json", "raw_text") else value for key, value in row.items()}
+    return {column: json_value(value) if column in JSON_COLUMNS else value for column, value in row.items()}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sample_folder, awkward_folder):
+    """The selected tests' results to come. One query can't keep all cores busy, so several run at a time."""
+    inputs = {"sample": (sample_folder, {}), "awkward": (awkward_folder, AS_IF_HUGE)}
+
+    def compute(name, tables):
+        (folder, settings), session = inputs[tables], spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        return dicts(catalog()[name](session, folder)), sql_rows(folder, name)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", [name for name in catalog() if has_sql_definition(name)])
-def test_query_equals_its_definition(spark, folder, name):
-    found, expected = dicts(catalog()[name](spark, folder)), sql_rows(folder, name)
+def test_query_equals_its_definition(results, name, tables):
+    found, expected = results[name, tables].result()
     assert_same_rows([comparable(name, row) for row in found], [comparable(name, row) for row in expected])
     assert expected, "the tables give this query nothing to do"

@@ -46,6 +46,15 @@ def test_upserts_supersede_adopted_rows_without_touching_their_files(spark, tmp_
     assert tuples(tables.checkpoints, "next_cursor") == [("given",), ("given",)]
 
 
+def test_many_upserts_are_folded_into_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("paged_events.storage.store.MOST_REVISIONS", 3)
+    for no in range(6):
+        with store.transaction() as transaction:
+            transaction.upsert(CHECKPOINTS, frame(spark, CHECKPOINTS, [checkpoint(chunk_no=no % 4, fetched_count=no)]))
+        assert len(store.last_commit().folders_of(CHECKPOINTS)) <= 3
+    assert tuples(store.read(CHECKPOINTS), "chunk_no", "fetched_count") == [(0, 4), (1, 5), (2, 2), (3, 3)]
+
+
 def test_rows_that_lack_a_column_are_refused(spark, store):
     with pytest.raises(ValueError, match="payload"), store.transaction() as transaction:
         transaction.append(EVENTS, frame(spark, EVENTS, [event("a")]).drop("payload"))

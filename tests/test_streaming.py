@@ -13,7 +13,22 @@ from paged_events.sources.page_files import stream_page_files
 from paged_events.streaming import ingest, monitors
 from paged_events.streaming.files import read_landing
 from paged_events.streaming.runner import StreamJob
-from tests.helpers import START, T0, arrow_table, at, checkpoint, event, frame, page, report, request, run, sql_rows, task, tuples
+from tests.helpers import (
+    START,
+    T0,
+    arrow_table,
+    at,
+    checkpoint,
+    event,
+    frame,
+    page,
+    report,
+    request,
+    run,
+    sql_rows,
+    task,
+    tuples,
+)
 
 
 class Landing:
@@ -25,9 +40,10 @@ class Landing:
 
     def add(self, *rows):
         number = len(list(self._folder.iterdir()))
-        path = self._folder / f"{number}.parquet"
-        pq.write_table(arrow_table(self._table, list(rows)), path)
-        os.utime(path, (at(number).timestamp(),) * 2)
+        hidden = self._folder / f"_{number}.parquet"
+        pq.write_table(arrow_table(self._table, list(rows)), hidden)
+        os.utime(hidden, (at(number).timestamp(),) * 2)
+        hidden.rename(self._folder / f"{number}.parquet")
         return self
 
     def stream(self):
@@ -39,6 +55,11 @@ def landing(spark, tmp_path):
     return lambda table: Landing(spark, tmp_path, table)
 
 
+@pytest.fixture
+def read_runs(spark):
+    return lambda: frame(spark, RUNS, [run()])
+
+
 @pytest.fixture
 def crash_after_first_commit(monkeypatch):
     """Runs a job until its first batch is in the store, and fails it before Spark has noted that."""
@@ -57,11 +78,11 @@ def crash_after_first_commit(monkeypatch):
     return crash
 
 
-def test_a_replayed_batch_of_pages_is_stored_once(spark, store, landing, crash_after_first_commit):
+def test_a_replayed_batch_of_pages_is_stored_once(store, read_runs, landing, crash_after_first_commit):
     pages = landing(PAGES).add(page(1, {"a": 5, "b": 4})).add(page(0, {"c": 9, "a": 8}))
 
     def start():
-        return ingest.ingest_pages(store, pages.stream(), frame(spark, RUNS, [run()]))
+        return ingest.ingest_pages(store, pages.stream(), read_runs)
 
     crash_after_first_commit(start)
     start().wait()
@@ -69,17 +90,28 @@ def test_a_replayed_batch_of_pages_is_stored_once(spark, store, landing, crash_a
     assert [commit.counts[EVENTS_ADDED] for commit in store.history()] == [2, 1]
 
 
-def test_page_files_are_ingested_however_old_they_are(spark, store, tmp_path):
+def test_page_files_are_ingested_however_old_they_are(spark, store, read_runs, tmp_path):
     chunk = tmp_path / "pages" / "feed_id=7" / "run_id=1" / "chunk_no=0"
     chunk.mkdir(parents=True)
     for page_seq, days_old in [(1, 0), (0, 30)]:
         path = chunk / f"{page_seq}.json"
         path.write_text(page(page_seq, {f"from {page_seq}": 1})["body"])
         os.utime(path, (at(-days_old * 86_400).timestamp(),) * 2)
-        ingest.ingest_pages(store, stream_page_files(spark, f"{tmp_path}/pages", 10), frame(spark, RUNS, [run()])).wait()
+        ingest.ingest_pages(store, stream_page_files(spark, f"{tmp_path}/pages", 10), read_runs).wait()
     assert tuples(store.read(EVENTS), "event_id") == [("from 0",), ("from 1",)]
 
 
+def test_a_running_stream_sees_runs_that_are_added_later(spark, store, landing):
+    runs, pages = [run(1)], landing(PAGES).add(page(0, {"first": 1}))
+    job = ingest.ingest_pages(store, pages.stream(), lambda: frame(spark, RUNS, runs), every="0 seconds")
+    job.query.processAllAvailable()
+    runs.append(run(2))
+    pages.add(page(0, {"second": 1}, run_id=2))
+    job.query.processAllAvailable()
+    job.stop()
+    assert tuples(store.read(EVENTS), "event_id") == [("first",), ("second",)]
+
+
 def test_a_stop_lets_the_batch_in_flight_finish(store, landing):
     events = landing(EVENTS).add(event("a")).add(event("b"))
     writing, may_finish = threading.Event(), threading.Event()
@@ -133,17 +165,17 @@ def test_passed_copies_are_at_least_an_hour_apart(spark, folder):
         assert 1 <= emitted[event_id] <= len(apart)
 
 
-def test_a_chunk_is_safe_only_once_all_its_pages_are_there(spark, store, landing, crash_after_first_commit):
+def test_a_chunk_is_safe_only_once_all_its_pages_are_there(store, read_runs, landing, crash_after_first_commit):
     last = page(1, {})
     pages = landing(PAGES).add(last).add(page(0, {"a": 5, "b": 1000}, "next"), last)
 
     def start():
-        return monitors.track_chunk_progress(store, pages.stream(), frame(spark, RUNS, [run()]))
+        return monitors.track_chunk_progress(store, pages.stream(), read_runs)
 
     crash_after_first_commit(start)
-    assert tuples(store.read(monitors.CHUNK_PROGRESS)) == [(1, 0, 1, 0, 0, None, None, True, False)]
+    assert tuples(monitors.current_chunk_progress(store)) == [(1, 0, 1, 0, 0, None, None, True, False)]
     start().wait()
-    assert tuples(store.read(monitors.CHUNK_PROGRESS)) == [(1, 0, 2, 2, 1, None, T0 + 5, True, True)]
+    assert tuples(monitors.current_chunk_progress(store)) == [(1, 0, 2, 2, 1, None, T0 + 5, True, True)]
 
 
 def test_request_health_counts_late_requests_and_no_repeats(store, landing, crash_after_first_commit):
@@ -151,15 +183,16 @@ def test_request_health_counts_late_requests_and_no_repeats(store, landing, cras
     requests = landing(REQUESTS).add(first, request(2, 86_400, 0)).add(first, request(3, 59.999, 429))
     crash_after_first_commit(lambda: monitors.track_request_health(store, requests.stream()))
     monitors.track_request_health(store, requests.stream()).wait()
-    assert tuples(store.read(monitors.REQUEST_HEALTH)) == [(7, START, 2, 1, 1, 0, 10.0), (7, at(86_400), 1, 0, 0, 1, None)]
+    expected = [(7, START, 2, 1, 1, 0, 10.0), (7, at(86_400), 1, 0, 0, 1, None)]
+    assert tuples(store.read(monitors.REQUEST_HEALTH)) == expected
 
 
-def test_each_report_moves_the_average_once(spark, store, landing, crash_after_first_commit):
+def test_each_report_moves_the_average_once(store, read_runs, landing, crash_after_first_commit):
     first, second, third = report(1, 1, 10), report(2, 2, 30), report(3, 5000, 30)
     reports = landing(REPORTS).add(report(0, 0.5, 99), first).add(third, first, second).add(second, third)
 
     def start():
-        return monitors.track_worker_rates(store, reports.stream(), frame(spark, RUNS, [run()]))
+        return monitors.track_worker_rates(store, reports.stream(), read_runs)
 
     crash_after_first_commit(start)
     start().wait()

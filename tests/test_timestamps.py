@@ -44,9 +44,10 @@ READINGS = {
         ("invalid", None),
     ),
     **dict.fromkeys(
-        map(json.dumps, ["2026-13", "2026-02-30", "2026-1-5", "2026-01-10Z", "2026-01-10T25:00", "2026-01-10T08:30:60"]),
+        map(json.dumps, ["2026-13", "2026-02-30", "2026-1-5", "2026-01-10Z", "2026-01-10T25:00"]),
         ("invalid", None),
     ),
+    '"2026-01-10T08:30:60"': ("invalid", None),
     '"31 Apr 2026 08:30:00 GMT"': ("invalid", None),
     '"10 Jan 2026 08:30:00 EST"': ("invalid", None),
 }
