@@ -6,14 +6,16 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paged_events.functions.replies import FALLBACK_ENDPOINT, MAIN_ENDPOINT
 from paged_events.jobs import event_table, exports, ingest, write_queue
 from paged_events.jobs.runs import start_runs
+from paged_events.plans.settings import EXPLORE, INGEST, effective_settings
 from paged_events.queries import catalog
-from paged_events.schemas import CHECKPOINTS, EVENTS, FAILED, PAGES, PROBES, REPORTS, REQUESTS, WRITE_TASKS, Table
+from paged_events.schemas import CHECKPOINTS, EVENTS, FAILED, PAGES, PROBES, REPORTS, REQUESTS, RUNS, WRITE_TASKS, Table
 from paged_events.sources.fetching import FetchPolicy
 from paged_events.sources.http_getter import HttpGetter
 from paged_events.sources.live_feed import fetch_feeds
@@ -29,6 +31,7 @@ _FOLDER_HELP = {
     "store": "folder of the store to write to; it is created if absent",
     "output": "folder for the published files",
 }
+_RUN_NUMBERS = [name for name, sql_type in RUNS.types.items() if sql_type.startswith(("int", "bigint"))]
 _STREAMS = ("pages", "tasks", "recent-repeats", "chunk-progress", "worker-rates", "request-health", "unlanded-pages")
 
 
@@ -51,6 +54,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{folder}", required=True, help=_FOLDER_HELP[folder])
         return command
 
+    add_run = add("add-run", _add_run, "tables")
+    for name in _RUN_NUMBERS:
+        add_run.add_argument(f"--{name.replace('_', '-')}", type=int, required=name.endswith("_id"))
+    add_run.add_argument("--run-mode", choices=(INGEST, EXPLORE))
+    add_run.add_argument("--auto-submit", action="store_true", help="export the feed's ids when the run is complete")
     fetch = add("fetch", _fetch, "tables", "store")
     fetch.add_argument("--url", required=True, help="the feed's URL, in which {feed_id} is filled in")
     fetch.add_argument("--fallback-url", help="the URL to use once the first denies access")
@@ -72,6 +80,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_run(options: argparse.Namespace) -> int:
+    """Add a run to the table of runs, which must be a folder. Settings that are left out get their defaults."""
+    tables = Tables(_session(), options.tables)
+    given = vars(options) | {"started_at": datetime.now(UTC)}
+    run = tables.spark.createDataFrame([{name: given[name] for name in RUNS.columns}], RUNS.ddl)
+    taken = tables.exists(RUNS) and not tables.runs.join(run, "run_id").isEmpty()
+    error = "run_id_taken" if taken else effective_settings(run).first().error
+    if error:
+        print(f"run not added: {error}")
+        return 1
+    run.coalesce(1).write.mode("append").parquet(tables.path(RUNS))
+    return 0
+
+
 def _fetch(options: argparse.Namespace) -> int:
     """Land the remaining pages of all runs from an HTTP source. Exits with 1 if a chunk failed."""
     tables, store = _open(options)

@@ -95,7 +95,7 @@ def screen_ids(store: Store, rows: DataFrame) -> DataFrame:
     word_count = store.last_commit().properties.get(_FILTER_WORDS)
     if word_count is None:
         raise ValueError(f"{store.root.uri} has no id filter yet")
-    return sketches.with_maybe_stored(rows, store.read(sketches.ID_FILTER), word_count)
+    return sketches.with_filter_verdict(rows, store.read(sketches.ID_FILTER), word_count, "maybe_stored")
 
 
 def _fingerprint(events: DataFrame) -> Row:

@@ -2,13 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.functions import replies
-from paged_events.functions.expressions import floor_div, or_zero
+from paged_events.functions.expressions import floor_div
 from paged_events.functions.timestamps import MINUTE_MS
 from paged_events.models.training import Backtest, feature_vector, save_model, with_prior
 from paged_events.operators.keyed import without_repeats
@@ -25,7 +24,9 @@ def backtest_throttling(requests: DataFrame, cutoff: datetime, folder: str) -> B
     features = _features()
     examples = materialize(throttling_examples(requests))
     earlier = F.col("sent_at") < F.lit(cutoff)
-    model = LogisticRegression(maxIter=25, regParam=0.001).fit(with_prior(examples.where(earlier), len(features)))
+    # Refusals come in runs, so a history holds fewer independent cases than rows; hence the firm penalty.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.02, tol=1e-3)
+    model = logistic.fit(with_prior(examples.where(earlier), len(features)))
     predictions = score_examples(model, examples.where(~earlier))
     quality = {"area_under_roc": area_under_roc(predictions)}
     return Backtest(predictions, quality, save_model(requests.sparkSession, model, folder, features, quality))
@@ -60,17 +61,15 @@ def throttling_examples(requests: DataFrame) -> DataFrame:
         last_answer=latest(answer),
         last_quota=latest(F.when(answer.remaining.isNotNull() & answer.reset_at_ms.isNotNull(), answer)),
         last_refusal=latest(F.when(answer.throttled, answer)),
-        answers=running_sum(F.col("turn")),
-        refusals=running_sum(answer.throttled.cast("int")),
     )
     questions = known.where(F.col("turn") == 0)
     return questions.select("request_id", "sent_at", "label", feature_vector(_features()).alias("features"))
 
 
-def score_examples(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+def score_examples(model: GeneralizedLinearRegressionModel, examples: DataFrame) -> DataFrame:
     """Per request of `throttling_examples`, whether it was ``throttled`` and the model's ``risk`` of that."""
     return model.transform(examples).select(
-        "request_id", (F.col("label") == 1).alias("throttled"), vector_to_array("probability")[1].alias("risk")
+        "request_id", (F.col("label") == 1).alias("throttled"), F.col("prediction").alias("risk")
     )
 
 
@@ -91,12 +90,9 @@ def _features() -> dict[str, Column]:
     return {
         "quota_spent": quota_in_force & (quota.remaining < 1),
         "quota_left": F.when(quota_in_force, F.log1p(F.greatest(quota.remaining, F.lit(0.0)))),
-        "quota_renewed": ~quota_in_force,
         "told_to_wait": refusal.retry_at_ms > now_ms,
         "refused_last": F.col("last_answer.throttled"),
         "refused_seconds_ago": F.exp(-since_refusal_ms / 5000),
         "refused_this_minute": floor_div(refusal.sent_ms, MINUTE_MS) == floor_div(now_ms, MINUTE_MS),
-        "refused_share": or_zero("refusals") / (F.col("answers") + 1),
-        "requests_so_far": F.log1p("answers"),
         "is_retry": F.col("attempt") > 1,
     }

@@ -28,7 +28,7 @@ def backtest_time_to_finish(reports: DataFrame, runs: DataFrame, cutoff: datetim
     examples = materialize(forecast_examples(reports, runs))
     earlier = F.col("started_at") < F.lit(cutoff)
     training = with_prior(examples.where(earlier & F.isnotnull("label")), len(features))
-    model = LinearRegression(solver="normal", regParam=0.01).fit(training)
+    model = LinearRegression(solver="normal", regParam=0.1).fit(training)
     predictions = forecast(model, examples.where(~earlier))
     error = F.avg(F.abs(F.log1p("predicted_seconds") - F.log1p("actual_seconds")))
     quality = {"mean_log_error": predictions.agg(error).first()[0]}

@@ -146,10 +146,9 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if not cuts:
         return None
 
-    positions = F.from_json(
-        F.lit(json.dumps([cut.position.asDict() for cut in cuts])), ArrayType(sample.schema["position"].dataType)
-    )
-    return _Cuts(positions, len(cuts), position, group.isin({cut.group for cut in cuts}))
+    position_type = sample.schema["position"].dataType.toNullable()
+    positions = F.from_json(F.lit(json.dumps([cut.position.asDict() for cut in cuts])), ArrayType(position_type))
+    return _Cuts(positions, len(cuts), position.cast(position_type), group.isin({cut.group for cut in cuts}))
 
 
 def _carried_into_blocks(

@@ -56,7 +56,8 @@ def next_pages(events: DataFrame, checkpoints: DataFrame, runs: DataFrame) -> Da
         )
     )
     numbered_events = numbered.where(F.col("is_event") == 1).select("feed_id", "event_no", *_POSITION)
-    served = places.join(numbered_events, ["feed_id", "event_no"])
+    # Spark doesn't foresee how an explode multiplies rows, and might otherwise broadcast the places.
+    served = places.hint("merge").join(numbered_events, ["feed_id", "event_no"])
     return served.select(*CHUNK_KEY, "pos", "event_id", "timestamp_ms", "has_more")
 
 

@@ -42,11 +42,11 @@ def id_filter(events: DataFrame, word_count: int) -> DataFrame:
     return events.groupBy(_word_no(word_count).alias("word_no")).agg(F.bit_or(_id_bits()).alias("bits"))
 
 
-def with_maybe_stored(rows: DataFrame, words: DataFrame, word_count: int) -> DataFrame:
-    """Add ``maybe_stored``, which is false only for an ``event_id`` that is surely not in the `id_filter`."""
+def with_filter_verdict(rows: DataFrame, words: DataFrame, word_count: int, name: str) -> DataFrame:
+    """Add the column ``name``, which is false only for an ``event_id`` that is surely not in the `id_filter`."""
     bits = _id_bits()
     looked_up = rows.withColumn("word_no", _word_no(word_count)).join(words, "word_no", "left")
-    return looked_up.select(*rows.columns, F.col("bits").bitwiseAND(bits).eqNullSafe(bits).alias("maybe_stored"))
+    return looked_up.select(*rows.columns, F.col("bits").bitwiseAND(bits).eqNullSafe(bits).alias(name))
 
 
 def _word_no(word_count: int) -> Column:

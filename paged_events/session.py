@@ -26,7 +26,7 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a batch's ids are broadcast instead of shuffled."""
+    """The measured size up to which a batch's ids, or a Bloom filter of them, are broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20)))
 
 

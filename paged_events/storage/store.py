@@ -8,6 +8,7 @@ which is what keeps events and their checkpoints in step. A store has one writer
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ MOST_REVISIONS = 32
 
 _REVISION = "_revision"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass
 class Commit:
@@ -70,10 +73,8 @@ class Store:
         """Gather writes, and make all of them visible when the block ends without an error."""
         transaction = Transaction(self)
         yield transaction
-        draft = self.root / f"_commit-{uuid.uuid4().hex}.json"
-        draft.write_text(json.dumps(asdict(transaction.commit), indent=1))
-        self._commits.make_folder()
-        draft.rename_to_new(self._commit_file(transaction.commit.number))
+        self._save(transaction.commit)
+        _log.info("commit %d in %s %s", transaction.commit.number, self.root.uri, transaction.commit.counts or "")
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders left by replaced versions and stopped jobs, for the owner's retention policy."""
@@ -84,8 +85,17 @@ class Store:
     def _commit_file(self, number: int) -> Location:
         return self._commits / f"{number:010d}.json"
 
+    def _save(self, commit: Commit) -> None:
+        """The store's own folders are saved as relative paths, so that it can be moved or copied."""
+        content = asdict(commit) | {"folders": _with_prefix(commit.folders, f"{self.root.uri}/", "./")}
+        draft = self.root / f"_commit-{uuid.uuid4().hex}.json"
+        draft.write_text(json.dumps(content, indent=1))
+        self._commits.make_folder()
+        draft.rename_to_new(self._commit_file(commit.number))
+
     def _load(self, number: int) -> Commit:
-        return Commit(**json.loads(self._commit_file(number).read_text()))
+        content = json.loads(self._commit_file(number).read_text())
+        return Commit(**content | {"folders": _with_prefix(content["folders"], "./", f"{self.root.uri}/")})
 
 
 class Transaction:
@@ -143,6 +153,13 @@ def read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFr
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
+def _with_prefix(folders: dict[str, list[str]], old: str, new: str) -> dict[str, list[str]]:
+    return {
+        name: [new + path.removeprefix(old) if path.startswith(old) else path for path in paths]
+        for name, paths in folders.items()
+    }
+
+
 def _read_table(spark: SparkSession, commit: Commit, table: Table) -> DataFrame:
     folders = commit.folders_of(table)
     if table.name not in commit.revised:

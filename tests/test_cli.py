@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from paged_events.cli import main
 from paged_events.queries import catalog
 from paged_events.schemas import EVENTS, PAGES, RUNS, WRITE_TASKS
+from paged_events.sources.tables import Tables
 from paged_events.storage.editions import current_edition
 from tests.helpers import arrow_table, page, run, task, tuples, write_table
 
@@ -31,6 +32,13 @@ def test_commands_build_on_one_store(spark, tmp_path, capsys):
     ]
 
 
+def test_only_runs_that_can_start_are_added(spark, tmp_path):
+    command = ["add-run", "--tables", str(tmp_path), "--feed-id", "7", "--run-id"]
+    attempts = [["1", "--batch-size", "50"], ["1"], ["2", "--max-timestamp-ms", "5"]]
+    assert [main([*command, *arguments]) for arguments in attempts] == [0, 1, 1]
+    assert tuples(Tables(spark, tmp_path).runs, "run_id", "batch_size", "partition_count") == [(1, 50, None)]
+
+
 def test_a_stream_command_ends_with_its_backlog(store, tmp_path):
     write_table(tmp_path, RUNS, [run()])
     (tmp_path / "raw_pages.parquet").mkdir()

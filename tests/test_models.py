@@ -5,8 +5,8 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from paged_events.models import sizing, throttling, time_to_finish
 from paged_events.queries.forecasts import DEFAULT_CUTOFF, recommend_partition_count
@@ -15,17 +15,13 @@ from paged_events.sources.tables import Tables
 from tests.helpers import START, dicts, frame, report, request, run, sql_rows, table_rows, tuples
 
 
-@pytest.fixture
-def history(spark, data_dir):
-    """The largest sample tables, which have enough runs on both sides of the cutoff to judge a model."""
-    return Tables(spark, data_dir / "sf0.1")
-
-
 def features(examples, key):
     return dict(tuples(examples.select(key, vector_to_array("features"))))
 
 
-def test_throttling_is_predicted_well_on_later_requests(history, tmp_path):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_throttling_is_predicted_well_on_later_requests(spark, data_dir, tmp_path, size):
+    history = Tables(spark, data_dir / size)
     backtest = throttling.backtest_throttling(history.requests, DEFAULT_CUTOFF, str(tmp_path))
     scored = tuples(backtest.predictions)
     later = [row for row in table_rows(history.folder, REQUESTS) if row["sent_at"] >= DEFAULT_CUTOFF]
@@ -38,7 +34,7 @@ def test_throttling_is_predicted_well_on_later_requests(history, tmp_path):
     assert area >= 0.9
     card = json.loads(next(tmp_path.glob("*/card.json")).read_text())
     assert card["quality"]["area_under_roc"] == pytest.approx(area)
-    assert LogisticRegressionModel.load(backtest.model_path).numClasses == 2
+    assert GeneralizedLinearRegressionModel.load(backtest.model_path).numFeatures == len(card["features"])
 
 
 def test_throttling_features_see_no_own_simultaneous_or_later_reply(spark, any_size):
@@ -50,7 +46,8 @@ def test_throttling_features_see_no_own_simultaneous_or_later_reply(spark, any_s
     assert [no for no in calm if calm[no] == stormy[no]] == [1, 2, 3]
 
 
-def test_forecasts_beat_the_median_on_later_runs(history, tmp_path):
+def test_forecasts_beat_the_median_on_later_runs(spark, data_dir, tmp_path):
+    history = Tables(spark, data_dir / "sf0.1")
     backtest = time_to_finish.backtest_time_to_finish(history.reports, history.runs, DEFAULT_CUTOFF, str(tmp_path))
     reports = defaultdict(list)
     for row in sorted(table_rows(history.folder, REPORTS), key=lambda row: (row["reported_at"], row["report_id"])):

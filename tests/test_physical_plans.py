@@ -11,7 +11,7 @@ from paged_events.queries import pages
 from paged_events.schemas import EVENTS
 from paged_events.session import BROADCAST_BYTES_SETTING
 from paged_events.sources.tables import Tables
-from tests.helpers import event, frame, session_settings
+from tests.helpers import event, frame, session_settings, tuples, write_table
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -49,11 +49,16 @@ def test_a_time_range_drops_pages_before_they_are_parsed(spark, sample_folder, p
     assert "> 123456" in before_parsing
 
 
-@pytest.mark.parametrize(("limit", "broadcasts", "shuffles"), [("1000", 2, 1), ("10", 0, 2)])
-def test_stored_ids_are_shuffled_only_for_a_large_batch(spark, sample_folder, plan_of, limit, broadcasts, shuffles):
-    batch = frame(spark, EVENTS, [event("a"), event("b")])
+@pytest.mark.parametrize(
+    ("limit", "broadcasts", "shuffles"), [("10000", 2, 1), ("1000", 1, 3), ("10", 0, 2)], ids=["ids", "filter", "none"]
+)
+def test_what_is_broadcast_of_a_batch_follows_its_size(spark, tmp_path, plan_of, limit, broadcasts, shuffles):
+    write_table(tmp_path, EVENTS, [event(str(no)) for no in range(0, 2000, 2)])
+    batch = frame(spark, EVENTS, [event(str(no)) for no in range(10, 70)])
     with session_settings(spark, {**NO_AUTOMATIC_BROADCAST, BROADCAST_BYTES_SETTING: limit}):
-        plan = plan_of(absent_events(batch, Tables(spark, sample_folder).events, ["ingested_at"]))
+        absent = absent_events(batch, Tables(spark, tmp_path).events, ["ingested_at"])
+        plan = plan_of(absent)
+        assert tuples(absent, "event_id") == [(str(no),) for no in range(11, 70, 2)]
     assert (plan.count("BroadcastExchange"), plan.count("Exchange hashpartitioning")) == (broadcasts, shuffles)
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<event_id:string>"]
 

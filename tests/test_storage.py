@@ -1,3 +1,4 @@
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +8,7 @@ from paged_events.sources.tables import Tables
 from paged_events.storage.editions import current_edition, next_edition
 from paged_events.storage.files import Location
 from paged_events.storage.scratch import scratch_table, shared_folder
+from paged_events.storage.store import Store
 from tests.helpers import checkpoint, event, frame, tuples, write_table
 
 
@@ -27,6 +29,14 @@ def test_tables_change_together_or_not_at_all(spark, store):
     assert store.unused_folders(EVENTS) == stopped.commit.folders[EVENTS.name]
 
 
+def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
+    with store.transaction() as transaction:
+        transaction.append(EVENTS, frame(spark, EVENTS, [event("a")]))
+    copy = Store(spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy of it"))).read(EVENTS)
+    assert tuples(copy, "event_id") == [("a",)]
+    assert all("/copy%20of%20it/" in file for file in copy.inputFiles())
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.transaction() as slower:
         slower.append(EVENTS, frame(spark, EVENTS, [event("slower")]))
