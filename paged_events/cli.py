@@ -28,7 +28,7 @@ from paged_events.streaming.runner import StreamJob
 
 _FOLDER_HELP = {
     "tables": "folder with the input tables, each as NAME.parquet",
-    "store": "folder of the store to write to; it is created if absent",
+    "store": "folder of the store to write to, created if absent; by default that of the tables",
     "output": "folder for the published files",
 }
 _RUN_NUMBERS = [name for name, sql_type in RUNS.types.items() if sql_type.startswith(("int", "bigint"))]
@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=inspect.getdoc(function), description=inspect.getdoc(function))
         command.set_defaults(command=function)
         for folder in folders:
-            command.add_argument(f"--{folder}", required=True, help=_FOLDER_HELP[folder])
+            command.add_argument(f"--{folder}", required=folder != "store", help=_FOLDER_HELP[folder])
         return command
 
     add_run = add("add-run", _add_run, "tables")
@@ -70,8 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep watching at this interval, such as '30 seconds'")
-    add("compact", _compact, "store")
-    add("export-ids", _export_ids, "store", "output")
+    add("compact", _compact, "tables", "store")
+    add("export-ids", _export_ids, "tables", "output")
     add("list", _list)
     query = add("query", _query, "tables")
     query.add_argument("name", choices=sorted(catalog()), metavar="NAME")
@@ -106,15 +106,15 @@ def _fetch(options: argparse.Namespace) -> int:
 def _run(options: argparse.Namespace) -> int:
     """Resume or explore all runs, and export the ids that they ask for. Exits with 1 if one is rejected."""
     tables, store = _open(options)
-    pages, probes = _input(tables, store, PAGES), _input(tables, store, PROBES)
-    outcomes = start_runs(store, tables.runs, pages, probes, options.output)
+    probes = tables.probes if tables.exists(PROBES) else store.read(PROBES)
+    outcomes = start_runs(store, tables.runs, store.read(PAGES), probes, options.output)
     return int("rejected" in _print_counts(exports.publish(outcomes, f"{options.output}/outcomes"), "outcome"))
 
 
 def _load(options: argparse.Namespace) -> None:
     """Ingest all landed pages, wherever the checkpoints stand, and quarantine what is dropped."""
     tables, store = _open(options)
-    pages = _input(tables, store, PAGES)
+    pages = store.read(PAGES)
     print(f"events added: {ingest.load_pages(store, pages, tables.runs).count()}")
     print(f"rejects quarantined: {ingest.quarantine(store, pages).count()}")
 
@@ -165,12 +165,13 @@ def _start_stream(options: argparse.Namespace) -> StreamJob:
 
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite the event table into few files per event day."""
-    print(f"events rewritten: {event_table.compact_events(Store(_session(), options.store)).count()}")
+    _, store = _open(options)
+    print(f"events rewritten: {event_table.compact_events(store).count()}")
 
 
 def _export_ids(options: argparse.Namespace) -> None:
     """Write all stored event ids as sorted text files."""
-    print(f"ids exported: {exports.export_ids(Store(_session(), options.store).read(EVENTS), options.output)}")
+    print(f"ids exported: {exports.export_ids(Tables(_session(), options.tables).events, options.output)}")
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -193,15 +194,9 @@ def _session() -> SparkSession:
 
 
 def _open(options: argparse.Namespace) -> tuple[Tables, Store]:
-    """The input tables, and the store, which starts from their events and checkpoints if it has none."""
+    """The input tables, and the store, in which the tables that jobs add to start as the given ones."""
     tables = Tables(_session(), options.tables)
-    return tables, tables.open_store(options.store, EVENTS, CHECKPOINTS)
-
-
-def _input(tables: Tables, store: Store, table: Table) -> DataFrame:
-    """The rows that ``fetch`` landed in the store, together with those among the input tables."""
-    landed = store.read(table)
-    return landed.unionByName(tables.read_for_parsing(table)) if tables.exists(table) else landed
+    return tables, tables.open_store(options.store or options.tables, EVENTS, CHECKPOINTS, PAGES, REQUESTS)
 
 
 def _print_counts(rows: DataFrame, label: str) -> dict:

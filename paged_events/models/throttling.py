@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.functions import replies
 from paged_events.functions.expressions import floor_div
 from paged_events.functions.timestamps import MINUTE_MS
-from paged_events.models.training import Backtest, feature_vector, save_model, with_prior
+from paged_events.models.training import Backtest, feature_vector, fit_model, save_model
 from paged_events.operators.keyed import without_repeats
 from paged_events.operators.ordered import latest, running_sum, scan_in_order
 from paged_events.schemas import REQUESTS
@@ -26,7 +27,7 @@ def backtest_throttling(requests: DataFrame, cutoff: datetime, folder: str) -> B
     earlier = F.col("sent_at") < F.lit(cutoff)
     # Refusals come in runs, so a history holds fewer independent cases than rows; hence the firm penalty.
     logistic = GeneralizedLinearRegression(family="binomial", regParam=0.02, tol=1e-3)
-    model = logistic.fit(with_prior(examples.where(earlier), len(features)))
+    model = fit_model(logistic, examples.where(earlier))
     predictions = score_examples(model, examples.where(~earlier))
     quality = {"area_under_roc": area_under_roc(predictions)}
     return Backtest(predictions, quality, save_model(requests.sparkSession, model, folder, features, quality))
@@ -66,7 +67,7 @@ def throttling_examples(requests: DataFrame) -> DataFrame:
     return questions.select("request_id", "sent_at", "label", feature_vector(_features()).alias("features"))
 
 
-def score_examples(model: GeneralizedLinearRegressionModel, examples: DataFrame) -> DataFrame:
+def score_examples(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Per request of `throttling_examples`, whether it was ``throttled`` and the model's ``risk`` of that."""
     return model.transform(examples).select(
         "request_id", (F.col("label") == 1).alias("throttled"), F.col("prediction").alias("risk")

@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.functions.expressions import seconds_between
-from paged_events.models.training import Backtest, feature_vector, save_model, with_prior
+from paged_events.models.training import Backtest, feature_vector, fit_model, save_model
 from paged_events.operators.keyed import join_summary, last_per_key, without_repeats
 from paged_events.operators.ordered import previous, row_no, running_sum, scan_in_order
 from paged_events.plans.settings import effective_settings
@@ -27,8 +28,7 @@ def backtest_time_to_finish(reports: DataFrame, runs: DataFrame, cutoff: datetim
     features = _features()
     examples = materialize(forecast_examples(reports, runs))
     earlier = F.col("started_at") < F.lit(cutoff)
-    training = with_prior(examples.where(earlier & F.isnotnull("label")), len(features))
-    model = LinearRegression(solver="normal", regParam=0.1).fit(training)
+    model = fit_model(LinearRegression(solver="normal", regParam=0.1), examples.where(earlier & F.isnotnull("label")))
     predictions = forecast(model, examples.where(~earlier))
     error = F.avg(F.abs(F.log1p("predicted_seconds") - F.log1p("actual_seconds")))
     quality = {"mean_log_error": predictions.agg(error).first()[0]}
@@ -54,7 +54,7 @@ def forecast_examples(reports: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def forecast(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
+def forecast(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Per report of `forecast_examples`, the ``predicted_seconds`` until its run is finished."""
     log_seconds = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG_SECONDS))
     return model.transform(examples).select(

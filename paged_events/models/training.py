@@ -1,12 +1,13 @@
-"""What the learned models share: their feature vectors and the way they are saved."""
+"""What the learned models share: their feature vectors, and how they are fitted and saved."""
 
 import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,25 +31,21 @@ def feature_vector(features: Mapping[str, Column]) -> Column:
     return array_to_vector(F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in features.values())))
 
 
-def with_prior(examples: DataFrame, feature_count: int) -> DataFrame:
-    """Add two featureless examples with the labels 0 and 1.
-
-    This is add-one smoothing. It gives a defined model even for a history that is empty or has
-    only one outcome, and it is outweighed by any real history.
-    """
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), feature_count)).alias("features"),
-        F.col("id").cast("double").alias("label"),
-    )
-    return examples.select("features", "label").unionByName(prior)
+def fit_model(estimator: Estimator, examples: DataFrame) -> PipelineModel:
+    """Fit ``estimator``. If the examples all have one label the model just predicts that, or 0.5 without any."""
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        guess = 0.5 if lowest is None else lowest
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, double({guess}) AS prediction FROM __THIS__")])
+    return PipelineModel([estimator.fit(examples)])
 
 
 def save_model(
-    spark: SparkSession, model: MLWritable, folder: str, features: Mapping[str, Column], quality: Mapping
+    spark: SparkSession, model: PipelineModel, folder: str, features: Mapping[str, Column], quality: Mapping
 ) -> str:
     """Save the model with a card of its features and quality as the next edition of ``folder``.
 
-    Returns the path from which the model's class can load it.
+    Returns the path for `PipelineModel.load`.
     """
     edition = Location(spark, next_edition(spark, folder))
     model_path = (edition / "model").uri

@@ -8,6 +8,7 @@ most one wave of a chunk.
 
 from collections.abc import Iterator
 from dataclasses import replace
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -53,6 +54,9 @@ FETCH_POSITIONS = Table(
 # A load takes an unreadable page for the end of its chunk, so such replies are kept apart.
 UNREADABLE_REPLIES = replace(PAGES, name="unreadable_replies", key=(*PAGE_KEY, "fetched_at"))
 
+# A page may take a megabyte, so a task hands its replies on in small batches.
+_ATTEMPTS_PER_BATCH = 32
+
 # Executors get these two small modules with the job, so they needn't have the library installed.
 cloudpickle.register_pickle_by_value(fetching)
 cloudpickle.register_pickle_by_value(http_getter)
@@ -116,10 +120,10 @@ def _fetch_wave(chunks: DataFrame, getter: PageGetter, policy: FetchPolicy) -> D
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in batch.to_pylist():
-                for attempt in ChunkReader(getter, policy, chunk):
-                    yield pa.RecordBatch.from_pylist([chunk | attempt], arrow_schema)
+        open_chunks = (chunk for batch in batches for chunk in batch.to_pylist())
+        logged_rows = (chunk | attempt for chunk in open_chunks for attempt in ChunkReader(getter, policy, chunk))
+        while rows := list(islice(logged_rows, _ATTEMPTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     attempts = chunks.repartition(shuffle_partitions(chunks.sparkSession)).mapInArrow(fetch, schema)
     request_id = F.xxhash64(*PAGE_KEY, "attempt", "sent_at").alias("request_id")

@@ -6,30 +6,36 @@ from paged_events import schemas
 from paged_events.schemas import Table
 from paged_events.session import configure
 from paged_events.storage.files import Location
-from paged_events.storage.store import Store
+from paged_events.storage.store import Commit, Store, read_table
 
 # Spark doesn't cut files into splits much smaller than this, however costly their rows are to parse.
 _SMALLEST_SPLIT_BYTES = 8 << 20
 
 
 class Tables:
-    """The tables in ``folder``, each a Parquet file or a folder of them, read with its declared schema."""
+    """The tables in ``folder``, each a Parquet file or a folder of them, read with its declared schema.
+
+    The folder may also be a store. The tables that the store holds are then read from it, all as of
+    the commit that was the last when this object was made.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self._stored = Store(spark, self.folder).last_commit()
 
     def path(self, table: Table) -> str:
+        """Where other programs put the table's files."""
         return f"{self.folder}/{table.name}.parquet"
 
     def exists(self, table: Table) -> bool:
-        return Location(self.spark, self.path(table)).exists()
+        return bool(self._stored.folders_of(table)) or Location(self.spark, self.path(table)).exists()
 
     def size_bytes(self, table: Table) -> int:
-        return Location(self.spark, self.path(table)).size_bytes()
+        return sum(Location(self.spark, path).size_bytes() for path in self._source(table).folders_of(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return read_table(self.spark, self._source(table), table)
 
     def read_for_parsing(self, table: Table) -> DataFrame:
         """Like `read`, but a table too small to give each core a split is dealt out over all cores."""
@@ -45,9 +51,12 @@ class Tables:
         if absent:
             with store.transaction() as transaction:
                 for table in absent:
-                    transaction.adopt(table, self.path(table))
+                    transaction.adopt(table, self._source(table))
         return store
 
+    def _source(self, table: Table) -> Commit:
+        return self._stored if self._stored.folders_of(table) else Commit(folders={table.name: [self.path(table)]})
+
     @property
     def runs(self) -> DataFrame:
         return self.read(schemas.RUNS)

@@ -56,7 +56,10 @@ class Location:
             raise FileExistsError(target.uri)
 
     def set_modified(self, epoch_ms: int) -> None:
+        """Set the modification time. Fails on object stores, which would ignore it without a word."""
         self._file_system.setTimes(self._path, epoch_ms, -1)
+        if self._file_system.getFileStatus(self._path).getModificationTime() != epoch_ms:
+            raise OSError(f"the file system of {self.uri} doesn't let modification times be set")
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)

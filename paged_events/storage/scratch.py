@@ -47,7 +47,7 @@ def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> Iterat
     spark = reader or rows.sparkSession
     folder = Location(spark, new_folder(spark, "scratch"))
     try:
-        rows.write.parquet(folder.uri)
+        rows.write.option("parquet.enable.dictionary", False).parquet(folder.uri)
         yield spark.read.schema(rows.schema).parquet(folder.uri)
     finally:
         folder.remove()

@@ -66,7 +66,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of now. Later commits don't change the returned rows."""
-        return _read_table(self.spark, self.last_commit(), table)
+        return read_table(self.spark, self.last_commit(), table)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -109,13 +109,15 @@ class Transaction:
 
     def read(self, table: Table) -> DataFrame:
         """The table with this transaction's writes so far."""
-        return _read_table(self._store.spark, self.commit, table)
+        return read_table(self._store.spark, self.commit, table)
 
-    def adopt(self, table: Table, path: str) -> None:
-        """Start ``table`` as a copy of existing Parquet files, which are shared and never changed."""
+    def adopt(self, table: Table, source: Commit) -> None:
+        """Start ``table`` as a copy of the one in ``source``, whose files are shared and never changed."""
         if self.commit.folders_of(table):
             raise ValueError(f"{table.name} already exists in {self._store.root.uri}")
-        self.commit.folders[table.name] = [Location(self._store.spark, path).uri]
+        self.commit.folders[table.name] = [Location(self._store.spark, path).uri for path in source.folders_of(table)]
+        if table.name in source.revised:
+            self.commit.revised.append(table.name)
 
     def append(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows. Columns beyond the table's are kept in the files and in the returned rows only."""
@@ -147,20 +149,14 @@ class Transaction:
 
 
 def read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
-    """All Parquet files at or below ``folders``; no rows if there are no folders."""
+    """All Parquet files at or below ``folders``, with every column taken from the files; none if there are none."""
     if not folders:
         return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
-def _with_prefix(folders: dict[str, list[str]], old: str, new: str) -> dict[str, list[str]]:
-    return {
-        name: [new + path.removeprefix(old) if path.startswith(old) else path for path in paths]
-        for name, paths in folders.items()
-    }
-
-
-def _read_table(spark: SparkSession, commit: Commit, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, commit: Commit, table: Table) -> DataFrame:
+    """The table as of ``commit``."""
     folders = commit.folders_of(table)
     if table.name not in commit.revised:
         return read_folders(spark, folders, table.ddl)
@@ -168,3 +164,10 @@ def _read_table(spark: SparkSession, commit: Commit, table: Table) -> DataFrame:
     values = F.struct(*(name for name in table.columns if name not in table.key))
     newest = F.max_by(values, F.coalesce(_REVISION, F.lit(0))).alias("newest")
     return versions.groupBy(*table.key).agg(newest).select(*table.key, "newest.*").select(*table.columns)
+
+
+def _with_prefix(folders: dict[str, list[str]], old: str, new: str) -> dict[str, list[str]]:
+    return {
+        name: [new + path.removeprefix(old) if path.startswith(old) else path for path in paths]
+        for name, paths in folders.items()
+    }

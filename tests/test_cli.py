@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from paged_events.cli import main
 from paged_events.queries import catalog
 from paged_events.schemas import EVENTS, PAGES, RUNS, WRITE_TASKS
+from paged_events.sources.fetching import Reply
 from paged_events.sources.tables import Tables
 from paged_events.storage.editions import current_edition
 from tests.helpers import arrow_table, page, run, task, tuples, write_table
@@ -15,11 +16,11 @@ def test_commands_build_on_one_store(spark, tmp_path, capsys):
     write_table(tmp_path, RUNS, [run(), run(2, run_mode="typo")])
     write_table(tmp_path, PAGES, [page(0, {"a": 5, "": 4})])
     write_table(tmp_path, WRITE_TASKS, [task(1, ["a", "b"])])
-    tables, store, output = (["--tables", str(tmp_path)], ["--store", f"{tmp_path}/s"], ["--output", f"{tmp_path}/o"])
+    tables, output = ["--tables", str(tmp_path)], ["--output", f"{tmp_path}/out"]
 
-    assert main(["run", *tables, *store, *output]) == 1
-    for command in (["load", *tables], ["drain", *tables], ["compact"], ["export-ids", *output]):
-        assert main([*command, *store]) == 0
+    assert main(["run", *tables, *output]) == 1
+    for command in (["load"], ["drain"], ["compact"], ["export-ids", *output]):
+        assert main([*command, *tables]) == 0
     assert capsys.readouterr().out.splitlines() == [
         "outcome complete: 1",
         "outcome rejected: 1",
@@ -30,6 +31,16 @@ def test_commands_build_on_one_store(spark, tmp_path, capsys):
         "events rewritten: 2",
         "ids exported: 2",
     ]
+    assert tuples(catalog()["reconcile_checkpoints"](spark, str(tmp_path)), "next_cursor") == [("after-1",)]
+
+
+def test_fetched_pages_follow_those_that_had_landed(spark, tmp_path, monkeypatch):
+    write_table(tmp_path, RUNS, [run()])
+    write_table(tmp_path, PAGES, [page(0, {"a": 5}, "more")])
+    last_page = Reply(200, page(1, {"b": 4})["body"])
+    monkeypatch.setattr("paged_events.cli.HttpGetter", lambda *_: lambda _: last_page)
+    assert main(["fetch", "--tables", str(tmp_path), "--url", "https://feeds.example/events"]) == 0
+    assert tuples(catalog()["page_events"](spark, str(tmp_path)), "page_seq", "event_id") == [(0, "a"), (1, "b")]
 
 
 def test_only_runs_that_can_start_are_added(spark, tmp_path):

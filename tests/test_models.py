@@ -5,8 +5,8 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from paged_events.models import sizing, throttling, time_to_finish
 from paged_events.queries.forecasts import DEFAULT_CUTOFF, recommend_partition_count
@@ -34,7 +34,7 @@ def test_throttling_is_predicted_well_on_later_requests(spark, data_dir, tmp_pat
     assert area >= 0.9
     card = json.loads(next(tmp_path.glob("*/card.json")).read_text())
     assert card["quality"]["area_under_roc"] == pytest.approx(area)
-    assert GeneralizedLinearRegressionModel.load(backtest.model_path).numFeatures == len(card["features"])
+    assert PipelineModel.load(backtest.model_path).stages[0].numFeatures == len(card["features"])
 
 
 def test_throttling_features_see_no_own_simultaneous_or_later_reply(spark, any_size):
