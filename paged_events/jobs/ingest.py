@@ -68,6 +68,16 @@ def save_reconciled_checkpoints(store: Store, runs: DataFrame) -> DataFrame:
         return transaction.replace(CHECKPOINTS, reconcile(transaction.read(CHECKPOINTS), runs))
 
 
+def reset_checkpoints(store: Store, runs: DataFrame) -> None:
+    """Make the given runs start over on their current plans, as is needed after a change of their range.
+
+    Stored events stay, so reading a time again adds only what was missing.
+    """
+    with store.transaction() as transaction:
+        others = transaction.read(CHECKPOINTS).join(runs, "run_id", "left_anti")
+        transaction.replace(CHECKPOINTS, reconcile(others, runs).drop("origin"))
+
+
 def quarantine(store: Store, pages: DataFrame) -> DataFrame:
     """Keep what a load drops without a word, for inspection. Returns the rejects that weren't kept before."""
     with store.transaction() as transaction:

@@ -82,7 +82,7 @@ def scan_in_order(
 
     The input is read more than once, so it is materialized first; rows that tie in ``order`` get
     an arbitrary but fixed order. Pass ``rereadable`` to save that copy when the rows come straight
-    from files and ``order`` has no ties.
+    from files and no result depends on the order of ties.
     """
     given = rows.columns
     if not rereadable:

@@ -37,11 +37,12 @@ def next_pages(events: DataFrame, checkpoints: DataFrame, runs: DataFrame) -> Da
         *CHUNK_KEY,
         "batch_size",
     )
-    sequence = requests.unionByName(
+    sequence = materialize(requests).unionByName(
         events.select("feed_id", *_POSITION, F.lit(1).alias("is_event")), allowMissingColumns=True
     )
+    order = [*_POSITION, "is_event", *CHUNK_KEY]
     numbered = materialize(
-        scan_in_order(sequence, ["feed_id"], [*_POSITION, "is_event"], event_no=running_sum(F.col("is_event")))
+        scan_in_order(sequence, ["feed_id"], order, rereadable=True, event_no=running_sum(F.col("is_event")))
     )
     page_length = F.least("batch_size", "event_no").cast("int")
     places = (

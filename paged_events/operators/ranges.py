@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paged_events.functions.expressions import ceil_div, floor_div
 from paged_events.operators.keyed import join_summary
 from paged_events.operators.ordered import latest, row_no, running_sum, scan_in_order
+from paged_events.storage.scratch import materialize
 
 
 def join_as_of(
@@ -21,13 +22,20 @@ def join_as_of(
     """Give each row the other columns of the nearest mark at or before its ``at``; nulls without one.
 
     With ``forward`` it is the nearest mark at or after it. Marks are unique by ``keys`` and ``at``.
+    ``rows`` is read more than once but never copied, so it should come from files.
     """
     values = F.struct(*(name for name in marks.columns if name not in (*keys, at)))
-    sequence = rows.withColumn("_turn", F.lit(0)).unionByName(
-        marks.select(*keys, at, F.lit(1 if forward else -1).alias("_turn"), values.alias("_mark")),
-        allowMissingColumns=True,
+    placed_marks = marks.select(*keys, at, F.lit(1 if forward else -1).alias("_turn"), values.alias("_mark"))
+    # The order among rows of one time doesn't matter. The hash only lets a crowd of them be split.
+    placed_rows = rows.withColumns({"_turn": F.lit(0), "_spread": F.hash(*rows.columns)})
+    scanned = scan_in_order(
+        placed_rows.unionByName(materialize(placed_marks), allowMissingColumns=True),
+        keys,
+        [at, "_turn", "_spread"],
+        descending=forward,
+        rereadable=True,
+        _nearest=latest(F.col("_mark")),
     )
-    scanned = scan_in_order(sequence, keys, [at, "_turn"], descending=forward, _nearest=latest(F.col("_mark")))
     return scanned.where(F.col("_turn") == 0).select(*rows.columns, "_nearest.*")
 
 

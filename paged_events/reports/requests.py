@@ -150,7 +150,7 @@ def throttle_bursts(requests: DataFrame, burst_ms: int = BURST_MS) -> DataFrame:
     """
     throttled = requests.where(replies.is_throttled()).select("request_id", *CHUNK_KEY, "sent_at").distinct()
     throttled = materialize(throttled.withColumn("node", F.unix_micros("sent_at")))
-    instants = throttled.select("run_id", "node").distinct()
+    instants = materialize(throttled.select("run_id", "node").distinct())
     links = materialize(
         join_as_of(
             instants.withColumn("at", F.col("node") + burst_ms * 1000),

@@ -62,6 +62,7 @@ class Location:
             raise OSError(f"the file system of {self.uri} doesn't let modification times be set")
 
     def remove(self) -> None:
+        """Delete this folder. Only for one that the caller has just made itself."""
         self._file_system.delete(self._path, True)
 
     def _children(self):

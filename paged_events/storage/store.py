@@ -2,7 +2,8 @@
 
 Spark writes every change into a new folder. One small commit file, created last, lists the folders
 that make up each table from then on. A job that stops earlier leaves the previous commit in force,
-which is what keeps events and their checkpoints in step. A store has one writer at a time.
+which is what keeps events and their checkpoints in step. A store has one writer at a time, and its
+commit files must all be kept.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from tests.helpers import AS_IF_HUGE, session_settings
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder of sample tables under TEST_DATA_DIR to use")
+    parser.addoption("--seed", type=int, default=0, help="the seed from which the awkward tables are made")
 
 
 @pytest.fixture(scope="session")
@@ -55,9 +56,9 @@ def sample_folder(request, data_dir) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_folder(spark, tmp_path_factory) -> str:
+def awkward_folder(request, spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
-    awkward_tables.write(folder)
+    awkward_tables.write(folder, request.config.getoption("--seed", 0))
     return str(folder)
 
 

@@ -60,6 +60,13 @@ def test_a_stopped_restart_loses_and_doubles_nothing(spark, store, monkeypatch):
         assert tuples(store.read(CHECKPOINTS), *CHECKPOINT_STATE) == [("after-2", T0 - 1, 6, 4, "completed")]
 
 
+def test_a_reset_gives_only_its_runs_their_new_bounds(spark, store):
+    fill(store, worker_checkpoints=[checkpoint(run_id=run_id, status="completed") for run_id in (1, 2)])
+    ingest.reset_checkpoints(store, frame(spark, RUNS, [run(1, min_timestamp_ms=T0 - 500)]))
+    expected = [(1, T0 - 500, "running"), (2, T0, "completed")]
+    assert tuples(store.read(CHECKPOINTS), "run_id", "start_ms", "status") == expected
+
+
 def test_quarantining_again_adds_no_row(spark, store):
     pages = frame(spark, PAGES, [page(0, {"": 1, "fine": 2}), page(1, {}, body=None)] * 2)
     assert [ingest.quarantine(store, pages).count() for _ in range(2)] == [2, 0]
