@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from paged_events.session import group_rows, shuffle_partitions
 from paged_events.storage.scratch import materialize
@@ -104,23 +104,27 @@ def scan_in_order(
 
 @dataclass(frozen=True, eq=False)
 class _Cuts:
-    """Where large groups are cut: a constant array of ``count`` ascending values of ``position``."""
+    """Where large groups are cut: ascending ``values`` of the struct ``position``."""
 
-    positions: Column
-    count: int
+    values: list[dict]
+    value_type: StructType
     position: Column
     in_large_group: Column
 
     def with_blocks(self, rows: DataFrame) -> DataFrame:
         """Number each row of a large group by the cuts at or before it. All other rows get block 0.
 
-        This is a binary search with one projection per step, which keeps it in generated code.
+        This is a binary search, unrolled to keep it in generated code. Each step holds only the cuts
+        that it can meet. It is a one-row generator, because the optimizer would inline plain
+        projections into an expression that triples in size with every step.
         """
-        rows = rows.withColumns({"_position": F.when(self.in_large_group, self.position), _BLOCK: F.lit(0)})
-        for bit in reversed(range(self.count.bit_length())):
-            further = F.col(_BLOCK) + (1 << bit)
-            passed = F.get(self.positions, further - 1) <= F.col("_position")
-            rows = rows.withColumn(_BLOCK, F.when(passed, further).otherwise(F.col(_BLOCK)))
+        block, position = F.col(_BLOCK), F.when(self.in_large_group, self.position.cast(self.value_type))
+        rows = rows.withColumns({"_position": position, _BLOCK: F.lit(0)})
+        for bit in reversed(range(len(self.values).bit_length())):
+            step = 1 << bit
+            candidates = F.from_json(F.lit(json.dumps(self.values[step - 1 :: 2 * step])), ArrayType(self.value_type))
+            passed = F.get(candidates, F.shiftright(block, bit + 1)) <= F.col("_position")
+            rows = rows.withColumn(_BLOCK, F.explode(F.array(F.when(passed, block + step).otherwise(block))))
         return rows.drop("_position")
 
 
@@ -146,9 +150,8 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if not cuts:
         return None
 
-    position_type = sample.schema["position"].dataType.toNullable()
-    positions = F.from_json(F.lit(json.dumps([cut.position.asDict() for cut in cuts])), ArrayType(position_type))
-    return _Cuts(positions, len(cuts), position.cast(position_type), group.isin({cut.group for cut in cuts}))
+    value_type = sample.schema["position"].dataType.toNullable()
+    return _Cuts([cut.position.asDict() for cut in cuts], value_type, position, group.isin({cut.group for cut in cuts}))
 
 
 def _carried_into_blocks(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paged_events.functions.expressions import ceil_div, exclusive_end, floor_div, let
+from paged_events.functions.expressions import ceil_div, exclusive_end, floor_div
 from paged_events.operators.ordered import group_sum, running_sum, scan_in_order
 from paged_events.operators.ranges import sum_within_ranges
 from paged_events.plans.chunks import chunk_start
@@ -113,43 +113,43 @@ def _landmarks(times: DataFrame, chunk_count: int) -> DataFrame:
 
 def _candidate_chunks(feeds: DataFrame, chunk_count: int) -> DataFrame:
     """The equal-width chunks, and both halves of each of their parts that holds two successive landmarks."""
+    plan, chunk_no, root = (F.col("first_ms"), F.col("last_ms"), F.lit(chunk_count)), F.col("chunk_no"), F.col("root")
+    start, end = chunk_start(*plan, chunk_no), chunk_start(*plan, chunk_no + 1)
+    roots = (
+        feeds.withColumn("chunk_no", F.explode(F.lit(list(range(chunk_count)))))
+        .where(start < end)
+        .withColumn("root", _part(start, end, F.lit(0), start))
+        .withColumn("landmarks", F.filter("landmarks", lambda time: _holds(root, time)))
+    )
+    following = F.slice("landmarks", 2, F.size("landmarks"))
+    halves = F.zip_with("landmarks", following, lambda low, high: _halves_towards(root, low, high))
+    return roots.select("feed_id", "share", F.inline(F.array_union(F.array(root), F.flatten(F.array_compact(halves)))))
 
-    def chunk(start: Column, end: Column, depth: Column, parent_start: Column) -> Column:
-        return F.struct(
-            start.alias("start_ms"), end.alias("end_ms"), depth.alias("depth"), parent_start.alias("parent_start_ms")
-        )
-
-    def root(chunk_no: Column) -> Column:
-        start, end = (
-            chunk_start(F.col("first_ms"), F.col("last_ms"), F.lit(chunk_count), no) for no in (chunk_no, chunk_no + 1)
-        )
-        return chunk(start, end, F.lit(0), start)
 
-    def descent(low: Column, high: Column) -> Column:
-        """Halve towards a pair of landmarks for as long as one part holds both."""
+def _halves_towards(root: Column, low: Column, high: Column) -> Column:
+    """All the parts made by halving ``root`` for as long as one half holds both times, the deepest first."""
 
-        def holding(chunks: Column) -> Column:
-            return F.get(F.filter(chunks, lambda part: (part.start_ms <= low) & (high < part.end_ms)), 0)
+    def halve_once(parts: Column, _: Column) -> Column:
+        holding = F.filter(F.slice(parts, 1, 2), lambda part: _holds(part, low) & _holds(part, high))
+        return F.concat(F.flatten(F.transform(holding, _halves)), parts)
 
-        def halve(found: Column, depth: Column) -> Column:
-            def halves(part: Column) -> Column:
-                middle = part.start_ms + F.shiftright(part.end_ms - part.start_ms, 1)
-                both = F.array(
-                    chunk(part.start_ms, middle, depth, part.start_ms), chunk(middle, part.end_ms, depth, part.start_ms)
-                )
-                return F.when(middle > part.start_ms, F.concat(both, found)).otherwise(found)
+    most_halvings = F.length(F.bin(floor_div(root.end_ms - root.start_ms, high - low + 1))) + 1
+    return F.aggregate(F.sequence(F.lit(1), most_halvings), F.array(root), halve_once)
 
-            return let(holding(F.slice(found, 1, 2)), halves)
 
-        def halve_down(top: Column) -> Column:
-            most_halvings = F.length(F.bin(floor_div(top.end_ms - top.start_ms, high - low + 1))) + 1
-            return F.when(top.isNotNull(), F.aggregate(F.sequence(F.lit(1), most_halvings), F.array(top), halve))
+def _halves(part: Column) -> Column:
+    """The two halves of a part; none if it is a single millisecond."""
+    start, end, depth = part.start_ms, part.end_ms, part.depth + 1
+    middle = start + F.shiftright(end - start, 1)
+    both = F.array(_part(start, middle, depth, start), _part(middle, end, depth, start))
+    return F.when(middle > start, both).otherwise(F.array())
 
-        return let(holding(F.col("roots")), halve_down)
 
-    roots = F.transform(F.sequence(F.lit(0), F.lit(chunk_count - 1)), root)
-    following = F.slice("landmarks", 2, F.size("landmarks"))
-    descents = F.flatten(F.array_compact(F.zip_with("landmarks", following, descent)))
-    return feeds.withColumn("roots", F.filter(roots, lambda part: part.start_ms < part.end_ms)).select(
-        "feed_id", "share", F.inline(F.array_union("roots", descents))
+def _part(start: Column, end: Column, depth: Column, parent_start: Column) -> Column:
+    return F.struct(
+        start.alias("start_ms"), end.alias("end_ms"), depth.alias("depth"), parent_start.alias("parent_start_ms")
     )
+
+
+def _holds(part: Column, time: Column) -> Column:
+    return (part.start_ms <= time) & (time < part.end_ms)

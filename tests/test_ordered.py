@@ -56,6 +56,13 @@ def test_a_hot_group_of_tied_rows_is_shared_between_tasks(spark):
     assert len({task for _, task in hot}) >= 5
 
 
+def test_a_scan_copes_with_the_thousands_of_cuts_of_a_large_cluster(spark):
+    rows = spark.range(40_000).withColumn("key", F.col("id") % 2)
+    with session_settings(spark, {GROUP_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "5000"}):
+        scanned = ordered.scan_in_order(rows, ["key"], ["id"], no=ordered.row_no())
+        assert scanned.where("no = id div 2 + 1").count() == 40_000
+
+
 @pytest.mark.parametrize("steps", [range(1, 9000), [3, 4, 90, 2570, 2579, 2580, 2590, 9000]], ids=["dense", "gaps"])
 def test_moving_average_equals_the_recurrence(spark, steps):
     dice = random.Random(4)
