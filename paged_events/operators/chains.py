@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.session import group_rows
-from paged_events.storage.scratch import materialize
+from paged_events.storage.scratch import materialize, materialize_pass
 
 
 def walk_chains(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,9 +59,9 @@ def _walk_by_doubling(starts: DataFrame, links: DataFrame, keys: list[str]) -> D
         landed = visited.join(jumps, node_key).select(
             *keys, F.col("target").alias("node"), (F.col("hop") + jump_length).alias("hop")
         )
-        visited = materialize(visited.unionByName(landed).groupBy(node_key).agg(F.min("hop").alias("hop")))
+        visited = materialize_pass(visited.unionByName(landed).groupBy(node_key).agg(F.min("hop").alias("hop")))
         jump_length *= 2
         if visited.where(F.col("hop") == jump_length - 1).isEmpty():
             return visited
         halfway = jumps.select(*keys, F.col("node").alias("origin"), F.col("target").alias("node"))
-        jumps = materialize(halfway.join(jumps, node_key).select(*keys, F.col("origin").alias("node"), "target"))
+        jumps = materialize_pass(halfway.join(jumps, node_key).select(*keys, F.col("origin").alias("node"), "target"))

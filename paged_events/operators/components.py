@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.operators.keyed import join_summary
-from paged_events.storage.scratch import materialize
+from paged_events.storage.scratch import materialize, materialize_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_merge_within_batches(edges.select("node", "parent").distinct()).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize_pass(_small_star(materialize(_large_star(edges))))
     return edges
 
 

@@ -32,11 +32,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute narrow ``rows`` once, for a caller that reads them repeatedly or iterates on them."""
+    """Compute narrow ``rows`` once, for a caller that reads them repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize_pass(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for the result of one pass of a loop.
+
+    A checkpoint keeps Spark's estimate of its size, which every self-join squares. After some twenty
+    passes, just multiplying those numbers stalls the planner. A written table has its true size.
+    """
+    folder = new_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Hold wide ``rows`` as Parquet during the block, so that each use pays only for its columns.

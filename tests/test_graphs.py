@@ -27,6 +27,14 @@ def test_walks_end_at_a_dead_end_or_before_a_repeat(spark, any_size):
     assert tuples(walked) == sorted((name, node, hop) for name, walk in walks.items() for hop, node in enumerate(walk))
 
 
+def test_size_estimates_stay_true_over_the_passes_of_a_long_walk(spark, as_if_huge, capsys):
+    links = frame(spark, "key int, node bigint, next_node bigint", [(1, no, (no + 1) % 300) for no in range(300)])
+    walked = walk_chains(links.where("node = 0"), links, ["key"])
+    assert walked.where("hop = node").count() == 300
+    walked.explain("cost")
+    assert "E+" not in capsys.readouterr().out
+
+
 def test_components_of_a_long_chain_and_a_hub_spread_over_many_batches(spark):
     nodes = random.Random(7).sample(range(10_000), 160)
     chain, (hub, *spokes) = nodes[:100], nodes[100:]
