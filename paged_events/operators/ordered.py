@@ -9,11 +9,13 @@ the blocks before it. The sample decides only how the work is spread, never a re
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
+from paged_events.functions.expressions import let
 from paged_events.session import group_rows, shuffle_partitions
 from paged_events.storage.scratch import materialize
 
@@ -94,38 +96,20 @@ def scan_in_order(
         window = _window(keys, order, descending)
         return rows.select(*given, *(_within(window, column).alias(name) for name, column in columns.items()))
 
+    blocked = rows.withColumn(_BLOCK, cuts.block)
     # At most two rows per cut, and the number of cuts is bounded by the number of shuffle partitions.
-    carried = _carried_into_blocks(cuts.with_blocks(rows.where(cuts.in_large_group)), keys, order, descending, columns)
+    carried = _carried_into_blocks(blocked.where(cuts.in_large_group), keys, order, descending, columns)
     window = _window([*keys, _BLOCK], order, descending)
-    scanned = cuts.with_blocks(rows).withColumns({name: _within(window, column) for name, column in columns.items()})
+    scanned = blocked.withColumns({name: _within(window, column) for name, column in columns.items()})
     merged = (column.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, column in columns.items())
     return scanned.join(F.broadcast(carried), [*keys, _BLOCK], "left").select(*given, *merged)
 
 
-@dataclass(frozen=True, eq=False)
-class _Cuts:
-    """Where large groups are cut: ascending ``values`` of the struct ``position``."""
+class _Cuts(NamedTuple):
+    """How rows are spread: ``block`` rises along the order of a large group, and is 0 in all other groups."""
 
-    values: list[dict]
-    value_type: StructType
-    position: Column
     in_large_group: Column
-
-    def with_blocks(self, rows: DataFrame) -> DataFrame:
-        """Number each row of a large group by the cuts at or before it. All other rows get block 0.
-
-        This is a binary search, unrolled to keep it in generated code. Each step holds only the cuts
-        that it can meet. It is a one-row generator, because the optimizer would inline plain
-        projections into an expression that triples in size with every step.
-        """
-        block, position = F.col(_BLOCK), F.when(self.in_large_group, self.position.cast(self.value_type))
-        rows = rows.withColumns({"_position": position, _BLOCK: F.lit(0)})
-        for bit in reversed(range(len(self.values).bit_length())):
-            step = 1 << bit
-            candidates = F.from_json(F.lit(json.dumps(self.values[step - 1 :: 2 * step])), ArrayType(self.value_type))
-            passed = F.get(candidates, F.shiftright(block, bit + 1)) <= F.col("_position")
-            rows = rows.withColumn(_BLOCK, F.explode(F.array(F.when(passed, block + step).otherwise(block))))
-        return rows.drop("_position")
+    block: Column
 
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
@@ -150,8 +134,21 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if not cuts:
         return None
 
-    value_type = sample.schema["position"].dataType.toNullable()
-    return _Cuts([cut.position.asDict() for cut in cuts], value_type, position, group.isin({cut.group for cut in cuts}))
+    position_type = sample.schema["position"].dataType.toNullable()
+    positions = F.from_json(F.lit(json.dumps([cut.position.asDict() for cut in cuts])), ArrayType(position_type))
+    cuts_passed = let(position.cast(position_type), lambda own: _count_at_or_below(positions, len(cuts), own))
+    in_large_group = group.isin({cut.group for cut in cuts})
+    return _Cuts(in_large_group, F.coalesce(F.when(in_large_group, cuts_passed), F.lit(0)))
+
+
+def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
+    """Binary search in a constant array."""
+    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda count, step: F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count),
+    )
 
 
 def _carried_into_blocks(

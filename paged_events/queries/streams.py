@@ -1,5 +1,7 @@
 """Queries that replay stored tables through the streaming jobs and return the tables that those leave."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +18,15 @@ from paged_events.schemas import (
     REQUEST_ORDER,
     REQUESTS,
     WRITE_TASKS,
-    Table,
 )
 from paged_events.sources.tables import Tables
 from paged_events.storage.scratch import new_folder
 from paged_events.storage.store import Store
 from paged_events.streaming import ingest, monitors
-from paged_events.streaming.files import replay
+from paged_events.streaming.files import Replay, backfill
 
-_LANDING_ORDER = {
-    PAGES.name: ("fetched_at", *PAGE_KEY),
-    WRITE_TASKS.name: ("enqueued_at", "task_id"),
-    REPORTS.name: REPORT_ORDER,
-    REQUESTS.name: REQUEST_ORDER,
-}
+_PAGE_ORDER = ("fetched_at", *PAGE_KEY)
+_TASK_ORDER = ("enqueued_at", "task_id")
 
 
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +34,7 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     store = tables.open_store(new_folder(spark, "streamed-load"), EVENTS)
     before = store.last_commit()
-    ingest.ingest_pages(store, _stream(tables, PAGES), lambda: tables.runs).wait()
+    backfill(partial(ingest.ingest_pages, store, read_runs=lambda: tables.runs), Replay(tables, PAGES, _PAGE_ORDER))
     return events_marked_new(store, before).drop("ingested_at")
 
 
@@ -45,44 +42,44 @@ def stream_commit_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the write queue into the event and checkpoint tables, and return the checkpoints."""
     tables = Tables(spark, folder)
     store = tables.open_store(new_folder(spark, "streamed-queue"), EVENTS, CHECKPOINTS)
-    ingest.commit_tasks(store, _stream(tables, WRITE_TASKS)).wait()
+    backfill(partial(ingest.commit_tasks, store), Replay(tables, WRITE_TASKS, _TASK_ORDER))
     return store.read(CHECKPOINTS).select(*CHUNK_KEY, *CHECKPOINT_STATE, "task_id")
 
 
 def stream_dedup_recent(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the events through an hour's memory of ids, and return how often each id was passed on."""
     store = Store(spark, new_folder(spark, "recent-repeats"))
-    ingest.drop_recent_repeats(store, _stream(Tables(spark, folder), PAGES)).wait()
+    pages = Replay(Tables(spark, folder), PAGES, _PAGE_ORDER, in_order=True)
+    backfill(partial(ingest.drop_recent_repeats, store), pages)
     return store.read(ingest.PASSED_EVENTS).groupBy("event_id").agg(F.count("*").alias("emitted"))
 
 
 def stream_chunk_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Each chunk's progress, kept current from the stream of pages, and whether all its pages are there."""
     tables, store = Tables(spark, folder), Store(spark, new_folder(spark, "chunk-progress"))
-    monitors.track_chunk_progress(store, _stream(tables, PAGES), lambda: tables.runs).wait()
+    pages = Replay(tables, PAGES, _PAGE_ORDER)
+    backfill(partial(monitors.track_chunk_progress, store, read_runs=lambda: tables.runs), pages)
     return monitors.current_chunk_progress(store)
 
 
 def stream_throughput_ema(spark: SparkSession, folder: str) -> DataFrame:
     """Each worker's smoothed insert rate, kept current from the stream of reports."""
     tables, store = Tables(spark, folder), Store(spark, new_folder(spark, "worker-rates"))
-    monitors.track_worker_rates(store, _stream(tables, REPORTS), lambda: tables.runs).wait()
+    reports = Replay(tables, REPORTS, REPORT_ORDER, in_order=True)
+    backfill(partial(monitors.track_worker_rates, store, read_runs=lambda: tables.runs), reports)
     return monitors.current_worker_rates(store)
 
 
 def stream_request_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's requests per minute by outcome, kept current from the stream of requests."""
     store = Store(spark, new_folder(spark, "request-health"))
-    monitors.track_request_health(store, _stream(Tables(spark, folder), REQUESTS)).wait()
+    backfill(partial(monitors.track_request_health, store), Replay(Tables(spark, folder), REQUESTS, REQUEST_ORDER))
     return store.read(monitors.REQUEST_HEALTH)
 
 
 def stream_unlanded_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The successful requests for which the stream of pages brought no page in time."""
     tables, store = Tables(spark, folder), Store(spark, new_folder(spark, "unlanded-pages"))
-    monitors.track_unlanded_pages(store, _stream(tables, REQUESTS), _stream(tables, PAGES)).wait()
+    requests, pages = Replay(tables, REQUESTS, REQUEST_ORDER), Replay(tables, PAGES, _PAGE_ORDER)
+    backfill(partial(monitors.track_unlanded_pages, store), requests, pages)
     return monitors.unlanded_pages(store)
-
-
-def _stream(tables: Tables, table: Table) -> DataFrame:
-    return replay(tables, table, _LANDING_ORDER[table.name], new_folder(tables.spark, f"replayed-{table.name}"))

@@ -28,11 +28,15 @@ class Tables:
         """Where other programs put the table's files."""
         return f"{self.folder}/{table.name}.parquet"
 
+    def folders(self, table: Table) -> list[str]:
+        """The paths from which the table is read."""
+        return self._source(table).folders_of(table)
+
     def exists(self, table: Table) -> bool:
         return bool(self._stored.folders_of(table)) or Location(self.spark, self.path(table)).exists()
 
     def size_bytes(self, table: Table) -> int:
-        return sum(Location(self.spark, path).size_bytes() for path in self._source(table).folders_of(table))
+        return sum(Location(self.spark, path).size_bytes() for path in self.folders(table))
 
     def read(self, table: Table) -> DataFrame:
         return read_table(self.spark, self._source(table), table)

@@ -51,16 +51,10 @@ class Location:
             stream.close()
 
     def rename_to_new(self, target: Location) -> None:
-        """Give this file a name that nothing else has taken."""
+        """Give this file or folder a name that nothing else has taken."""
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(target.uri)
 
-    def set_modified(self, epoch_ms: int) -> None:
-        """Set the modification time. Fails on object stores, which would ignore it without a word."""
-        self._file_system.setTimes(self._path, epoch_ms, -1)
-        if self._file_system.getFileStatus(self._path).getModificationTime() != epoch_ms:
-            raise OSError(f"the file system of {self.uri} doesn't let modification times be set")
-
     def remove(self) -> None:
         """Delete this folder. Only for one that the caller has just made itself."""
         self._file_system.delete(self._path, True)

@@ -1,18 +1,21 @@
-"""Streams of landing Parquet files, and the replay of a stored table as such a stream."""
+"""Streams of landing Parquet files, and the replay of stored tables as such streams."""
 
 import math
-import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paged_events.schemas import Table
 from paged_events.session import configure
 from paged_events.sources.page_files import NO_AGE_LIMIT
 from paged_events.sources.tables import Tables
 from paged_events.storage.files import Location
+from paged_events.storage.scratch import new_folder
+from paged_events.streaming.runner import StreamJob
 
-_REPLAY_FILE_BYTES = 128 << 20
+_FEWEST_BATCHES = 3
+_FILE_BYTES = 128 << 20
 
 
 def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
@@ -27,25 +30,48 @@ def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch
     )
 
 
-def replay(tables: Tables, table: Table, order: Sequence[str], folder: str, min_batches: int = 3) -> DataFrame:
-    """Stream a stored table along ``order``, to backfill a streaming job with history.
+class Replay:
+    """A stored table as a ``stream`` of several batches of one file per core, to backfill a job with history.
 
-    The table is laid out in the new ``folder`` as files of consecutive ranges, and each batch takes
-    one file per core.
+    A table of many files is streamed where it lies, unless the job needs its rows ``in_order``.
+    Otherwise the table is cut along ``order`` into slices of one batch, which land one at a time.
     """
-    spark = tables.spark
-    cores = spark.sparkContext.defaultParallelism
-    file_count = max(min_batches * cores, math.ceil(tables.size_bytes(table) / _REPLAY_FILE_BYTES))
-    tables.read(table).repartitionByRange(file_count, *order).write.option("maxRecordsPerFile", 0).parquet(folder)
-
-    landing = Location(spark, folder)
-    names = sorted((name for name in landing.child_names() if name.startswith("part-")), key=_range_no)
-    # A file stream goes by modification time, which some file systems keep in whole seconds.
-    first_second = int(time.time()) - len(names)
-    for place, name in enumerate(names):
-        (landing / name).set_modified((first_second + place) * 1000)
-    return read_landing(spark, folder, table, min(cores, max(1, math.ceil(len(names) / min_batches))))
-
-
-def _range_no(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+
+    def __init__(self, tables: Tables, table: Table, order: Sequence[str], *, in_order: bool = False):
+        spark = tables.spark
+        files_per_batch = spark.sparkContext.defaultParallelism
+        [first, *further] = tables.folders(table)
+        self._landing, self._slices = Location(spark, first), []
+        file_count = self._landing.child_count()
+        if in_order or further or file_count < _FEWEST_BATCHES:
+            scratch = Location(spark, new_folder(spark, f"replayed-{table.name}"))
+            self._slices = _write_slices(tables, table, order, scratch / "waiting", files_per_batch)
+            self._landing = scratch / "landed"
+            self._landing.make_folder()
+        else:
+            files_per_batch = min(files_per_batch, file_count // _FEWEST_BATCHES)
+        self.stream = read_landing(spark, self._landing.uri, table, files_per_batch)
+
+    def land_next(self) -> bool:
+        """Land the next slice, if there is one, and tell whether any is left after it."""
+        if self._slices:
+            self._slices.pop(0).rename_to_new(self._landing / f"left-{len(self._slices)}")
+        return bool(self._slices)
+
+
+def backfill(start_job: Callable[..., StreamJob], *replays: Replay) -> None:
+    """Run a job over the replays' streams to their end, restarting it for each slice that lands."""
+    more_to_come = True
+    while more_to_come:
+        slices_left = [replay.land_next() for replay in replays]
+        start_job(*(replay.stream for replay in replays)).wait()
+        more_to_come = any(slices_left)
+
+
+def _write_slices(tables: Tables, table: Table, order: Sequence[str], folder: Location, files: int) -> list[Location]:
+    """Write the table as subfolders of so many ``files``, each holding one stretch of ``order``."""
+    slice_count = max(_FEWEST_BATCHES, math.ceil(tables.size_bytes(table) / (files * _FILE_BYTES)))
+    ranges = tables.read(table).repartitionByRange(slice_count * files, *order)
+    sliced = ranges.withColumn("slice", F.floor(F.spark_partition_id() / files))
+    sliced.write.option("maxRecordsPerFile", 0).parquet(folder.uri, partitionBy="slice")
+    return [written for number in range(slice_count) if (written := folder / f"slice={number}").exists()]

@@ -25,6 +25,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job here emits rows when only the watermark moves; expired state can go with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

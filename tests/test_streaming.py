@@ -10,8 +10,9 @@ from paged_events.jobs.event_table import EVENTS_ADDED
 from paged_events.queries.streams import stream_dedup_recent
 from paged_events.schemas import CHECKPOINTS, EVENTS, PAGES, REPORTS, REQUESTS, RUNS, WRITE_TASKS
 from paged_events.sources.page_files import stream_page_files
+from paged_events.sources.tables import Tables
 from paged_events.streaming import ingest, monitors
-from paged_events.streaming.files import read_landing
+from paged_events.streaming.files import Replay, backfill, read_landing
 from paged_events.streaming.runner import StreamJob
 from tests.helpers import (
     START,
@@ -35,7 +36,7 @@ class Landing:
     """A folder in which each call to `add` lands one file, which a stream takes as one batch."""
 
     def __init__(self, spark, parent, table):
-        self._spark, self._table, self._folder = spark, table, parent / table.name
+        self._spark, self._table, self._folder = spark, table, parent / f"{table.name}.parquet"
         self._folder.mkdir()
 
     def add(self, *rows):
@@ -112,6 +113,22 @@ def test_a_running_stream_sees_runs_that_are_added_later(spark, store, landing):
     assert tuples(store.read(EVENTS), "event_id") == [("first",), ("second",)]
 
 
+@pytest.mark.parametrize("in_order", [False, True])
+def test_a_replay_brings_every_row_once_in_several_batches(spark, store, landing, tmp_path, in_order):
+    files, batches = landing(REPORTS), []
+    for remainder in range(4):
+        files.add(*(report(no, no, 0) for no in range(remainder, 100, 4)))
+
+    def note(_, batch):
+        batches.append([no for (no,) in tuples(batch, "report_id")])
+
+    replay = Replay(Tables(spark, tmp_path), REPORTS, ["reported_at"], in_order=in_order)
+    backfill(lambda stream: StreamJob(store, "notes", stream, note), replay)
+    arrivals = [no for batch in batches for no in batch]
+    assert len(batches) >= 3 and sorted(arrivals) == list(range(100))
+    assert (arrivals == sorted(arrivals)) == in_order
+
+
 def test_a_stop_lets_the_batch_in_flight_finish(store, landing):
     events = landing(EVENTS).add(event("a")).add(event("b"))
     writing, may_finish = threading.Event(), threading.Event()
