@@ -20,6 +20,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def group_rows(spark: SparkSession) -> int:
     """The number of rows up to which a group is never split between tasks."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, "50000"))

@@ -6,12 +6,13 @@ batch's number together with its rows, and a batch that is already recorded is p
 
 import json
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from paged_events.session import is_local
 from paged_events.storage.store import Store, Transaction
 
 BatchWriter = Callable[[Transaction, DataFrame], None]
@@ -59,7 +60,7 @@ class StreamJob:
         self._stopping = threading.Event()
         self._turned_away = False
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _settings(stream.sparkSession, _STATE_SETTINGS):
+        with _state_settings(stream.sparkSession):
             self.query = (
                 stream.writeStream.foreachBatch(self._commit_batch)
                 .outputMode(output_mode)
@@ -103,8 +104,12 @@ class StreamJob:
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in, during the block, those settings that the session leaves unset."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in, during the block, those settings for a stream's state that the session leaves unset."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every state partition is saved in every batch, and Spark's default of 200 overwhelms one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
