@@ -3,6 +3,7 @@
 Tokenizer files are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
+import logging
 import os
 import zlib
 from fractions import Fraction
@@ -12,18 +13,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paged_events.llm import bpe, library_tokens
+from paged_events.llm import bpe, library_tokens, quality
 from paged_events.llm.arrays import Ragged
+from paged_events.llm.chat import conversation_digests, format_conversations
+from paged_events.llm.chat_grammar import Template
+from paged_events.llm.decontamination import Overlap, flag_contaminated
 from paged_events.llm.jaccard_join import similarity_groups
+from paged_events.llm.neighbours import nearest_neighbours
 from paged_events.llm.pigeonhole import Similarity
+from paged_events.llm.pii import replace_personal_data
 from paged_events.llm.repeats import remove_repeats
 from paged_events.llm.tasks import Columns, replace_columns
+from paged_events.llm.token_counts import apply_edits, count_tokens
 from paged_events.llm.token_files import read_token_files, write_token_files
 from paged_events.storage.scratch import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
+LEAST_QUALITY = 0.7
+SURROGATE_KEY_SETTING = "spark.paged_events.surrogateSecret"
+
+_log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +45,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates. Without one, a public key makes trial runs repeatable."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        _log.warning("%s is not set, so anyone can test guesses against the surrogates", SURROGATE_KEY_SETTING)
+    return (key or "public key for trial runs").encode()
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and return its token count and digests of its ids and decoded text."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
@@ -60,6 +79,48 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return replace_columns(read_token_files(spark, target), ["ids"], summarize, "n_tokens bigint, ids_crc32 bigint")
 
 
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format all conversations, and return each one's counts and digests as parsed from the formatted text."""
+    return conversation_digests(format_conversations(turns, Template()), Template())
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.RuleEnsemble:
+    """The quality rules, learnt from the labels that aren't held out."""
+    labels = read_table(spark, folder, "labels")
+    return quality.train(_texts(spark, folder), labels.where(~quality.is_held_out(F.col("doc_id"))))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out from training."""
+    return quality.score(_texts(spark, folder), quality_model(spark, folder)).select(
+        "doc_id",
+        quality.is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def token_counts_after_edits(docs: DataFrame) -> DataFrame:
+    """Each document's tokens before and after its ``edits``, and how little of it was encoded a second time."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER)
+    counted = count_tokens(docs.select("doc_id", "text", "edits"), tokenizer)
+    edited = apply_edits(counted.withColumns({"before": F.col("n_tokens"), "applied": F.col("edits")}), tokenizer)
+    return edited.select(
+        "doc_id",
+        F.col("before").alias("n_tokens"),
+        F.col("applied").alias("edits"),
+        F.col("n_tokens").alias("n_tokens_edited"),
+        F.length("text").cast("bigint").alias("n_chars_edited"),
+        "reencoded_chars",
+    )
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data and credentials, and where they stand."""
+    rewritten = replace_personal_data(_texts(spark, folder), surrogate_key(spark))
+    return rewritten.select("doc_id", "text", F.size("surrogates").cast("bigint").alias("n_replaced"), "surrogates")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.9 on shingles of three words."""
     return similarity_groups(_texts(spark, folder), Similarity(shingle_words=3, threshold=Fraction(9, 10)))
@@ -77,5 +138,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all vectors, for each vector whose id is a multiple of 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), neighbours=10)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether it holds half or more of a benchmark item, in any order."""
+    return flag_contaminated(_texts(spark, folder), read_table(spark, folder, "benchmark"), Overlap())
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -58,11 +58,13 @@ def replace_columns(rows: DataFrame, given: list[str], work: Callable[..., Colum
     """Replace the ``given`` columns by those that ``work`` makes of them. Others stay unless their name is taken."""
     made = StructType.fromDDL(schema)
     others = rows.drop(*given, *made.names).schema
+    passed, used = ([rows.columns.index(name) for name in names] for names in (others.names, given))
 
     def extend(batch: pa.RecordBatch) -> Columns:
-        return [*(batch[name] for name in others.names), *work(*(batch[name] for name in given))]
+        return [*map(batch.column, passed), *work(*map(batch.column, used))]
 
-    return map_batches(rows, extend, StructType([*others, *made]))
+    # Spark would read a dot in a name as a path, so the columns go by their numbers.
+    return map_batches(rows.toDF(*map(str, range(len(rows.columns)))), extend, StructType([*others, *made]))
 
 
 class Scratch(ExitStack):
