@@ -6,7 +6,7 @@ A *token* is the cursor of a bare time. It lets a worker start in the middle of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paged_events.functions.json_values import with_json
+from paged_events.functions.json_values import with_plain_json
 
 # The fixed fields of a token: the nil UUID, the format's version, and an expiry in the year 2100.
 TOKEN_ID = "00000000-0000-0000-0000-000000000000"
@@ -41,7 +41,7 @@ def with_cursor_fields(rows: DataFrame, cursor: str) -> DataFrame:
     standard = F.replace(F.replace(cursor, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
     encoded = F.when(F.col(cursor).rlike(_BASE64_TEXT), F.rtrim(standard, F.lit("=")))
     text = F.try_validate_utf8(F.try_to_binary(encoded, F.lit("base64")).cast("string"))
-    decoded, fields = with_json(rows, text, "_cursor")
+    decoded, fields = with_plain_json(rows, text, "_cursor")
     return decoded.withColumns(
         {
             "cursor_id": fields["id"].string(),

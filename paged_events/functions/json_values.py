@@ -2,27 +2,48 @@
 
 Feeds mix types freely and the difference matters: the id ``"7"`` is valid and the id ``7`` is not.
 Spark's own accessors convert between types, so each accessor here checks the JSON type first.
+
+Spark's parser refuses some valid JSON (very deep, or with a very long token) and alters some (numbers
+beyond a decimal, half surrogate pairs). Only such texts are sent on to Python, to `exact_json`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from paged_events.functions import exact_json
 from paged_events.functions.expressions import let
 from paged_events.session import configure
 
-_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER_TOKEN = r"-?[0-9][0-9.eE+-]*+"
+# Executors get this small module with the job, so they needn't have the library installed.
+cloudpickle.register_pickle_by_value(exact_json)
+
 _LARGEST_EXACT_DOUBLE = 2.0**53
 
+# No valid text that is shorter than this is beyond the parser's limits.
+_LEAST_REFUSED_BYTES = 1000
+
+# A number that the parser keeps as a double: one with an exponent, or with more digits than a decimal holds.
+_DOUBLE = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE])"
+
+# The escapes of the first and the second half of a surrogate pair.
+_HIGH_HALF = r"\\u[dD][89abAB].."
+_LOW_HALF = r"\\u[dD][c-fC-F].."
+
 # Only an object converts to this type, and it does so without being copied.
 _ANY_OBJECT = "struct<_:int>"
 
-# The JSON types, by the first letters of the SQL types that the parser gives them.
-_JSON_TYPES = "OBJE:object,ARRA:array,STRI:string,BIGI:number,DECI:number,DOUB:number,BOOL:boolean,VOID:null"
+# The scalar JSON types, by the first letters of the SQL types that the parser gives them.
+_SCALAR_TYPES = "STRI:string,BIGI:number,DECI:number,DOUB:number,BOOL:boolean,VOID:null"
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,7 +80,8 @@ class JsonValue:
 
     def whole_number(self) -> Column:
         """A JSON number without a fraction, as a bigint."""
-        return F.when(self._converted("double") % 1 == 0, self.floored())
+        is_whole = (self._converted("double") % 1 == 0) & ~self.unquoted().rlike(r"^-?[0-9]+\.[0-9]*[1-9]\z")
+        return F.when(is_whole, self.floored())
 
     def elements(self, sql_type: str = "variant") -> Column:
         """The elements of an array, each converted to ``sql_type`` or else null."""
@@ -81,24 +103,53 @@ class JsonValue:
 
     def type_name(self) -> Column:
         """One of object, array, string, number, boolean and null; SQL null for a missing value."""
-        return F.try_element_at(F.str_to_map(F.lit(_JSON_TYPES)), F.schema_of_variant(self._alone()).substr(1, 4))
+        scalar = F.try_element_at(F.str_to_map(F.lit(_SCALAR_TYPES)), F.schema_of_variant(self.alone()).substr(1, 4))
+        return F.when(self.is_object(), "object").when(self.length().isNotNull(), "array").otherwise(scalar)
 
     def text(self) -> Column:
         """Compact JSON text with sorted keys."""
-        return F.to_json(self._alone())
+        return F.to_json(self.alone())
 
-    def _alone(self) -> Column:
+    def alone(self) -> Column:
+        """The value as a VARIANT of its own."""
         return self.variant if self.path == "$" else self._converted("variant")
 
     def _converted(self, sql_type: str) -> Column:
         return F.try_variant_get(self.variant, self.path, sql_type)
 
 
-def with_json(rows: DataFrame, text: Column | str, name: str = "_json") -> tuple[DataFrame, JsonValue]:
+class ParserCheck(NamedTuple):
+    """What Spark's parser did to a text. The tests are cheap, and may suspect a text that came to no harm."""
+
+    refused: Column
+    alters_strings: Column
+    alters_values: Column
+
+
+def with_json(
+    rows: DataFrame, text: Column | str, name: str = "_json", **further: Callable[[ParserCheck], Column]
+) -> tuple[DataFrame, JsonValue]:
     """Parse ``text`` once per row into the column ``name``, which is null unless the text is JSON.
 
-    Returns the rows and the parsed value. Of repeated keys the last wins. The column comes from a
-    generator because Spark would copy a plain expression into every filter that depends on it.
+    Returns the rows and the parsed value. Of repeated keys the last wins. A valid text that the parser
+    refuses is represented by `exact_json.tamed`. A caller that hands values on needs them exactly, and
+    can compute ``further`` columns for that in the same visit to Python.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    parsed, first = with_plain_json(rows, text, name)
+    refused = first.variant.isNull() & (F.octet_length(text) >= _LEAST_REFUSED_BYTES)
+    alters_strings = refused | has_lone_surrogate(text)
+    check = ParserCheck(refused, alters_strings, alters_strings | text.rlike(_DOUBLE))
+    tamed = exactly(exact_json.tamed, F.when(refused, text), "string")
+    visited = parsed.withColumns({"_tamed": tamed} | {column: make(check) for column, make in further.items()})
+    either = F.when(F.isnull("_tamed"), F.array(name)).otherwise(_parse_to_end(F.col("_tamed")))
+    return visited.withColumn(name, F.explode_outer(either)).drop("_tamed"), first
+
+
+def with_plain_json(rows: DataFrame, text: Column | str, name: str = "_json") -> tuple[DataFrame, JsonValue]:
+    """Like `with_json` without Python, so that the column is also null for a text beyond the parser's limits.
+
+    The column comes from a generator because Spark would copy a plain expression into every filter on it.
     """
     configure(rows.sparkSession)
     parsed = F.explode_outer(_parse_to_end(F.col(text) if isinstance(text, str) else text))
@@ -110,21 +161,37 @@ def parsed_json(name: str) -> JsonValue:
     return JsonValue(F.col(name), "$[0]")
 
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value; never null. Needs a configured session."""
-    return F.size(_parse_to_end(text)) == 1
+def exactly(function: Callable, given: Column, sql_type: str) -> Column:
+    """Apply a Python function to the few values that aren't null. A ValueError gives null."""
+    result_type = DataType.fromDDL(sql_type)
+    arrow_type = to_arrow_type(result_type)
+
+    def attempt(value):
+        try:
+            return function(value)
+        except ValueError:
+            return None
+
+    def beyond_the_parser(values: pa.Array) -> pa.Array:
+        if values.null_count == len(values):
+            return pa.nulls(len(values), arrow_type)
+        return pa.array([None if value is None else attempt(value) for value in values.to_pylist()], arrow_type)
+
+    return F.arrow_udf(beyond_the_parser, result_type)(given)
 
 
-def canonical_text(text: Column) -> Column:
-    """Respell the numbers in the output of `JsonValue.text`, so that equal values have equal text."""
-    tokens = F.regexp_extract_all(text, F.lit(f'{_STRING_TOKEN}|{_NUMBER_TOKEN}|[^"0-9-]++'), 0)
-    respelled = F.transform(
-        tokens,
-        lambda token: F.when(token.rlike(r"^-?[0-9.]+E"), _without_exponent(token))
-        .when(token == "-0.0", "0")
-        .otherwise(F.regexp_replace(token, r"\.0\z", "")),
-    )
-    return F.when(text.rlike(r"\.(?:[0-9]+E|0(?![0-9]))"), F.array_join(respelled, "")).otherwise(text)
+def with_json_verdict(rows: DataFrame, texts: Column, name: str) -> DataFrame:
+    """Add the column ``name``: whether each of the array ``texts`` is exactly one JSON value. It is never null."""
+    configure(rows.sparkSession)
+    refused = F.filter(texts, lambda text: F.size(_parse_to_end(text)) == 0)
+    overruled = exactly(lambda own: all(map(exact_json.is_json, own)), F.when(F.size(name) > 0, F.col(name)), "boolean")
+    return rows.withColumn(name, F.explode_outer(F.array(refused))).withColumn(name, F.coalesce(overruled, F.lit(True)))
+
+
+def has_lone_surrogate(text: Column) -> Column:
+    """Whether a JSON text may hold half a surrogate pair, which the parser turns into a question mark."""
+    lone = rf"{_HIGH_HALF}(?!{_LOW_HALF})|{_LOW_HALF}(?<![^\\]{_HIGH_HALF}{_LOW_HALF})"
+    return text.contains("\\u") & text.rlike(lone)
 
 
 def _parse_to_end(text: Column) -> Column:
@@ -136,16 +203,3 @@ def _parse_to_end(text: Column) -> Column:
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     return F.filter(F.array(sealed), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
-
-
-def _without_exponent(token: Column) -> Column:
-    """Turn ``-1.25E3`` into ``-1250`` and ``1.0E-4`` into ``0.0001``."""
-    sign = F.regexp_extract(token, "^-?", 0)
-    digits = F.regexp_replace(token, r"^-|\.|0*E.*", "")
-    whole_digits = F.substring_index(token, "E", -1).cast("int") + 1
-    return F.concat(
-        sign,
-        F.when(whole_digits <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits))
-        .when(whole_digits >= F.length(digits), F.rpad(digits, whole_digits, "0"))
-        .otherwise(F.overlay(digits, F.lit("."), whole_digits + 1, 0)),
-    )

@@ -22,11 +22,13 @@ _HOUR = "(?:[01][0-9]|2[0-3])"
 _SIXTY = "[0-5][0-9]"
 _DIGITS = r"^[0-9]+\z"
 _ISO_CLOCK = rf"[T ]{_HOUR}:{_SIXTY}(?::{_SIXTY}(?:\.[0-9]+)?)?(?:Z|[+-]{_HOUR}:{_SIXTY})?"
-_ISO_DATE = rf"^[0-9]{{4}}-[0-9]{{2}}(?:-[0-9]{{2}}(?:{_ISO_CLOCK})?)?\z"
-_RFC_DATE = (
-    rf"^(?:[A-Za-z]{{3}}, )?[0-9]{{1,2}} (?:{'|'.join(_MONTHS)}) [0-9]{{4}}"
-    rf" {_HOUR}:{_SIXTY}:{_SIXTY} (?:GMT|[+-]{_HOUR}{_SIXTY})\z"
+ISO_DATE = rf"[0-9]{{4}}-[0-9]{{2}}(?:-[0-9]{{2}}(?:{_ISO_CLOCK})?)?"
+RFC_DATE = (
+    rf"(?:[A-Za-z]{{3}}, )?[0-9]{{1,2}} (?:{'|'.join(_MONTHS)}) [0-9]{{4}}"
+    rf" {_HOUR}:{_SIXTY}:{_SIXTY} (?:GMT|[+-]{_HOUR}{_SIXTY})"
 )
+_ISO_DATE = rf"^{ISO_DATE}\z"
+_RFC_DATE = rf"^{RFC_DATE}\z"
 
 
 def epoch_ms(value: JsonValue) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.functions.expressions import or_zero
-from paged_events.functions.json_values import is_json
+from paged_events.functions.json_values import with_json_verdict
 from paged_events.jobs.event_table import insert_events
 from paged_events.operators.keyed import without_repeats
 from paged_events.plans.checkpoints import updated_checkpoints
@@ -48,8 +48,7 @@ def drain_queue(store: Store, tasks: DataFrame) -> DataFrame:
 
 def load_task_rows(store: Store, tasks: DataFrame) -> DataFrame:
     """Insert the tasks' events as one bulk load, setting single bad rows aside. Returns the events added."""
-    rows = _event_rows(tasks)
-    checked_rows = rows.withColumn("sound", _is_sound(F.struct("event_id", "timestamp_ms", "payload")))
+    checked_rows = _with_soundness(_event_rows(tasks), F.array(F.struct("event_id", "timestamp_ms", "payload")), "sound")
     with store.transaction() as transaction, scratch_table(checked_rows) as checked:
         transaction.upsert(REJECTED_ROWS, checked.where("not sound").drop("sound").distinct())
         return insert_events(transaction, checked.where("sound").drop("sound"), QUEUE_ORDER)
@@ -63,9 +62,8 @@ def update_checkpoints(store: Store, updates: DataFrame) -> DataFrame:
 
 def with_verdicts(tasks: DataFrame) -> DataFrame:
     """Add ``committed``: whether every row of the task meets the constraints of the event table."""
-    return tasks.withColumns(
-        {"committed": F.forall("event_rows", _is_sound), "offered": F.size("event_rows").cast("bigint")}
-    )
+    checked = _with_soundness(tasks, F.col("event_rows"), "committed")
+    return checked.withColumn("offered", F.size("event_rows").cast("bigint"))
 
 
 def write_checked_tasks(transaction: Transaction, checked: DataFrame) -> DataFrame:
@@ -77,8 +75,9 @@ def write_checked_tasks(transaction: Transaction, checked: DataFrame) -> DataFra
     return insert_events(transaction, _event_rows(sound), QUEUE_ORDER)
 
 
-def _is_sound(row: Column) -> Column:
-    return row.event_id.isNotNull() & row.timestamp_ms.isNotNull() & is_json(row.payload)
+def _with_soundness(rows: DataFrame, events: Column, name: str) -> DataFrame:
+    are_filled = F.forall(events, lambda event: event.event_id.isNotNull() & event.timestamp_ms.isNotNull())
+    return with_json_verdict(rows, events.payload, name).withColumn(name, F.col(name) & are_filled)
 
 
 def _event_rows(tasks: DataFrame) -> DataFrame:

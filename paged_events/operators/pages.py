@@ -6,10 +6,12 @@ parallel arrays, so that Spark computes and moves only the ones that a job goes
 
 from functools import cache
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paged_events.functions.json_values import JsonValue, parsed_json, with_json
+from paged_events.functions import page_contents
+from paged_events.functions.json_values import JsonValue, exactly, parsed_json, with_json
 from paged_events.functions.timestamps import epoch_ms, timestamp_form
 from paged_events.operators.keyed import without_repeats
 from paged_events.schemas import ITEM_KEY, PAGE_KEY, PAGES
@@ -18,6 +20,8 @@ WHOLE_PAGE_POS = -1
 
 _BODY = "_body"
 
+cloudpickle.register_pickle_by_value(page_contents)
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Read the ``body`` of every row, whatever its envelope. Needs no shuffle and works on streams.
@@ -27,11 +31,24 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     - ``shape``: nested, paginated or flat; or unparseable or unknown, for which ``readable`` is false
     - ``has_more``, ``next_cursor`` and ``total``: the paging fields
     - ``item_count``, and ``fetched``: how many items are records, that is objects with a string id
-    - ``items``, ``item_ids``, ``item_texts``: per item its value, and for records their id and JSON text
+    - ``items``, ``item_ids``, ``item_texts``: per item its value, and for records their id and exact JSON text
+    - ``read_exactly``: whether the page was beyond Spark's parser, in which case all its items have that text
     - ``event_times``: per item its time in milliseconds if it is an event, else null. An event is
       a record whose id isn't empty and whose timestamp can be read.
+
+    An id with half a surrogate pair can't be stored without merging with other ids, so it counts as no string.
     """
-    parsed, _ = with_json(pages, "body", _BODY)
+
+    def exact_items(read, where: Column) -> Column:
+        return exactly(read, F.when(where, F.col("body")), "array<string>")
+
+    parsed, _ = with_json(
+        pages,
+        "body",
+        _BODY,
+        _exact_ids=lambda check: exact_items(page_contents.item_ids, check.alters_strings),
+        _exact_texts=lambda check: exact_items(page_contents.item_texts, check.alters_values),
+    )
     *steps, results = _parsing_steps()
     for columns in steps:
         parsed = parsed.select("*", *columns)
@@ -80,7 +97,8 @@ def rejects(pages: DataFrame) -> DataFrame:
         "shape",
         "readable",
         F.when(~F.col("readable"), F.col("body")).alias("unreadable_body"),
-        F.arrays_zip("items", "item_ids", "event_times").alias("entries"),
+        "read_exactly",
+        F.arrays_zip("items", "item_ids", "item_texts", "event_times").alias("entries"),
     )
     # A page without items leaves one row, whose pos is null.
     exploded = entries.select("*", F.posexplode_outer("entries").alias("pos", "entry"))
@@ -99,7 +117,7 @@ def rejects(pages: DataFrame) -> DataFrame:
         *PAGE_KEY,
         F.coalesce("pos", F.lit(WHOLE_PAGE_POS)).alias("pos"),
         reason.alias("reason"),
-        F.coalesce(item.text(), "unreadable_body").alias("raw_text"),
+        F.coalesce(F.when(F.col("read_exactly"), F.col("entry.item_texts")), item.text(), "unreadable_body").alias("raw_text"),
     ).dropDuplicates(list(ITEM_KEY))
 
 
@@ -122,8 +140,8 @@ def _parsing_steps() -> tuple[list[Column], ...]:
             meta["total"].whole_number().alias("total"),
         )
 
-    def event_time(record: Column) -> Column:
-        return F.when(F.length(record.id) > 0, epoch_ms(JsonValue(record.timestamp)))
+    def event_time(item_id: Column, record: Column) -> Column:
+        return F.when(F.length(item_id) > 0, epoch_ms(JsonValue(record.timestamp)))
 
     def items_as(sql_type: str) -> Column:
         return F.coalesce(data["data"].elements(sql_type), data.elements(sql_type), F.array())
@@ -142,7 +160,7 @@ def _parsing_steps() -> tuple[list[Column], ...]:
             .when(direct & body["pagination"].is_object(), envelope("paginated", body["pagination"], body["meta"]))
             .when(direct, envelope("flat", body, body["meta"]))
             .alias("_envelope"),
-            F.col("_records.id").cast("array<string>").alias("item_ids"),
+            F.coalesce("_exact_ids", F.col("_records.id").cast("array<string>")).alias("item_ids"),
         ],
         [
             F.coalesce("_envelope.shape", unreadable_shape).alias("shape"),
@@ -154,7 +172,8 @@ def _parsing_steps() -> tuple[list[Column], ...]:
             count_filled("item_ids").alias("fetched"),
             items_as("variant").alias("items"),
             F.col("item_ids"),
-            items_as("string").alias("item_texts"),
-            F.transform("_records", event_time).alias("event_times"),
+            F.coalesce("_exact_texts", items_as("string")).alias("item_texts"),
+            F.isnotnull("_exact_texts").alias("read_exactly"),
+            F.zip_with("item_ids", "_records", event_time).alias("event_times"),
         ],
     )

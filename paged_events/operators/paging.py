@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from paged_events.functions.cursors import encode_cursor, with_cursor_fields
 from paged_events.functions.expressions import floor_div
-from paged_events.functions.json_values import is_json
+from paged_events.functions.json_values import with_json_verdict
 from paged_events.operators.keyed import join_summary, last_per_key
 from paged_events.operators.ordered import group_sum, row_no, running_sum, scan_in_order
 from paged_events.plans.checkpoints import unfinished
 from paged_events.plans.settings import MAX_BATCH_SIZE, valid_ingest_runs
 from paged_events.schemas import CHUNK_KEY
-from paged_events.session import configure
 from paged_events.storage.scratch import materialize
 
 _POSITION = ("timestamp_ms", "event_id")
@@ -64,11 +63,10 @@ def next_pages(events: DataFrame, checkpoints: DataFrame, runs: DataFrame) -> Da
 
 def page_documents(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Every feed's events as linked flat pages, in the page size of the feed's latest valid run."""
-    configure(events.sparkSession)
     settings = valid_ingest_runs(runs).select("feed_id", "started_at", "run_id", "batch_size")
     page_sizes = last_per_key(settings, ["feed_id"], ["started_at", "run_id"]).select("feed_id", "batch_size")
     numbered = scan_in_order(
-        events.select("feed_id", *_POSITION, "payload"),
+        with_json_verdict(events.select("feed_id", *_POSITION, "payload"), F.array("payload"), "is_json"),
         ["feed_id"],
         _POSITION,
         descending=True,
@@ -77,7 +75,8 @@ def page_documents(events: DataFrame, runs: DataFrame) -> DataFrame:
         feed_events=group_sum(F.lit(1)),
     )
     page_seq = floor_div(F.col("event_no") - 1, F.coalesce("batch_size", F.lit(MAX_BATCH_SIZE)))
-    item = F.struct("event_no", *_POSITION, _as_json_value(F.col("payload")).alias("text"))
+    text = F.when(F.col("is_json"), F.col("payload")).otherwise(_json_string(F.col("payload")))
+    item = F.struct("event_no", *_POSITION, text.alias("text"))
     pages = (
         join_summary(numbered, page_sizes, ["feed_id"], "left")
         .groupBy("feed_id", page_seq.alias("page_seq"))
@@ -107,9 +106,5 @@ def page_documents(events: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _as_json_value(text: Column) -> Column:
-    return F.when(is_json(text), text).otherwise(_json_string(text))
-
-
 def _json_string(text: Column) -> Column:
     return F.to_json(text.cast("variant"))

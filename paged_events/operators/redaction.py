@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paged_events.functions.json_values import JsonValue, with_json
+from paged_events.functions import exact_json
+from paged_events.functions.json_values import JsonValue, exactly, with_json
 
 # The keys under which the service handles credentials.
 CREDENTIAL_KEYS = ("apiKey", "token", "TARGET_API_KEY", "authorization")
@@ -18,7 +19,22 @@ def redact(rows: DataFrame, line: str = "log_line", keys: Sequence[str] = CREDEN
     deeper, in arrays or inside strings stay. A line that isn't a JSON object can't be cleaned, so
     it is withheld.
     """
-    parsed, value = with_json(rows, line)
+
+    def redact_exactly(text: str) -> tuple[str, list[str]] | None:
+        members, removed = exact_json.parse(text), []
+        if not isinstance(members, dict):
+            return None
+        children = [(f"{key}.", child) for key, child in members.items() if isinstance(child, dict) and key not in keys]
+        for prefix, own in [("", members), *children]:
+            for key in own.keys() & keys:
+                del own[key]
+                removed.append(exact_json.printable(prefix + key))
+        return exact_json.dump(members), removed
+
+    result = "struct<line: string, removed: array<string>>"
+    parsed, value = with_json(
+        rows, line, _exact=lambda check: exactly(redact_exactly, F.when(check.alters_values, F.col(line)), result)
+    )
 
     def is_credential(key: Column) -> Column:
         return key.isin(*keys)
@@ -41,6 +57,6 @@ def redact(rows: DataFrame, line: str = "log_line", keys: Sequence[str] = CREDEN
     return parsed.withColumn("_members", value.members()).select(
         *(name for name in rows.columns if name != line),
         top.isNotNull().alias("is_object"),
-        F.to_json(F.transform_values(cleaned(top), cleaned_child)).alias("redacted_line"),
-        F.sort_array(F.concat(credentials_in(top), below)).alias("removed"),
+        F.coalesce("_exact.line", F.to_json(F.transform_values(cleaned(top), cleaned_child))).alias("redacted_line"),
+        F.sort_array(F.coalesce("_exact.removed", F.concat(credentials_in(top), below))).alias("removed"),
     )

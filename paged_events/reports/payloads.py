@@ -1,33 +1,37 @@
 """What is inside the schemaless payloads, and where copies of one event disagree."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paged_events.functions.expressions import let
-from paged_events.functions.json_values import JsonValue, canonical_text, with_json
+from paged_events.functions import exact_json
+from paged_events.functions.json_values import JsonValue, exactly, has_lone_surrogate, with_json, with_plain_json
 from paged_events.functions.timestamps import event_day
 from paged_events.operators.keyed import join_summary
 from paged_events.operators.pages import explode_events, parse_pages
 from paged_events.storage.scratch import materialize, scratch_table
 
+# Paths grow with every level, so the few payloads that are deeper than this are walked outside the scan.
+_LEVELS_IN_THE_SCAN = 12
+_TYPED_PATHS = "array<struct<path: string, json_type: string>>"
+
 
 def conflicts(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered ids whose copies, the stored one included, differ as JSON values, and in which keys."""
+
+    def canonical_members(text: str) -> list[tuple[str, str]]:
+        members = exact_json.parse(text)
+        return [(exact_json.printable(key), exact_json.canonical(members[key])) for key in sorted(members)]
+
     with scratch_table(explode_events(parse_pages(pages), payload=True).select("event_id", "payload")) as copies:
-        versions = materialize(_versions_of_repeated_ids(copies, stored))
-    disputed = versions.groupBy("event_id").agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
+        texts = materialize(_texts_of_repeated_ids(copies, stored))
+    # Equal texts are equal values. Only where an id's texts differ is it worth finding out whether the values do.
+    version = exactly(canonical_members, F.col("text"), "array<struct<key: string, value: string>>")
+    versions = materialize(_with_several(texts).select("event_id", "is_stored", version.alias("version")).distinct())
     event = ("event_id", "versions", "is_stored")
-    members = join_summary(versions, disputed, ["event_id"]).select(
-        *event, F.explode(JsonValue(F.parse_json("version")).members())
-    )
     differs = (F.count("*") < F.col("versions")) | (F.min("value") != F.max("value"))
     return (
-        members.withColumn("value", let(JsonValue(F.col("value")).text(), canonical_text))
+        _with_several(versions)
+        .select(*event, F.inline("version"))
         .groupBy(*event, "key")
         .agg(differs.alias("differs"))
         .where("differs")
@@ -41,10 +45,66 @@ def schema_profile(events: DataFrame) -> DataFrame:
 
     Paths are JSON pointers from the root ``$``, with ``*`` for any array index.
     """
+
+    def typed_paths(text: str) -> list[tuple[str, str]]:
+        if not exact_json.is_json(text):
+            return [("$", "invalid")]
+        values = [("$", exact_json.parse(text))]
+        for path, value in values:
+            if isinstance(value, list):
+                values += [(f"{path}/*", element) for element in value]
+            elif isinstance(value, dict):
+                values += [(f"{path}/{key.replace('~', '~0').replace('/', '~1')}", value[key]) for key in value]
+        return sorted({(exact_json.printable(path), exact_json.type_name(value)) for path, value in values})
+
+    counts = materialize(path_counts(events))
+    walked, left_over = counts.where(F.isnotnull("path")).drop("left_over"), counts.where(F.isnull("path"))
+    if not left_over.isEmpty():
+        found = F.inline_outer(exactly(typed_paths, F.col("left_over"), _TYPED_PATHS))
+        walked = walked.unionByName(left_over.select("feed_id", found, "events"))
+    return walked.groupBy("path", "json_type").agg(
+        F.sum("events").alias("event_count"), F.count_distinct("feed_id").alias("feed_count")
+    )
+
+
+def path_counts(events: DataFrame) -> DataFrame:
+    """Per feed, path and type, the number of ``events``, by walking each payload level by level in the JVM.
+
+    A payload that can't be walked to its end there is counted with a null path, as ``left_over``.
+    """
+
+    def children(node: Column) -> Column:
+        def child(step: Column, value: Column) -> Column:
+            return F.struct(F.concat(node.path, F.lit("/"), step).alias("path"), value.alias("value"))
+
+        def member(entry: Column) -> Column:
+            escaped = F.replace(F.replace(entry["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+            return child(escaped, entry["value"])
+
+        elements = F.transform(JsonValue(node.value).elements(), lambda element: child(F.lit("*"), element))
+        return F.coalesce(F.transform(F.map_entries(JsonValue(node.value).members()), member), elements, F.array())
+
+    def typed(node: Column) -> Column:
+        return F.struct(node.path.alias("path"), JsonValue(node.value).type_name().alias("json_type"))
+
+    def state(found: Column, level: Column) -> Column:
+        fields = F.struct(found.alias("found"), level.alias("level"))
+        return fields.cast(f"struct<found: {_TYPED_PATHS}, level: array<struct<path: string, value: variant>>>")
+
+    def descend(walk: Column, _: Column) -> Column:
+        found = F.concat(walk.found, F.array_distinct(F.transform(walk.level, typed)))
+        return F.when(F.size(walk.level) > 0, state(found, F.flatten(F.transform(walk.level, children)))).otherwise(walk)
+
+    parsed, payload = with_plain_json(events, "payload")
+    root = F.array(F.struct(F.lit("$"), payload.alone()))
+    walk = F.aggregate(F.sequence(F.lit(1), F.lit(_LEVELS_IN_THE_SCAN)), state(F.array(), root), descend)
+    is_done = payload.variant.isNotNull() & (F.size("level") == 0) & ~has_lone_surrogate(F.col("payload"))
     return (
-        _path_counts(events)
-        .groupBy("path", "json_type")
-        .agg(F.sum("events").alias("event_count"), F.count_distinct("feed_id").alias("feed_count"))
+        parsed.select("*", F.inline_outer(F.array(walk)))
+        .select("feed_id", F.when(~is_done, F.col("payload")).alias("left_over"), F.when(is_done, F.col("found")).alias("found"))
+        .select("feed_id", "left_over", F.inline_outer("found"))
+        .groupBy("feed_id", "path", "json_type", "left_over")
+        .agg(F.count("*").alias("events"))
     )
 
 
@@ -71,45 +131,21 @@ def schema_drift(events: DataFrame) -> DataFrame:
     )
 
 
-def _versions_of_repeated_ids(copies: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct contents of the ids that came twice or are stored. The other copies aren't compared."""
+def _texts_of_repeated_ids(copies: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct texts of the ids that came twice or are stored. The other copies aren't compared."""
     counts = copies.groupBy("event_id").count()
     looked_up = counts.join(stored.select("event_id", "payload"), "event_id", "left")
     repeated = materialize(
         looked_up.withColumn("is_stored", F.isnotnull("payload")).where(F.col("is_stored") | (F.col("count") > 1))
     )
-    parsed, payload = with_json(repeated, "payload")
-    stored_copies = parsed.where(payload.is_object()).select("event_id", "is_stored", payload.text().alias("payload"))
+    parsed, payload = with_json(repeated, "payload", _is_exact=lambda check: ~check.alters_values)
+    text = F.when(F.col("_is_exact"), payload.text()).otherwise(F.col("payload"))
+    stored_copies = parsed.where(payload.is_object()).select("event_id", "is_stored", text.alias("payload"))
     texts = copies.join(repeated.select("event_id", "is_stored"), "event_id").unionByName(stored_copies)
-    return texts.select("event_id", "is_stored", let(F.col("payload"), canonical_text).alias("version")).distinct()
-
-
-def _path_counts(events: DataFrame) -> DataFrame:
-    """Per Arrow batch, feed, path and type, the number of events. Built-in functions can't recurse, so Python does."""
-
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-        # NaN and Infinity aren't JSON; int refuses them.
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
-
-        def typed_paths(text: str) -> set[tuple[str, str]]:
-            try:
-                values = [("$", decoder.decode(text))]
-            except (ValueError, RecursionError):
-                return {("$", "invalid")}
-            for path, value in values:
-                if isinstance(value, list):
-                    values += [(f"{path}/*", element) for element in value]
-                elif isinstance(value, dict):
-                    values += [(f"{path}/{key.replace('~', '~0').replace('/', '~1')}", value[key]) for key in value]
-            return {(path, names[type(value)]) for path, value in values}
-
-        for batch in batches:
-            rows = zip(batch["feed_id"].to_pylist(), batch["payload"].to_pylist(), strict=True)
-            counts = Counter((feed_id, *pair) for feed_id, text in rows for pair in typed_paths(text))
-            feed_ids, paths, types = zip(*counts, strict=True)
-            paths = pa.array([path.encode(errors="replace") for path in paths], pa.string())
-            yield pa.record_batch({"feed_id": feed_ids, "path": paths, "json_type": types, "events": counts.values()})
-
-    schema = "feed_id bigint, path string, json_type string, events bigint"
-    return events.select("feed_id", "payload").mapInArrow(count_paths, schema)
+    return texts.withColumnRenamed("payload", "text").distinct()
+
+
+def _with_several(rows: DataFrame) -> DataFrame:
+    """The rows of the ids that have more than one, with their number as ``versions``."""
+    counts = rows.groupBy("event_id").agg(F.count("*").alias("versions"))
+    return join_summary(rows, counts.where(F.col("versions") > 1), ["event_id"])

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paged_events.functions.json_values import with_json
+from paged_events.functions import exact_json
+from paged_events.functions.json_values import exactly, has_lone_surrogate, with_json
 from paged_events.functions.replies import NO_REPLY, is_success
 from paged_events.operators.keyed import without_repeats
 from paged_events.operators.pages import parse_pages
@@ -22,6 +23,7 @@ def probe_report(probes: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("status", status)
         .withColumn("body_kind", F.when(worked, F.coalesce(body.type_name(), F.lit("text"))))
+        .transform(_with_body_keys, F.col("body_kind") == "object")
         .select(
             "probe_id",
             "run_id",
@@ -29,15 +31,16 @@ def probe_report(probes: DataFrame) -> DataFrame:
             "status",
             F.when(worked, "ok").otherwise("error").alias("outcome"),
             "body_kind",
-            F.when(F.col("body_kind") == "object", F.array_join(_body_keys(), ", ")).alias("top_keys"),
+            F.array_join("keys", ", ").alias("top_keys"),
         )
     )
 
 
 def shape_profile(pages: DataFrame) -> DataFrame:
     """How often, from how many feeds and since when each envelope with each set of keys was landed."""
-    keys = F.when(F.col("shape") != "unparseable", F.array_join(F.sort_array(_body_keys()), ", "))
-    described = parse_pages(pages).withColumn("top_keys", F.coalesce(keys, F.lit("")))
+    described = _with_body_keys(parse_pages(pages), F.col("shape") != "unparseable").withColumn(
+        "top_keys", F.coalesce(F.array_join(F.sort_array("keys"), ", "), F.lit(""))
+    )
     return (
         without_repeats(described, PAGES)
         .groupBy("shape", "top_keys")
@@ -51,6 +54,13 @@ def shape_profile(pages: DataFrame) -> DataFrame:
     )
 
 
-def _body_keys() -> Column:
-    """The distinct top-level keys in order of first appearance, which a parsed VARIANT has lost."""
-    return F.array_distinct(F.json_object_keys("body"))
+def _with_body_keys(rows: DataFrame, is_wanted: Column) -> DataFrame:
+    """Add the distinct top-level ``keys`` in order of first appearance, which a parsed VARIANT has lost."""
+
+    def exact_keys(text: str) -> list[str] | None:
+        value = exact_json.parse(text)
+        return [exact_json.printable(key) for key in value] if isinstance(value, dict) else None
+
+    body = F.when(is_wanted, F.col("body"))
+    exact = exactly(exact_keys, F.when(F.isnull("keys") | has_lone_surrogate(body), body), "array<string>")
+    return rows.withColumn("keys", F.json_object_keys(body)).withColumn("keys", F.coalesce(exact, F.array_distinct("keys")))

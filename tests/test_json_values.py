@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from paged_events.functions.json_values import canonical_text, is_json, with_json
+from paged_events.functions import exact_json
+from paged_events.functions.json_values import with_json, with_json_verdict
 from tests.helpers import frame, json_value, tuples
 
 
@@ -16,7 +17,8 @@ def read(spark, texts, accessor):
 def test_only_one_whole_value_is_json(spark):
     valid = ['{"a":1}', " [1, 2]\n", "null", '"text"', "-1.5e3", '{"a":1,"a":2}']
     invalid = [None, "", " ", "1,2", "404 not found", '{"a":1}{"b":2}', '{"a":1}] x', "[1,]", "NaN", "{'a':1}", "01"]
-    verdicts = read(spark, valid + invalid, lambda _: is_json(F.col("text")))
+    texts = frame(spark, "text string", [(text,) for text in valid + invalid])
+    verdicts = dict(tuples(with_json_verdict(texts, F.array("text"), "verdict")))
     assert verdicts == {text: text in valid for text in valid + invalid}
 
 
@@ -65,7 +67,12 @@ def test_the_last_of_repeated_keys_wins(spark):
     assert read(spark, [text], lambda value: value["a"]["b"].string()) == {text: "third"}
 
 
-def test_canonical_texts_are_equal_exactly_for_equal_values(spark):
+def test_a_whole_number_has_no_fraction_however_large(spark):
+    expected = {"7.0": 7, "1e3": 1000, "9007199254740993": 2**53 + 1, "9007199254740993.5": None, "1.5": None}
+    assert read(spark, expected, lambda value: value.whole_number()) == expected
+
+
+def test_canonical_texts_are_equal_exactly_for_equal_values():
     dice = random.Random(1)
     texts = ["0", "-0.0", "0e0", "-0e0", '"1.0"', '"1"', '"1.0E7"', '"10000000"', str(2**53), str(2**53 + 1)]
     for _ in range(100):
@@ -74,6 +81,6 @@ def test_canonical_texts_are_equal_exactly_for_equal_values(spark):
         texts += [plain, f"{digits}e{exponent}"]
     texts = [form % text for text in texts for form in ('{"é":[%s],"a":"-1.0"}', '{ "a":"-1.0", "\\u00e9": [ %s ] }')]
 
-    canonical = read(spark, texts, lambda value: canonical_text(value.text()))
+    canonical = {text: exact_json.canonical(exact_json.parse(text)) for text in texts}
     assert all(json_value(text) == json_value(respelled) for text, respelled in canonical.items())
     assert len(set(canonical.values())) == len(set(map(json_value, texts)))

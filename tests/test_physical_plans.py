@@ -30,8 +30,10 @@ def plan_of(capsys):
 )
 def test_a_page_is_parsed_once_and_in_the_jvm(spark, sample_folder, plan_of, query):
     plan = plan_of(query(spark, sample_folder))
-    assert plan.count("parseJson") == 1
-    assert "Python" not in plan and "Arrow" not in plan
+    assert sorted(re.findall(r"parseJson\(concat\(\[, (\w+)", plan)) == ["_tamed", "body"]
+    # Python gets a body only under a condition, and nulls otherwise.
+    assert plan.count("ArrowEvalPython") == 1
+    assert set(re.findall(r"beyond_the_parser\((\w+)", plan)) == {"CASE"}
 
 
 def test_only_the_parts_of_items_that_a_query_uses_are_computed(spark, sample_folder, plan_of):
@@ -45,7 +47,7 @@ def test_only_the_parts_of_items_that_a_query_uses_are_computed(spark, sample_fo
 
 
 def test_a_time_range_drops_pages_before_they_are_parsed(spark, sample_folder, plan_of):
-    before_parsing = plan_of(pages.read_time_range(spark, sample_folder, since=123_456)).split("parseJson")[1]
+    before_parsing = plan_of(pages.read_time_range(spark, sample_folder, since=123_456)).split("parseJson")[-1]
     assert "> 123456" in before_parsing
 
 
