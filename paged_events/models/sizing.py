@@ -4,29 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.functions import replies
+from paged_events.functions.expressions import let
 from paged_events.functions.progress import DEFAULT_TARGET_EVENTS
 from paged_events.models.latency import fit_latency_lines
 from paged_events.operators.keyed import join_summary, last_per_key, without_repeats
 from paged_events.plans.settings import valid_ingest_runs
 from paged_events.schemas import CHUNK_KEY, REPORTS, REQUESTS
 
-WORKER_COUNTS = (1, 2, 4, 8, 16, 32, 64)
 PAGE_SIZES = (10, 50, 100, 500, 1000, 2500, 5000)
 
-# Workers are launched this far apart, which is the price of each further one.
-WORKER_LAUNCH_MS = 500
-
 # What is assumed for a feed whose history doesn't tell.
-_ASSUMED = {"base_ms": 100.0, "ms_per_kb": 1.0, "kb_per_item": 0.25, "write_ms_per_item": 0.1}
+_ASSUMED = {"base_ms": 100.0, "ms_per_kb": 1.0, "kb_per_item": 0.25, "write_ms_per_item": 0.1, "worker_ms": 100.0}
 
 
 def recommend_sizes(runs: DataFrame, requests: DataFrame, reports: DataFrame) -> DataFrame:
     """Per feed with a valid ingest run, the fastest settings next to those of its latest run.
 
-    Each feed's volume, item size, write speed and request quota are measured, and its latency comes
-    from the line fitted for its endpoint. A run takes as long as the slower of two things: a worker's
-    pages, with each fetch overlapping the write before it, and the waits for the quota. Of equally
-    fast settings the smallest wins. ``measured`` is false where the feed has no logged requests.
+    Each feed's volume, item size, write speed, request quota and the time that one more worker takes
+    to get going are measured, and its latency comes from the line fitted for its endpoint. A run takes
+    as long as the slower of two things: its last worker's start and pages, and the waits for the quota.
+    Of equally fast settings the smallest wins. ``measured`` is false where the feed has no logged requests.
     """
     settings = valid_ingest_runs(runs)
     latest = last_per_key(settings, ["feed_id"], ["started_at", "run_id"])
@@ -35,6 +32,7 @@ def recommend_sizes(runs: DataFrame, requests: DataFrame, reports: DataFrame) ->
     target = F.when(F.col("target_events") > 0, F.col("target_events"))
     feeds = (
         latest.join(sources, "feed_id", "left")
+        .join(_worker_cost(requests), "feed_id", "left")
         .join(_worker_behaviour(reports, settings), "feed_id", "left")
         .withColumn("expected_events", F.coalesce(F.greatest("largest_run", target), F.lit(DEFAULT_TARGET_EVENTS)))
         .fillna(_ASSUMED)
@@ -45,12 +43,7 @@ def recommend_sizes(runs: DataFrame, requests: DataFrame, reports: DataFrame) ->
             _run_seconds(workers, page_size).alias("seconds"), workers.alias("workers"), page_size.alias("page_size")
         )
 
-    grid = F.flatten(
-        F.transform(
-            F.lit(list(WORKER_COUNTS)),
-            lambda workers: F.transform(F.lit(list(PAGE_SIZES)), lambda page_size: option(workers, page_size)),
-        )
-    )
+    grid = F.transform(F.lit(list(PAGE_SIZES)), lambda size: let(_best_workers(size), lambda best: option(best, size)))
     compared = feeds.withColumn("current", option(F.col("partition_count"), F.col("batch_size")))
     return compared.withColumn("best", F.least(F.array_min(grid), "current")).select(
         "feed_id",
@@ -97,12 +90,29 @@ def _worker_behaviour(reports: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
+def _worker_cost(requests: DataFrame) -> DataFrame:
+    """Per feed, how much later each further worker of a run usually sent its first request."""
+    starts = requests.groupBy("feed_id", *CHUNK_KEY).agg(F.min(F.unix_millis("sent_at")).alias("start"))
+    step = F.try_divide(F.max("start") - F.min("start"), F.count("*") - 1)
+    steps = starts.groupBy("feed_id", "run_id").agg(step.alias("step"))
+    return steps.groupBy("feed_id").agg(F.percentile_approx("step", 0.5).alias("worker_ms"))
+
+
+def _best_workers(page_size: Column) -> Column:
+    """A run's time is convex in its workers, so a binary search finds the last one that still shortens it."""
+
+    def helps(workers: Column) -> Column:
+        return (workers == 1) | (_run_seconds(workers, page_size) < _run_seconds(workers - 1, page_size))
+
+    steps = F.lit([1 << bit for bit in reversed(range(31))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(helps(found + step), found + step).otherwise(found))
+
+
 def _run_seconds(workers: Column, page_size: Column) -> Column:
-    # A worker only learns that it is done from a page that crosses its bound, hence the further page.
-    pages_each = (F.floor(F.col("expected_events") / workers / page_size) + 1.0).cast("double")
-    fetch_ms_per_item = F.greatest(F.col("ms_per_kb") * F.col("kb_per_item"), F.lit(0.0))
-    fetch_ms = F.greatest("base_ms", F.lit(1.0)) + fetch_ms_per_item * page_size
-    write_ms = F.greatest("write_ms_per_item", F.lit(0.0)) * page_size
-    working_ms = (workers - 1.0) * WORKER_LAUNCH_MS + (pages_each - 1) * F.greatest(fetch_ms, write_ms)
-    waiting_ms = F.floor((pages_each * workers - 1) / F.col("quota")) * F.col("quota_window_ms").cast("double")
-    return (F.greatest(working_ms, waiting_ms) + fetch_ms + write_ms) / 1000
+    # A worker's last page crosses its bound, which wastes half a page on average.
+    pages_each = F.greatest(F.try_divide(F.col("expected_events") / page_size, workers) + 0.5, F.lit(1.0))
+    ms_per_item = sum(F.greatest(own, F.lit(0.0)) for own in (F.col("ms_per_kb") * F.col("kb_per_item"), "write_ms_per_item"))
+    page_ms = F.greatest("base_ms", F.lit(1.0)) + ms_per_item * page_size
+    working_ms = (workers - 1.0) * F.col("worker_ms") + pages_each * page_ms
+    waiting_ms = (pages_each * workers / F.col("quota") - 1) * F.col("quota_window_ms") + page_ms
+    return F.greatest(working_ms, waiting_ms) / 1000

@@ -95,18 +95,21 @@ def test_models_answer_without_any_history(spark, tmp_path):
 
 
 def test_more_workers_are_advised_only_where_they_help(spark):
-    volumes = {"small": 40, "large": 30_000_000, "large but rationed": 30_000_000}
+    volumes = {"small": 20, "large": 3_000_000_000, "large but rationed": 30_000_000}
     runs = [run(no, feed_id=no, batch_size=10, target_events=volume) for no, volume in enumerate(volumes.values())]
     quota = {"rate_limit": "10", "rate_reset": "60"}
     requests = [
-        request(size + no, 0, feed_id=no, page_limit=size, response_bytes=200 * size, latency_ms=200 + size // 10)
+        request(size + no, chunk_no / 2, feed_id=no, chunk_no=chunk_no, page_limit=size, response_bytes=200 * size)
+        | {"latency_ms": 200 + size // 10}
         | (quota if no == 2 else {})
         for no in range(3)
-        for size in (10, 1000)
+        for chunk_no, size in enumerate((10, 1000))
     ]
     history = frame(spark, REQUESTS, requests), frame(spark, REPORTS, [])
     advice = sizing.recommend_sizes(frame(spark, RUNS, runs), *history)
-    assert tuples(advice, "feed_id", "partition_count", "batch_size") == [(0, 1, 50), (1, 64, 5000), (2, 1, 5000)]
+    # Workers started 500 ms apart, and a full page takes 700 ms to fetch and 500 ms to write.
+    best = min(range(1, 100_000), key=lambda workers: 500 * workers + 600_000 / workers * 1200)
+    assert tuples(advice, "feed_id", "partition_count", "batch_size") == [(0, 1, 50), (1, best, 5000), (2, 1, 5000)]
 
 
 def test_advice_covers_every_feed_and_never_slows_one_down(spark, folder):
