@@ -5,20 +5,24 @@ import inspect
 import logging
 import signal
 import threading
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paged_events.functions.replies import FALLBACK_ENDPOINT, MAIN_ENDPOINT
+from paged_events.functions.replies import FALLBACK_ENDPOINT, MAIN_ENDPOINT, REQUEST_TIMEOUT_MS
 from paged_events.jobs import event_table, exports, ingest, write_queue
+from paged_events.jobs.live_ingest import ingest_feeds
 from paged_events.jobs.runs import start_runs
 from paged_events.plans.settings import EXPLORE, INGEST, effective_settings
 from paged_events.queries import catalog
 from paged_events.schemas import CHECKPOINTS, EVENTS, FAILED, PAGES, PROBES, REPORTS, REQUESTS, RUNS, WRITE_TASKS, Table
 from paged_events.sources.fetching import FetchPolicy
 from paged_events.sources.http_getter import HttpGetter
-from paged_events.sources.live_feed import fetch_feeds
+from paged_events.sources.live_feed import StopSignal
+from paged_events.sources.page_files import read_page_files, stream_page_files
 from paged_events.sources.tables import Tables
 from paged_events.storage.store import Store
 from paged_events.streaming import ingest as ingest_streams
@@ -32,6 +36,14 @@ _FOLDER_HELP = {
     "output": "folder for the published files",
 }
 _RUN_NUMBERS = [name for name, sql_type in RUNS.types.items() if sql_type.startswith(("int", "bigint"))]
+_POLICY_HELP = {
+    "max_attempts": "requests for a page before its chunk fails",
+    "first_backoff_ms": "the wait after a page's first failure, which then doubles",
+    "max_backoff_ms": "the limit of that wait",
+    "pages_per_wave": "the most pages of a chunk between two commits",
+    "wave_ms": "the longest that a chunk is fetched between two commits",
+}
+_PAGE_FILES_HELP = "take the pages from JSON files in this folder, laid out as feed_id=7/run_id=1/chunk_no=0/SEQ.json"
 _STREAMS = ("pages", "tasks", "recent-repeats", "chunk-progress", "worker-rates", "request-health", "unlanded-pages")
 
 
@@ -63,14 +75,20 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--url", required=True, help="the feed's URL, in which {feed_id} is filled in")
     fetch.add_argument("--fallback-url", help="the URL to use once the first denies access")
     fetch.add_argument("--key-variable", help="the executors' environment variable that holds the API key")
+    fetch.add_argument("--timeout-ms", type=int, default=REQUEST_TIMEOUT_MS, help="how long to wait for a reply")
+    for name, meaning in _POLICY_HELP.items():
+        fetch.add_argument(f"--{name.replace('_', '-')}", type=int, default=getattr(FetchPolicy, name), help=meaning)
     add("run", _run, "tables", "store", "output")
-    add("load", _load, "tables", "store")
+    add("load", _load, "tables", "store").add_argument("--page-files", help=_PAGE_FILES_HELP)
+    add("reset", _reset, "tables", "store").add_argument("--run-id", type=int, required=True)
     add("drain", _drain, "tables", "store")
     stream = add("stream", _stream, "tables", "store")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep watching at this interval, such as '30 seconds'")
+    stream.add_argument("--page-files", help=_PAGE_FILES_HELP)
     add("compact", _compact, "tables", "store")
+    add("export-day", _export_day, "tables", "store", "output").add_argument("day", type=date.fromisoformat)
     add("export-ids", _export_ids, "tables", "output")
     add("list", _list)
     query = add("query", _query, "tables")
@@ -95,12 +113,18 @@ def _add_run(options: argparse.Namespace) -> int:
 
 
 def _fetch(options: argparse.Namespace) -> int:
-    """Land the remaining pages of all runs from an HTTP source. Exits with 1 if a chunk failed."""
+    """Ingest all runs from an HTTP source. SIGTERM keeps the pages fetched so far. Exits with 1 if a run failed."""
     tables, store = _open(options)
     urls = {MAIN_ENDPOINT: options.url} | ({FALLBACK_ENDPOINT: options.fallback_url} if options.fallback_url else {})
-    getter, policy = HttpGetter(urls, options.key_variable), FetchPolicy(endpoints=tuple(urls))
-    positions = fetch_feeds(store, tables.runs, store.read(CHECKPOINTS), getter, policy)
-    return int(FAILED in _print_counts(positions, "status"))
+    getter, stop = HttpGetter(urls, options.key_variable, timeout_ms=options.timeout_ms), StopSignal(store)
+    policy = FetchPolicy(tuple(urls), **{name: getattr(options, name) for name in _POLICY_HELP})
+    with _stop_signals() as signalled, ThreadPoolExecutor(1) as background:
+        statuses = background.submit(ingest_feeds, store, tables.runs, getter, policy, stop)
+        while not statuses.done() and not signalled.is_set():
+            signalled.wait(0.5)
+        if not statuses.done():
+            stop.set()
+    return int(FAILED in _print_counts(statuses.result(), "status"))
 
 
 def _run(options: argparse.Namespace) -> int:
@@ -114,11 +138,17 @@ def _run(options: argparse.Namespace) -> int:
 def _load(options: argparse.Namespace) -> None:
     """Ingest all landed pages, wherever the checkpoints stand, and quarantine what is dropped."""
     tables, store = _open(options)
-    pages = store.read(PAGES)
+    pages = read_page_files(tables.spark, options.page_files) if options.page_files else store.read(PAGES)
     print(f"events added: {ingest.load_pages(store, pages, tables.runs).count()}")
     print(f"rejects quarantined: {ingest.quarantine(store, pages).count()}")
 
 
+def _reset(options: argparse.Namespace) -> None:
+    """Make a run start over on its current plan. Its stored events stay."""
+    tables, store = _open(options)
+    ingest.reset_checkpoints(store, tables.runs.where(f"run_id = {options.run_id}"))
+
+
 def _drain(options: argparse.Namespace) -> None:
     """Apply the queued write tasks."""
     tables, store = _open(options)
@@ -128,22 +158,19 @@ def _drain(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job over input tables that are folders. SIGTERM lets the current batch finish."""
-    signalled = threading.Event()
-    handlers = {number: signal.signal(number, lambda *_: signalled.set()) for number in (signal.SIGTERM, signal.SIGINT)}
-    try:
+    with _stop_signals() as signalled:
         job = _start_stream(options)
         while job.query.isActive and not signalled.is_set():
             signalled.wait(0.5)
         job.stop()
-    finally:
-        for number, handler in handlers.items():
-            signal.signal(number, handler)
 
 
 def _start_stream(options: argparse.Namespace) -> StreamJob:
     (tables, store), every = _open(options), options.every
 
     def landing(table: Table) -> DataFrame:
+        if table is PAGES and options.page_files:
+            return stream_page_files(tables.spark, options.page_files, options.files_per_batch)
         return read_landing(tables.spark, tables.path(table), table, options.files_per_batch)
 
     match options.job:
@@ -169,6 +196,12 @@ def _compact(options: argparse.Namespace) -> None:
     print(f"events rewritten: {event_table.compact_events(store).count()}")
 
 
+def _export_day(options: argparse.Namespace) -> None:
+    """Write the events of one UTC day, given as YYYY-MM-DD."""
+    events = event_table.read_event_day(_open(options)[1], (options.day - date(1970, 1, 1)).days)
+    print(f"events exported: {exports.publish(events, options.output).count()}")
+
+
 def _export_ids(options: argparse.Namespace) -> None:
     """Write all stored event ids as sorted text files."""
     print(f"ids exported: {exports.export_ids(Tables(_session(), options.tables).events, options.output)}")
@@ -189,14 +222,26 @@ def _query(options: argparse.Namespace) -> None:
         result.show()
 
 
+@contextmanager
+def _stop_signals() -> Iterator[threading.Event]:
+    """During the block, SIGTERM and SIGINT only set the event."""
+    signalled = threading.Event()
+    handlers = {number: signal.signal(number, lambda *_: signalled.set()) for number in (signal.SIGTERM, signal.SIGINT)}
+    try:
+        yield signalled
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("paged_events").getOrCreate()
+    return SparkSession.builder.appName("paged_events").config("spark.ui.enabled", "false").getOrCreate()
 
 
 def _open(options: argparse.Namespace) -> tuple[Tables, Store]:
     """The input tables, and the store, in which the tables that jobs add to start as the given ones."""
     tables = Tables(_session(), options.tables)
-    return tables, tables.open_store(options.store or options.tables, EVENTS, CHECKPOINTS, PAGES, REQUESTS)
+    return tables, tables.open_store(options.store or options.tables, EVENTS, CHECKPOINTS, PAGES, REQUESTS, REPORTS)
 
 
 def _print_counts(rows: DataFrame, label: str) -> dict:

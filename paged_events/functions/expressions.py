@@ -1,6 +1,6 @@
 """General helpers for writing column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ def or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0)).alias(name)
 
 
+def is_one_of(name: str, numbers: Sequence[int]) -> Column:
+    """Like ``isin``, which would take a call into the JVM for each of thousands of numbers."""
+    return F.expr(f"{name} IN ({', '.join(f'{number}L' for number in numbers)})") if numbers else F.lit(False)
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The seconds, with their fraction, from one timestamp to another."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6

@@ -27,6 +27,16 @@ MAX_BACKOFF_MS = 15_000
 REQUEST_TIMEOUT_MS = 45_000
 RESET_MARGIN_MS = 100
 
+# Refusals within this time of the first count as one hit of the rate limit.
+BURST_MS = 2000
+
+# The adaptive delay before each request: after the first hit, its growth with each further one, its
+# limit, and the value below which it is dropped.
+FIRST_DELAY_MS = 1000.0
+DELAY_GROWTH = 1.3
+MAX_DELAY_MS = 8000.0
+LEAST_DELAY_MS = 100.0
+
 # A reset header above this value is a time in epoch seconds; any other is a delay in seconds.
 EPOCH_SECONDS_ABOVE = 1_000_000_000
 

@@ -1,42 +1,65 @@
 """Adding to the event table, and keeping it cheap to read and to look ids up in."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from paged_events.functions.expressions import MAX_LONG, MIN_LONG
 from paged_events.functions.timestamps import DAY_MS, event_day
 from paged_events.operators import sketches
-from paged_events.operators.dedup import absent_events
-from paged_events.operators.keyed import first_per_key
+from paged_events.operators.dedup import FILTER_PAYS_FROM, stored_among
+from paged_events.operators.keyed import first_per_key, measure
 from paged_events.schemas import EVENTS
+from paged_events.session import group_rows
+from paged_events.storage import id_index
 from paged_events.storage.files import Location
 from paged_events.storage.store import Commit, Store, Transaction, read_folders
 
 EVENTS_ADDED = "events_added"
-_FILTER_WORDS = "id_filter_words"
 
 
 class CompactionError(RuntimeError):
     """The rewritten files don't hold exactly the rows of the table. The old files stay in force."""
 
 
-def insert_events(transaction: Transaction, copies: DataFrame, order: Sequence[str]) -> DataFrame:
+def insert_events(
+    transaction: Transaction,
+    copies: DataFrame,
+    order: Sequence[str],
+    fill_in: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Append the first copy of every id that isn't stored, with the write time, and return those rows.
 
-    The rows keep the columns of ``copies``, which tell where each came from. Their number is
-    reported in the commit.
+    ``copies`` is read more than once, so it should come from files. It may leave out wide columns, which ``fill_in``
+    adds for the winners. The rows keep any further columns, and their number is reported in the commit.
     """
-    if transaction.commit.folders_of(EVENTS):
-        new = absent_events(copies, transaction.read(EVENTS), order)
-    else:
-        new = first_per_key(copies, ["event_id"], order)
-    added = transaction.append(EVENTS, new.withColumn("ingested_at", F.current_timestamp()))
-    transaction.commit.counts[EVENTS_ADDED] = added.count()
+    new = first_per_key(copies, ["event_id"], order)
+    for known_ids in stored_ids_of_batch(transaction, copies.select("event_id")):
+        new = new.join(known_ids, "event_id", "left_anti")
+    written = Observation()
+    stamped = fill_in(new).withColumn("ingested_at", F.current_timestamp())
+    added = transaction.append(EVENTS, stamped.observe(written, F.count("*").alias("rows")))
+    transaction.commit.counts[EVENTS_ADDED] = written.get.get("rows", 0)
     return added
 
 
+def stored_ids_of_batch(transaction: Transaction, offered: DataFrame) -> list[DataFrame]:
+    """Those of the ``offered`` ids that the event table has, in one or two parts. No stored id is shuffled for this.
+
+    A small batch is held against the table's newest folders directly, as long as these aren't much larger than
+    itself. Otherwise they are first added to the id index, once for all later batches.
+    """
+    commit, spark, parts = transaction.commit, offered.sparkSession, []
+    if newest := id_index.unindexed_folders(commit):
+        (count, is_small), recent = measure(offered), read_folders(spark, newest, "event_id string")
+        if is_small and recent.count() < FILTER_PAYS_FROM * max(count, group_rows(spark)):
+            parts.append(stored_among(offered, recent))
+        else:
+            id_index.catch_up(transaction.store, commit)
+    return [*parts, id_index.indexed_among(offered, commit)] if id_index.segments(commit) else parts
+
+
 def events_marked_new(store: Store, since: Commit) -> DataFrame:
     """The event table with ``is_new``: whether a row was added after the given commit."""
     old = since.folders_of(EVENTS)
@@ -54,7 +77,9 @@ def compact_events(store: Store) -> DataFrame:
     The new files replace the old only after their row count and checksum are found equal.
     """
     with store.transaction() as transaction:
-        before = transaction.read(EVENTS)
+        before, is_indexed = transaction.read(EVENTS), bool(id_index.segments(transaction.commit))
+        if is_indexed:
+            id_index.catch_up(store, transaction.commit)
         by_day = (
             before.withColumn("event_day", event_day(F.col("timestamp_ms")))
             .hint("rebalance", "event_day")
@@ -64,6 +89,7 @@ def compact_events(store: Store) -> DataFrame:
         expected, found = _fingerprint(before), _fingerprint(after)
         if found != expected:
             raise CompactionError(f"expected {expected}, but wrote {found}")
+        id_index.mark_covered(transaction.commit, is_indexed)
         transaction.commit.counts["events_rewritten"] = found.row_count
     return after
 
@@ -81,21 +107,21 @@ def read_event_day(store: Store, day: int) -> DataFrame:
 
 
 def save_id_filter(store: Store) -> None:
-    """Summarize the ids stored so far for `screen_ids`."""
+    """Bring the id index, which later loads use and extend, up to date and into one segment with one filter."""
     with store.transaction() as transaction:
-        events = transaction.read(EVENTS)
-        word_count = sketches.filter_word_count(events.count())
-        words = sketches.id_filter(events, word_count).sortWithinPartitions("word_no")
-        transaction.replace(sketches.ID_FILTER, words)
-        transaction.commit.properties[_FILTER_WORDS] = word_count
+        id_index.catch_up(store, transaction.commit, as_one_segment=True)
 
 
 def screen_ids(store: Store, rows: DataFrame) -> DataFrame:
-    """Add ``maybe_stored`` from the saved summary alone. It knows nothing of events added since."""
-    word_count = store.last_commit().properties.get(_FILTER_WORDS)
-    if word_count is None:
-        raise ValueError(f"{store.root.uri} has no id filter yet")
-    return sketches.with_filter_verdict(rows, store.read(sketches.ID_FILTER), word_count, "maybe_stored")
+    """Add ``maybe_stored`` from the index's filters alone. They must cover the whole event table."""
+    commit = store.last_commit()
+    if id_index.unindexed_folders(commit):
+        raise ValueError(f"the id filter of {store.root.uri} isn't up to date")
+    screened = rows.withColumn("maybe_stored", F.lit(False))
+    for segment in id_index.segments(commit):
+        judged = sketches.with_filter_verdict(screened, segment.words(store.spark), segment.word_count, "_passes")
+        screened = judged.withColumn("maybe_stored", F.col("maybe_stored") | F.col("_passes")).drop("_passes")
+    return screened
 
 
 def _fingerprint(events: DataFrame) -> Row:

@@ -1,23 +1,32 @@
 """Loading landed pages into the event table.
 
-Both loads parse each page once, keep the parsed pages as a scratch table, and derive the new
-events and the new checkpoints from it. One commit then makes both visible.
+Both loads parse each page once, where it is read, and keep the parsed pages as a scratch table. The
+new events and the new checkpoints are derived from it, and one commit makes both visible.
 """
 
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.functions.cursors import time_token
 from paged_events.jobs.event_table import insert_events
-from paged_events.operators.chunk_state import PAGE_FACTS, advance_checkpoints, summarize_chunks, with_inserted_counts
-from paged_events.operators.clipping import KEPT_EVENT_COLUMNS, judge_pages, kept_events
-from paged_events.operators.pages import parse_pages, rejects
+from paged_events.jobs.progress_reports import append_reports, page_reports
+from paged_events.operators.chunk_state import (
+    advance_checkpoints,
+    checkpoints_after_load,
+    summarize_chunks,
+    with_inserted_counts,
+)
+from paged_events.operators.clipping import judge_pages, kept_events
+from paged_events.operators.keyed import join_summary, without_repeats
+from paged_events.operators.page_table import ROW_NO, page_rows, prune_to_runs, screen_pages, with_payloads
+from paged_events.operators.pages import rejects
 from paged_events.plans.checkpoints import reconcile, unfinished
 from paged_events.plans.chunks import with_planned_bounds
 from paged_events.plans.settings import valid_ingest_runs
-from paged_events.schemas import ARRIVAL_ORDER, CHECKPOINTS, CHUNK_KEY, ITEM_KEY, Table
+from paged_events.schemas import ARRIVAL_ORDER, CHECKPOINTS, CHUNK_KEY, FETCH_POSITIONS, ITEM_KEY, PAGES, Table
 from paged_events.storage.scratch import materialize, scratch_table
 from paged_events.storage.store import Store, Transaction
 
@@ -37,29 +46,48 @@ QUARANTINE = Table(
 
 def load_pages(store: Store, pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Ingest all pages of planned chunks, wherever their checkpoints stand. Returns the events added."""
-    judged = _judged_for_writing(with_planned_bounds(pages, runs))
-    with store.transaction() as transaction, scratch_table(judged) as parsed:
+    with store.transaction() as transaction, scratch_table(page_rows(pages, "request_cursor")) as table:
+        judged = judge_pages(with_planned_bounds(table, runs))
+        added = insert_kept_events(transaction, judged, table)
+        loaded = without_repeats(with_inserted_counts(judged, added), PAGES)
         checkpoints = reconcile(transaction.read(CHECKPOINTS), runs).drop("origin")
-        return _write_pages(transaction, parsed, checkpoints, resumed=False)
+        transaction.replace(CHECKPOINTS, checkpoints_after_load(checkpoints, loaded))
+        return added
 
 
 def resume_runs(store: Store, pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Continue the valid ingest runs from their checkpoints. Returns the events added.
+    """Continue the valid ingest runs from their checkpoints, and report each page. Returns the events added.
 
-    Completed chunks read nothing. The others read from the page of their saved cursor through the
-    next page that ends them; the pages before that cursor aren't parsed.
+    Completed chunks read nothing. The others read from the page of their saved cursor through the next page that
+    ends them. Pages that a live ingest has dealt with, perhaps under another plan, are never read again.
     """
     with store.transaction() as transaction, ExitStack() as scratch:
         checkpoints = materialize(reconcile(transaction.read(CHECKPOINTS), runs).drop("origin"))
         chunks = unfinished(checkpoints).join(valid_ingest_runs(runs).select("run_id"), "run_id")
-        starts = scratch.enter_context(scratch_table(_first_pages(pages, chunks)))
-        onward = pages.join(starts, list(CHUNK_KEY)).where(F.col("page_seq") >= F.col("first_seq"))
-        parsed = scratch.enter_context(scratch_table(_judged_for_writing(onward)))
+        pages = prune_to_runs(pages, unfinished(checkpoints))
+        starts = materialize(_first_pages(_awaiting_ingest(transaction, pages), chunks))
+        is_onward = F.col("page_seq") >= F.col("first_seq")
+        table = scratch.enter_context(scratch_table(page_rows(screen_pages(pages, starts, CHUNK_KEY, is_onward))))
+
+        onward = without_repeats(table.drop("item_texts"), PAGES).join(starts, list(CHUNK_KEY)).where(is_onward)
+        read = materialize(through_first_end(_after_saved_page(materialize(judge_pages(onward)))))
+        added = insert_kept_events(transaction, read, table)
+        counted = materialize(with_inserted_counts(read, added))
+        transaction.replace(CHECKPOINTS, advance_checkpoints(checkpoints, summarize_chunks(counted)))
+        append_reports(transaction, page_reports(counted.withColumn("fetch_ms", F.lit(None))))
+        return added
+
+
+def insert_kept_events(transaction: Transaction, judged: DataFrame, table: DataFrame) -> DataFrame:
+    """Add the new events that the ``judged`` rows of a written table of `page_rows` keep, and return them."""
+    return insert_events(transaction, kept_events(judged, ROW_NO), ARRIVAL_ORDER, partial(with_payloads, table=table))
 
-        ends = parsed.where("ends_chunk").groupBy(*CHUNK_KEY).agg(F.min("page_seq").alias("last_seq"))
-        marked = parsed.join(materialize(ends), list(CHUNK_KEY), "left")
-        read = marked.where(F.isnull("last_seq") | (F.col("page_seq") <= F.col("last_seq")))
-        return _write_pages(transaction, read, checkpoints, resumed=True)
+
+def through_first_end(judged: DataFrame) -> DataFrame:
+    """Each chunk's pages up to and including the first that ends it."""
+    ends = judged.where("ends_chunk").groupBy(*CHUNK_KEY).agg(F.min("page_seq").alias("last_seq"))
+    marked = join_summary(judged, ends, CHUNK_KEY, "left")
+    return marked.where(F.isnull("last_seq") | (F.col("page_seq") <= F.col("last_seq"))).drop("last_seq")
 
 
 def save_reconciled_checkpoints(store: Store, runs: DataFrame) -> DataFrame:
@@ -85,29 +113,38 @@ def quarantine(store: Store, pages: DataFrame) -> DataFrame:
         return transaction.append(QUARANTINE, new)
 
 
-def _judged_for_writing(bounded_pages: DataFrame) -> DataFrame:
-    """Parse and judge pages that carry their chunk's bounds, keeping only what a write needs."""
-    return judge_pages(parse_pages(bounded_pages)).select(*KEPT_EVENT_COLUMNS, "item_texts", *PAGE_FACTS)
-
-
-def _write_pages(transaction: Transaction, judged: DataFrame, checkpoints: DataFrame, *, resumed: bool) -> DataFrame:
-    added = insert_events(transaction, kept_events(judged, payload=True), ARRIVAL_ORDER)
-    summaries = summarize_chunks(with_inserted_counts(judged, added))
-    transaction.replace(CHECKPOINTS, advance_checkpoints(checkpoints, summaries, resumed=resumed))
-    return added
+def _awaiting_ingest(transaction: Transaction, pages: DataFrame) -> DataFrame:
+    if not transaction.commit.folders_of(FETCH_POSITIONS):
+        return pages
+    marked = join_summary(pages, transaction.read(FETCH_POSITIONS), CHUNK_KEY, "left")
+    return marked.where(F.isnull("next_seq") | (F.col("page_seq") >= F.col("next_seq")))
 
 
 def _first_pages(pages: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Per chunk, its bounds and ``first_seq``: the page that answers its saved cursor.
+    """Per chunk, its bounds and counts, and ``first_seq``: the page that answers its saved cursor.
 
-    Failing that it is the page that answers the cursor's fallback, and else the chunk's first page.
+    Failing that it is the page that answers the cursor's fallback, and else the chunk's first page. In that
+    last case the saved cursor remains ``unanswered``. No page has to be parsed for any of this.
     """
 
-    def first_answer_to(cursor: str) -> Column:
-        return F.min(F.when(F.col("request_cursor") == F.col(cursor), F.col("page_seq")))
+    def first_answer_to(cursor: Column) -> Column:
+        return F.min(F.when(F.col("request_cursor") == cursor, F.col("page_seq")))
 
+    saved = (*CHUNK_KEY, "start_ms", "end_ms", "fetched_count", "inserted_count")
     fallback = F.when(F.isnotnull("next_cursor"), time_token(F.col("last_ts")))
-    cursors = chunks.select(*CHUNK_KEY, "start_ms", "end_ms", "next_cursor", fallback.alias("fallback"))
-    first_seq = F.coalesce(first_answer_to("next_cursor"), first_answer_to("fallback"), F.min("page_seq"))
-    candidates = pages.join(cursors, list(CHUNK_KEY))
-    return candidates.groupBy(*CHUNK_KEY, "start_ms", "end_ms").agg(first_seq.alias("first_seq"))
+    cursors = chunks.select(*saved, "next_cursor", fallback.alias("fallback"))
+    answer = F.coalesce(first_answer_to(F.col("next_cursor")), first_answer_to(F.col("fallback")))
+    return (
+        pages.join(cursors, list(CHUNK_KEY))
+        .groupBy(*saved, "next_cursor")
+        .agg(F.coalesce(answer, F.min("page_seq")).alias("first_seq"), answer.isNull().alias("is_unanswered"))
+        .select(*saved, "first_seq", F.when(F.col("is_unanswered"), F.nullif("next_cursor", F.lit(""))).alias("unanswered"))
+    )
+
+
+def _after_saved_page(judged: DataFrame) -> DataFrame:
+    """If the answer to the saved cursor hasn't landed, the page that gave that cursor tells what was read already."""
+    gave_it = judged.where(F.col("next_cursor") == F.col("unanswered"))
+    saved_pages = gave_it.groupBy(*CHUNK_KEY).agg(F.max("page_seq").alias("saved_seq"))
+    marked = join_summary(judged, saved_pages, CHUNK_KEY, "left")
+    return marked.where(F.isnull("saved_seq") | (F.col("page_seq") > F.col("saved_seq"))).drop("saved_seq")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.session import group_rows
-from paged_events.storage.scratch import materialize, materialize_pass
+from paged_events.storage.scratch import Passes, materialize
 
 
 def walk_chains(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,14 +54,15 @@ def _walk_by_doubling(starts: DataFrame, links: DataFrame, keys: list[str]) -> D
     node_key = [*keys, "node"]
     jumps = links.where(F.col("next_node").isNotNull()).withColumnRenamed("next_node", "target")
     visited = starts.withColumn("hop", F.lit(0).cast("bigint"))
-    jump_length = 1
+    jump_length, visits, doubled_jumps = 1, Passes(), Passes()
     while True:
         landed = visited.join(jumps, node_key).select(
             *keys, F.col("target").alias("node"), (F.col("hop") + jump_length).alias("hop")
         )
-        visited = materialize_pass(visited.unionByName(landed).groupBy(node_key).agg(F.min("hop").alias("hop")))
+        visited = visits.write(visited.unionByName(landed).groupBy(node_key).agg(F.min("hop").alias("hop")))
         jump_length *= 2
         if visited.where(F.col("hop") == jump_length - 1).isEmpty():
             return visited
         halfway = jumps.select(*keys, F.col("node").alias("origin"), F.col("target").alias("node"))
-        jumps = materialize_pass(halfway.join(jumps, node_key).select(*keys, F.col("origin").alias("node"), "target"))
+        doubled = halfway.join(jumps, node_key).select(*keys, F.col("origin").alias("node"), "target")
+        jumps = doubled_jumps.write(doubled)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paged_events.functions.cursors import time_token
 from paged_events.functions.expressions import or_zero
 from paged_events.operators.clipping import KEPT_EVENT_COLUMNS, judge_planned_pages, kept_events
 from paged_events.operators.dedup import absent_events
@@ -16,9 +17,9 @@ PAGE_FACTS = ("fetched", "kept", "min_ts", "next_cursor", "ends_chunk")
 
 
 def with_inserted_counts(judged: DataFrame, added: DataFrame) -> DataFrame:
-    """The facts of each distinct judged page, and how many of the ``added`` events came from it."""
+    """The distinct ``judged`` pages without their items, and how many of the ``added`` events came from each."""
     counts = added.groupBy(*PAGE_KEY).agg(F.count("*").alias("inserted"))
-    facts = judged.select(*PAGE_KEY, *PAGE_FACTS).dropDuplicates(list(PAGE_KEY))
+    facts = judged.drop("item_ids", "item_texts", "event_times", "kept_times")
     return facts.join(counts, list(PAGE_KEY), "left").withColumn("inserted", or_zero("inserted"))
 
 
@@ -32,7 +33,7 @@ def time_reached() -> Column:
     return F.max_by("min_ts", F.when(F.isnotnull("min_ts"), F.col("page_seq")))
 
 
-def summarize_chunks(pages: DataFrame) -> DataFrame:
+def summarize_chunks(pages: DataFrame, *further: Column) -> DataFrame:
     """From `with_inserted_counts`, each chunk's number of ``pages`` and its state after reading them."""
     return pages.groupBy(*CHUNK_KEY).agg(
         F.count("*").alias("pages"),
@@ -41,30 +42,36 @@ def summarize_chunks(pages: DataFrame) -> DataFrame:
         F.sum("fetched").alias("fetched_count"),
         F.sum("inserted").alias("inserted_count"),
         F.when(on_last_page("ends_chunk"), COMPLETED).otherwise(RUNNING).alias("status"),
+        *further,
     )
 
 
-def advance_checkpoints(checkpoints: DataFrame, summaries: DataFrame, *, resumed: bool) -> DataFrame:
-    """Move the checkpoints on by `summarize_chunks`; chunks without a summary stay as they are.
+def advance_checkpoints(checkpoints: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Move the checkpoints on by the `summarize_chunks` of the pages that follow them."""
+    added = {name: F.col(name) + F.col(f"read.{name}") for name in ("fetched_count", "inserted_count")}
+    return _apply_summaries(checkpoints, summaries, added | _position_after_reading())
 
-    ``resumed`` tells that the pages follow those that the checkpoints count. Otherwise they are all
-    of a chunk's pages, and their records replace the saved fetched count.
+
+def checkpoints_after_load(checkpoints: DataFrame, pages: DataFrame) -> DataFrame:
+    """Update the checkpoints by `with_inserted_counts` of all their landed pages, wherever they stood.
+
+    Only a checkpoint with the bounds that the pages were clipped to is touched, and its counts never fall. Its
+    position moves only forward, and only over an unbroken run of readable pages from the top of the chunk. So no
+    range is passed that wasn't stored, and no completed chunk is reopened.
     """
-    read = summaries.select(*CHUNK_KEY, F.struct(*summaries.columns).alias("read"))
-    fetched_before = F.col("fetched_count") if resumed else F.lit(0)
-    moved = {
-        "next_cursor": F.col("read.next_cursor"),
-        "last_ts": F.coalesce("read.last_ts", "last_ts"),
-        "fetched_count": fetched_before + F.col("read.fetched_count"),
-        "inserted_count": F.col("inserted_count") + F.col("read.inserted_count"),
-        "status": F.col("read.status"),
-        "updated_at": F.current_timestamp(),
-    }
-    return (
-        checkpoints.join(read, list(CHUNK_KEY), "left")
-        .withColumns({name: F.when(F.isnull("read"), F.col(name)).otherwise(value) for name, value in moved.items()})
-        .drop("read")
+    starts_at_top = F.coalesce(F.col("request_cursor") == time_token(F.col("end_ms")), F.lit(True))
+    is_unbroken = (F.min("page_seq") == 0) & (F.max("page_seq") == F.count("*") - 1) & F.every("readable")
+    summaries = summarize_chunks(
+        pages,
+        (is_unbroken & F.min_by(starts_at_top, "page_seq")).alias("is_whole"),
+        *(F.first(name).alias(name) for name in ("start_ms", "end_ms")),
     )
+    is_ahead = F.col("read.fetched_count") >= F.col("fetched_count")
+    moves = F.col("read.is_whole") & is_ahead & (F.col("status") != COMPLETED)
+    changes = {name: F.when(moves, value).otherwise(F.col(name)) for name, value in _position_after_reading().items()}
+    changes["fetched_count"] = F.greatest("fetched_count", "read.fetched_count")
+    changes["inserted_count"] = F.col("inserted_count") + F.col("read.inserted_count")
+    return _apply_summaries(checkpoints, summaries, changes, "start_ms", "end_ms")
 
 
 def running_totals(pages: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
@@ -120,6 +127,22 @@ def checkpoints_saved_with_writes(pages: DataFrame, runs: DataFrame, stored: Dat
     )
 
 
+def _position_after_reading() -> dict[str, Column]:
+    last_ts = F.coalesce("read.last_ts", "last_ts")
+    return {"next_cursor": F.col("read.next_cursor"), "last_ts": last_ts, "status": F.col("read.status")}
+
+
+def _apply_summaries(checkpoints: DataFrame, summaries: DataFrame, changes: dict[str, Column], *same: str) -> DataFrame:
+    """``changes`` see a chunk's summary as ``read``. Chunks without one that has the ``same`` values stay as they are."""
+    read = summaries.select(*CHUNK_KEY, *same, F.struct(*summaries.columns).alias("read"))
+    changes = changes | {"updated_at": F.current_timestamp()}
+    return (
+        checkpoints.join(read, [*CHUNK_KEY, *same], "left")
+        .withColumns({name: F.when(F.isnull("read"), F.col(name)).otherwise(value) for name, value in changes.items()})
+        .drop("read")
+    )
+
+
 def _dry_run(pages: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
     """`with_inserted_counts` for a load that isn't carried out. No payload is built or moved."""
     judged = materialize(judge_planned_pages(pages, runs).select(*KEPT_EVENT_COLUMNS, *PAGE_FACTS))

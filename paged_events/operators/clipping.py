@@ -13,7 +13,7 @@ from paged_events.plans.chunks import with_planned_bounds
 from paged_events.schemas import CHUNK_KEY, PAGE_KEY
 from paged_events.storage.scratch import materialize
 
-# What `kept_events` needs of a judged page, payloads aside.
+# What `kept_events` needs of a judged page.
 KEPT_EVENT_COLUMNS = (*PAGE_KEY, "feed_id", "fetched_at", "item_ids", "kept_times")
 
 
@@ -47,9 +47,9 @@ def judge_planned_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return judge_pages(with_planned_bounds(distinct_pages(pages), runs))
 
 
-def kept_events(judged: DataFrame, *, payload: bool = False) -> DataFrame:
-    """One row per event that the judged pages keep."""
-    return explode_events(judged, "kept_times", payload=payload)
+def kept_events(judged: DataFrame, *further: str) -> DataFrame:
+    """One row per event that the judged pages keep, without its payload."""
+    return explode_events(judged, *further, times="kept_times")
 
 
 def times_in_range() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.operators.keyed import join_summary
-from paged_events.storage.scratch import materialize, materialize_pass
+from paged_events.storage.scratch import Passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,9 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The result has one row for every linked node except those smallest ones. The number of passes
     grows only with the logarithm of a component's size.
     """
-    edges = materialize(_merge_within_batches(edges.select("node", "parent").distinct()).distinct())
+    large_stars, small_stars = Passes(), Passes()
+    edges = small_stars.write(_merge_within_batches(edges.select("node", "parent").distinct()).distinct())
     while not _are_stars(edges):
-        edges = materialize_pass(_small_star(materialize(_large_star(edges))))
+        edges = small_stars.write(_small_star(large_stars.write(_large_star(edges))))
     return edges
 
 

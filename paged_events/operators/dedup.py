@@ -6,39 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.operators import sketches
-from paged_events.operators.keyed import first_per_key
+from paged_events.operators.keyed import ROW_BYTES, first_per_key, measure
 from paged_events.session import broadcast_bytes
 
-# What a row costs in a broadcast hash table, not counting its text.
-_ROW_BYTES = 64
-
 # A filter is worth building for a table that is at least this many times the size of the batch.
-_FILTER_PAYS_FROM = 8
+FILTER_PAYS_FROM = 8
 
 
 def absent_events(copies: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first copy along ``order`` of each ``event_id`` that ``stored`` lacks.
 
-    ``copies`` is read more than once, so it should come from files.
+    This is for tables without an index. ``copies`` is read more than once, so it should come from files.
     """
     known_ids = _stored_ids_to_match(copies.select("event_id"), stored.select("event_id"))
     return first_per_key(copies, ["event_id"], order).join(known_ids, "event_id", "left_anti")
 
 
+def stored_among(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored ids that are ``offered``, found at the scan. The offered ids must have been measured as small."""
+    # Stored ids are unique, so those that match are no more than those offered.
+    return F.broadcast(stored.join(F.broadcast(offered), "event_id", "left_semi"))
+
+
 def _stored_ids_to_match(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """Narrow the stored ids down to those that may be offered, so that as few as possible are shuffled.
 
     The event table is usually far larger than one batch. The batch is measured, and the table's scan
     gets the most exact description of it that fits a broadcast: its ids, a Bloom filter, or none.
     """
-    limit = broadcast_bytes(offered.sparkSession)
-    count, text_bytes = offered.agg(F.count("*"), F.sum(F.octet_length("event_id"))).first()
-    if count * _ROW_BYTES + (text_bytes or 0) <= limit:
-        # Stored ids are unique, so those that match are no more than those offered.
-        return F.broadcast(stored.join(F.broadcast(offered), "event_id", "left_semi"))
+    count, is_small = measure(offered)
+    if is_small:
+        return stored_among(offered, stored)
 
     word_count = sketches.filter_word_count(count)
-    if word_count * _ROW_BYTES <= limit and stored.count() >= _FILTER_PAYS_FROM * count:
+    if word_count * ROW_BYTES <= broadcast_bytes(offered.sparkSession) and stored.count() >= FILTER_PAYS_FROM * count:
         words = F.broadcast(sketches.id_filter(offered, word_count))
         return sketches.with_filter_verdict(stored, words, word_count, "maybe_offered").where("maybe_offered")
     return stored

@@ -6,6 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.schemas import Table
+from paged_events.session import broadcast_bytes
+
+# What a row costs in a broadcast hash table, not counting its text.
+ROW_BYTES = 64
+
+
+def measure(rows: DataFrame) -> tuple[int, bool]:
+    """The number of narrow ``rows``, and whether they are small enough to broadcast."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, sql_type in rows.dtypes if sql_type == "string")
+    count, size = rows.agg(F.count("*"), F.sum(sum(texts, F.lit(ROW_BYTES)))).first()
+    return count, (size or 0) <= broadcast_bytes(rows.sparkSession)
 
 
 def without_repeats(rows: DataFrame, table: Table) -> DataFrame:

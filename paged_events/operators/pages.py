@@ -60,13 +60,14 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return without_repeats(parse_pages(pages), PAGES)
 
 
-def explode_events(parsed: DataFrame, times: str = "event_times", *, payload: bool = False) -> DataFrame:
-    """One row per item of the parsed pages that has a time in the array ``times``."""
+def explode_events(parsed: DataFrame, *further: str, times: str = "event_times", payload: bool = False) -> DataFrame:
+    """One row per item of the parsed pages that has a time in the array ``times``, with ``further`` page columns."""
     arrays = [F.col("item_ids").alias("event_id"), F.col(times).alias("timestamp_ms")]
     if payload:
         arrays.append(F.col("item_texts").alias("payload"))
-    items = parsed.select(*PAGE_KEY, "feed_id", "fetched_at", F.posexplode(F.arrays_zip(*arrays)).alias("pos", "item"))
-    return items.select(*ITEM_KEY, "feed_id", "fetched_at", "item.*").where(F.col("timestamp_ms").isNotNull())
+    of_page = ("feed_id", "fetched_at", *further)
+    items = parsed.select(*PAGE_KEY, *of_page, F.posexplode(F.arrays_zip(*arrays)).alias("pos", "item"))
+    return items.select(*ITEM_KEY, *of_page, "item.*").where(F.col("timestamp_ms").isNotNull())
 
 
 def delivered_events(pages: DataFrame, *, payload: bool = False) -> DataFrame:

@@ -36,9 +36,9 @@ def next_pages(events: DataFrame, checkpoints: DataFrame, runs: DataFrame) -> Da
         *CHUNK_KEY,
         "batch_size",
     )
-    sequence = materialize(requests).unionByName(
-        events.select("feed_id", *_POSITION, F.lit(1).alias("is_event")), allowMissingColumns=True
-    )
+    requests, positions = materialize(requests), events.select("feed_id", *_POSITION, F.lit(1).alias("is_event"))
+    asked_for = join_summary(positions, requests.select("feed_id").distinct(), ["feed_id"], "left_semi")
+    sequence = requests.unionByName(asked_for, allowMissingColumns=True)
     order = [*_POSITION, "is_event", *CHUNK_KEY]
     numbered = materialize(
         scan_in_order(sequence, ["feed_id"], order, rereadable=True, event_no=running_sum(F.col("is_event")))

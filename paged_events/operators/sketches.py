@@ -6,10 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paged_events.schemas import Table
-
-ID_FILTER = Table("id_filter", ("word_no",), {"word_no": "bigint not null", "bits": "bigint not null"})
-
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8 %.
 _SKETCH_PRECISION = 14
 
@@ -37,23 +33,34 @@ def filter_word_count(id_count: int) -> int:
     return max(1, math.ceil(id_count / _IDS_PER_WORD))
 
 
-def id_filter(events: DataFrame, word_count: int) -> DataFrame:
-    """A blocked Bloom filter of the events' ids. All bits of an id lie in one word, and each word is a row."""
-    return events.groupBy(_word_no(word_count).alias("word_no")).agg(F.bit_or(_id_bits()).alias("bits"))
+def id_filter(rows: DataFrame, word_count: int, key: Column | str = "event_id") -> DataFrame:
+    """A blocked Bloom filter of the rows' ids. All bits of an id lie in one word, and each word is a row."""
+    return filter_words(rows.withColumn("word_no", word_no(word_count, key)), key)
+
+
+def filter_words(rows: DataFrame, key: Column | str = "event_id") -> DataFrame:
+    """Like `id_filter`, for rows that have their `word_no` already."""
+    return rows.groupBy("word_no").agg(F.bit_or(_id_bits(key)).alias("bits"))
+
+
+def with_filter_verdict(
+    rows: DataFrame, words: DataFrame, word_count: int, name: str, key: Column | str = "event_id"
+) -> DataFrame:
+    """Add the column ``name``, which is false only for an id that is surely not in the `id_filter`."""
+    looked_up = rows.withColumn("word_no", word_no(word_count, key)).join(words, "word_no", "left")
+    return looked_up.select(*rows.columns, passes_word(key).alias(name))
 
 
-def with_filter_verdict(rows: DataFrame, words: DataFrame, word_count: int, name: str) -> DataFrame:
-    """Add the column ``name``, which is false only for an ``event_id`` that is surely not in the `id_filter`."""
-    bits = _id_bits()
-    looked_up = rows.withColumn("word_no", _word_no(word_count)).join(words, "word_no", "left")
-    return looked_up.select(*rows.columns, F.col("bits").bitwiseAND(bits).eqNullSafe(bits).alias(name))
+def word_no(word_count: int, key: Column | str = "event_id") -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(word_count))
 
 
-def _word_no(word_count: int) -> Column:
-    return F.pmod(F.xxhash64("event_id"), F.lit(word_count))
+def passes_word(key: Column | str = "event_id") -> Column:
+    """Whether the word in the column ``bits`` has all bits of the row's id."""
+    return F.col("bits").bitwiseAND(_id_bits(key)).eqNullSafe(_id_bits(key))
 
 
-def _id_bits() -> Column:
-    digest, one = F.xxhash64(F.lit("bits"), "event_id"), F.lit(1).cast("bigint")
+def _id_bits(key: Column | str) -> Column:
+    digest, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("bigint")
     places = (F.shiftright(digest, 6 * index).bitwiseAND(63).cast("int") for index in range(_BITS_PER_ID))
     return reduce(lambda bits, bit: bits.bitwiseOR(bit), (F.call_function("shiftleft", one, place) for place in places))

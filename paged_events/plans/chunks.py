@@ -12,6 +12,8 @@ from paged_events.plans.settings import valid_ingest_runs
 
 PLAN_SETTINGS = ("min_timestamp_ms", "max_timestamp_ms", "partition_count")
 
+_CHUNKS_PER_BLOCK = 1 << 16
+
 
 def chunk_start(first_ms: Column, last_ms: Column, count: Column, chunk_no: Column) -> Column:
     """Where a chunk starts if ``first_ms`` to ``last_ms``, both included, is cut into ``count`` chunks.
@@ -57,9 +59,12 @@ def planned_bounds() -> tuple[Column, Column]:
 def plan_chunks(runs: DataFrame) -> DataFrame:
     """The chunks of all valid ingest runs, each with the token at which its reading begins."""
     start, end = planned_bounds()
-    numbered = valid_ingest_runs(runs).withColumn(
-        "chunk_no", F.explode(F.sequence(F.lit(0), F.col("partition_count") - 1))
-    )
+    last_no, settings = F.col("partition_count") - 1, valid_ingest_runs(runs).select("run_id", *PLAN_SETTINGS)
+    # A run may have any number of chunks, so they are numbered in blocks that go to different tasks.
+    blocks = settings.withColumn("first_no", F.explode(F.sequence(F.lit(0), last_no, F.lit(_CHUNKS_PER_BLOCK))))
+    spread = blocks.repartition(runs.sparkSession.sparkContext.defaultParallelism, "run_id", "first_no")
+    block_end = F.col("first_no") + F.least(last_no - F.col("first_no"), F.lit(_CHUNKS_PER_BLOCK - 1))
+    numbered = spread.withColumn("chunk_no", F.explode(F.sequence("first_no", block_end)))
     chunks = numbered.select("run_id", "chunk_no", start.alias("start_ms"), end.alias("end_ms"))
     return chunks.withColumn("start_token", time_token(F.col("end_ms")))
 

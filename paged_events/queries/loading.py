@@ -1,15 +1,30 @@
 """Queries that write events or checkpoints. They work on copies, and the given tables never change."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paged_events.functions import replies
 from paged_events.jobs import ingest, write_queue
 from paged_events.jobs.event_table import events_marked_new
+from paged_events.jobs.live_ingest import ingest_feeds
 from paged_events.jobs.runs import start_runs
+from paged_events.operators.ordered import row_no, scan_in_order
 from paged_events.plans.settings import valid_ingest_runs
-from paged_events.schemas import CHECKPOINT_STATE, CHECKPOINTS, CHUNK_KEY, EVENTS, WRITE_TASKS
+from paged_events.schemas import (
+    CHECKPOINT_STATE,
+    CHECKPOINTS,
+    CHUNK_KEY,
+    EVENTS,
+    REPORT_ORDER,
+    REPORTS,
+    REQUESTS,
+    SOURCE_REPLIES,
+    WRITE_TASKS,
+)
+from paged_events.sources.recording import REHEARSAL
 from paged_events.sources.tables import Tables
 from paged_events.storage.scratch import new_folder
-from paged_events.storage.store import Store
+from paged_events.storage.store import Commit, Store
 
 _EVENT_COLUMNS = ("event_id", "feed_id", "timestamp_ms", "payload")
 
@@ -40,6 +55,36 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
     return restarted.select(*CHUNK_KEY, *CHECKPOINT_STATE)
 
 
+def record_progress_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Restart the runs from their saved checkpoints, and return the progress reports that this writes."""
+    tables = Tables(spark, folder)
+    store = tables.open_store(new_folder(spark, "reported-resume"), EVENTS, CHECKPOINTS)
+    ingest.resume_runs(store, tables.pages, tables.runs)
+    numbered = scan_in_order(store.read(REPORTS), CHUNK_KEY, REPORT_ORDER, rereadable=True, report_no=row_no())
+    return numbered.select(*CHUNK_KEY, "report_no", "fetched_count", "inserted_count", "status")
+
+
+def ingest_live_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse the live ingest against the recorded replies, and return the event table with the new rows marked."""
+    return events_marked_new(*_rehearse(spark, folder)).drop("ingested_at")
+
+
+def fetch_live_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse the live ingest against the recorded replies, and return how each chunk ended and what that took."""
+    store, _ = _rehearse(spark, folder)
+    effort = (
+        store.read(REQUESTS)
+        .groupBy(*CHUNK_KEY)
+        .agg(
+            F.max_by("endpoint", F.struct("page_seq", "attempt")).alias("endpoint"),
+            F.count("*").alias("requests"),
+            F.count_if(replies.is_success()).alias("pages_landed"),
+            F.count_if(F.col("http_status") == replies.CURSOR_REFUSED).alias("cursors_refused"),
+        )
+    )
+    return store.read(CHECKPOINTS).select(*CHUNK_KEY, "status", "last_ts").join(effort, list(CHUNK_KEY))
+
+
 def run_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     """Start every configured run, whether it ingests or explores, and return how each one ended."""
     tables, output = Tables(spark, folder), new_folder(spark, "runs")
@@ -82,3 +127,12 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     store = Store(spark, new_folder(spark, "quarantine"))
     ingest.quarantine(store, Tables(spark, folder).pages)
     return store.read(ingest.QUARANTINE)
+
+
+def _rehearse(spark: SparkSession, folder: str) -> tuple[Store, Commit]:
+    """The store after a live ingest from the folder's recorded replies, and its commit before that."""
+    tables = Tables(spark, folder)
+    store = tables.open_store(new_folder(spark, "live-ingest"), EVENTS, CHECKPOINTS)
+    before = store.last_commit()
+    ingest_feeds(store, tables.runs, tables.read(SOURCE_REPLIES), REHEARSAL)
+    return store, before

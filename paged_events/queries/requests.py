@@ -37,6 +37,11 @@ def rate_limit_waits(spark: SparkSession, folder: str) -> DataFrame:
     return requests.demanded_waits(Tables(spark, folder).requests)
 
 
+def shared_rate_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's one rate limit after every reply: quota, reset time, adaptive delay and the pause that is due."""
+    return requests.shared_rate_limit(Tables(spark, folder).requests)
+
+
 def throttle_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's throttled requests in bursts of two seconds, which count as one hit of the limit each."""
     return requests.throttle_bursts(Tables(spark, folder).requests)

@@ -5,6 +5,7 @@ WITH judged AS (
         coalesce(
             min(page_seq) FILTER (request_cursor = c.next_cursor) OVER same_chunk,
             min(page_seq) FILTER (request_cursor = t.token AND c.next_cursor IS NOT NULL) OVER same_chunk,
+            max(page_seq) FILTER (p.next_cursor = c.next_cursor AND p.next_cursor <> '') OVER same_chunk + 1,
             min(page_seq) OVER same_chunk
         ) AS first_seq
     FROM reconcile_checkpoints c

@@ -6,35 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paged_events.jobs.event_table import events_marked_new
-from paged_events.schemas import (
-    CHECKPOINT_STATE,
-    CHECKPOINTS,
-    CHUNK_KEY,
-    EVENTS,
-    PAGE_KEY,
-    PAGES,
-    REPORT_ORDER,
-    REPORTS,
-    REQUEST_ORDER,
-    REQUESTS,
-    WRITE_TASKS,
-)
+from paged_events.schemas import CHECKPOINT_STATE, CHECKPOINTS, CHUNK_KEY, EVENTS, PAGES, REPORTS, REQUESTS, WRITE_TASKS
 from paged_events.sources.tables import Tables
 from paged_events.storage.scratch import new_folder
 from paged_events.storage.store import Store
 from paged_events.streaming import ingest, monitors
 from paged_events.streaming.files import Replay, backfill
 
-_PAGE_ORDER = ("fetched_at", *PAGE_KEY)
-_TASK_ORDER = ("enqueued_at", "task_id")
-
 
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed pages into the existing event table, and return it with the new rows marked."""
     tables = Tables(spark, folder)
     store = tables.open_store(new_folder(spark, "streamed-load"), EVENTS)
     before = store.last_commit()
-    backfill(partial(ingest.ingest_pages, store, read_runs=lambda: tables.runs), Replay(tables, PAGES, _PAGE_ORDER))
+    backfill(partial(ingest.ingest_pages, store, read_runs=lambda: tables.runs), Replay(tables, PAGES, "fetched_at"))
     return events_marked_new(store, before).drop("ingested_at")
 
 
@@ -42,14 +27,14 @@ def stream_commit_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the write queue into the event and checkpoint tables, and return the checkpoints."""
     tables = Tables(spark, folder)
     store = tables.open_store(new_folder(spark, "streamed-queue"), EVENTS, CHECKPOINTS)
-    backfill(partial(ingest.commit_tasks, store), Replay(tables, WRITE_TASKS, _TASK_ORDER))
+    backfill(partial(ingest.commit_tasks, store), Replay(tables, WRITE_TASKS, "enqueued_at"))
     return store.read(CHECKPOINTS).select(*CHUNK_KEY, *CHECKPOINT_STATE, "task_id")
 
 
 def stream_dedup_recent(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the events through an hour's memory of ids, and return how often each id was passed on."""
     store = Store(spark, new_folder(spark, "recent-repeats"))
-    pages = Replay(Tables(spark, folder), PAGES, _PAGE_ORDER, in_order=True)
+    pages = Replay(Tables(spark, folder), PAGES, "fetched_at")
     backfill(partial(ingest.drop_recent_repeats, store), pages)
     return store.read(ingest.PASSED_EVENTS).groupBy("event_id").agg(F.count("*").alias("emitted"))
 
@@ -57,7 +42,7 @@ def stream_dedup_recent(spark: SparkSession, folder: str) -> DataFrame:
 def stream_chunk_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Each chunk's progress, kept current from the stream of pages, and whether all its pages are there."""
     tables, store = Tables(spark, folder), Store(spark, new_folder(spark, "chunk-progress"))
-    pages = Replay(tables, PAGES, _PAGE_ORDER)
+    pages = Replay(tables, PAGES, "fetched_at")
     backfill(partial(monitors.track_chunk_progress, store, read_runs=lambda: tables.runs), pages)
     return monitors.current_chunk_progress(store)
 
@@ -65,7 +50,7 @@ def stream_chunk_progress(spark: SparkSession, folder: str) -> DataFrame:
 def stream_throughput_ema(spark: SparkSession, folder: str) -> DataFrame:
     """Each worker's smoothed insert rate, kept current from the stream of reports."""
     tables, store = Tables(spark, folder), Store(spark, new_folder(spark, "worker-rates"))
-    reports = Replay(tables, REPORTS, REPORT_ORDER, in_order=True)
+    reports = Replay(tables, REPORTS, "reported_at")
     backfill(partial(monitors.track_worker_rates, store, read_runs=lambda: tables.runs), reports)
     return monitors.current_worker_rates(store)
 
@@ -73,13 +58,13 @@ def stream_throughput_ema(spark: SparkSession, folder: str) -> DataFrame:
 def stream_request_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's requests per minute by outcome, kept current from the stream of requests."""
     store = Store(spark, new_folder(spark, "request-health"))
-    backfill(partial(monitors.track_request_health, store), Replay(Tables(spark, folder), REQUESTS, REQUEST_ORDER))
+    backfill(partial(monitors.track_request_health, store), Replay(Tables(spark, folder), REQUESTS, "sent_at"))
     return store.read(monitors.REQUEST_HEALTH)
 
 
 def stream_unlanded_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The successful requests for which the stream of pages brought no page in time."""
     tables, store = Tables(spark, folder), Store(spark, new_folder(spark, "unlanded-pages"))
-    requests, pages = Replay(tables, REQUESTS, REQUEST_ORDER), Replay(tables, PAGES, _PAGE_ORDER)
+    requests, pages = Replay(tables, REQUESTS, "sent_at"), Replay(tables, PAGES, "fetched_at")
     backfill(partial(monitors.track_unlanded_pages, store), requests, pages)
     return monitors.unlanded_pages(store)

@@ -7,18 +7,21 @@ from paged_events.functions.expressions import or_zero
 from paged_events.operators.clipping import KEPT_EVENT_COLUMNS, judge_pages, kept_events
 from paged_events.operators.components import connected_components
 from paged_events.operators.dedup import absent_events
-from paged_events.operators.keyed import first_per_key, join_summary
+from paged_events.operators.keyed import first_per_key, join_summary, without_repeats
 from paged_events.operators.ordered import previous, running_min, scan_in_order
+from paged_events.operators.page_table import ROW_NO, page_rows, with_payloads
 from paged_events.operators.pages import delivered_events, distinct_pages, explode_events, parse_pages
 from paged_events.plans.chunks import with_planned_bounds
-from paged_events.schemas import ARRIVAL_ORDER, PAGE_KEY
-from paged_events.storage.scratch import materialize
+from paged_events.schemas import ARRIVAL_ORDER, PAGE_KEY, PAGES
+from paged_events.storage.scratch import materialize, materialize_pass
 
 
 def first_arrivals(pages: DataFrame) -> DataFrame:
     """The first delivered copy of every event id, with the number of its ``copies``."""
-    events = delivered_events(pages, payload=True)
-    return first_per_key(events, ["event_id"], ARRIVAL_ORDER, F.count("*").alias("copies"))
+    table = materialize_pass(page_rows(pages))
+    events = explode_events(without_repeats(table, PAGES), ROW_NO)
+    winners = first_per_key(events, ["event_id"], ARRIVAL_ORDER, F.count("*").alias("copies"))
+    return with_payloads(winners, table, "copies")
 
 
 def repeat_causes(pages: DataFrame) -> DataFrame:

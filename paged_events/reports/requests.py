@@ -1,5 +1,9 @@
 """What the request log tells about retries, refused cursors, rate limits and latency."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,17 +12,17 @@ from paged_events.functions.cursors import TOKEN_ID, with_cursor_fields
 from paged_events.functions.expressions import ceil_div, floor_div
 from paged_events.operators.chains import walk_chains
 from paged_events.operators.keyed import without_repeats
-from paged_events.operators.ordered import previous, scan_in_order
+from paged_events.operators.ordered import latest, previous, scan_in_order
 from paged_events.operators.ranges import join_as_of
 from paged_events.schemas import CHUNK_KEY, PAGE_KEY, REQUEST_ORDER, REQUESTS
+from paged_events.sources import rate_limit
 from paged_events.storage.scratch import materialize
 
-# Refusals within this time of the first count as one hit of the rate limit.
-BURST_MS = 2000
-
 # Percentiles are off by at most one rank in this many rows.
 _PERCENTILE_ACCURACY = 2000
 
+cloudpickle.register_pickle_by_value(rate_limit)
+
 
 def request_cursors(requests: DataFrame) -> DataFrame:
     """The position and expiry in each request's cursor, and whether it had expired or is a token."""
@@ -141,26 +145,51 @@ def cursor_recoveries(requests: DataFrame) -> DataFrame:
     )
 
 
-def throttle_bursts(requests: DataFrame, burst_ms: int = BURST_MS) -> DataFrame:
-    """Group each run's throttled requests into bursts that last ``burst_ms`` from their first request.
+def shared_rate_limit(requests: DataFrame) -> DataFrame:
+    """The one rate limit of each run after every reply: its quota, its adaptive delay and the pause that is then due.
 
-    Where a burst opens depends on where the one before it opened, so this is no session window.
-    Each instant is linked to the first instant that a burst opened at it wouldn't hold. The openers
-    are then the chain of links from the run's first instant.
+    Successes set ``remaining`` and ``reset_at_ms``. A *hit*, which is the throttled reply that opens a burst, raises
+    ``delay_ms``, and the first success after a hit lowers it.
     """
+
+    def of_success(value):
+        return F.when(replies.is_success(), value)
+
+    replied = requests.select(
+        "request_id",
+        "run_id",
+        "http_status",
+        replies.replied_at_ms().alias("node"),
+        of_success(replies.header_number("rate_remaining").cast("double")).alias("told_remaining"),
+        of_success(replies.reset_at_ms()).alias("told_reset"),
+    )
+    replied, order = materialize(without_repeats(replied, REQUESTS)), ["node", "request_id"]
+    throttled = replied.where(replies.is_throttled())
+    opening = throttled.join(_burst_openers(throttled, replies.BURST_MS), ["run_id", "node"])
+    hits = opening.groupBy("run_id", "node").agg(F.min("request_id").alias("request_id"), F.lit(True).alias("is_hit"))
+    is_hit = F.coalesce("is_hit", of_success(F.lit(False)))
+    marked = replied.join(hits.select("request_id", "is_hit"), "request_id", "left").withColumn("is_hit", is_hit)
+    marked = materialize(scan_in_order(marked, ["run_id"], order, follows_hit=previous(F.col("is_hit"))))
+    changes = marked.where(F.col("is_hit") | (replies.is_success() & F.col("follows_hit")))
+    states = scan_in_order(
+        marked.join(_delays_after(changes), "request_id", "left"),
+        ["run_id"],
+        order,
+        remaining=latest(F.col("told_remaining")),
+        reset_at_ms=latest(F.col("told_reset")),
+        delay_ms=latest(F.col("new_delay_ms")),
+    ).fillna({"delay_ms": 0.0})
+    until_reset = F.col("reset_at_ms") - F.col("node")
+    quota_wait = F.when((F.col("remaining") <= 1) & (until_reset > 0), until_reset + replies.RESET_MARGIN_MS)
+    wait_ms = F.coalesce(quota_wait.cast("double"), "delay_ms").alias("wait_ms")
+    return states.select("request_id", "run_id", "remaining", "reset_at_ms", "delay_ms", wait_ms)
+
+
+def throttle_bursts(requests: DataFrame, burst_ms: int = replies.BURST_MS) -> DataFrame:
+    """Group each run's throttled requests into bursts that last ``burst_ms`` from their first request."""
     throttled = requests.where(replies.is_throttled()).select("request_id", *CHUNK_KEY, "sent_at").distinct()
     throttled = materialize(throttled.withColumn("node", F.unix_micros("sent_at")))
-    instants = materialize(throttled.select("run_id", "node").distinct())
-    links = materialize(
-        join_as_of(
-            instants.withColumn("at", F.col("node") + burst_ms * 1000),
-            instants.select("run_id", F.col("node").alias("at"), F.col("node").alias("next_node")),
-            ["run_id"],
-            "at",
-            forward=True,
-        )
-    )
-    openers = walk_chains(links.groupBy("run_id").agg(F.min("node").alias("node")), links, ["run_id"])
+    openers = _burst_openers(throttled, burst_ms * 1000)
     return (
         join_as_of(throttled, openers, ["run_id"], "node")
         .groupBy("run_id", (F.col("hop") + 1).alias("burst_no"))
@@ -182,3 +211,43 @@ def latency_percentiles(requests: DataFrame) -> DataFrame:
         F.count("*").alias("request_count"),
         *(quantiles[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)),
     )
+
+
+def _burst_openers(rows: DataFrame, length: int) -> DataFrame:
+    """Of each run's instants (``node``), those that open a burst of ``length``, numbered by ``hop``.
+
+    Where a burst opens depends on where the one before it opened, so this is no session window.
+    Each instant is linked to the first instant that a burst opened at it wouldn't hold. The openers
+    are then the chain of links from the run's first instant.
+    """
+    instants = materialize(rows.select("run_id", "node").distinct())
+    links = materialize(
+        join_as_of(
+            instants.withColumn("at", F.col("node") + length),
+            instants.select("run_id", F.col("node").alias("at"), F.col("node").alias("next_node")),
+            ["run_id"],
+            "at",
+            forward=True,
+        )
+    )
+    return walk_chains(links.groupBy("run_id").agg(F.min("node").alias("node")), links, ["run_id"])
+
+
+def _delays_after(changes: DataFrame) -> DataFrame:
+    """Each delay follows from the one before, so a run's changes stream through one task.
+
+    They are few: at most two per burst length, however many requests the run sends.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_run, delay_ms = None, 0.0
+        for batch in batches:
+            delays = []
+            for run_id, is_hit in zip(batch["run_id"].to_pylist(), batch["is_hit"].to_pylist(), strict=True):
+                step = rate_limit.delay_after_hit if is_hit else rate_limit.delay_after_recovery
+                current_run, delay_ms = run_id, step(delay_ms if run_id == current_run else 0.0)
+                delays.append(delay_ms)
+            yield pa.record_batch({"request_id": batch["request_id"], "new_delay_ms": pa.array(delays, pa.float64())})
+
+    in_order = changes.repartition("run_id").sortWithinPartitions("run_id", "node", "request_id")
+    return in_order.select("run_id", "request_id", "is_hit").mapInArrow(fold, "request_id bigint, new_delay_ms double")

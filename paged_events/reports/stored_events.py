@@ -56,7 +56,9 @@ def lag_percentiles(events: DataFrame) -> DataFrame:
 def checkpoint_count_check(checkpoints: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
     """Each checkpoint's inserted count against the events stored for its feed and bounds."""
     ranges = checkpoints.join(runs, "run_id").select(*CHUNK_KEY, "feed_id", "start_ms", "end_ms")
-    counted = sum_within_ranges(ranges, events, ["feed_id"], stored_count=F.lit(1)).select(*CHUNK_KEY, "stored_count")
+    instants = events.groupBy("feed_id", "timestamp_ms").count()
+    relevant = join_summary(instants, ranges.select("feed_id").distinct(), ["feed_id"], "left_semi")
+    counted = sum_within_ranges(ranges, relevant, ["feed_id"], stored_count=F.col("count"))
     difference = F.col("stored_count") - F.col("inserted_count")
     verdict = (
         F.when(difference == 0, "match")
@@ -64,7 +66,7 @@ def checkpoint_count_check(checkpoints: DataFrame, runs: DataFrame, events: Data
         .when(difference < 0, "missing")
         .otherwise("unknown_run")
     )
-    return checkpoints.join(counted, list(CHUNK_KEY), "left").select(
+    return checkpoints.join(counted.select(*CHUNK_KEY, "stored_count"), list(CHUNK_KEY), "left").select(
         *CHUNK_KEY, "stored_count", difference.alias("difference"), verdict.alias("verdict")
     )
 

@@ -5,7 +5,7 @@ is cut into half-open *chunks*, and one worker reads each chunk *page* by page,
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 CHUNK_KEY = ("run_id", "chunk_no")
 PAGE_KEY = (*CHUNK_KEY, "page_seq")
@@ -69,6 +69,14 @@ PAGES = Table(
     },
 )
 
+# A load takes an unreadable page for the end of its chunk, so a live ingest keeps such replies apart.
+UNREADABLE_REPLIES = replace(PAGES, name="unreadable_replies", key=(*PAGE_KEY, "fetched_at"))
+
+# Per chunk that was fetched live, the number of its next page. The pages before it have been dealt with.
+FETCH_POSITIONS = Table(
+    "fetch_positions", CHUNK_KEY, {"run_id": "bigint not null", "chunk_no": "int not null", "next_seq": "bigint not null"}
+)
+
 EVENTS = Table(
     "ingested_events",
     ("event_id",),
@@ -161,6 +169,26 @@ REQUESTS = Table(
     },
 )
 
+# What each run's source answers to a chunk's first, second and further request with an endpoint and a cursor.
+SOURCE_REPLIES = Table(
+    "source_replies",
+    ("run_id", "endpoint", "request_cursor", "attempt"),
+    {
+        "run_id": "bigint not null",
+        "endpoint": "string not null",
+        "request_cursor": "string not null",
+        "attempt": "int not null",
+        "http_status": "int not null",
+        "latency_ms": "int",
+        "content_type": "string",
+        "body": "string",
+        "rate_limit": "string",
+        "rate_remaining": "string",
+        "rate_reset": "string",
+        "retry_after": "string",
+    },
+)
+
 LOGS = Table(
     "service_logs",
     ("log_id",),

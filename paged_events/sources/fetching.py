@@ -1,22 +1,25 @@
 """What a task does to fetch pages: follow cursors, retry, and keep to the source's rate limit.
 
-This code runs on executors. It looks at a reply only for the next cursor; the events are parsed
-and judged by Spark once the page has landed.
+This code runs on executors. It looks at a reply only to decide on its next request; what is stored, and whether
+a chunk is complete, is judged by Spark once the page has landed.
 """
 
 import base64
 import json
-import math
 import random
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from email.utils import parsedate_to_datetime
+from itertools import islice
 
+from paged_events.functions.cursors import CURSOR_VERSION, TOKEN_EXPIRES_MS, TOKEN_ID
+from paged_events.functions.exact_json import is_json
+from paged_events.functions.page_contents import Page, read_page
 from paged_events.functions.replies import (
+    CURSOR_REFUSED,
     DENIED,
-    EPOCH_SECONDS_ABOVE,
     FALLBACK_ENDPOINT,
     FIRST_BACKOFF_MS,
     FIRST_SERVER_ERROR,
@@ -24,9 +27,9 @@ from paged_events.functions.replies import (
     MAX_ATTEMPTS,
     MAX_BACKOFF_MS,
     NO_REPLY,
-    RESET_MARGIN_MS,
     THROTTLED,
 )
+from paged_events.sources.rate_limit import RateLimit
 
 # The columns of the request log that hold a raw header, and the name of each header.
 LOGGED_HEADERS = {
@@ -36,6 +39,9 @@ LOGGED_HEADERS = {
     "retry_after": "retry-after",
 }
 
+# A waiting worker looks this often whether it should stop.
+_STOP_POLL_MS = 500
+
 
 @dataclass(frozen=True)
 class PageRequest:
@@ -57,7 +63,7 @@ class Reply:
 
 
 PageGetter = Callable[[PageRequest], Reply]
-"""Sends one request. It is pickled to the executors, and raises `OSError` if there is no reply."""
+"""Sends one request, and raises `OSError` if there is no reply. It is pickled, and called by several threads."""
 
 
 @dataclass(frozen=True)
@@ -65,113 +71,176 @@ class FetchPolicy:
     """How patient a worker is."""
 
     endpoints: tuple[str, ...] = (MAIN_ENDPOINT, FALLBACK_ENDPOINT)
-    """The endpoints to use; a worker moves on to the next when one denies it."""
+    """The endpoints to use. A worker that is denied asks once more, and moves on to the next unless that works."""
     max_attempts: int = MAX_ATTEMPTS
     first_backoff_ms: float = FIRST_BACKOFF_MS
     max_backoff_ms: float = MAX_BACKOFF_MS
     longest_wait_ms: float = 900_000
-    """A worker that is told to wait longer than this gives up instead of holding an executor."""
+    """A worker that is told to wait longer than this gives up."""
+    recovery_overlap_ms: int = 1
+    """After a refused cursor, reading starts this far above the time reached, since that may have more events."""
     pages_per_wave: int = 200
-    """A chunk's pages are committed at least this often, so no more are fetched again after a loss."""
+    """No more of a chunk's pages wait unwritten, or are fetched again after a loss."""
+    wave_ms: float = 60_000
+    """A worker hands in its pages after this time, or as soon as it would have to wait beyond it."""
+    workers_per_task: int = 16
+
+
+class Clock:
+    """The time by which workers wait."""
+
+    def now_ms(self) -> float:
+        return 1000 * time.time()
+
+    def pause(self, most_ms: float) -> None:
+        time.sleep(min(most_ms, _STOP_POLL_MS) / 1000)
+
+
+@dataclass
+class WorkerState:
+    """What a worker carries from one wave to the next, besides its checkpoint."""
+
+    endpoint: str
+    cursor: str | None
+    attempts: int = 0
+    """The requests for the present page."""
+    failures: int = 0
+    """Of those, the latest ones that count against `FetchPolicy.max_attempts`."""
+    was_denied: bool = False
+    was_refused: bool = False
+    failed: bool = False
+    not_before_ms: float = 0.0
+    delay_ms: float = 0.0
 
 
 class ChunkReader:
     """Fetches the next pages of one chunk, described by a row of the fetch positions."""
 
-    def __init__(self, getter: PageGetter, policy: FetchPolicy, chunk: Mapping):
-        self._getter, self._policy, self._chunk = getter, policy, chunk
-        self._endpoints = list(policy.endpoints[policy.endpoints.index(chunk["endpoint"]) :])
-        self._pace_ms = 0.0
+    def __init__(
+        self,
+        chunk: Mapping,
+        getter: PageGetter,
+        policy: FetchPolicy,
+        limit: RateLimit,
+        clock: Clock,
+        should_stop: Callable[[], bool],
+    ):
+        self._chunk, self._getter, self._policy = chunk, getter, policy
+        self._limit, self._clock, self._should_stop = limit, clock, should_stop
+        self._state, self._last_ts = WorkerState(**chunk["state"]), chunk["last_ts"]
+        self._answered: set[str] = set()
 
     def __iter__(self) -> Iterator[dict]:
-        """What the request log records of each attempt; a successful one also has the page's ``body``."""
-        cursor, asked = self._chunk["cursor"], set()
-        while cursor and cursor not in asked and len(asked) < self._policy.pages_per_wave:
-            for logged in self._attempts(cursor, self._chunk["next_seq"] + len(asked)):
-                yield logged
-            asked.add(cursor)
-            cursor = None if logged["gave_up"] else _cursor_to_follow(logged["body"], self._chunk["start_ms"])
-
-    def _attempts(self, cursor: str, page_seq: int) -> Iterator[dict]:
-        policy = self._policy
-        for attempt in range(1, policy.max_attempts + 1):
-            logged = self._send(cursor) | {"page_seq": page_seq, "attempt": attempt}
-            status = logged["http_status"]
-            retryable = status in (NO_REPLY, THROTTLED) or status >= FIRST_SERVER_ERROR
-            # A back-off wears off over the following pages, which paces sources that send no headers.
-            self._pace_ms = self._backoff_ms(attempt) if retryable else self._pace_ms // 2
-            wait_ms = max(self._pace_ms, _demanded_wait_ms(logged))
-            logged["gave_up"] = wait_ms > policy.longest_wait_ms or (retryable and attempt == policy.max_attempts)
-            yield logged
-            if logged["gave_up"]:
-                return
-            time.sleep(wait_ms / 1000)
-            if status in DENIED and len(self._endpoints) > 1:
-                del self._endpoints[0]
-            elif not retryable:
-                return
-
-    def _backoff_ms(self, attempt: int) -> float:
-        """Doubles with each attempt, with jitter so that workers don't return in step."""
-        doubled = self._policy.first_backoff_ms * 2 ** (attempt - 1)
-        return min(doubled * random.uniform(1, 1.3), self._policy.max_backoff_ms)
-
-    def _send(self, cursor: str) -> dict:
-        chunk, endpoint = self._chunk, self._endpoints[0]
-        sent_at = datetime.now(UTC)
+        """What the request log records of each attempt, with a success's ``body``. The last row is the ``state``."""
+        state, deadline_ms = self._state, self._clock.now_ms() + self._policy.wave_ms
+        while self._has_work() and self._wait_for_turn(deadline_ms):
+            logged, page = self._send()
+            yield self._chunk | logged | {"state": None}
+            if page:
+                self._follow(page)
+            else:
+                self._handle_failure(logged["http_status"])
+            state.not_before_ms = max(state.not_before_ms, self._clock.now_ms() + self._limit.delay_ms)
+        state.not_before_ms, state.delay_ms = max(state.not_before_ms, self._limit.open_at_ms()), self._limit.delay_ms
+        yield self._chunk | {"state": vars(state)}
+
+    def _has_work(self) -> bool:
+        return not self._state.failed and self._state.cursor is not None and len(self._answered) < self._policy.pages_per_wave
+
+    def _wait_for_turn(self, deadline_ms: float) -> bool:
+        while not self._should_stop():
+            now_ms = self._clock.now_ms()
+            if self._answered and now_ms > deadline_ms:
+                return False
+            wait_ms = max(self._state.not_before_ms - now_ms, 0) or self._limit.reserve(now_ms)
+            if not wait_ms:
+                return True
+            self._state.failed = wait_ms > self._policy.longest_wait_ms
+            if self._state.failed or now_ms + wait_ms > deadline_ms:
+                return False
+            self._clock.pause(wait_ms)
+        return False
+
+    def _send(self) -> tuple[dict, Page | None]:
+        chunk, state = self._chunk, self._state
+        request = PageRequest(chunk["feed_id"], state.endpoint, state.cursor, chunk["batch_size"], chunk["start_ms"], chunk["end_ms"])
+        reply, sent_at = Reply(NO_REPLY), datetime.now(UTC)
         try:
-            reply = self._getter(
-                PageRequest(chunk["feed_id"], endpoint, cursor, chunk["batch_size"], chunk["start_ms"], chunk["end_ms"])
-            )
+            reply = self._getter(request)
         except OSError:
-            reply = Reply(NO_REPLY)
-        fetched_at = datetime.now(UTC)
-        headers = {name.lower(): value for name, value in reply.headers.items()}
-        return {
-            **{column: headers.get(header) for column, header in LOGGED_HEADERS.items()},
+            pass
+        finally:
+            fetched_at, headers = datetime.now(UTC), {name.lower(): value for name, value in reply.headers.items()}
+            heard = {column: headers.get(name) for column, name in LOGGED_HEADERS.items()} | {"http_status": reply.status}
+            self._limit.release(self._clock.now_ms(), heard)
+        status, page = _read_reply(reply, headers.get("content-type") or "")
+        state.attempts += 1
+        return heard | {
+            "page_seq": chunk["next_seq"] + len(self._answered),
+            "attempt": state.attempts,
             "sent_at": sent_at,
             "fetched_at": fetched_at,
-            "endpoint": endpoint,
-            "page_limit": chunk["batch_size"],
-            "request_cursor": cursor,
-            "http_status": reply.status,
+            "endpoint": request.endpoint,
+            "page_limit": request.limit,
+            "request_cursor": request.cursor,
+            "http_status": status,
             "latency_ms": int((fetched_at - sent_at).total_seconds() * 1000),
             "response_bytes": None if reply.body is None else len(reply.body.encode()),
-            "body": reply.body if 200 <= reply.status <= 299 else None,
-        }
-
-
-def _cursor_to_follow(body: str | None, start_ms: int) -> str | None:
-    """The page's next cursor, if it plainly points into the chunk. All other cases are left to Spark."""
-    try:
-        page = json.loads(body)
-        envelope = page["data"] if isinstance(page["data"], dict) else page
-        paging = envelope.get("pagination", envelope)
-        position = json.loads(base64.urlsafe_b64decode(paging["nextCursor"] + "=="))
-        return paging["nextCursor"] if paging["hasMore"] and position["ts"] >= start_ms else None
-    except (ValueError, TypeError, KeyError):
-        return None
-
-
-def _demanded_wait_ms(logged: Mapping) -> float:
-    """The wait that a reply's headers ask for, through Retry-After or a quota that is used up."""
-    now = logged["fetched_at"].timestamp()
-    remaining, reset, retry_after = (_number(logged[name]) for name in ("rate_remaining", "rate_reset", "retry_after"))
-    wait_ms = 1000 * (_date_seconds(logged["retry_after"], now) - now if retry_after is None else retry_after)
-    if remaining is not None and remaining <= 1 and reset is not None:
-        wait_ms = max(wait_ms, 1000 * (reset - now if reset > EPOCH_SECONDS_ABOVE else reset) + RESET_MARGIN_MS)
-    return wait_ms
-
-
-def _number(header: str | None) -> float | None:
+            "body": reply.body if 200 <= status <= 299 else None,
+        }, page
+
+    def _follow(self, page: Page) -> None:
+        state, oldest = self._state, page.oldest_time()
+        self._answered.add(state.cursor)
+        self._last_ts = self._last_ts if oldest is None else oldest
+        state.attempts, state.failures, state.was_denied, state.was_refused = 0, 0, False, False
+        self._turn_to(None if oldest is not None and oldest < self._chunk["start_ms"] else page.next_cursor or None)
+
+    def _handle_failure(self, status: int) -> None:
+        state, policy = self._state, self._policy
+        state.failures += 1
+        if (status in (NO_REPLY, THROTTLED) or status >= FIRST_SERVER_ERROR) and state.failures < policy.max_attempts:
+            # The jitter keeps workers from returning in step.
+            backoff_ms = policy.first_backoff_ms * 2 ** (state.failures - 1) * random.uniform(1, 1.3)
+            state.not_before_ms = self._clock.now_ms() + min(backoff_ms, policy.max_backoff_ms)
+            return
+        state.failures = 0
+        if state.was_denied and not 200 <= status <= 299:
+            state.endpoint, state.was_denied = policy.endpoints[policy.endpoints.index(state.endpoint) + 1], False
+        elif status in DENIED and state.endpoint != policy.endpoints[-1]:
+            state.was_denied = True
+        elif status == CURSOR_REFUSED and self._last_ts is not None and not state.was_refused:
+            state.was_refused = True
+            self._turn_to(_time_token(self._last_ts + policy.recovery_overlap_ms))
+        else:
+            state.failed = True
+
+    def _turn_to(self, cursor: str | None) -> None:
+        self._state.cursor, self._state.failed = cursor, cursor in self._answered
+
+
+def side_by_side(readers: Iterable[ChunkReader], workers: int) -> Iterator[dict]:
+    """The rows of all readers, so many of which work at a time. None gets more than one row ahead of the consumer."""
+    waiting, running = map(iter, readers), {}
+    with ThreadPoolExecutor(workers) as pool:
+        while running := running | {pool.submit(next, own, None): own for own in islice(waiting, workers - len(running))}:
+            for step in wait(running, return_when=FIRST_COMPLETED).done:
+                reader = running.pop(step)
+                if row := step.result():
+                    running[pool.submit(next, reader, None)] = reader
+                    yield row
+
+
+def _read_reply(reply: Reply, content_type: str) -> tuple[int, Page | None]:
+    """A reply that claims to be JSON and isn't was cut off on its way, and counts as none."""
+    if not 200 <= reply.status <= 299:
+        return reply.status, None
     try:
-        return value if math.isfinite(value := float(header)) else None
-    except (ValueError, TypeError):
-        return None
+        return reply.status, read_page(reply.body)
+    except ValueError:
+        return NO_REPLY if "application/json" in content_type and not is_json(reply.body) else reply.status, None
 
 
-def _date_seconds(header: str | None, default: float) -> float:
-    try:
-        return parsedate_to_datetime(header).timestamp()
-    except (ValueError, TypeError):
-        return default
+def _time_token(timestamp_ms: int) -> str:
+    fields = {"id": TOKEN_ID, "ts": timestamp_ms, "v": CURSOR_VERSION, "exp": TOKEN_EXPIRES_MS}
+    return base64.urlsafe_b64encode(json.dumps(fields, separators=(",", ":")).encode()).decode().rstrip("=")

@@ -3,6 +3,7 @@
 import gzip
 import http.client
 import os
+import threading
 import zlib
 from collections.abc import Mapping
 from urllib.parse import urlencode, urlsplit
@@ -12,7 +13,7 @@ from paged_events.sources.fetching import PageRequest, Reply
 
 
 class HttpGetter:
-    """Sends ``GET url?limit=…&cursor=…`` over kept-alive connections, accepting gzip.
+    """Sends ``GET url?limit=…&cursor=…`` over a kept-alive connection per thread, accepting gzip.
 
     ``urls`` gives each endpoint's URL, in which ``{feed_id}`` is filled in. The API key is read on
     the executor from the environment variable ``key_variable``, so it is never part of a job or a
@@ -20,11 +21,19 @@ class HttpGetter:
     bounds go along as ``since`` and ``until``, for sources that can filter by them.
     """
 
-    def __init__(self, urls: Mapping[str, str], key_variable: str | None = None, *, send_range: bool = False):
+    def __init__(
+        self,
+        urls: Mapping[str, str],
+        key_variable: str | None = None,
+        *,
+        send_range: bool = False,
+        timeout_ms: float = REQUEST_TIMEOUT_MS,
+    ):
+        self._timeout_ms = timeout_ms
         self._urls = dict(urls)
         self._key_variable = key_variable
         self._send_range = send_range
-        self._connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
+        self._connections: dict[tuple[int, str, str], http.client.HTTPConnection] = {}
 
     def __call__(self, request: PageRequest) -> Reply:
         url = urlsplit(self._urls[request.endpoint].format(feed_id=request.feed_id))
@@ -49,7 +58,8 @@ class HttpGetter:
         return Reply(response.status, body.decode(errors="replace"), dict(response.getheaders()))
 
     def _connection(self, scheme: str, host: str) -> http.client.HTTPConnection:
-        if (scheme, host) not in self._connections:
+        key = threading.get_ident(), scheme, host
+        if key not in self._connections:
             connect = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}[scheme]
-            self._connections[scheme, host] = connect(host, timeout=REQUEST_TIMEOUT_MS / 1000)
-        return self._connections[scheme, host]
+            self._connections[key] = connect(host, timeout=self._timeout_ms / 1000)
+        return self._connections[key]

@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from paged_events.operators.clipping import judge_pages, kept_events
 from paged_events.operators.keyed import without_repeats
-from paged_events.operators.pages import parse_pages
-from paged_events.plans.chunks import with_planned_bounds
-from paged_events.schemas import PAGES
+from paged_events.operators.page_table import ROW_NO, page_rows, prune_to_runs, screen_pages, with_payloads
+from paged_events.plans.chunks import plan_chunks
+from paged_events.schemas import CHUNK_KEY, PAGES
+from paged_events.storage.scratch import materialize_pass
 
 
 def read_events(pages: DataFrame, runs: DataFrame, *, since: int | None = None, until: int | None = None) -> DataFrame:
     """The kept events of planned chunks with ``since <= timestamp_ms < until``, with their payloads.
 
-    The range is first held against the chunks' bounds, so the pages of other chunks are never parsed.
+    The range is first held against the chunks' bounds, so that the scan passes over the pages of other chunks.
     """
-    bounded, wanted = with_planned_bounds(pages, runs), F.lit(True)
+    chunks, wanted = plan_chunks(runs).drop("start_token"), F.lit(True)
     if since is not None:
-        bounded, wanted = bounded.where(F.col("end_ms") > since), wanted & (F.col("timestamp_ms") >= since)
+        chunks, wanted = chunks.where(F.col("end_ms") > since), wanted & (F.col("timestamp_ms") >= since)
     if until is not None:
-        bounded, wanted = bounded.where(F.col("start_ms") < until), wanted & (F.col("timestamp_ms") < until)
-    judged = judge_pages(parse_pages(bounded))
-    return kept_events(without_repeats(judged, PAGES), payload=True).where(wanted)
+        chunks, wanted = chunks.where(F.col("start_ms") < until), wanted & (F.col("timestamp_ms") < until)
+    chunks = materialize_pass(chunks)
+    table = materialize_pass(page_rows(screen_pages(prune_to_runs(pages, chunks), chunks, CHUNK_KEY)))
+    judged = judge_pages(without_repeats(table, PAGES).join(chunks, list(CHUNK_KEY)))
+    return with_payloads(kept_events(judged, ROW_NO).where(wanted), table)

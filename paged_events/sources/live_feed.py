@@ -1,171 +1,114 @@
-"""Landing the pages of live feeds, all chunks in parallel.
+"""Fetching the next pages of all open chunks in parallel, as one wave.
 
-Fetching goes in waves. In a wave, each open chunk follows its cursors for a bounded number of
-pages. Spark then judges the new pages by the same rules as a load, and commits them together with
-the request log and with where each chunk stands. So a lost executor or a stopped job repeats at
-most one wave of a chunk.
+The chunks of a run form a team, which one task serves with a thread each and one rate limit for all. A run with
+more chunks than a task has workers forms several teams, each with its share of the quota.
 """
 
-from collections.abc import Iterator
-from dataclasses import replace
+import threading
+import uuid
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paged_events.functions.cursors import time_token
-from paged_events.functions.expressions import exclusive_end, or_zero
-from paged_events.functions.replies import CURSOR_REFUSED, is_success
-from paged_events.operators.chunk_state import PAGE_FACTS, time_reached
-from paged_events.operators.clipping import judge_pages
-from paged_events.operators.keyed import last_per_key
-from paged_events.operators.pages import parse_pages
-from paged_events.plans.checkpoints import reconcile, with_resume_points
-from paged_events.plans.settings import valid_ingest_runs
-from paged_events.schemas import CHUNK_KEY, COMPLETED, FAILED, PAGE_KEY, PAGES, REQUESTS, RUNNING, Table
+from paged_events.operators.keyed import join_summary
+from paged_events.schemas import PAGE_KEY, REQUESTS, SOURCE_REPLIES
 from paged_events.session import shuffle_partitions
-from paged_events.sources import fetching, http_getter
-from paged_events.sources.fetching import ChunkReader, FetchPolicy, PageGetter
-from paged_events.storage.scratch import materialize, scratch_table
-from paged_events.storage.store import Store, read_folders
-
-FETCH_POSITIONS = Table(
-    "fetch_positions",
-    CHUNK_KEY,
-    {
-        "run_id": "bigint not null",
-        "chunk_no": "int not null",
-        "feed_id": "bigint not null",
-        "batch_size": "int not null",
-        "start_ms": "bigint not null",
-        "end_ms": "bigint not null",
-        "endpoint": "string not null",
-        "cursor": "string",
-        "last_ts": "bigint",
-        "next_seq": "bigint not null",
-        "status": "string not null",
-    },
+from paged_events.sources import fetching, http_getter, rate_limit, recording
+from paged_events.sources.fetching import ChunkReader, Clock, FetchPolicy, PageGetter, side_by_side
+from paged_events.sources.rate_limit import RateLimit
+from paged_events.sources.recording import Recording, SkippingClock
+from paged_events.storage.store import Store
+
+Source = PageGetter | DataFrame
+"""A page getter, or recorded `SOURCE_REPLIES`. The replies of one run are held in memory together."""
+
+WORKER_STATE = (
+    "struct<endpoint:string,cursor:string,attempts:int,failures:int,was_denied:boolean,was_refused:boolean,"
+    "failed:boolean,not_before_ms:double,delay_ms:double>"
 )
 
-# A load takes an unreadable page for the end of its chunk, so such replies are kept apart.
-UNREADABLE_REPLIES = replace(PAGES, name="unreadable_replies", key=(*PAGE_KEY, "fetched_at"))
-
 # A page may take a megabyte, so a task hands its replies on in small batches.
 _ATTEMPTS_PER_BATCH = 32
 
-# Executors get these two small modules with the job, so they needn't have the library installed.
-cloudpickle.register_pickle_by_value(fetching)
-cloudpickle.register_pickle_by_value(http_getter)
+# Executors get these small modules with the job, so they needn't have the library installed.
+for _module in (fetching, http_getter, rate_limit, recording):
+    cloudpickle.register_pickle_by_value(_module)
+
+
+class StopSignal:
+    """Asks a running fetch to start no further request.
+
+    Workers see the signal as a file in the store. Where PyArrow can't read that file system, they finish their wave.
+    """
+
+    def __init__(self, store: Store):
+        self._file, self._event = store.root / "stops" / uuid.uuid4().hex, threading.Event()
 
+    def set(self) -> None:
+        if not self._event.is_set():
+            self._event.set()
+            self._file.write_text("")
 
-def fetch_feeds(
-    store: Store, runs: DataFrame, checkpoints: DataFrame, getter: PageGetter, policy: FetchPolicy | None = None
-) -> DataFrame:
-    """Land the remaining pages of all unfinished chunks in ``store``, and return `FETCH_POSITIONS`.
+    def wait(self, seconds: float) -> bool:
+        """Whether the signal is set within so many seconds."""
+        return self._event.wait(seconds)
 
-    A chunk whose cursor is refused goes on from the token of the time that it has reached. It fails
-    if its attempts run out, if a page is unreadable, or if its cursors go in a circle. The other
-    chunks go on regardless, and the next call tries the failed ones again.
+    def for_workers(self) -> Callable[[], Callable[[], bool]]:
+        """A function that can be sent to a task, and there makes the test for the signal."""
+        uri = self._file.uri.removeprefix("file:")
+
+        def connect() -> Callable[[], bool]:
+            try:
+                file_system, path = FileSystem.from_uri(uri)
+            except (pa.ArrowException, OSError):
+                return lambda: False
+            return lambda: file_system.get_file_info(path).type != FileType.NotFound
+
+        return connect
+
+
+def fetch_wave(chunks: DataFrame, source: Source, policy: FetchPolicy, stop: StopSignal) -> DataFrame:
+    """Every attempt of one wave with its chunk's bounds and counts, and per chunk one row with its worker's ``state``.
+
+    Evaluating these rows sends the requests, so do it once.
     """
-    policy = policy or FetchPolicy()
-    earlier_logs = len(store.last_commit().folders_of(REQUESTS))
-    chunks = materialize(_open_chunks(store, runs, checkpoints, policy))
-    while not chunks.isEmpty():
-        with store.transaction() as transaction, scratch_table(_fetch_wave(chunks, getter, policy)) as attempts:
-            transaction.append(REQUESTS, attempts.select(REQUESTS.columns))
-            transaction.append(PAGES, attempts.where("readable").select(PAGES.columns))
-            unreadable = attempts.where(is_success() & ~F.col("readable"))
-            transaction.append(UNREADABLE_REPLIES, unreadable.select(PAGES.columns))
-            asked = read_folders(store.spark, transaction.commit.folders_of(REQUESTS)[earlier_logs:], REQUESTS.ddl)
-            positions = _fail_circles(_next_positions(chunks, attempts), asked)
-            chunks = transaction.upsert(FETCH_POSITIONS, positions).where(F.col("status") == RUNNING)
-    return store.read(FETCH_POSITIONS)
-
-
-def _open_chunks(store: Store, runs: DataFrame, checkpoints: DataFrame, policy: FetchPolicy) -> DataFrame:
-    """Where each chunk starts: behind what an earlier fetch landed for these bounds, else at its checkpoint."""
-    settings = valid_ingest_runs(runs).select("run_id", "feed_id", "batch_size")
-    landed = store.read(PAGES).groupBy(*CHUNK_KEY).agg((F.max("page_seq") + 1).alias("next_seq"))
-    same_bounds = [*CHUNK_KEY, "start_ms", "end_ms"]
-    earlier = store.read(FETCH_POSITIONS).select(*same_bounds, F.struct("cursor", "last_ts", "status").alias("earlier"))
-    saved_cursor = F.nullif("resume_cursor", F.lit(""))
-    return (
-        with_resume_points(reconcile(checkpoints, runs))
-        .join(settings, "run_id")
-        .join(landed, list(CHUNK_KEY), "left")
-        .join(earlier, same_bounds, "left")
-        .where(~F.col("earlier.status").eqNullSafe(COMPLETED))
-        .withColumns(
-            {
-                "endpoint": F.lit(policy.endpoints[0]),
-                "cursor": F.coalesce("earlier.cursor", saved_cursor, _recovery_cursor(F.col("last_ts"))),
-                "last_ts": F.coalesce("earlier.last_ts", "last_ts"),
-                "next_seq": or_zero("next_seq"),
-            }
-        )
-        .select(FETCH_POSITIONS.columns)
-    )
-
-
-def _fetch_wave(chunks: DataFrame, getter: PageGetter, policy: FetchPolicy) -> DataFrame:
-    """Every attempt of one wave, its reply judged. Evaluating these rows sends the requests, so do it once."""
     logged = ", ".join(f"{name} {sql_type}" for name, sql_type in REQUESTS.types.items() if name != "request_id")
-    schema = StructType.fromDDL(
-        f"{logged}, start_ms bigint, end_ms bigint, fetched_at timestamp, body string, gave_up boolean"
-    )
-    arrow_schema = to_arrow_schema(schema)
+    counts = "start_ms bigint, end_ms bigint, fetched_count bigint, inserted_count bigint"
+    schema = StructType.fromDDL(f"{logged}, {counts}, fetched_at timestamp, body string, state {WORKER_STATE}").toNullable()
+    arrow_schema, watch_for_stop = to_arrow_schema(schema), stop.for_workers()
+    getter = None if isinstance(source, DataFrame) else source
+
+    def readers(team: dict, should_stop: Callable[[], bool]) -> Iterator[ChunkReader]:
+        limit = RateLimit(team["teams"], max(chunk["state"]["delay_ms"] for chunk in team["chunks"]))
+        clock, recorded = Clock() if getter else SkippingClock(), Recording(team.get("replies") or ())
+        for chunk in team["chunks"]:
+            yield ChunkReader(chunk, getter or recorded.new_getter(), policy, limit, clock, should_stop)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_chunks = (chunk for batch in batches for chunk in batch.to_pylist())
-        logged_rows = (chunk | attempt for chunk in open_chunks for attempt in ChunkReader(getter, policy, chunk))
-        while rows := list(islice(logged_rows, _ATTEMPTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    attempts = chunks.repartition(shuffle_partitions(chunks.sparkSession)).mapInArrow(fetch, schema)
-    request_id = F.xxhash64(*PAGE_KEY, "attempt", "sent_at").alias("request_id")
-    return judge_pages(parse_pages(attempts)).select(request_id, *attempts.columns, "readable", *PAGE_FACTS)
-
-
-def _next_positions(chunks: DataFrame, attempts: DataFrame) -> DataFrame:
-    read = (
-        attempts.where("readable")
-        .groupBy(*CHUNK_KEY)
-        .agg(F.count("*").alias("pages"), time_reached().alias("reached"), F.bool_or("ends_chunk").alias("ended"))
-    )
-    outcome = ("endpoint", "request_cursor", "http_status", "gave_up", "readable", "next_cursor")
-    last_attempts = last_per_key(attempts.select(*PAGE_KEY, "attempt", *outcome), CHUNK_KEY, ["page_seq", "attempt"])
-    moved_on, refused = F.col("readable"), F.col("http_status") == CURSOR_REFUSED
-    last_ts = F.coalesce("reached", "last_ts")
-    cursor = F.when(moved_on, F.col("next_cursor")).when(refused, _recovery_cursor(last_ts))
-    status = F.when(F.col("ended"), COMPLETED).when((moved_on | refused) & ~F.col("gave_up"), RUNNING)
-    return (
-        chunks.drop("endpoint")
-        .join(last_attempts, list(CHUNK_KEY))
-        .join(read, list(CHUNK_KEY), "left")
-        .withColumns(
-            {
-                "cursor": cursor.otherwise(F.col("request_cursor")),
-                "last_ts": last_ts,
-                "next_seq": F.col("next_seq") + or_zero("pages"),
-                "status": status.otherwise(FAILED),
-            }
-        )
-        .select(FETCH_POSITIONS.columns)
-    )
-
-
-def _recovery_cursor(last_ts: Column) -> Column:
-    """A token that includes the time reached, since more events of that millisecond may be unread."""
-    return time_token(F.least(exclusive_end(last_ts), "end_ms"))
-
-
-def _fail_circles(positions: DataFrame, asked: DataFrame) -> DataFrame:
-    """Fail the running chunks whose next cursor is one that they have ``asked`` for already."""
-    used = asked.select(*CHUNK_KEY, F.col("request_cursor").alias("cursor"), F.lit(True).alias("used")).distinct()
-    status = F.when(F.col("used") & (F.col("status") == RUNNING), FAILED).otherwise(F.col("status"))
-    marked = positions.join(used, [*CHUNK_KEY, "cursor"], "left")
-    return marked.withColumn("status", status).select(FETCH_POSITIONS.columns)
+        should_stop = watch_for_stop()
+        teams = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+        rows = side_by_side((own for team in teams for own in readers(team, should_stop)), policy.workers_per_task)
+        while some := list(islice(rows, _ATTEMPTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    teams = _teams(chunks, policy.workers_per_task)
+    if getter is None:
+        replies = source.groupBy("run_id").agg(F.collect_list(F.struct(*SOURCE_REPLIES.columns)).alias("replies"))
+        teams = teams.join(replies, "run_id", "left")
+    attempts = teams.repartition(shuffle_partitions(chunks.sparkSession), "run_id", "team").mapInArrow(fetch, schema)
+    return attempts.withColumn("request_id", F.xxhash64(*PAGE_KEY, "attempt", "sent_at"))
+
+
+def _teams(chunks: DataFrame, size: int) -> DataFrame:
+    """One row per team, with its ``chunks`` and the number of its run's ``teams``."""
+    counts = chunks.groupBy("run_id").agg(F.ceil(F.count("*") / size).alias("teams"))
+    team = F.pmod(F.hash("chunk_no"), "teams").alias("team")
+    members = join_summary(chunks, counts, ["run_id"]).groupBy("run_id", "teams", team)
+    return members.agg(F.collect_list(F.struct(*chunks.columns)).alias("chunks"))

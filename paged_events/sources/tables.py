@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paged_events import schemas
 from paged_events.schemas import Table
-from paged_events.session import configure
+from paged_events.session import broadcast_bytes, configure
 from paged_events.storage.files import Location
 from paged_events.storage.store import Commit, Store, read_table
 
@@ -45,7 +45,8 @@ class Tables:
         """Like `read`, but a table too small to give each core a split is dealt out over all cores."""
         cores = self.spark.sparkContext.defaultParallelism
         rows = self.read(table)
-        return rows.repartition(cores) if self.size_bytes(table) < cores * _SMALLEST_SPLIT_BYTES else rows
+        is_small = self.size_bytes(table) < min(cores * _SMALLEST_SPLIT_BYTES, broadcast_bytes(self.spark))
+        return rows.repartition(cores) if is_small else rows
 
     def open_store(self, root: str, *tables: Table) -> Store:
         """The store at ``root``, in which those of ``tables`` that it lacks start as copies of these."""

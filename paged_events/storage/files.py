@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -25,9 +27,6 @@ class Location:
         """The length of this file, or of all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def child_count(self) -> int:
-        return len(self._children())
-
     def child_names(self) -> list[str]:
         """The names in this folder in ascending order; none if the folder is missing."""
         return sorted(status.getPath().getName() for status in self._children())
@@ -54,12 +53,19 @@ class Location:
             stream.close()
 
     def rename_to_new(self, target: Location) -> None:
-        """Give this file or folder a name that nothing else has taken."""
-        if target.exists() or not self._file_system.rename(self._path, target._path):
+        """Give this file or folder a name that nothing else has taken.
+
+        Of two writers that try this with a file, only one succeeds. HDFS sees to that by itself. On a local or
+        mounted disk a rename would overwrite, so a link is made instead. Object stores promise nothing.
+        """
+        if self.uri.startswith("file:") and self._file_system.isFile(self._path):
+            os.link(self._path.toUri().getPath(), target._path.toUri().getPath())
+            self.remove()
+        elif target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(target.uri)
 
     def remove(self) -> None:
-        """Delete this folder. Only for one that the caller has just made itself."""
+        """Delete this file or folder. Only for one that the caller has just made itself."""
         self._file_system.delete(self._path, True)
 
     def _children(self):

@@ -39,14 +39,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_pass(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for the result of one pass of a loop.
+    """Like `materialize`, as a written table: it has its true size, and each use pays only for its columns."""
+    return _written(rows, new_folder(rows.sparkSession, "pass"), rows.sparkSession)
 
-    A checkpoint keeps Spark's estimate of its size, which every self-join squares. After some twenty
-    passes, just multiplying those numbers stalls the planner. A written table has its true size.
+
+class Passes:
+    """The result of each pass of a loop, as a table that is removed as soon as the next one is written.
+
+    A checkpoint would keep Spark's estimate of its size, which every self-join squares. After some
+    twenty passes, just multiplying those numbers stalls the planner.
     """
-    folder = new_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self):
+        self._folder: Location | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        before, self._folder = self._folder, Location(rows.sparkSession, new_folder(rows.sparkSession, "pass"))
+        table = _written(rows, self._folder.uri, rows.sparkSession)
+        if before:
+            before.remove()
+        return table
 
 
 @contextmanager
@@ -59,7 +71,11 @@ def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> Iterat
     spark = reader or rows.sparkSession
     folder = Location(spark, new_folder(spark, "scratch"))
     try:
-        rows.write.option("parquet.enable.dictionary", False).parquet(folder.uri)
-        yield spark.read.schema(rows.schema).parquet(folder.uri)
+        yield _written(rows, folder.uri, spark)
     finally:
         folder.remove()
+
+
+def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)

@@ -56,14 +56,15 @@ class Store:
         self.spark = configure(spark)
         self.root = Location(spark, root)
         self._commits = self.root / "commits"
+        self._known_number = 0
 
     def last_commit(self) -> Commit:
-        number = self._commits.child_count()
+        number = self._last_number()
         return self._load(number) if number else Commit()
 
     def history(self) -> Iterator[Commit]:
         """All commits, oldest first."""
-        return map(self._load, range(1, self._commits.child_count() + 1))
+        return map(self._load, range(1, self._last_number() + 1))
 
     def read(self, table: Table) -> DataFrame:
         """The table as of now. Later commits don't change the returned rows."""
@@ -83,6 +84,17 @@ class Store:
         parent = self.root / table.name
         return [path for name in parent.child_names() if (path := f"{parent.uri}/{name}") not in used]
 
+    def _last_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes beyond the last known one find the end."""
+        number, step = self._known_number, 1
+        while self._commit_file(number + step).exists():
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            if self._commit_file(number + step).exists():
+                number += step
+        self._known_number = number
+        return number
+
     def _commit_file(self, number: int) -> Location:
         return self._commits / f"{number:010d}.json"
 
@@ -103,20 +115,20 @@ class Transaction:
     """The writes of one commit. Every write returns its rows, read back from the new files."""
 
     def __init__(self, store: Store):
-        self._store = store
+        self.store = store
         self.commit = store.last_commit()
         self.commit.number += 1
         self.commit.counts = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table with this transaction's writes so far."""
-        return read_table(self._store.spark, self.commit, table)
+        return read_table(self.store.spark, self.commit, table)
 
     def adopt(self, table: Table, source: Commit) -> None:
         """Start ``table`` as a copy of the one in ``source``, whose files are shared and never changed."""
         if self.commit.folders_of(table):
-            raise ValueError(f"{table.name} already exists in {self._store.root.uri}")
-        self.commit.folders[table.name] = [Location(self._store.spark, path).uri for path in source.folders_of(table)]
+            raise ValueError(f"{table.name} already exists in {self.store.root.uri}")
+        self.commit.folders[table.name] = [Location(self.store.spark, path).uri for path in source.folders_of(table)]
         if table.name in source.revised:
             self.commit.revised.append(table.name)
 
@@ -125,10 +137,10 @@ class Transaction:
         missing = [name for name in table.columns if name not in rows.columns]
         if missing:
             raise ValueError(f"rows for {table.name} lack the columns {missing}")
-        folder = f"{self._store.root.uri}/{table.name}/{self.commit.number:010d}-{uuid.uuid4().hex}"
+        folder = f"{self.store.root.uri}/{table.name}/{self.commit.number:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(folder, partitionBy=partition_by)
         self.commit.folders.setdefault(table.name, []).append(folder)
-        return self._store.spark.read.schema(rows.schema).parquet(folder)
+        return self.store.spark.read.schema(rows.schema).parquet(folder)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows that supersede the stored ones with their key.

@@ -1,7 +1,7 @@
 """Streams of landing Parquet files, and the replay of stored tables as such streams."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from paged_events.storage.scratch import new_folder
 from paged_events.streaming.runner import StreamJob
 
 _FEWEST_BATCHES = 3
-_FILE_BYTES = 128 << 20
+_BYTES_PER_CORE = 128 << 20
+_WHOLE_SLICE = 2**31 - 1
 
 
 def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
@@ -31,47 +32,41 @@ def read_landing(spark: SparkSession, folder: str, table: Table, files_per_batch
 
 
 class Replay:
-    """A stored table as a ``stream`` of several batches of one file per core, to backfill a job with history.
+    """A stored table as a ``stream`` of several batches, to backfill a job with history.
 
-    A table of many files is streamed where it lies, unless the job needs its rows ``in_order``.
-    Otherwise the table is cut along ``order`` into slices of one batch, which land one at a time.
+    The table is cut along the timestamp column ``time`` into slices of about one split per core, which land one at
+    a time. So a job gets its rows in order, however the table's files are laid out. No row is shuffled.
     """
 
-    def __init__(self, tables: Tables, table: Table, order: Sequence[str], *, in_order: bool = False):
-        spark = tables.spark
-        files_per_batch = spark.sparkContext.defaultParallelism
-        [first, *further] = tables.folders(table)
-        self._landing, self._slices = Location(spark, first), []
-        file_count = self._landing.child_count()
-        if in_order or further or file_count < _FEWEST_BATCHES:
-            scratch = Location(spark, new_folder(spark, f"replayed-{table.name}"))
-            self._slices = _write_slices(tables, table, order, scratch / "waiting", files_per_batch)
-            self._landing = scratch / "landed"
-            self._landing.make_folder()
-        else:
-            files_per_batch = min(files_per_batch, file_count // _FEWEST_BATCHES)
-        self.stream = read_landing(spark, self._landing.uri, table, files_per_batch)
+    def __init__(self, tables: Tables, table: Table, time: str):
+        scratch = Location(tables.spark, new_folder(tables.spark, f"replayed-{table.name}"))
+        self._slices, self._landing = _write_slices(tables, table, time, scratch / "waiting"), scratch / "landed"
+        self._landing.make_folder()
+        self.stream = read_landing(tables.spark, self._landing.uri, table, _WHOLE_SLICE)
 
     def land_next(self) -> bool:
-        """Land the next slice, if there is one, and tell whether any is left after it."""
-        if self._slices:
-            self._slices.pop(0).rename_to_new(self._landing / f"left-{len(self._slices)}")
-        return bool(self._slices)
+        """Land the next slice, and tell whether there was one."""
+        if not self._slices:
+            return False
+        self._slices.pop(0).rename_to_new(self._landing / f"left-{len(self._slices)}")
+        return True
 
 
 def backfill(start_job: Callable[..., StreamJob], *replays: Replay) -> None:
-    """Run a job over the replays' streams to their end, restarting it for each slice that lands."""
-    more_to_come = True
-    while more_to_come:
-        slices_left = [replay.land_next() for replay in replays]
-        start_job(*(replay.stream for replay in replays)).wait()
-        more_to_come = any(slices_left)
+    """Run a job over the replays' streams to their end. A slice lands when the job has caught up."""
+    job = start_job(*(replay.stream for replay in replays), every="0 seconds")
+    try:
+        while sum(replay.land_next() for replay in replays):
+            job.catch_up()
+    finally:
+        job.stop()
 
 
-def _write_slices(tables: Tables, table: Table, order: Sequence[str], folder: Location, files: int) -> list[Location]:
-    """Write the table as subfolders of so many ``files``, each holding one stretch of ``order``."""
-    slice_count = max(_FEWEST_BATCHES, math.ceil(tables.size_bytes(table) / (files * _FILE_BYTES)))
-    ranges = tables.read(table).repartitionByRange(slice_count * files, *order)
-    sliced = ranges.withColumn("slice", F.floor(F.spark_partition_id() / files))
-    sliced.write.option("maxRecordsPerFile", 0).parquet(folder.uri, partitionBy="slice")
-    return [written for number in range(slice_count) if (written := folder / f"slice={number}").exists()]
+def _write_slices(tables: Tables, table: Table, time: str, folder: Location) -> list[Location]:
+    cores = tables.spark.sparkContext.defaultParallelism
+    count = max(_FEWEST_BATCHES, math.ceil(tables.size_bytes(table) / (cores * _BYTES_PER_CORE)))
+    quantiles = F.percentile_approx(F.unix_micros(time), [number / count for number in range(1, count)])
+    cuts = F.lit(tables.read(table).agg(quantiles).first()[0] or [0])
+    sliced = tables.read_for_parsing(table).withColumn("slice", F.size(F.filter(cuts, lambda cut: cut < F.unix_micros(time))))
+    sliced.write.parquet(folder.uri, partitionBy="slice")
+    return [written for number in range(count) if (written := folder / f"slice={number}").exists()]

@@ -1,18 +1,25 @@
 """Streams that write events."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paged_events.jobs.event_table import insert_events
+from paged_events.jobs.ingest import insert_kept_events
 from paged_events.jobs.write_queue import with_verdicts, write_checked_tasks
-from paged_events.operators.clipping import judge_pages, kept_events
-from paged_events.operators.pages import explode_events, parse_pages
+from paged_events.operators.clipping import judge_pages
+from paged_events.operators.keyed import first_per_key
+from paged_events.operators.page_table import ROW_NO, page_rows, with_payloads
+from paged_events.operators.pages import explode_events
 from paged_events.plans.chunks import with_planned_bounds
 from paged_events.schemas import ARRIVAL_ORDER, ITEM_KEY, Table
 from paged_events.storage.scratch import scratch_table
-from paged_events.storage.store import Store, Transaction
+from paged_events.storage.store import Store, Transaction, read_folders
 from paged_events.streaming.runner import RunsReader, StreamJob
 
+# A commit has this property for each remembered folder of passed events: the stream's time when it was written.
+_PASSED_AT = "passed_at:"
+
 PASSED_EVENTS = Table(
     "passed_events",
     ITEM_KEY,
@@ -38,9 +45,8 @@ def ingest_pages(store: Store, pages: DataFrame, read_runs: RunsReader, *, every
     """
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        judged = judge_pages(parse_pages(with_planned_bounds(batch, read_runs())))
-        with scratch_table(kept_events(judged, payload=True)) as copies:
-            insert_events(transaction, copies, ARRIVAL_ORDER)
+        with scratch_table(page_rows(batch), store.spark) as table:
+            insert_kept_events(transaction, judge_pages(with_planned_bounds(table, read_runs())), table)
 
     return StreamJob(store, "ingest_pages", pages, write, every=every)
 
@@ -56,21 +62,28 @@ def commit_tasks(store: Store, tasks: DataFrame, *, every: str | None = None) ->
 
 
 def drop_recent_repeats(
-    store: Store, pages: DataFrame, *, memory: str = "1 hour", spread: int = 32, every: str | None = None
+    store: Store, pages: DataFrame, *, memory: timedelta = timedelta(hours=1), every: str | None = None
 ) -> StreamJob:
-    """Append a stream's events to `PASSED_EVENTS`, without those whose id was passed within ``memory``.
+    """Append a stream's events to `PASSED_EVENTS`, without those whose id was passed from within ``memory``.
 
-    The state stays bounded, at the price that a repeat may pass once its id is forgotten. Pages must
-    not come more than ``memory`` behind the newest ``fetched_at``. The copies of an id are first
-    thinned out in ``spread`` separate groups, so that a flood of one id is shared between tasks.
+    The newest folders of that table are the memory. One is forgotten when the stream's time, its newest
+    ``fetched_at``, has gone on by ``memory``. So the work per batch stays bounded, at the price that a repeat may
+    pass once its id is forgotten. No page is too late: an id that isn't remembered is always passed.
     """
-    events = explode_events(parse_pages(pages), payload=True).withWatermark("fetched_at", memory)
-    if spread > 1:
-        salted = events.withColumn("salt", F.pmod(F.xxhash64(*ITEM_KEY), F.lit(spread)))
-        events = salted.dropDuplicatesWithinWatermark(["event_id", "salt"]).drop("salt")
-    passed = events.dropDuplicatesWithinWatermark(["event_id"])
+    span = memory // timedelta(microseconds=1)
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.append(PASSED_EVENTS, batch)
-
-    return StreamJob(store, "drop_recent_repeats", passed, write, every=every)
+        properties, folders = transaction.commit.properties, list(transaction.commit.folders_of(PASSED_EVENTS))
+        times = {name: time for name, time in properties.items() if name.startswith(_PASSED_AT)}
+        remembered = [folders[int(name.removeprefix(_PASSED_AT))] for name in times]
+        recent = read_folders(store.spark, remembered, "event_id string, fetched_at timestamp").toDF("seen_id", "seen_at")
+        is_close = F.abs(F.unix_micros("fetched_at") - F.unix_micros("seen_at")) < span
+        with scratch_table(page_rows(batch), store.spark) as table:
+            unseen = explode_events(table, ROW_NO).join(recent, (F.col("event_id") == recent.seen_id) & is_close, "left_anti")
+            transaction.append(PASSED_EVENTS, with_payloads(first_per_key(unseen, ["event_id"], ARRIVAL_ORDER), table))
+            now = max([table.agg(F.max(F.unix_micros("fetched_at"))).first()[0] or 0, *times.values()])
+        properties[f"{_PASSED_AT}{len(folders)}"] = now
+        for name in (name for name, time in times.items() if time + span <= now):
+            del properties[name]
+
+    return StreamJob(store, "drop_recent_repeats", pages, write, every=every)

@@ -1,6 +1,9 @@
-"""Streams that keep a table of the service's state current. None of them drops a row for being late."""
+"""Streams that keep a table of the service's state current.
 
-from pyspark.sql import DataFrame
+Rows may come in any order and however late, except for `track_worker_rates`, whose average depends on their order.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.functions import replies
@@ -60,9 +63,17 @@ REQUEST_HEALTH = Table(
     },
 )
 
-PAGE_LANDINGS = Table("page_landings", PAGE_KEY, {name: PAGES.types[name] for name in (*PAGE_KEY, "fetched_at")})
-OPEN_REQUESTS = Table(
-    "open_requests", REQUESTS.key, {name: REQUESTS.types[name] for name in ("request_id", *PAGE_KEY, "sent_at")}
+PAGE_MATCHES = Table(
+    "page_matches",
+    (*PAGE_KEY, "period"),
+    {
+        "run_id": "bigint not null",
+        "chunk_no": "int not null",
+        "page_seq": "bigint not null",
+        "period": "bigint not null",
+        "open_requests": "array<struct<request_id:bigint,sent_at:timestamp>> not null",
+        "has_landed": "boolean not null",
+    },
 )
 
 
@@ -145,28 +156,46 @@ def current_worker_rates(store: Store) -> DataFrame:
 
 
 def track_unlanded_pages(store: Store, requests: DataFrame, pages: DataFrame, *, every: str | None = None) -> StreamJob:
-    """Keep `OPEN_REQUESTS` current: the successful requests whose page didn't land within the timeout.
+    """Keep `PAGE_MATCHES` current: per page, the successful requests after which it didn't land within the timeout.
 
-    Either side may come first, by any delay. An outer join of two streams would have to give up on
-    a match at some watermark, so the open requests and the landings are kept as tables instead.
+    Either side may come first, by any delay. An outer join of two streams would have to give up on a match at some
+    watermark, so both sides are aggregated into one state instead. Its key is the page and a period as long as the
+    timeout, so a batch touches only its own keys. A landing counts in its period and in the one before.
     """
-    answered = requests.where(replies.is_success()).select(OPEN_REQUESTS.columns)
-    both = answered.unionByName(pages.select(PAGE_LANDINGS.columns), allowMissingColumns=True)
+    timeout = replies.REQUEST_TIMEOUT_MS * 1000
+
+    def period(time: str) -> Column:
+        return floor_div(F.unix_micros(time), timeout)
+
+    def is_open(request: Column) -> Column:
+        return ~F.exists("landings", lambda at: (F.unix_micros(at) - F.unix_micros(request.sent_at)).between(0, timeout))
+
+    request = F.struct("request_id", "sent_at").alias("request")
+    answered = requests.where(replies.is_success()).select(*PAGE_KEY, period("sent_at").alias("period"), request)
+    periods = F.explode(F.array(period("fetched_at") - 1, period("fetched_at"))).alias("period")
+    matches = (
+        answered.unionByName(pages.select(*PAGE_KEY, periods, "fetched_at"), allowMissingColumns=True)
+        .groupBy(*PAGE_MATCHES.key)
+        .agg(F.collect_set("request").alias("requests"), F.collect_set("fetched_at").alias("landings"))
+        .select(
+            *PAGE_MATCHES.key,
+            F.filter("requests", is_open).alias("open_requests"),
+            (F.size("landings") > 0).alias("has_landed"),
+        )
+    )
 
-    def write(transaction: Transaction, batch: DataFrame) -> None:
-        is_request = F.isnotnull("request_id")
-        transaction.append(PAGE_LANDINGS, batch.where(~is_request).select(PAGE_LANDINGS.columns).distinct())
-        waiting = transaction.read(OPEN_REQUESTS).unionByName(batch.where(is_request).select(OPEN_REQUESTS.columns))
-        transaction.replace(OPEN_REQUESTS, _without_landing(waiting.distinct(), transaction.read(PAGE_LANDINGS)))
+    def write(transaction: Transaction, changed: DataFrame) -> None:
+        transaction.upsert(PAGE_MATCHES, changed)
 
-    return StreamJob(store, OPEN_REQUESTS.name, both, write, every=every)
+    return StreamJob(store, PAGE_MATCHES.name, matches, write, output_mode="update", every=every)
 
 
 def unlanded_pages(store: Store) -> DataFrame:
     """The open requests with ``run_has_pages``; false points to a cleared landing folder, not to a lost page."""
-    landed_runs = store.read(PAGE_LANDINGS).select("run_id", F.lit(True).alias("landed")).distinct()
-    marked = join_summary(store.read(OPEN_REQUESTS), landed_runs, ["run_id"], "left")
-    return marked.select(*OPEN_REQUESTS.columns, F.isnotnull("landed").alias("run_has_pages"))
+    matches = store.read(PAGE_MATCHES)
+    runs = matches.groupBy("run_id").agg(F.bool_or("has_landed").alias("run_has_pages"))
+    marked = join_summary(matches.select(*PAGE_KEY, F.inline("open_requests")), runs, ["run_id"])
+    return marked.select("request_id", *PAGE_KEY, "sent_at", "run_has_pages")
 
 
 def _as_progress(judged: DataFrame) -> DataFrame:
@@ -214,10 +243,3 @@ def _advance_rates(rates: DataFrame, samples: DataFrame) -> DataFrame:
         )
         .select(*CHUNK_KEY, "sample_count", "last.*", "ema_eps")
     )
-
-
-def _without_landing(requests: DataFrame, landings: DataFrame) -> DataFrame:
-    delay_micros = F.unix_micros("page.fetched_at") - F.unix_micros("request.sent_at")
-    same_page = [F.col(f"request.{name}") == F.col(f"page.{name}") for name in PAGE_KEY]
-    in_time = delay_micros.between(0, replies.REQUEST_TIMEOUT_MS * 1000)
-    return requests.alias("request").join(landings.alias("page"), [*same_page, in_time], "left_anti")

@@ -26,8 +26,6 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job here emits rows when only the watermark moves; expired state can go with the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -77,6 +75,12 @@ class StreamJob:
             if not self._turned_away:
                 raise
 
+    def catch_up(self) -> None:
+        """Block until a job that keeps watching has dealt with all files that have landed so far."""
+        # The first call may be answered by a look for new files that had begun before they landed.
+        for _ in range(2):
+            self.query.processAllAvailable()
+
     def stop(self) -> None:
         """Let the batch that is being written finish, and begin no other."""
         self._stopping.set()

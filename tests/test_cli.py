@@ -38,11 +38,34 @@ def test_fetched_pages_follow_those_that_had_landed(spark, tmp_path, monkeypatch
     write_table(tmp_path, RUNS, [run()])
     write_table(tmp_path, PAGES, [page(0, {"a": 5}, "more")])
     last_page = Reply(200, page(1, {"b": 4})["body"])
-    monkeypatch.setattr("paged_events.cli.HttpGetter", lambda *_: lambda _: last_page)
+    monkeypatch.setattr("paged_events.cli.HttpGetter", lambda *_, **__: lambda _: last_page)
     assert main(["fetch", "--tables", str(tmp_path), "--url", "https://feeds.example/events"]) == 0
     assert tuples(catalog()["page_events"](spark, str(tmp_path)), "page_seq", "event_id") == [(0, "a"), (1, "b")]
 
 
+def test_adding_a_run_and_fetching_is_enough_for_events_and_their_snapshot(spark, tmp_path, monkeypatch):
+    tables, only_page = ["--tables", str(tmp_path)], Reply(200, page(0, {"a": 5, "b": 4, "": 3})["body"])
+    monkeypatch.setattr("paged_events.cli.HttpGetter", lambda *_, **__: lambda _: only_page)
+    assert main(["add-run", *tables, "--run-id", "1", "--feed-id", "7", "--partition-count", "1"]) == 0
+    assert main(["fetch", *tables, "--url", "https://feeds.example/events", "--max-attempts", "2"]) == 0
+    assert tuples(Tables(spark, tmp_path).events, "event_id") == [("a",), ("b",)]
+    snapshot = catalog()["progress_snapshot"](spark, str(tmp_path))
+    assert tuples(snapshot, "total_fetched", "total_inserted", "active_workers") == [(3, 2, 0)]
+
+
+def test_page_files_can_be_loaded_a_day_exported_and_a_run_reset(spark, tmp_path, capsys):
+    write_table(tmp_path, RUNS, [run()])
+    chunk, tables = tmp_path / "files/feed_id=7/run_id=1/chunk_no=0", ["--tables", str(tmp_path)]
+    chunk.mkdir(parents=True)
+    (chunk / "0.json").write_text(page(0, {"a": 5})["body"])
+    assert main(["load", *tables, "--page-files", f"{tmp_path}/files"]) == 0
+    assert tuples(Tables(spark, tmp_path).checkpoints, "status") == [("completed",)]
+    assert main(["reset", *tables, "--run-id", "1"]) == 0
+    assert tuples(Tables(spark, tmp_path).checkpoints, "status") == [("running",)]
+    assert main(["export-day", "2026-01-12", *tables, "--output", f"{tmp_path}/day"]) == 0
+    assert capsys.readouterr().out.splitlines()[-1] == "events exported: 1"
+
+
 def test_only_runs_that_can_start_are_added(spark, tmp_path):
     command = ["add-run", "--tables", str(tmp_path), "--feed-id", "7", "--run-id"]
     attempts = [["1", "--batch-size", "50"], ["1"], ["2", "--max-timestamp-ms", "5"]]

@@ -5,7 +5,8 @@ import pytest
 
 from paged_events.jobs import event_table, ingest, write_queue
 from paged_events.jobs.runs import start_runs
-from paged_events.schemas import CHECKPOINT_STATE, CHECKPOINTS, EVENTS, PAGES, PROBES, RUNS, WRITE_TASKS
+from paged_events.schemas import CHECKPOINT_STATE, CHECKPOINTS, EVENTS, PAGES, PROBES, REPORTS, RUNS, WRITE_TASKS
+from paged_events.storage import id_index
 from paged_events.storage.editions import current_edition
 from paged_events.storage.store import Transaction
 from tests.helpers import START, T0, checkpoint, cursor, dicts, event, frame, page, run, task, tuples
@@ -41,6 +42,48 @@ def test_a_load_keeps_stored_rows_and_can_be_repeated(spark, store):
         assert tuples(store.read(CHECKPOINTS), *CHECKPOINT_STATE) == [("after-2", T0 - 1, 6, 3, "completed")]
 
 
+def test_a_load_completes_no_unread_range_lowers_no_count_and_reopens_no_chunk(spark, store):
+    done = checkpoint(run_id=2, status="completed", fetched_count=500, inserted_count=400, next_cursor="end")
+    ahead = checkpoint(run_id=3, fetched_count=9, next_cursor="far")
+    fill(store, worker_checkpoints=[checkpoint(start_ms=T0 - 5000), done, ahead])
+    pages = [
+        page(0, {"a": 5, "clipped away": -4000}),
+        page(0, {"b": 5}, "more", run_id=2),
+        page(0, {"c": 5}, "near", run_id=3),
+        page(1, {"behind a missing page": 5}, run_id=4),
+        page(0, {"of another plan": 5}, run_id=5, request_cursor=cursor(T0 + 500)),
+        page(0, {}, run_id=6, body="<html>"),
+    ]
+    ingest.load_pages(store, frame(spark, PAGES, pages), frame(spark, RUNS, [run(no) for no in range(1, 7)]))
+    assert tuples(store.read(CHECKPOINTS), "run_id", "next_cursor", "fetched_count", "inserted_count", "status") == [
+        (1, None, 0, 0, "running"),
+        (2, "end", 500, 401, "completed"),
+        (3, "far", 9, 1, "running"),
+        (4, None, 1, 1, "running"),
+        (5, None, 1, 1, "running"),
+        (6, None, 0, 0, "running"),
+    ]
+
+
+def test_restarts_count_no_page_twice_and_add_to_the_earlier_reports(spark, store):
+    runs, pages = frame(spark, RUNS, [run()]), frame(spark, PAGES, THREE_PAGES)
+    for landed in ("page_seq = 0", "page_seq = 0", "true"):
+        ingest.resume_runs(store, pages.where(landed), runs)
+    reports = tuples(store.read(REPORTS), "reported_at", "report_id", "fetched_count", "inserted_count", "status")
+    assert [row[2:] for row in reports] == [(2, 2, "running"), (4, 3, "running"), (6, 4, "running"), (6, 4, "completed")]
+    assert len({row[1] for row in reports}) == 4
+
+
+def test_loads_use_and_extend_the_id_index_also_across_a_compaction(spark, store, as_if_huge):
+    fill(store, ingested_events=[event(str(no)) for no in range(300)])
+    for first, last, sizes in [(290, 310, [300]), (305, 320, [300, 10]), (0, 330, [300, 20]), (325, 340, [300, 20, 10])]:
+        write_queue.load_task_rows(store, frame(spark, WRITE_TASKS, [task(1, map(str, range(first, last)))]))
+        assert stored_ids(store) == sorted(map(str, range(last)))
+        assert [segment.id_count for segment in id_index.segments(store.last_commit())] == sizes
+        if last == 330:
+            event_table.compact_events(store)
+
+
 def test_a_stopped_restart_loses_and_doubles_nothing(spark, store, monkeypatch):
     runs, pages = frame(spark, RUNS, [run()]), frame(spark, PAGES, THREE_PAGES)
     ingest.resume_runs(store, pages.where("page_seq = 0"), runs)

@@ -4,7 +4,10 @@ import base64
 import gzip
 import http.client
 import json
+import math
 import sys
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from email.utils import format_datetime
 from types import SimpleNamespace
@@ -13,17 +16,19 @@ import pytest
 from pyspark import cloudpickle
 
 from paged_events.jobs.ingest import resume_runs
-from paged_events.schemas import CHECKPOINTS, EVENTS, PAGES, REQUESTS, RUNS
-from paged_events.sources import fetching
+from paged_events.jobs.live_ingest import ingest_feeds
+from paged_events.schemas import CHECKPOINTS, EVENTS, PAGES, REPORTS, REQUESTS, RUNS
 from paged_events.sources.fetching import ChunkReader, FetchPolicy, PageRequest, Reply
 from paged_events.sources.http_getter import HttpGetter
-from paged_events.sources.live_feed import fetch_feeds
+from paged_events.sources.live_feed import StopSignal
+from paged_events.sources.rate_limit import RateLimit
+from paged_events.sources.recording import SkippingClock
 from tests.helpers import T0, checkpoint, cursor, frame, page, run, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 IMPATIENT = FetchPolicy(max_attempts=3, first_backoff_ms=1, pages_per_wave=3)
-CHUNK = checkpoint(feed_id=7, batch_size=10, endpoint="feed", cursor=cursor(T0 + 1000), next_seq=4)
+CHUNK = checkpoint(feed_id=7, batch_size=10, last_ts=None, next_seq=4, state={"endpoint": "feed", "cursor": "first"})
 LAST_PAGE = Reply(200, page(0, {"a": 1})["body"])
 
 
@@ -54,20 +59,38 @@ class Source:
         return Reply(200, json.dumps({"data": {"data": items, "pagination": {"hasMore": True, "nextCursor": encoded}}}))
 
 
+class RationedSource(Source):
+    """Throttles the eleventh request within half a second."""
+
+    def __init__(self):
+        super().__init__({})
+        self._reset_at, self._requests = 0.0, []
+
+    def __call__(self, request):
+        if time.time() >= self._reset_at:
+            self._reset_at, self._requests = time.time() + 0.5, []
+        self._requests.append(request)
+        remaining = 10 - len(self._requests)
+        time.sleep(0.01)
+        headers = {"X-RateLimit-Remaining": str(remaining), "X-RateLimit-Reset": str(self._reset_at)}
+        return Reply(429) if remaining < 0 else Reply(200, super().__call__(request).body, headers)
+
+
 @pytest.fixture
-def read_chunk(monkeypatch):
-    """Reads `CHUNK` from a source with fixed replies. Gives the logged attempts and the waits in seconds."""
+def read_chunk():
+    """Reads `CHUNK` from a source with fixed replies. Gives the logged attempts and the seconds between them."""
 
     def read(*replies):
-        pending, waits = list(replies), []
+        pending, clock, times = list(replies), SkippingClock(), []
 
         def getter(_):
+            times.append(clock.now_ms() / 1000)
             if isinstance(reply := pending.pop(0), Exception):
                 raise reply
             return reply
 
-        monkeypatch.setattr(fetching, "time", SimpleNamespace(sleep=waits.append))
-        return list(ChunkReader(getter, FetchPolicy(), CHUNK)), waits
+        *attempts, _ = ChunkReader(CHUNK, getter, FetchPolicy(wave_ms=math.inf), RateLimit(), clock, lambda: False)
+        return attempts, [later - earlier for earlier, later in zip(times, times[1:], strict=False)]
 
     return read
 
@@ -77,18 +100,20 @@ def test_back_off_doubles_until_the_attempts_run_out(read_chunk):
     assert [(row["page_seq"], row["attempt"], row["http_status"]) for row in attempts] == [
         (4, number, status) for number, status in enumerate([0, 429, *[503] * 6], start=1)
     ]
-    assert all(least <= wait <= 1.3 * least for least, wait in zip([0.25, 0.5, 1, 2, 4, 8, 15], waits, strict=True))
-    assert waits[-1] == 15
+    # After the throttled reply, the run's adaptive delay of one second outlasts the back-off of half a second.
+    least_waits = [0.25, 1, 1, 2, 4, 8, 15]
+    assert all(least <= wait <= 1.3 * least + 0.05 for least, wait in zip(least_waits, waits, strict=True))
+    assert waits[-1] == pytest.approx(15, abs=0.05)
 
 
 @pytest.mark.parametrize(
     ("headers", "seconds"),
     [
         ({"Retry-After": "5"}, 5),
-        ({"Retry-After": "soon"}, 0.25),
-        ({"Retry-After": "-3"}, 0.25),
+        ({"Retry-After": "soon"}, 1),
+        ({"Retry-After": "-3"}, 1),
         ({"X-RateLimit-Remaining": "1", "X-RateLimit-Reset": "30"}, 30.1),
-        ({"X-RateLimit-Remaining": "2", "X-RateLimit-Reset": "30"}, 0.25),
+        ({"X-RateLimit-Remaining": "2", "X-RateLimit-Reset": "30"}, 1),
     ],
 )
 def test_waits_follow_the_headers(read_chunk, headers, seconds):
@@ -100,7 +125,7 @@ def test_waits_can_be_given_as_instants(read_chunk):
     soon = datetime.now(UTC) + timedelta(seconds=60)
     by_date = Reply(429, headers={"retry-after": format_datetime(soon, usegmt=True)})
     by_epoch = Reply(429, headers={"x-ratelimit-remaining": "0", "x-ratelimit-reset": str(soon.timestamp())})
-    assert read_chunk(by_date, by_epoch, LAST_PAGE)[1][:2] == pytest.approx([60, 60], abs=5)
+    assert [read_chunk(reply, LAST_PAGE)[1][0] for reply in (by_date, by_epoch)] == pytest.approx([60, 60], abs=5)
 
 
 def test_a_worker_gives_up_rather_than_wait_for_days_or_repeat_a_refusal(read_chunk):
@@ -115,13 +140,13 @@ def test_fetched_pages_ingest_to_exactly_the_events_of_the_range(spark, store):
     expired = checkpoint(run_id=4, next_cursor=cursor(T0, exp=0), last_ts=T0 + 200)
     saved = [expired, checkpoint(run_id=5, status="completed")]
     with store.transaction() as transaction:
-        checkpoints = transaction.append(CHECKPOINTS, frame(spark, CHECKPOINTS, saved))
+        transaction.append(CHECKPOINTS, frame(spark, CHECKPOINTS, saved))
 
-    positions = fetch_feeds(store, runs, checkpoints, Source({2: "denies", 3: "expires"}), IMPATIENT)
-    assert set(tuples(positions, "run_id", "endpoint", "status")) == {
-        (run_id, "events" if run_id == 2 else "feed", "completed") for run_id in (1, 2, 3, 4)
+    statuses = ingest_feeds(store, runs, Source({2: "denies", 3: "expires"}), IMPATIENT)
+    assert tuples(statuses) == [(run_id, "completed") for run_id in (1, 2, 3, 4, 5)]
+    assert set(tuples(store.read(REQUESTS).where("http_status = 200"), "run_id", "endpoint")) == {
+        (run_id, "events" if run_id == 2 else "feed") for run_id in (1, 2, 3, 4)
     }
-    resume_runs(store, store.read(PAGES), runs)
     expected = [(f"{feed_id}:{ms}",) for feed_id in (1, 2, 3, 4) for ms in range(0, 201 if feed_id == 4 else 1000, 50)]
     assert tuples(store.read(EVENTS), "event_id") == sorted(expected)
 
@@ -129,18 +154,78 @@ def test_fetched_pages_ingest_to_exactly_the_events_of_the_range(spark, store):
 def test_failed_chunks_stop_no_others_and_go_on_in_the_next_call(spark, store):
     faults = {1: "goes down", 2: "sends html", 3: "is stuck", 4: "refuses all"}
     runs = frame(spark, RUNS, [run(feed_id, feed_id=feed_id, batch_size=8) for feed_id in (1, 2, 3, 4, 5)])
-    checkpoints = frame(spark, CHECKPOINTS, [])
-
-    positions = fetch_feeds(store, runs, checkpoints, Source(faults), IMPATIENT)
-    assert tuples(positions, "run_id", "status") == [*((run_id, "failed") for run_id in faults), (5, "completed")]
+    expected = [*((run_id, "failed") for run_id in faults), (5, "completed")]
+    assert tuples(ingest_feeds(store, runs, Source(faults), IMPATIENT)) == expected
+    assert tuples(store.read(REPORTS).where("status <> 'running'"), "run_id", "status") == expected
 
-    assert tuples(fetch_feeds(store, runs, checkpoints, Source({}), IMPATIENT), "status") == [("completed",)] * 5
+    assert tuples(ingest_feeds(store, runs, Source({}), IMPATIENT), "status") == [("completed",)] * 5
     assert tuples(store.read(PAGES).where("run_id = 1"), "page_seq") == [(0,), (1,), (2,)]
     assert store.read(REQUESTS).where("run_id = 5").count() == 3
-    resume_runs(store, store.read(PAGES), runs)
     assert tuples(store.read(EVENTS).groupBy("feed_id").count()) == [(feed_id, 20) for feed_id in (1, 2, 3, 4, 5)]
 
 
+def test_pages_of_an_earlier_plan_complete_no_chunk_of_the_new_one(spark, store):
+    def only_the_lower_half(request):
+        return Source({})(request) if request.since == T0 else Reply(404)
+
+    ingest_feeds(store, frame(spark, RUNS, [run(partition_count=2, batch_size=30)]), only_the_lower_half)
+    replanned = frame(spark, RUNS, [run(partition_count=1, batch_size=30)])
+    resume_runs(store, store.read(PAGES), replanned)
+    assert (store.read(EVENTS).count(), tuples(store.read(CHECKPOINTS), "status")) == (10, [("running",)])
+    ingest_feeds(store, replanned, Source({}))
+    assert (store.read(EVENTS).count(), tuples(store.read(CHECKPOINTS), "status")) == (20, [("completed",)])
+
+
+def test_opaque_cursors_and_a_very_deep_item_are_followed_in_one_wave(spark, store):
+    def getter(request):
+        number = int(request.cursor) if request.cursor.isdigit() else 0
+        body = page(0, {str(number): 960 - 20 * number}, str(number + 1))["body"]
+        return Reply(200, body.replace("[", f"[{'[' * 11_000}{']' * 11_000},") if number == 3 else body)
+
+    assert tuples(ingest_feeds(store, frame(spark, RUNS, [run()]), getter)) == [(1, "completed")]
+    assert (store.read(PAGES).count(), store.read(EVENTS).count(), store.last_commit().number) == (50, 49, 2)
+
+
+def test_a_circle_of_cursors_that_is_longer_than_a_wave_fails(spark, store):
+    def getter(request):
+        return Reply(200, page(0, {"a": 5}, {"x": "y", "y": "z"}.get(request.cursor, "x"))["body"])
+
+    assert tuples(ingest_feeds(store, frame(spark, RUNS, [run()]), getter, FetchPolicy(pages_per_wave=2))) == [(1, "failed")]
+
+
+def test_eight_chunks_stay_within_one_quota(spark, store):
+    ingest_feeds(store, frame(spark, RUNS, [run(partition_count=8, batch_size=1)]), RationedSource())
+    assert tuples(store.read(REQUESTS).groupBy("http_status").count()) == [(200, 28)]
+
+
+def test_teams_of_one_run_keep_to_their_share_of_the_quota():
+    limit, sent = RateLimit(teams=4), 0
+    while not limit.reserve(0):
+        sent += 1
+        limit.release(0, {"http_status": 200, "rate_remaining": "99", "rate_reset": "60", "retry_after": None})
+    assert (sent, limit.reserve(0)) == (25, 60_100)
+
+
+def test_a_stop_keeps_the_fetched_pages_and_a_restart_goes_on_behind_them(spark, store, tmp_path):
+    runs, stop, halfway = frame(spark, RUNS, [run(batch_size=5)]), StopSignal(store), tmp_path / "halfway"
+
+    def pausing(request):
+        reply = Source({})(request)
+        if '"7:500"' not in reply.body:
+            return reply
+        halfway.touch()
+        return Reply(200, reply.body, {"X-RateLimit-Remaining": "0", "X-RateLimit-Reset": "50"})
+
+    with ThreadPoolExecutor(1) as background:
+        statuses = background.submit(ingest_feeds, store, runs, pausing, stop=stop)
+        while not halfway.exists() and not statuses.done():
+            time.sleep(0.05)
+        stop.set()
+    assert (tuples(statuses.result()), store.read(EVENTS).count()) == ([(1, "running")], 10)
+    ingest_feeds(store, runs, Source({}))
+    assert tuples(store.read(CHECKPOINTS), "fetched_count", "inserted_count", "status") == [(25, 20, "completed")]
+
+
 def test_the_http_getter_reuses_its_connection_and_unpacks_replies(monkeypatch):
     calls = []
 

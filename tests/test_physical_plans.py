@@ -1,17 +1,24 @@
 """Properties of the physical plans that no result shows, but on which large inputs depend."""
 
+import gzip
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from paged_events.jobs.event_table import insert_events, save_id_filter
+from paged_events.jobs.ingest import resume_runs
 from paged_events.operators.dedup import absent_events
 from paged_events.operators.keyed import join_summary
-from paged_events.queries import pages
-from paged_events.schemas import EVENTS
+from paged_events.queries import catalog, pages
+from paged_events.reports.payloads import path_counts, schema_profile
+from paged_events.schemas import CHECKPOINTS, EVENTS, RUNS
 from paged_events.session import BROADCAST_BYTES_SETTING
+from paged_events.sources.landed_events import read_events
+from paged_events.sources.page_files import read_page_files
 from paged_events.sources.tables import Tables
-from tests.helpers import event, frame, session_settings, tuples, write_table
+from tests.helpers import T0, checkpoint, event, frame, page, run, session_settings, tuples, write_table
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -25,6 +32,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def moved_columns(spark, monkeypatch, capsys) -> list[set[str]]:
+    """The columns of every shuffle in the plans of all that is written or checkpointed during the test."""
+    moved, frame_type = [], type(spark.range(0))
+    write, checkpoint_rows = frame_type.write.fget, frame_type.checkpoint
+
+    def noted(rows):
+        rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        moved.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        return rows
+
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint_rows(noted(rows)))
+    return moved
+
+
 @pytest.mark.parametrize(
     "query", [pages.normalize_pages, pages.normalize_timestamps, pages.page_events, pages.page_stats]
 )
@@ -36,6 +60,11 @@ def test_a_page_is_parsed_once_and_in_the_jvm(spark, sample_folder, plan_of, que
     assert set(re.findall(r"beyond_the_parser\((\w+)", plan)) == {"CASE"}
 
 
+def test_ordinary_payloads_are_profiled_without_python(spark, sample_folder, plan_of):
+    events = Tables(spark, sample_folder).events
+    assert not re.search("Python|Arrow", plan_of(path_counts(events)) + plan_of(schema_profile(events)))
+
+
 def test_only_the_parts_of_items_that_a_query_uses_are_computed(spark, sample_folder, plan_of):
     item_texts, item_times = "ArrayType(StringType,true)", "StructField(timestamp"
     found = [
@@ -46,9 +75,37 @@ def test_only_the_parts_of_items_that_a_query_uses_are_computed(spark, sample_fo
     assert found == [(False, False), (True, False), (True, True)]
 
 
-def test_a_time_range_drops_pages_before_they_are_parsed(spark, sample_folder, plan_of):
-    before_parsing = plan_of(pages.read_time_range(spark, sample_folder, since=123_456)).split("parseJson")[-1]
-    assert "> 123456" in before_parsing
+def test_a_time_range_and_a_restart_open_only_the_files_of_their_runs(spark, store, tmp_path):
+    for run_id, content in [(1, gzip.compress(page(0, {"a": 5})["body"].encode())), (2, b"made up: no gzip file")]:
+        chunk = tmp_path / f"files/feed_id=7/run_id={run_id}/chunk_no=0"
+        chunk.mkdir(parents=True)
+        (chunk / "0.json.gz").write_bytes(content)
+    files = read_page_files(spark, f"{tmp_path}/files")
+    runs = frame(spark, RUNS, [run(1), run(2, min_timestamp_ms=0, max_timestamp_ms=9)])
+    assert tuples(read_events(files, runs, since=T0), "event_id") == [("a",)]
+    with store.transaction() as transaction:
+        transaction.append(CHECKPOINTS, frame(spark, CHECKPOINTS, [checkpoint(run_id=2, status="completed")]))
+    assert tuples(resume_runs(store, files, runs), "event_id") == [("a",)]
+
+
+@pytest.mark.parametrize("name", ["ingest_incremental", "ingest_resume", "first_arrival_dedup", "read_time_range"])
+def test_no_body_is_shuffled_and_payloads_only_once(spark, sample_folder, as_if_huge, moved_columns, name):
+    catalog()[name](spark, sample_folder).write.format("noop").mode("append").save()
+    assert not any("body" in columns for columns in moved_columns)
+    assert sum(bool(columns & {"payload", "item_texts"}) for columns in moved_columns) == 1
+
+
+def test_a_batch_is_shuffled_to_the_id_index_and_not_the_index_to_the_batch(spark, store, as_if_huge, moved_columns):
+    with store.transaction() as transaction:
+        transaction.append(EVENTS, frame(spark, EVENTS, [event(str(no)) for no in range(0, 2000, 2)]))
+    save_id_filter(store)
+    # Without its files, the event table can't be what the load reads.
+    shutil.rmtree(transaction.commit.folders_of(EVENTS)[0].removeprefix("file:"))
+    moved_columns.clear()
+    with store.transaction() as transaction:
+        added = insert_events(transaction, frame(spark, EVENTS, [event(str(no)) for no in range(10, 70)]), ["feed_id"])
+    assert tuples(added, "event_id") == [(str(no),) for no in range(11, 70, 2)]
+    assert moved_columns and not any(columns & {"ids", "bits"} for columns in moved_columns)
 
 
 @pytest.mark.parametrize(

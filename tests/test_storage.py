@@ -7,7 +7,7 @@ from paged_events.schemas import CHECKPOINTS, EVENTS
 from paged_events.sources.tables import Tables
 from paged_events.storage.editions import current_edition, next_edition
 from paged_events.storage.files import Location
-from paged_events.storage.scratch import scratch_table, shared_folder
+from paged_events.storage.scratch import Passes, scratch_table, shared_folder
 from paged_events.storage.store import Store
 from tests.helpers import checkpoint, event, frame, tuples, write_table
 
@@ -45,6 +45,22 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert tuples(store.read(EVENTS), "event_id") == [("faster",)]
 
 
+def test_the_last_commit_is_found_without_a_listing_and_despite_stray_files(spark, store, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "_children")
+    for number in range(1, 12):
+        with store.transaction():
+            pass
+        (tmp_path / "store/commits" / f"stray-{number}").touch()
+        assert Store(spark, store.root.uri).last_commit().number == number
+
+
+def test_a_pass_of_a_loop_is_removed_when_the_next_is_written(spark):
+    passes = Passes()
+    first = passes.write(spark.range(3))
+    file = Location(spark, first.inputFiles()[0])
+    assert passes.write(first.where("id > 0")).count() == 2 and not file.exists()
+
+
 def test_upserts_supersede_adopted_rows_without_touching_their_files(spark, tmp_path):
     write_table(tmp_path, CHECKPOINTS, [checkpoint(chunk_no=no, next_cursor="given") for no in (0, 1)])
     tables = Tables(spark, tmp_path)

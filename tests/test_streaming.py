@@ -113,20 +113,18 @@ def test_a_running_stream_sees_runs_that_are_added_later(spark, store, landing):
     assert tuples(store.read(EVENTS), "event_id") == [("first",), ("second",)]
 
 
-@pytest.mark.parametrize("in_order", [False, True])
-def test_a_replay_brings_every_row_once_in_several_batches(spark, store, landing, tmp_path, in_order):
+@pytest.mark.parametrize("file_count", [1, 4])
+def test_a_replay_brings_the_same_batches_however_the_files_are_laid_out(spark, store, landing, tmp_path, file_count):
     files, batches = landing(REPORTS), []
-    for remainder in range(4):
-        files.add(*(report(no, no, 0) for no in range(remainder, 100, 4)))
+    for remainder in range(file_count):
+        files.add(*(report(no, no, 0) for no in range(remainder, 99, file_count)))
 
     def note(_, batch):
         batches.append([no for (no,) in tuples(batch, "report_id")])
 
-    replay = Replay(Tables(spark, tmp_path), REPORTS, ["reported_at"], in_order=in_order)
-    backfill(lambda stream: StreamJob(store, "notes", stream, note), replay)
-    arrivals = [no for batch in batches for no in batch]
-    assert len(batches) >= 3 and sorted(arrivals) == list(range(100))
-    assert (arrivals == sorted(arrivals)) == in_order
+    replay = Replay(Tables(spark, tmp_path), REPORTS, "reported_at")
+    backfill(lambda stream, every: StreamJob(store, "notes", stream, note, every=every), replay)
+    assert batches == [list(range(first, first + 33)) for first in (0, 33, 66)]
 
 
 def test_a_stop_lets_the_batch_in_flight_finish(store, landing):
@@ -167,6 +165,13 @@ def test_ids_are_remembered_across_a_restart_and_forgotten_later(store, landing,
     assert tuples(store.read(ingest.PASSED_EVENTS), "page_seq", "event_id") == [(0, "a"), (2, "b"), (3, "c"), (4, "a")]
 
 
+def test_a_new_id_is_passed_once_however_late_it_comes(store, landing):
+    late = page(9, {"five hours late": 1}, fetched_at=at(0))
+    pages = landing(PAGES).add(page(0, {"a": 1}, fetched_at=at(18_000))).add(page(1, {}, fetched_at=at(18_001)))
+    ingest.drop_recent_repeats(store, pages.add(late).add(late).stream()).wait()
+    assert tuples(store.read(ingest.PASSED_EVENTS), "event_id") == [("a",), ("five hours late",)]
+
+
 def test_passed_copies_are_at_least_an_hour_apart(spark, folder):
     arrivals = defaultdict(list)
     for item in sql_rows(folder, "page_items"):
@@ -228,3 +233,9 @@ def test_requests_stay_open_until_their_page_comes(store, landing):
     pages.add(page(0, {}, fetched_at=at(45)))
     requests.add(request(4, 1, page_seq=1), request(5, 1.001, page_seq=1), request(2, 0, run_id=2))
     assert catch_up() == [(2, False), (5, True)]
+
+    earlier = store.last_commit().folders_of(monitors.PAGE_MATCHES)
+    requests.add(request(6, -86_400, page_seq=7))
+    assert catch_up() == [(2, False), (5, True), (6, True)]
+    *kept, added = store.last_commit().folders_of(monitors.PAGE_MATCHES)
+    assert kept == earlier and store.spark.read.parquet(added).count() == 1
