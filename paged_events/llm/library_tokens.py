@@ -1,19 +1,19 @@
 """Token ids from any tokenizer of the tokenizers library."""
 
 import string
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from paged_events.llm.arrays import Ragged, dense_ids
-from paged_events.llm.tasks import Columns, replace_columns
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 _LETTER, _STOP = 1, 2
 _KINDS = bytes(_LETTER * (chr(code) in string.ascii_letters) + _STOP * (chr(code) in ".,;:!?") for code in range(256))
@@ -21,25 +21,25 @@ _TO_SPACES = bytes.maketrans(b"\t\n\r", b"   ")
 _PROBE = " It's one.  Two,\nthree?!\t42nd x:y Été;\r\n"
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, word_by_word: bool = False) -> DataFrame:
-    """Replace ``text`` by its token ``ids``, with no special token added and nothing truncated or padded.
+def library_tokenizer(spark: SparkSession, tokenizer_file: str, word_by_word: bool = False) -> Callable[[pa.Array], Ragged]:
+    """A function for tasks that gives each text's ids, with no special token added and nothing truncated or padded.
 
     ``word_by_word`` is many times faster, since a worker then encodes each word only once. It is for tokenizers
     that drop white space and keep letters apart from punctuation; a trial refuses others with ValueError.
-    A null or empty text has no ids. Every row keeps its other columns, except one that is named ``ids``.
+    A null or empty text has no ids.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if word_by_word:
         trial, probe = _Encoder(definition), pa.array([_PROBE])
         if trial.by_word(probe) != trial.whole(probe):
             raise ValueError(f"{tokenizer_file} doesn't encode each word by itself")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast(definition)
 
-    def work(texts: pa.Array) -> Columns:
+    def tokenize(texts: pa.Array) -> Ragged:
         encoder = _worker_encoder(shared.value)
-        return [encoder.by_word(texts) if word_by_word else encoder.whole(texts)]
+        return Ragged.of_lists(encoder.by_word(texts) if word_by_word else encoder.whole(texts))
 
-    return replace_columns(docs, ["text"], work, "ids array<int>")
+    return tokenize
 
 
 class _Encoder:

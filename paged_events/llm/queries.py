@@ -5,25 +5,21 @@ Tokenizer files are read from the folder that the environment variable ``TOKENIZ
 
 import logging
 import os
-import zlib
 from fractions import Fraction
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paged_events.llm import bpe, library_tokens, quality
-from paged_events.llm.arrays import Ragged
+from paged_events.llm import bpe, quality
 from paged_events.llm.chat import conversation_digests, format_conversations
 from paged_events.llm.chat_grammar import Template
 from paged_events.llm.decontamination import Overlap, flag_contaminated
 from paged_events.llm.jaccard_join import similarity_groups
+from paged_events.llm.library_tokens import library_tokenizer
 from paged_events.llm.neighbours import nearest_neighbours
 from paged_events.llm.pigeonhole import Similarity
 from paged_events.llm.pii import replace_personal_data
 from paged_events.llm.repeats import remove_repeats
-from paged_events.llm.tasks import Columns, replace_columns
 from paged_events.llm.token_counts import apply_edits, count_tokens
 from paged_events.llm.token_files import read_token_files, write_token_files
 from paged_events.storage.scratch import new_folder
@@ -68,15 +64,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as compressed token files, and return from them each one's place, size and checksum."""
-
-    def summarize(column: pa.Array) -> Columns:
-        ids = Ragged.of_lists(column)
-        return [ids.lengths, [zlib.crc32(ids[row].astype("<u4")) for row in range(len(ids))]]
-
     target = new_folder(spark, "token-files")
-    tokenize = partial(library_tokens.tokenize, tokenizer_file=tokenizer_file(WORD_TOKENIZER), word_by_word=True)
+    tokenize = library_tokenizer(spark, tokenizer_file(WORD_TOKENIZER), word_by_word=True)
     write_token_files(_texts(spark, folder), target, tokenize, END_OF_DOCUMENT_ID)
-    return replace_columns(read_token_files(spark, target), ["ids"], summarize, "n_tokens bigint, ids_crc32 bigint")
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return read_token_files(spark, target).select("doc_id", "start", n_tokens, "ids_crc32")
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ system, and a reader can split them and find a document without decoding anythin
 names, and blocks within a file, follow ascending ``doc_id``.
 """
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,12 +23,12 @@ _DOCUMENTS_PER_BATCH = 256
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenize: Callable[[DataFrame], DataFrame], end_id: int, block_ids: int = 2 << 20
+    docs: DataFrame, folder: str, tokenize: Callable[[pa.Array], Ragged], end_id: int, block_ids: int = 2 << 20
 ) -> None:
     """Write the ids of all documents, each followed by ``end_id``, to the new ``folder``.
 
-    ``tokenize`` replaces ``text`` by ``ids`` without a shuffle, as `bpe.encode` and `library_tokens.tokenize` do.
-    It runs after the sort, which would otherwise tokenize a second time to sample its bounds. A block ends with
+    ``tokenize`` gives the ids of a batch of texts; `library_tokens.library_tokenizer` makes one. It runs in the task
+    that compresses, after the sort, which would otherwise tokenize again to sample its bounds. A block ends with
     the document that fills it to ``block_ids``. A null or empty text is written as just its end id. Null
     ``doc_id`` come first, and rows with the same one are all written, ordered by text. Other columns are ignored.
     """
@@ -36,22 +37,23 @@ def write_token_files(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         written = 0
-        for block in _cut_into_blocks(batches, block_ids):
+        tokenized = (own.drop_columns("text").append_column("ids", tokenize(own["text"]).to_lists()) for own in batches)
+        for block in _cut_into_blocks(tokenized, block_ids):
             ids = Ragged.of_lists(block["ids"].combine_chunks())
             stream = np.insert(ids.values, ids.offsets[1:], end_id)
             documents = [block["doc_id"].to_pylist()], [(ids.lengths + 1).tolist()]
             yield [[block["part"][0].as_py()], [written], [len(stream)], *documents, [range_coder.compress(stream)]]
             written += len(stream)
 
-    blocks = map_partitions(tokenize(numbered), compress, _BLOCKS)
+    blocks = map_partitions(numbered, compress, _BLOCKS)
     options = {"parquet.enable.dictionary": False, "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
     blocks.write.options(**options).parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, its ``ids`` with the end id, and their ``start`` in the whole stream.
+    """Each document's ``doc_id``, its ``ids`` with the end id, their ``start`` in the whole stream and ``ids_crc32``.
 
-    A block that fails its checksum fails the job.
+    That checksum is over the ids as little-endian 32-bit numbers. A block that fails its checksum fails the job.
     """
     blocks = spark.read.schema(_BLOCKS).parquet(folder)
     # One row per task that wrote, however large the corpus is.
@@ -65,11 +67,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for start, doc_ids, lengths, block in zip(*batch.columns, strict=True):
                 ids = Ragged.of_lengths(range_coder.decompress(block.as_py()).view("<i4"), lengths.values.to_numpy())
-                columns = doc_ids.values, start.as_py() + ids.offsets[:-1], ids.to_lists()
+                checksums = [zlib.crc32(ids[row]) for row in range(len(ids))]
+                columns = doc_ids.values, start.as_py() + ids.offsets[:-1], ids.to_lists(), checksums
                 for first in range(0, len(ids), _DOCUMENTS_PER_BATCH):
                     yield [column[first : first + _DOCUMENTS_PER_BATCH] for column in columns]
 
-    return map_partitions(placed, decompress, "doc_id bigint, start bigint, ids array<int>")
+    return map_partitions(placed, decompress, "doc_id bigint, start bigint, ids array<int>, ids_crc32 bigint")
 
 
 def _cut_into_blocks(batches: Iterator[pa.RecordBatch], block_ids: int) -> Iterator[pa.Table]:

@@ -1,5 +1,4 @@
 import zlib
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -8,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paged_events.llm import library_tokens, queries, range_coder
+from paged_events.llm import queries, range_coder
+from paged_events.llm.library_tokens import library_tokenizer
 from paged_events.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpora import AWKWARD_TEXTS, documents
 
@@ -41,13 +41,13 @@ def test_a_damaged_block_is_refused(place):
 @pytest.mark.parametrize("word_by_word", [False, True])
 def test_awkward_rows_are_written_in_order_and_read_back(spark, tmp_path, word_file, word_tokenizer, word_by_word):
     rows = [(None, "no id"), (-5, "a tie"), (-5, "a tie"), (-5, "b tie"), *enumerate(AWKWARD_TEXTS)]
-    tokenize = partial(library_tokens.tokenize, tokenizer_file=word_file, word_by_word=word_by_word)
+    tokenize = library_tokenizer(spark, word_file, word_by_word)
     write_token_files(documents(spark, rows[::-1], "ids", "part"), str(tmp_path / "out"), tokenize, 2, block_ids=20)
 
     ids = [[*word_tokenizer.encode(text or "").ids, 2] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
     expected = [(doc_id, start, own) for (doc_id, _), start, own in zip(rows, starts, ids, strict=False)]
-    assert read_token_files(spark, str(tmp_path / "out")).orderBy("start").collect() == expected
+    assert read_token_files(spark, str(tmp_path / "out")).orderBy("start").drop("ids_crc32").collect() == expected
 
     files = sorted((tmp_path / "out").glob("*.parquet"))
     blocks = [block for file in files for block in pq.read_table(file)["block"].to_pylist()]
@@ -55,14 +55,14 @@ def test_awkward_rows_are_written_in_order_and_read_back(spark, tmp_path, word_f
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path, word_file):
-    tokenize = partial(library_tokens.tokenize, tokenizer_file=word_file)
+    tokenize = library_tokenizer(spark, word_file)
     write_token_files(documents(spark, []), str(tmp_path / "out"), tokenize, 2)
     assert read_token_files(spark, str(tmp_path / "out")).collect() == []
 
 
 def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word(spark, byte_file):
     with pytest.raises(ValueError, match="each word"):
-        library_tokens.tokenize(documents(spark, []), byte_file, word_by_word=True)
+        library_tokenizer(spark, byte_file, word_by_word=True)
 
 
 def test_the_query_reads_back_every_sample_document(spark, sample_folder, sample_texts, word_tokenizer):
