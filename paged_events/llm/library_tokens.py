@@ -1,9 +1,9 @@
 """Token ids from any tokenizer of the tokenizers library."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +11,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from paged_events.llm.arrays import Ragged, dense_ids
+from paged_events.llm.arrays import LOW_BYTES, Ragged, dense_ids, eight_bytes, mix, offsets_of
 
-_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 _LETTER, _STOP = 1, 2
 _KINDS = bytes(_LETTER * (chr(code) in string.ascii_letters) + _STOP * (chr(code) in ".,;:!?") for code in range(256))
@@ -21,10 +20,12 @@ _TO_SPACES = bytes.maketrans(b"\t\n\r", b"   ")
 _PROBE = " It's one.  Two,\nthree?!\t42nd x:y Été;\r\n"
 
 
-def library_tokenizer(spark: SparkSession, tokenizer_file: str, word_by_word: bool = False) -> Callable[[pa.Array], Ragged]:
+def library_tokenizer(
+    spark: SparkSession, tokenizer_file: str, word_by_word: bool = False
+) -> Callable[[pa.Array], Ragged]:
     """A function for tasks that gives each text's ids, with no special token added and nothing truncated or padded.
 
-    ``word_by_word`` is many times faster, since a worker then encodes each word only once. It is for tokenizers
+    ``word_by_word`` is many times faster, since a worker then remembers the words it has met. It is for tokenizers
     that drop white space and keep letters apart from punctuation; a trial refuses others with ValueError.
     A null or empty text has no ids.
     """
@@ -47,7 +48,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._cache = _WordCache()
 
     def whole(self, texts: pa.Array) -> pa.Array:
         encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
@@ -62,28 +63,62 @@ class _Encoder:
         cuts[texts.offsets] = True
         words = Ragged(data, np.flatnonzero(cuts))
         numbers, distinct = dense_ids(words.to_binary())
-        ids = self._look_up(distinct.to_numpy(zero_copy_only=False).tolist()).take(numbers)
+        ids = self._ids_of(distinct).take(numbers)
         return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, texts.offsets)]).to_lists()
 
-    def _look_up(self, words: list[bytes]) -> Ragged:
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        calls = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
-        encoded = chain.from_iterable(self._encode_words([words[place] for place in call]) for call in calls)
-        for place, ids in zip(new, encoded, strict=True):
-            found[place] = self._known[words[place]] = ids
-        # Frequent words are met early, so the newest are the ones to forget.
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()
-        packed = Ragged.of_bytes(pa.array(found, pa.binary()))
-        return Ragged(packed.values.view(np.int32), packed.offsets // 4)
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        spelled = [word.decode(errors="replace").lstrip(" ") for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        return [ids[start:stop] for start, stop in zip(bounds, bounds[1:], strict=False)]
+    def _ids_of(self, distinct: pa.Array) -> Ragged:
+        keys = _WordCache.keys(Ragged.of_bytes(distinct))
+        is_known, known = self._cache.get(keys)
+        words = [word.decode(errors="replace") for word in distinct.filter(~is_known).to_numpy(zero_copy_only=False)]
+        calls = [self._encode_words(some) for some in batched(words, _WORDS_PER_CALL)]
+        both = pa.concat_arrays([known.to_lists(), *calls])
+        self._cache.put(keys[~is_known], Ragged.of_lists(both[len(known) :]))
+        return Ragged.of_lists(both).take(np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1)
+
+    def _encode_words(self, words: Sequence[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        first_tokens = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        return Ragged(np.array(encoding.ids, np.int32), first_tokens).to_lists()
+
+
+class _WordCache:
+    """The ids of words met before, in 128 MB. A word has one slot, and takes it over from whichever word was there.
+
+    A slot holds the word itself, so a hit is never wrong. Words or ids that don't fit into one aren't kept.
+    """
+
+    _SLOTS, _WORD_BYTES, _IDS = 1 << 21, 23, 9
+    _SLOT = np.dtype([("key", np.uint64, 3), ("count", np.int32), ("ids", np.int32, _IDS)])
+
+    def __init__(self):
+        self._slots = np.zeros(self._SLOTS, self._SLOT)
+
+    @classmethod
+    def keys(cls, words: Ragged) -> np.ndarray:
+        """Each word's bytes, padded with zeros, and its length in the last byte."""
+        parts, lengths = np.arange(0, cls._WORD_BYTES, 8), np.minimum(words.lengths, cls._WORD_BYTES + 1)
+        keys = eight_bytes(words.values)[np.minimum(words.offsets[:-1, None] + parts, len(words.values))]
+        keys &= LOW_BYTES[np.clip(lengths[:, None] - parts, 0, 8)]
+        keys.view(np.uint8)[:, -1] = lengths
+        return keys
+
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        """Which words are known, and their ids."""
+        slots = self._slots.take(self._places(keys))
+        is_known = (slots["key"] == keys).all(axis=1)
+        ids = slots["ids"][np.arange(self._IDS) < (slots["count"] * is_known)[:, None]]
+        return is_known, Ragged.of_lengths(ids, slots["count"][is_known])
+
+    def put(self, keys: np.ndarray, ids: Ragged) -> None:
+        fitting = np.flatnonzero((keys.view(np.uint8)[:, -1] <= self._WORD_BYTES) & (ids.lengths <= self._IDS))
+        slots = np.zeros(len(fitting), self._SLOT)
+        slots["key"], slots["count"] = keys[fitting], ids.lengths[fitting]
+        slots["ids"][np.arange(self._IDS) < slots["count"][:, None]] = ids.take(fitting).values
+        self._slots[self._places(slots["key"])] = slots
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return mix(mix(keys[:, 0] + keys[:, 2]) + keys[:, 1]).view(np.int64) & self._SLOTS - 1
 
 
 @lru_cache(maxsize=1)

@@ -2,6 +2,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,9 @@ from paged_events.llm.library_tokens import library_tokenizer
 from paged_events.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpora import AWKWARD_TEXTS, documents
 
+# Among them are characters that normalization joins, splits or reorders.
+PARTS = [*" \n\0'se.,1\u0130\u0301\u0323\u0344\u0958\u1100\u1161\u2000", "<|endoftext|>", "x" * 11]
+
 
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.integers(0, 3) | st.integers(0, 2**32 - 1)), st.integers(1, 300))
@@ -19,7 +23,7 @@ def test_any_ids_round_trip(ids, copies):
     assert range_coder.decompress(range_coder.compress(np.array(ids * copies, np.int64))).tolist() == ids * copies
 
 
-def test_ids_that_only_two_predecessors_predict_cost_under_two_bits():
+def test_ids_that_only_two_predecessors_predict_are_nearly_free():
     rng = np.random.default_rng(0)
     # Every third id follows from the two before it, the others are uniform on four bits.
     pairs = rng.integers(0, 16, (100_000, 2))
@@ -60,6 +64,17 @@ def test_an_empty_table_gives_no_rows(spark, tmp_path, word_file):
     assert read_token_files(spark, str(tmp_path / "out")).collect() == []
 
 
+@pytest.fixture(scope="module")
+def by_word(spark, word_file):
+    return library_tokenizer(spark, word_file, word_by_word=True)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text() | st.lists(st.sampled_from(PARTS)).map("".join), min_size=1))
+def test_going_word_by_word_changes_no_id(by_word, word_tokenizer, texts):
+    assert by_word(pa.array(texts)).to_lists().to_pylist() == [word_tokenizer.encode(text).ids for text in texts]
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word(spark, byte_file):
     with pytest.raises(ValueError, match="each word"):
         library_tokenizer(spark, byte_file, word_by_word=True)
