@@ -5,9 +5,9 @@ the least match length, and its *minimizer* is the smallest hash of its half-len
 have equal minimizers, and neighbouring windows mostly share theirs. A *piece* is the text under such neighbours.
 
 1. Only minimizers are shuffled, to find the stretches that can repeat at all.
-2. The pieces of those stretches go to the shard of their minimizer. There a run-length index is built over them
-   (see `run_length_index`), and its matching statistics give every window the first document that has it.
-3. The windows that came earlier elsewhere are merged into spans and cut out.
+2. The pieces of those stretches go to the shard of their minimizer. There a run-length index is built over the
+   earlier documents' pieces, and the later ones are streamed through it (see `run_length_index`).
+3. The matches that are long enough are merged into spans and cut out.
 
 A minimizer that very many documents have, as in boilerplate, would crowd its shard. Its windows are dealt out
 one by one instead. A sample finds such minimizers; it decides how the work is spread, never a result.
@@ -31,6 +31,7 @@ from paged_events.llm.arrays import (
     mix,
     ranges,
     run_starts,
+    runs,
     slices,
 )
 from paged_events.llm.run_length_index import RunLengthIndex
@@ -75,7 +76,8 @@ def repeated_spans(docs: DataFrame, match_bytes: int, crowd: int) -> DataFrame:
         raise ValueError("match_bytes must be at least 1")
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").dropna().where(F.octet_length("text") >= match_bytes)
     with Scratch() as scratch:
-        digests = docs.select("doc_id", F.octet_length("text").alias("stop"), F.unhex(F.sha2("text", 256)).alias("digest"))
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        digests = docs.select("doc_id", F.octet_length("text").alias("stop"), digest)
         copies = scratch.table(_later_copies(scratch.table(digests)))
         originals = join_by_document(docs, copies.select("doc_id"), "left_anti")
         suspects = join_by_document(docs, scratch.table(_merged(_suspect_intervals(originals, match_bytes))), "inner")
@@ -143,7 +145,9 @@ def _pieces(suspects: DataFrame, match_bytes: int, crowded: pa.Array) -> DataFra
     return map_partitions(suspects, cut_all, f"key bigint, {_INTERVALS}, piece binary")
 
 
-def _without_later_copies(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, texts: pa.Array) -> Iterator[Columns]:
+def _without_later_copies(
+    keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, texts: pa.Array
+) -> Iterator[Columns]:
     numbers, stops = dense_ids(texts)[0], starts + pc.binary_length(texts).to_numpy()
     first = doc_ids == _least_per_number(numbers, doc_ids)[numbers]
     yield [keys[first], doc_ids[first], starts[first], stops[first], texts.filter(first)]
@@ -168,28 +172,46 @@ def _matched_intervals(pieces: DataFrame, match_bytes: int) -> DataFrame:
                 carried = waiting.slice(0, 0) if carried is None else carried
                 count = max(_ROWS_PER_INDEX, carried.num_rows)
                 chunk, waiting = pa.concat_batches([carried, waiting[:count]]), waiting[count:]
-                yield _match_chunk(chunk, match_bytes)
+                yield _long_matches(chunk, match_bytes)
                 open_key = chunk.filter(pc.equal(chunk["key"], chunk["key"][-1]))
                 carried = open_key.take(np.unique(dense_ids(open_key["piece"])[0], return_index=True)[1])
 
     return map_partitions(pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start"), match, _INTERVALS)
 
 
-def _match_chunk(chunk: pa.RecordBatch, match_bytes: int) -> Columns:
+def _long_matches(chunk: pa.RecordBatch, match_bytes: int) -> Columns:
+    """The intervals of the chunk's pieces that a piece of an earlier document, with the same key, has too."""
     doc_ids, starts = chunk["doc_id"].to_numpy(), chunk["start"].to_numpy()
     numbers, distinct = dense_ids(chunk["piece"])
-    strings = Ragged.of_bytes(distinct)
-    owners = _least_per_number(numbers, doc_ids).repeat(strings.lengths)
-    earliest = RunLengthIndex.build(strings).least_over_matches(owners, match_bytes)
-
-    windows = slices(earliest, strings.offsets[numbers], strings.lengths[numbers] - match_bytes + 1)
-    repeated = windows.values < doc_ids.repeat(windows.lengths)
-    bounds = np.append(run_starts(repeated), True)
-    bounds[windows.offsets] = True
-    firsts, lasts = np.flatnonzero(repeated & bounds[:-1]), np.flatnonzero(repeated & bounds[1:])
-    rows = windows.row_at(firsts)
-    shift = starts[rows] - windows.offsets[rows]
-    return [doc_ids[rows], firsts + shift, lasts + shift + match_bytes]
+    rows, halvings, is_later = _halvings(chunk["key"].to_numpy(), doc_ids)
+
+    def distinct_pieces(half: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        pairs, of_row = np.unique(halvings[half] << 32 | numbers[rows[half]], return_inverse=True)
+        return Ragged.of_bytes(distinct.take(pairs & 0xFFFFFFFF)), pairs >> 32, of_row
+
+    index = RunLengthIndex.build(*distinct_pieces(~is_later)[:2])
+    *patterns, pattern_of_row = distinct_pieces(is_later)
+    lengths = index.matching_statistics(*patterns)
+    # A match that is only the rest of the one before it covers nothing new.
+    is_new = np.diff(lengths.values, prepend=0) >= 0
+    matches = Ragged(np.arange(len(is_new)), lengths.offsets).where(is_new & (lengths.values >= match_bytes))
+    places = matches.take(pattern_of_row)
+    firsts = places.values + (starts[rows[is_later]] - lengths.offsets[pattern_of_row]).repeat(places.lengths)
+    return [doc_ids[rows[is_later]].repeat(places.lengths), firsts, firsts + lengths.values[places.values]]
+
+
+def _halvings(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Halve each key's ascending documents again and again. Any two of them are parted by exactly one halving.
+
+    Returns, for each row and each halving that it is part of, the row, the halving and whether it is in the later half.
+    """
+    documents = run_starts(keys, doc_ids).cumsum()
+    firsts, counts = runs(keys)
+    bases, lasts = documents[firsts].repeat(counts), documents[firsts + counts - 1].repeat(counts)
+    levels = np.arange(int((lasts - bases).max()).bit_length())[:, None]
+    middles = bases + (((documents - bases) >> levels | 1) << levels)
+    level, rows = np.nonzero(middles <= lasts)
+    return rows, middles[level, rows], documents[rows] >= middles[level, rows]
 
 
 def _merged(intervals: DataFrame) -> DataFrame:

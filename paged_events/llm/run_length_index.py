@@ -1,87 +1,118 @@
 """A run-length compressed Burrows-Wheeler transform that keeps suffix positions only at the ends of its runs.
 
-Inside a run, two neighbouring suffixes are preceded by the same byte, so they were neighbours one byte earlier
-too, with a match one byte longer. The samples at the run ends therefore tell, for every position of the text,
-where its neighbour in suffix order lies and how far the two match (Gagie, Navarro and Prezza, JACM 2020).
+A pattern is streamed through it from right to left, giving for each place the longest match that starts there
+(Bannai, Gagie and I, 2020; Boucher et al., DCC 2021). While the transform has the pattern's next byte at the
+present row, the match just grows. Otherwise the best match lies at the nearest row above or below that has this
+byte. Those rows are ends of runs, so their text positions are among the samples.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from paged_events.llm.arrays import LOW_BYTES, Ragged, eight_bytes, run_starts
+from paged_events.llm.arrays import LOW_BYTES, Ragged, eight_bytes, run_starts, runs
 
-STRING_START = -1
-
-_RUNS_PER_STEP = 1 << 15
+_NO_SYMBOL = -1
+_ROW_BITS = 30
 
 
 @dataclass(frozen=True)
 class RunLengthIndex:
-    """The index of some strings, with one value per run in each field. No match crosses the end of a string."""
+    """The index of several collections of strings. No match crosses the end of a string or leaves its collection.
+
+    All fields but ``text`` have one value per run. The runs are sorted by ``keys``.
+    """
 
-    symbols: np.ndarray
-    """The byte before the run's suffixes. A suffix that starts a string is a run by itself, with `STRING_START`."""
+    keys: np.ndarray
+    """The run's symbol, which is its collection and its byte, and in the low bits its first row."""
     lengths: np.ndarray
+    targets: np.ndarray
+    """The row of the suffix that is one byte longer than the run's first. The others follow it."""
     first_samples: np.ndarray
     """The text position of the run's first suffix."""
     last_samples: np.ndarray
-    boundary_matches: np.ndarray
-    """How many bytes the run's first suffix has in common with the last suffix of the run before."""
+    text: _Text
 
     @classmethod
-    def build(cls, strings: Ragged) -> RunLengthIndex:
-        """Index non-empty ``strings``. The full suffix array exists only during this call."""
-        remaining = np.repeat(strings.offsets[1:], strings.lengths) - np.arange(len(strings.values))
-        suffixes = _suffix_array(strings.values, remaining)
-        preceding = np.roll(strings.values, 1).astype(np.int16)
-        preceding[strings.offsets[:-1]] = STRING_START
-        transform = preceding[suffixes]
-        starts = np.flatnonzero(run_starts(transform) | (transform == STRING_START))
-        lengths = np.diff(starts, append=len(transform))
-        firsts, lasts = suffixes[starts], suffixes[starts + lengths - 1]
-        matches = np.append(0, _common_prefixes(strings.values, remaining, firsts[1:], lasts[:-1]))
-        return cls(transform[starts], lengths, firsts, lasts, matches)
-
-    def matching_statistics(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Stream through the text, giving positions, their predecessors in suffix order and the match lengths.
-
-        All occurrences of a string are consecutive in suffix order, so these matches chain them together.
+    def build(cls, strings: Ragged, collections: np.ndarray) -> RunLengthIndex:
+        """Index ``strings``, each in its collection. The full suffix array exists only during this call."""
+        text = _Text(strings)
+        owners = collections.repeat(strings.lengths + 1)
+        suffixes, rows = _sort_suffixes(text, owners)
+        transform = np.where(text.remaining > 0, owners << 8 | text.data, _NO_SYMBOL)[suffixes - 1]
+        starts, lengths = runs(transform)
+        keys = transform[starts] << _ROW_BITS | starts
+        order = np.argsort(keys)
+        firsts, lasts = suffixes[starts[order]], suffixes[(starts + lengths - 1)[order]]
+        return cls(keys[order], lengths[order], rows[firsts - 1], firsts, lasts, text)
+
+    def matching_statistics(self, patterns: Ragged, collections: np.ndarray) -> Ragged:
+        """For each byte of each pattern, the length of the longest string from there on that its collection has.
+
+        All patterns are streamed side by side, each with its present row, text position and match length.
         """
-        order = np.argsort(self.first_samples)
-        sampled = np.append(self.first_samples[order], self.lengths.sum())
-        distances = np.roll(self.last_samples, 1)[order] - sampled[:-1]
-        match_ends = self.boundary_matches[order] + sampled[:-1]
-        for first in range(0, len(order), _RUNS_PER_STEP):
-            step = slice(first, first + _RUNS_PER_STEP)
-            bounds = sampled[first : step.stop + 1]
-            positions, reach = np.arange(bounds[0], bounds[-1]), np.diff(bounds)
-            yield positions, positions + distances[step].repeat(reach), match_ends[step].repeat(reach) - positions
-
-    def least_over_matches(self, values: np.ndarray, match_bytes: int) -> np.ndarray:
-        """For each position, the least of ``values`` over all positions at which the same ``match_bytes`` start."""
-        head = np.arange(len(values))
-        for positions, sources, lengths in self.matching_statistics():
-            head[positions] = np.where(lengths >= match_bytes, sources, positions)
-        matched = moving = np.flatnonzero(head != np.arange(len(values)))
-        while len(moving):
-            head[moving] = head[head[moving]]
-            moving = moving[head[moving] != head[head[moving]]]
-        least = values.copy()
-        np.minimum.at(least, head[matched], values[matched])
-        return least[head]
-
-
-def _suffix_array(data: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-    """Sort by the first seven bytes, then refine the ties by prefix doubling. Equal suffixes go by position."""
-    depth = 7
-    seen = np.minimum(remaining, depth)
-    keys = (eight_bytes(data)[:-1] & LOW_BYTES[seen]).byteswap() | seen.astype(np.uint64)
-    suffixes, slots = np.arange(len(data)), np.arange(len(data))
-    ranks = np.empty(len(data), np.int64)
+        longest_first = np.argsort(-patterns.lengths, kind="stable")
+        ends, symbol_bases = patterns.offsets[1:][longest_first], collections[longest_first] << 8
+        row, position, length = np.full(len(ends), -1), np.zeros_like(ends), np.zeros_like(ends)
+        statistics = np.zeros(len(patterns.values), np.int64)
+        for step, count in enumerate(len(patterns) - np.bincount(patterns.lengths).cumsum()[:-1], 1):
+            places = ends[:count] - step
+            symbols = symbol_bases[:count] | patterns.values[places]
+            row, position, length = self._extend(symbols, row[:count], position[:count], length[:count])
+            statistics[places] = length
+        return Ragged(statistics, patterns.offsets)
+
+    def _extend(self, symbols: np.ndarray, row: np.ndarray, position: np.ndarray, length: np.ndarray) -> tuple:
+        """Put one symbol before each match, shortening the match as little as is needed."""
+        wanted = (symbols << _ROW_BITS) + row
+        above = np.searchsorted(self.keys, wanted, "right") - 1
+        into_run = wanted - self.keys[above]
+        row, lost = self.targets[above] + into_run, np.flatnonzero(into_run >= self.lengths[above])
+
+        above, below = above[lost], np.minimum(above[lost] + 1, len(self.keys) - 1)
+        kept_above, kept_below = (
+            self.text.common_prefixes(
+                position[lost], samples[run], np.where(self.keys[run] >> _ROW_BITS == symbols[lost], length[lost], -1)
+            )
+            for run, samples in ((above, self.last_samples), (below, self.first_samples))
+        )
+        goes_up = kept_above >= kept_below
+        row[lost] = np.where(goes_up, self.targets[above] + self.lengths[above] - 1, self.targets[below])
+        position[lost] = np.where(goes_up, self.last_samples[above], self.first_samples[below])
+        length[lost] = np.maximum(kept_above, kept_below)
+        return np.where(length < 0, -1, row), position - 1, length + 1
+
+
+class _Text:
+    """The strings one after the other, each followed by a place for its empty suffix."""
+
+    def __init__(self, strings: Ragged):
+        self.data = np.insert(strings.values, strings.offsets[1:], 0)
+        ends = strings.offsets[1:] + np.arange(len(strings))
+        self.remaining = ends.repeat(strings.lengths + 1) - np.arange(len(self.data))
+        self.loads = eight_bytes(self.data)[:-1].copy()
+
+    def common_prefixes(self, ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """How far the suffixes agree, up to ``limits``, which don't go beyond the ends of ``ones``."""
+        limits = np.minimum(limits, self.remaining[others])
+        common, open_pairs, done = np.zeros(len(ones), np.int64), np.flatnonzero(limits > 0), 0
+        while len(open_pairs):
+            differing = self.loads[ones[open_pairs] + done] ^ self.loads[others[open_pairs] + done]
+            common[open_pairs] += np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3
+            done += 8
+            open_pairs = open_pairs[(differing == 0) & (limits[open_pairs] > done)]
+        return np.minimum(common, limits)
+
+
+def _sort_suffixes(text: _Text, collections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array and its inverse, by prefix doubling within each collection. Equal suffixes go by position."""
+    depth, size = 4, len(text.data)
+    seen = np.minimum(text.remaining, depth)
+    first_bytes = (text.loads & LOW_BYTES[seen]).astype(np.uint32).byteswap()
+    keys = (collections << 32 | first_bytes) << 3 | seen
+    suffixes, slots, ranks = np.arange(size), np.arange(size), np.empty(size, np.int64)
     while len(slots):
         order = np.argsort(keys)
         tied, opens = suffixes[slots][order], run_starts(keys[order])
@@ -89,17 +120,6 @@ def _suffix_array(data: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         suffixes[slots], ranks[tied] = tied, groups
         unsettled = np.flatnonzero(~(opens & np.roll(opens, -1)))
         slots, tied = slots[unsettled], tied[unsettled]
-        following = np.where(remaining[tied] > depth, ranks.take(tied + depth, mode="clip") + len(data), tied)
+        following = np.where(text.remaining[tied] > depth, ranks.take(tied + depth, mode="clip") + size, tied)
         keys, depth = groups[unsettled] << 32 | following, 2 * depth
-    return suffixes
-
-
-def _common_prefixes(data: np.ndarray, remaining: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    loads, limits = eight_bytes(data).copy(), np.minimum(remaining[ones], remaining[others])
-    common, open_pairs, done = np.zeros(len(ones), np.int64), np.arange(len(ones)), 0
-    while len(open_pairs):
-        differing = loads[ones[open_pairs] + done] ^ loads[others[open_pairs] + done]
-        common[open_pairs] += np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3
-        done += 8
-        open_pairs = open_pairs[(differing == 0) & (limits[open_pairs] > done)]
-    return np.minimum(common, limits)
+    return suffixes, ranks

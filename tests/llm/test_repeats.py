@@ -2,7 +2,6 @@ import hashlib
 import random
 import re
 from itertools import compress
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from hypothesis import strategies as st
 from paged_events.llm import queries
 from paged_events.llm.arrays import Ragged
 from paged_events.llm.repeats import remove_repeats
-from paged_events.llm.run_length_index import STRING_START, RunLengthIndex
+from paged_events.llm.run_length_index import RunLengthIndex
 from tests.llm.corpora import AWKWARD_TEXTS, documents, edited, random_words
 
 
@@ -31,25 +30,29 @@ def brute_force(texts: dict[int, str], size: int) -> list[tuple[int, bytes, list
     return results
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.text("ab\0", min_size=1, max_size=40).map(str.encode), min_size=1, max_size=6), st.integers(1, 2))
-def test_the_index_agrees_with_sorted_suffixes(strings, copies):
-    strings *= copies
-    suffixes = [string[start:] for string in strings for start in range(len(string))]
-    before = [string[start - 1] if start else STRING_START for string in strings for start in range(len(string))]
-    order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-    index = RunLengthIndex.build(Ragged.of_bytes(pa.array(strings)))
-    assert index.symbols.repeat(index.lengths).tolist() == [before[place] for place in order]
-    _, sources, lengths = map(np.concatenate, zip(*index.matching_statistics(), strict=True))
-    assert lengths[order[0]] <= 0
-    for earlier, later in zip(order, order[1:], strict=False):
-        assert (sources[later], lengths[later]) == (earlier, len(commonprefix([suffixes[earlier], suffixes[later]])))
+STRINGS = st.lists(st.tuples(st.text("ab\0", max_size=40).map(str.encode), st.integers(0, 2)), min_size=1, max_size=6)
+
+
+def as_arrays(strings: list[tuple[bytes, int]]) -> tuple[Ragged, np.ndarray]:
+    return Ragged.of_bytes(pa.array([string for string, _ in strings])), np.array([number for _, number in strings])
+
+
+@settings(max_examples=300, deadline=None)
+@given(STRINGS, STRINGS, st.integers(1, 2))
+def test_matching_statistics_equal_a_plain_search(strings, patterns, copies):
+    def longest(suffix, collection):
+        own = [string for string, number in strings if number == collection]
+        return max(size for size in range(len(suffix) + 1) if not size or any(suffix[:size] in one for one in own))
+
+    patterns += [(string[2:] + b"c" + string, number) for string, number in strings]
+    found = RunLengthIndex.build(*as_arrays(strings * copies)).matching_statistics(*as_arrays(patterns))
+    expected = [[longest(pattern[start:], number) for start in range(len(pattern))] for pattern, number in patterns]
+    assert found.to_lists().to_pylist() == expected
 
 
 def test_repetitive_text_has_few_runs():
     text = " ".join(random_words(random.Random(0), 100)).encode()
-    index = RunLengthIndex.build(Ragged.of_bytes(pa.array([text] * 100)))
-    assert len(index.symbols) < 2 * len(text)
+    assert len(RunLengthIndex.build(*as_arrays([(text, 0)] * 100)).keys) <= len(text) + 1
 
 
 @pytest.mark.parametrize(("size", "crowd"), [(50, 16384), (50, 4), (9, 40), (1, 4)])
@@ -73,7 +76,8 @@ def test_a_minimizer_with_more_pieces_than_one_index_takes(spark):
 
 def test_awkward_rows_and_matches_of_exactly_the_length(spark):
     fifty = "".join(map(chr, range(60, 110)))
-    texts = dict(enumerate([*AWKWARD_TEXTS, *AWKWARD_TEXTS, "y" + "x" * 900, fifty * 2, f"({fifty})", f"({fifty[1:]}!"]))
+    on_the_edge = ["y" + "x" * 900, fifty * 2, f"({fifty})", f"({fifty[1:]}!"]
+    texts = dict(enumerate([*AWKWARD_TEXTS, *AWKWARD_TEXTS, *on_the_edge]))
     expected = brute_force(texts, 50)
     assert [spans for _, _, spans in expected[-3:]] == [[], [(1, 51)], []]
     docs = documents(spark, [*texts.items(), (26, texts[26]), (None, fifty)], "spans", "kept", "start")
