@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Filter, de-duplicate, decontaminate, de-identify and encode a corpus.")
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the encoded documents")
     arguments = parser.parse_args()

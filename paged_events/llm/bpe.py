@@ -84,7 +84,8 @@ class Vocabulary:
         unprintable = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
         stand_ins = dict(enumerate(unprintable, 0x100))
         special_ids = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
-        names = {name: number for name, number in settings["model"]["vocab"].items() if name.encode() not in special_ids}
+        listed = settings["model"]["vocab"].items()
+        names = {name: number for name, number in listed if name.encode() not in special_ids}
         spelled = {name: name.translate(stand_ins).encode("latin-1") for name in names}
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"])
         return cls(

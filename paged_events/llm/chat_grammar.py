@@ -103,7 +103,7 @@ class Template:
 
     @cached_property
     def _escape_levels(self) -> list[re.Pattern]:
-        """Nothing; then the first character of whatever looks like a marker or an escape; then all of their characters."""
+        """Nothing; then the start of whatever looks like a marker or an escape; then all of their characters."""
         look_alikes = f"(?={self._any_marker.pattern}|{_REFERENCE.pattern})."
         characters = f"[&{re.escape(''.join(self._all_markers))}]"
         return [re.compile(pattern, re.DOTALL) for pattern in (r"\A(?!)", look_alikes, characters)]

@@ -125,7 +125,8 @@ class _SeedIndex:
         """Tile an item with a document, of which only the stretches under the item's seeds can matter."""
         hits = np.flatnonzero(np.isin(seeds, self._seeds[item]))
         starts, stops = merge_intervals(hits, hits + self.overlap.tile_tokens)
-        text = [token for start, stop in zip(starts, stops, strict=True) for token in (*tokens[start:stop].tolist(), None)]
+        stretches = (tokens[start:stop].tolist() for start, stop in zip(starts, stops, strict=True))
+        text = [token for stretch in stretches for token in (*stretch, None)]
         places = ranges(starts, stops - starts + 1).tolist()
         tiles = greedy_tiles(self.tokens[item].tolist(), text, self.overlap.tile_tokens)
         return [tile._replace(text_start=places[tile.text_start]) for tile in tiles]

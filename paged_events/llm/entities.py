@@ -101,7 +101,8 @@ class Detector:
         self._patterns = [(kind, re.compile(pattern, re.ASCII), identify) for kind, pattern, identify in _PATTERNS]
         self._person = regex.compile(
             rf"\b(?:(?:(?:{titles})\.? ){{1,3}}(?:(?P<given>{names}) ){{0,3}}|(?:(?P<given>{names}) ){{1,3}})"
-            r"(?:\p{Lu}\. )?(?:(?:de|van|von) )?(?P<surname>\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|'\p{Lu})?\p{Ll}+(?:-\p{Lu}\p{Ll}+)?)\b"
+            r"(?:\p{Lu}\. )?(?:(?:de|van|von) )?"
+            r"(?P<surname>\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|'\p{Lu})?\p{Ll}+(?:-\p{Lu}\p{Ll}+)?)\b"
         )
         self.hint = rf"[0-9@]|::|PRIVATE KEY|{_KEY_PREFIXES}|{_SECRET_NAMES}|{names}|{titles}"
         """A pattern for a fast engine, which every text with a mention matches."""

@@ -43,8 +43,7 @@ class HashFamily:
         directions, multipliers = rng.normal(size=(sample.shape[1], *shape)), rng.integers(-(2**63), 2**63, shape)
         family = cls(directions, rng.random(shape), multipliers, 3 * reach or 1.0, _TABLES * _PERTURBATIONS_PER_TABLE)
         while len(sample) > 1:
-            keys = family.keys(sample)
-            needed = [family._probes_to_reach(query, keys[rows[1:]]) for query, rows in zip(trials, nearest, strict=True)]
+            needed = list(map(family._probes_to_reach, trials, family.keys(sample)[nearest[:, 1:]]))
             probes = int(np.quantile(needed, recall, method="higher"))
             if probes <= family.probes // 2:
                 return replace(family, probes=max(probes, _TABLES))

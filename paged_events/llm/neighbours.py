@@ -47,11 +47,11 @@ def nearest_neighbours(
         return _search_shard(*_matrix(shard, length), *_matrix(block, length), family, neighbours, key[0].as_py() == 0)
 
     shards, blocks = (max(math.ceil(count / task_rows), 1) for count in (rows, queries.count()))
-    dealt = vectors.select("*", _own(shards).alias("shard"), _every(blocks).alias("block")).groupBy("shard", "block")
-    asked = queries.select(
-        *(F.col(name).alias(name) for name in queries.columns), _every(shards).alias("shard"), _own(blocks).alias("block")
-    ).groupBy("shard", "block")
-    found = dealt.cogroup(asked).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    dealt = vectors.select("*", _own(shards).alias("shard"), _every(blocks).alias("block"))
+    # The queries may be rows of the vectors' own table, and the two sides of a cogroup need columns of their own.
+    asked = queries.toDF(*queries.columns).select("*", _every(shards).alias("shard"), _own(blocks).alias("block"))
+    tasks = dealt.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+    found = tasks.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
 

@@ -123,7 +123,8 @@ def _candidates(partitions: Partitions) -> Iterator[tuple[int, np.ndarray]]:
     rows, indexed = partitions.row[signatures.rows()], partitions.at_home[signatures.rows()]
     subsets = _InvertedIndex(signatures.values[indexed], rows[indexed])
     neighbourhoods = _InvertedIndex(deletions[indexed[segment_of]], rows[segment_of][indexed[segment_of]])
-    equal, larger, smaller = subsets.find(signatures.values), neighbourhoods.find(signatures.values), subsets.find(deletions)
+    equal, smaller = subsets.find(signatures.values), subsets.find(deletions)
+    larger = neighbourhoods.find(signatures.values)
     first_costs = subsets.lengths[equal] - indexed
     second_costs = neighbourhoods.lengths[larger]
     np.add.at(second_costs, segment_of, subsets.lengths[smaller])

@@ -49,7 +49,8 @@ def replace_personal_data(
         mentions = scratch.table(map_batches(texts, list_mentions, "doc_id bigint, kind string, identity string"))
         entities = scratch.table(mentions.where(F.col("kind") != "given_name").select(*_ENTITY).distinct())
         retried = mentions.join(_retried_entities(entities, surrogates, scratch), _ENTITY)
-        retries = scratch.result(retried.groupBy("doc_id").agg(F.collect_set(F.struct(*_ENTITY, "attempt")).alias(_RETRIES)))
+        attempts = F.collect_set(F.struct(*_ENTITY, "attempt")).alias(_RETRIES)
+        retries = scratch.result(retried.groupBy("doc_id").agg(attempts))
     schema = "text string, surrogates array<struct<kind: string, start: int, stop: int>>"
     return replace_columns(join_by_document(docs, retries, "left"), ["text", _RETRIES], rewrite, schema)
 
@@ -61,7 +62,7 @@ def _retried_entities(entities: DataFrame, surrogates: Surrogates, scratch: Scra
     """
 
     def draw(batch: pa.RecordBatch) -> Columns:
-        return [*batch.columns, [surrogates.identity(*entity) for entity in zip(*batch.to_pydict().values(), strict=True)]]
+        return [*batch.columns, list(map(surrogates.identity, *batch.to_pydict().values()))]
 
     taken = entities.select("kind", F.col("identity").alias("surrogate"))
     waiting, retried = entities, entities.withColumn("attempt", F.lit(0)).limit(0)

@@ -27,7 +27,9 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 30_000) -> RuleEn
     with Scratch() as scratch:
         sample = scratch.table(present.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most_rows))
         labelled = join_by_document(docs.select("doc_id", "text"), sample, "inner")
-        described = replace_columns(labelled, ["text"], lambda text: [text_statistics(text)], f"statistics {_STATISTICS}")
+        described = replace_columns(
+            labelled, ["text"], lambda text: [text_statistics(text)], f"statistics {_STATISTICS}"
+        )
         rows = described.groupBy("doc_id", "quality").agg(F.min("statistics").alias("statistics"))
         table = rows.select("doc_id", "quality", "statistics.*").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("quality", "ascending")])

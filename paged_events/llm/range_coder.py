@@ -92,7 +92,8 @@ class _Successors:
 
     def predict(self, contexts: np.ndarray) -> None:
         entries = self._entries.take(contexts)
-        self._contexts, self.guess, self.confidence = contexts, entries & (1 << _SYMBOL_BITS) - 1, entries >> _SYMBOL_BITS
+        self._contexts = contexts
+        self.guess, self.confidence = entries & (1 << _SYMBOL_BITS) - 1, entries >> _SYMBOL_BITS
 
     def learn(self, symbols: np.ndarray) -> np.ndarray:
         """Returns where the guess was right. Of lanes in the same context, the last one counts."""
@@ -129,7 +130,8 @@ class _Model:
         one, two = self._one.guess, self._two.guess
         past_one = points - self._scale * self._below.take(one) - self._mass_two * (two < one)
         past_two = points - self._scale * self._below.take(two) - self._mass_one * (one <= two)
-        taken = np.minimum(np.maximum(past_one, 0), self._mass_one) + np.minimum(np.maximum(past_two, 0), self._mass_two)
+        taken = np.minimum(np.maximum(past_one, 0), self._mass_one)
+        taken += np.minimum(np.maximum(past_two, 0), self._mass_two)
         return self._symbol_at.take((points - taken) // self._scale).astype(np.int64)
 
     def learn(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

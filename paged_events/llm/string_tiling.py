@@ -69,7 +69,8 @@ def _running_hashes(tokens: Tokens, window: int) -> Iterator[tuple[int, int]]:
             fingerprint = run = 0
             continue
         run += 1
-        fingerprint = (fingerprint * _BASE + token - (outgoing * tokens[place - window] if run > window else 0)) % _MODULUS
+        leaving = tokens[place - window] if run > window else 0
+        fingerprint = (fingerprint * _BASE + token - outgoing * leaving) % _MODULUS
         if run >= window:
             yield place - window + 1, fingerprint
 

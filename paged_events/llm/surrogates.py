@@ -7,7 +7,6 @@ without a lookup. Without the key it tells nothing about the real value but its
 import hashlib
 import hmac
 import ipaddress
-import string
 import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -19,6 +18,8 @@ from paged_events.llm.entities import iban_remainder, luhn_remainder
 # Vowels and consonants of the Latin, Cyrillic and Greek scripts. Names keep their pattern, and can be pronounced.
 _SOUNDS = ("aeiou", "bcdfghjklmnprstvwz", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 _OCTETS_BY_LENGTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
+_HEX_DIGITS = "0123456789abcdef"
+_IPV6_FOR_DOCUMENTATION = bytes.fromhex("20010db8")
 _ATTEMPTS_PER_LENGTH = 4
 
 Choose = Callable[[Sequence], object]
@@ -56,20 +57,23 @@ class Surrogates:
                 host = _look_alike(domain.partition(".")[0], self._chooser("domain", domain, 0), _same_sound)
                 return f"{_look_alike(mailbox + '0' * extra, choose, _same_sound)}@{host}.example.org"
             case "ipv4":
-                return ".".join(str(choose(range(256) if extra else _OCTETS_BY_LENGTH[len(own)])) for own in real.split("."))
+                pools = (range(256) if extra else _OCTETS_BY_LENGTH[len(octet)] for octet in real.split("."))
+                return ".".join(str(choose(pool)) for pool in pools)
             case "ipv6":
-                return ipaddress.IPv6Address(b"\x20\x01\x0d\xb8" + bytes(choose(range(256)) for _ in range(12))).compressed
+                host = bytes(choose(range(256)) for _ in range(12))
+                return ipaddress.IPv6Address(_IPV6_FOR_DOCUMENTATION + host).compressed
             case "card":
                 body = real[0] + _look_alike(real[1:-1], choose, _same_script)
-                return next(body + last for last in string.digits if luhn_remainder(body + last) == luhn_remainder(real))
+                return body + str((luhn_remainder(real) - luhn_remainder(f"{body}0")) % 10)
             case "iban":
                 account = _look_alike(real[4:], choose, _same_script)
                 return f"{real[:2]}{98 - iban_remainder(f'{real[:2]}00{account}'):02}{account}"
             case "phone" | "national_id":
-                return ("0" if real[0] == "0" else choose("2345678")) + _look_alike(real[1:] + "0" * extra, choose, _same_script)
+                first = "0" if real[0] == "0" else choose("2345678")
+                return first + _look_alike(real[1:] + "0" * extra, choose, _same_script)
             case _:
-                is_hex = set(real) <= set(string.hexdigits.lower())
-                return _look_alike(real + "0" * extra, choose, (lambda _: "0123456789abcdef") if is_hex else _same_script)
+                alternatives = (lambda _: _HEX_DIGITS) if set(real) <= set(_HEX_DIGITS) else _same_script
+                return _look_alike(real + "0" * extra, choose, alternatives)
 
     def _chooser(self, kind: str, real: str, attempt: int) -> Choose:
         seed = hmac.digest(self._key, f"{kind} {attempt} {real}".encode(), "sha256")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paged_events.llm.arrays import Ragged, run_starts
+from paged_events.llm.arrays import Ragged, ranges
 from paged_events.llm.bpe import Vocabulary
 from paged_events.llm.pretokens import CONTRACTIONS
 from paged_events.llm.tasks import Columns, replace_columns
@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def build(column: pa.Array) -> Columns:
         texts = column.fill_null("")
         segments = zip(texts.to_pylist(), _segments(texts, vocabulary.value), strict=True)
-        return _columns([_Document(text, SumTree.over(chars), SumTree.over(tokens)) for text, (chars, tokens) in segments])
+        return _columns([_Document(text, *map(SumTree.over, leaves)) for text, leaves in segments])
 
     return replace_columns(docs, ["text"], build, _COUNTED)
 
@@ -58,8 +58,10 @@ def apply_edits(counted: DataFrame, tokenizer_file: str) -> DataFrame:
             _Document(text, SumTree(chars[row].tolist()), SumTree(tokens[row].tolist()))
             for row, text in enumerate(texts.to_pylist())
         ]
-        queues = [[edit for edit in edits or () if edit and edit["start"] is not None] for edits in edit_lists.to_pylist()]
-        waiting = [(document, queue[::-1]) for document, queue in zip(documents, queues, strict=True)]
+        waiting = [
+            (document, [edit for edit in reversed(edits or ()) if edit and edit["start"] is not None])
+            for document, edits in zip(documents, edit_lists.to_pylist(), strict=True)
+        ]
         while waiting := [(document, queue) for document, queue in waiting if queue]:
             touched = [document.edit(context, **queue.pop()) for document, queue in waiting]
             recounted = _segments(pa.array([region for _, region in touched], pa.string()), vocabulary.value)
@@ -143,10 +145,10 @@ def _segments(column: pa.Array, vocabulary: Vocabulary) -> list[tuple[list[int],
     cuts, firm = vocabulary.pretoken_cuts(texts)
     places = np.flatnonzero(firm[:-1])
     firm_cuts = Ragged(places, np.searchsorted(places, texts.offsets))
-    rows = firm_cuts.rows()
-    starts = firm_cuts.where(run_starts(rows, (np.arange(len(rows)) - firm_cuts.offsets[rows]) // _PRETOKENS_PER_SEGMENT))
+    starts = firm_cuts.where(ranges(0, firm_cuts.lengths) % _PRETOKENS_PER_SEGMENT == 0)
     segments = Ragged(texts.values, np.append(starts.values, len(texts.values)))
-    chars, tokens = segments.totals(texts.values & 0xC0 != 0x80).tolist(), vocabulary.encode(segments, cuts).lengths.tolist()
+    chars = segments.totals(texts.values & 0xC0 != 0x80).tolist()
+    tokens = vocabulary.encode(segments, cuts).lengths.tolist()
     bounds = starts.offsets.tolist()
     return [(chars[start:stop], tokens[start:stop]) for start, stop in zip(bounds, bounds[1:], strict=False)]
 

@@ -58,7 +58,8 @@ def test_awkward_conversations_read_back_whole_however_they_are_split(spark, row
         turns = [Turn(role or "", text or "") for _, role, text in given_turns]
         trained = "".join(text for role, text in turns if role == "assistant")
         of_turns = digest(f"{role}\n{text}\n" for role, text in turns)
-        expected.append((conv_id, len(turns), of_turns, len(trained), digest(trained), len(Template().render(turns)[0])))
+        formatted_chars = len(Template().render(turns)[0])
+        expected.append((conv_id, len(turns), of_turns, len(trained), digest(trained), formatted_chars))
     assert conversation_digests(formatted, Template()).orderBy("conv_id").collect() == expected
 
 

@@ -7,8 +7,10 @@ from tests.llm.corpora import AWKWARD_TEXTS, documents
 
 
 def test_every_stage_takes_effect(spark, sample_folder, tmp_path, byte_tokenizer):
-    docs, labels, benchmark = (queries.read_table(spark, sample_folder, n) for n in ("documents", "labels", "benchmark"))
-    good = docs.join(labels.where("quality = 1"), "doc_id").where("n_chars BETWEEN 1500 AND 3000 AND text NOT RLIKE '[0-9]'")
+    names = ("documents", "labels", "benchmark")
+    docs, labels, benchmark = (queries.read_table(spark, sample_folder, name) for name in names)
+    plain = docs.where("n_chars BETWEEN 1500 AND 3000 AND text NOT RLIKE '[0-9]'")
+    good = plain.join(labels.where("quality = 1"), "doc_id")
     # New prose, made up for the test by reversing the words of sample documents of different languages.
     firsts = good.dropna().groupBy("lang").agg(F.min_by("text", "doc_id")).orderBy("lang").collect()
     clean, leaking, personal = (" ".join(text.split(" ")[::-1]) for _, text in firsts[:3])

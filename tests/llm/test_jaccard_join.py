@@ -38,7 +38,9 @@ def families(seed: int, count: int) -> list[str]:
     return [" ".join(words) for words in texts]
 
 
-@pytest.mark.parametrize("similarity", [STRICT, Similarity(), Similarity(1, Fraction(1, 2)), Similarity(2, Fraction(1))])
+@pytest.mark.parametrize(
+    "similarity", [STRICT, Similarity(), Similarity(1, Fraction(1, 2)), Similarity(2, Fraction(1))]
+)
 @pytest.mark.parametrize("seed", range(3))
 def test_the_index_of_a_block_loses_no_link(similarity, seed):
     texts = families(seed, 300)

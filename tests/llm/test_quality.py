@@ -40,7 +40,8 @@ def test_awkward_rows_are_scored_and_filtered(spark):
     good = [1 < len((row.text or "").encode().split()) <= 1000 for row in docs.collect()]
     scores = [row.score for row in quality.score(docs, model).collect()]
     assert scores == pytest.approx([0.8808 if is_good else 0.1192 for is_good in good], abs=1e-4)
-    assert quality.keep_good(docs, model, 0.7).collect() == [row for row, ok in zip(docs.collect(), good, strict=True) if ok]
+    kept = [row for row, is_good in zip(docs.collect(), good, strict=True) if is_good]
+    assert quality.keep_good(docs, model, 0.7).collect() == kept
 
 
 def test_null_repeated_and_unmatched_labels_change_nothing(spark):
@@ -70,5 +71,6 @@ def test_the_query_is_accurate_on_held_out_labels(spark, sample_folder, sample_t
     assert sorted(row.doc_id for row in rows) == sorted(sample_texts)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
-    judged = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and labels.get(row.doc_id) is not None]
+    held_out = [row for row in rows if row.held_out and labels.get(row.doc_id) is not None]
+    judged = [row.predicted == labels[row.doc_id] for row in held_out]
     assert np.mean(judged) >= 0.95

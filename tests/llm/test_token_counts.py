@@ -35,7 +35,7 @@ def test_counts_after_random_edits_equal_a_full_recount(spark, byte_file, byte_t
 
 def test_stored_trees_take_further_edits_at_a_cost_that_ignores_the_length(spark, tmp_path, byte_file):
     count_tokens(documents(spark, [(1, " word" * 100_000)]), byte_file).write.parquet(str(tmp_path / "counted"))
-    edit = F.array(F.struct(F.lit(250_000).alias("start"), F.lit(250_000).alias("stop"), F.lit(" more").alias("replacement")))
+    edit = F.expr("array(struct(250000 AS start, 250000 AS stop, ' more' AS replacement))")
     once = apply_edits(spark.read.parquet(str(tmp_path / "counted")).withColumn("edits", edit), byte_file)
     twice = apply_edits(once.withColumn("edits", edit), byte_file).first()
     assert twice.n_tokens == 100_002
