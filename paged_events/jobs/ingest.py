@@ -134,11 +134,12 @@ def _first_pages(pages: DataFrame, chunks: DataFrame) -> DataFrame:
     fallback = F.when(F.isnotnull("next_cursor"), time_token(F.col("last_ts")))
     cursors = chunks.select(*saved, "next_cursor", fallback.alias("fallback"))
     answer = F.coalesce(first_answer_to(F.col("next_cursor")), first_answer_to(F.col("fallback")))
+    is_awaited = F.col("is_unanswered") & (F.col("next_cursor") != "")
     return (
         pages.join(cursors, list(CHUNK_KEY))
         .groupBy(*saved, "next_cursor")
         .agg(F.coalesce(answer, F.min("page_seq")).alias("first_seq"), answer.isNull().alias("is_unanswered"))
-        .select(*saved, "first_seq", F.when(F.col("is_unanswered"), F.nullif("next_cursor", F.lit(""))).alias("unanswered"))
+        .select(*saved, "first_seq", F.when(is_awaited, F.col("next_cursor")).alias("unanswered"))
     )
 
 

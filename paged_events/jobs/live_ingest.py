@@ -85,16 +85,19 @@ def _store_wave(transaction: Transaction, chunks: DataFrame, wave: DataFrame, ea
         replies = table.where(is_success())
         transaction.append(PAGES, replies.where("readable").select(PAGES.columns))
         transaction.append(UNREADABLE_REPLIES, replies.where("not readable").select(PAGES.columns))
-        read = materialize(through_first_end(replies.drop("body", "item_texts")).withColumn("fetch_ms", F.col("latency_ms")))
+        read = materialize(through_first_end(replies.drop("body", "item_texts")))
         pages = materialize(with_inserted_counts(read.where("readable"), insert_kept_events(transaction, read, table)))
 
-        answered = read_folders(table.sparkSession, transaction.commit.folders_of(REQUESTS)[earlier_logs:], REQUESTS.ddl)
-        workers = chunks.drop("state").join(table.where(F.isnotnull("state")).select(*CHUNK_KEY, "state"), list(CHUNK_KEY))
-        moved = _moved_on(workers, pages, read.where("not readable"), answered.where(is_success()))
+        states = table.where(F.isnotnull("state")).select(*CHUNK_KEY, "state")
+        workers = chunks.drop("state").join(states, list(CHUNK_KEY))
+        own_logs = transaction.commit.folders_of(REQUESTS)[earlier_logs:]
+        answered = read_folders(table.sparkSession, own_logs, REQUESTS.ddl).where(is_success())
+        moved = _moved_on(workers, pages, read.where("not readable"), answered)
         positions = transaction.upsert(FETCH_POSITIONS, moved)
     transaction.upsert(CHECKPOINTS, positions.select(CHECKPOINTS.columns))
-    failures = positions.where(F.col("status") == FAILED).withColumns({"page_seq": F.col("next_seq"), "fetch_ms": F.lit(None)})
-    reports = page_reports(pages)
+    reports = page_reports(pages.withColumnRenamed("latency_ms", "fetch_ms"))
+    failed = positions.where(F.col("status") == FAILED)
+    failures = failed.withColumns({"page_seq": F.col("next_seq"), "fetch_ms": F.lit(None)})
     append_reports(transaction, reports.union(failures.select(reports.columns)))
     return positions
 

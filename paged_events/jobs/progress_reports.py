@@ -27,7 +27,7 @@ def page_reports(pages: DataFrame) -> DataFrame:
 
 
 def append_reports(transaction: Transaction, reports: DataFrame) -> None:
-    """Add reports to the same commit as the events that they count. Their new ids rise in each chunk's reading order."""
+    """Add reports to the commit of the events that they count. Their new ids rise in each chunk's reading order."""
     properties, written = transaction.commit.properties, Observation()
     if _LAST_REPORT_ID not in properties and transaction.commit.folders_of(REPORTS):
         properties[_LAST_REPORT_ID] = transaction.read(REPORTS).agg(F.max("report_id")).first()[0] or 0

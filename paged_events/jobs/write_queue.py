@@ -48,7 +48,8 @@ def drain_queue(store: Store, tasks: DataFrame) -> DataFrame:
 
 def load_task_rows(store: Store, tasks: DataFrame) -> DataFrame:
     """Insert the tasks' events as one bulk load, setting single bad rows aside. Returns the events added."""
-    checked_rows = _with_soundness(_event_rows(tasks), F.array(F.struct("event_id", "timestamp_ms", "payload")), "sound")
+    event = F.struct("event_id", "timestamp_ms", "payload")
+    checked_rows = _with_soundness(_event_rows(tasks), F.array(event), "sound")
     with store.transaction() as transaction, scratch_table(checked_rows) as checked:
         transaction.upsert(REJECTED_ROWS, checked.where("not sound").drop("sound").distinct())
         return insert_events(transaction, checked.where("sound").drop("sound"), QUEUE_ORDER)

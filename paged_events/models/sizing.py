@@ -111,8 +111,9 @@ def _best_workers(page_size: Column) -> Column:
 def _run_seconds(workers: Column, page_size: Column) -> Column:
     # A worker's last page crosses its bound, which wastes half a page on average.
     pages_each = F.greatest(F.try_divide(F.col("expected_events") / page_size, workers) + 0.5, F.lit(1.0))
-    ms_per_item = sum(F.greatest(own, F.lit(0.0)) for own in (F.col("ms_per_kb") * F.col("kb_per_item"), "write_ms_per_item"))
-    page_ms = F.greatest("base_ms", F.lit(1.0)) + ms_per_item * page_size
+    fetch_ms_per_item = F.greatest(F.col("ms_per_kb") * F.col("kb_per_item"), F.lit(0.0))
+    write_ms_per_item = F.greatest("write_ms_per_item", F.lit(0.0))
+    page_ms = F.greatest("base_ms", F.lit(1.0)) + (fetch_ms_per_item + write_ms_per_item) * page_size
     working_ms = (workers - 1.0) * F.col("worker_ms") + pages_each * page_ms
     waiting_ms = (pages_each * workers / F.col("quota") - 1) * F.col("quota_window_ms") + page_ms
     return F.greatest(working_ms, waiting_ms) / 1000

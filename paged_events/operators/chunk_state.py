@@ -133,7 +133,7 @@ def _position_after_reading() -> dict[str, Column]:
 
 
 def _apply_summaries(checkpoints: DataFrame, summaries: DataFrame, changes: dict[str, Column], *same: str) -> DataFrame:
-    """``changes`` see a chunk's summary as ``read``. Chunks without one that has the ``same`` values stay as they are."""
+    """``changes`` see a chunk's summary as ``read``. It must agree with the checkpoint in the columns ``same``."""
     read = summaries.select(*CHUNK_KEY, *same, F.struct(*summaries.columns).alias("read"))
     changes = changes | {"updated_at": F.current_timestamp()}
     return (

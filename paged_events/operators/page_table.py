@@ -37,7 +37,8 @@ def with_payloads(winners: DataFrame, table: DataFrame, *further: str) -> DataFr
         return F.struct(*(winner[name].alias(name) for name in ("pos", *further)), *content)
 
     wanted = winners.groupBy(ROW_NO).agg(F.collect_list(F.struct("pos", *further)).alias("winners"))
-    return table.join(wanted, ROW_NO).select(*PAGE_KEY, "feed_id", "fetched_at", F.inline(F.transform("winners", event)))
+    events = F.inline(F.transform("winners", event))
+    return table.join(wanted, ROW_NO).select(*PAGE_KEY, "feed_id", "fetched_at", events)
 
 
 def prune_to_runs(pages: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -48,7 +49,9 @@ def prune_to_runs(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     return pages.where(is_one_of("run_id", run_ids))
 
 
-def screen_pages(pages: DataFrame, wanted: DataFrame, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
+def screen_pages(
+    pages: DataFrame, wanted: DataFrame, keys: Sequence[str], condition: Column | None = None
+) -> DataFrame:
     """Drop at the scan pages that match no row of ``wanted`` under ``condition``. Some of them may remain.
 
     ``wanted`` is measured. If it is small it is broadcast, and otherwise a Bloom filter of its keys, of bounded size.

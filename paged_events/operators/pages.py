@@ -113,12 +113,13 @@ def rejects(pages: DataFrame) -> DataFrame:
         .when(timestamp_form(item["timestamp"], F.lit(None)) == "out_of_range", "timestamp_out_of_range")
         .otherwise("invalid_timestamp")
     )
+    exact_text = F.when(F.col("read_exactly"), F.col("entry.item_texts"))
     rejected = exploded.where(~F.col("readable") | (F.col("pos").isNotNull() & F.col("entry.event_times").isNull()))
     return rejected.select(
         *PAGE_KEY,
         F.coalesce("pos", F.lit(WHOLE_PAGE_POS)).alias("pos"),
         reason.alias("reason"),
-        F.coalesce(F.when(F.col("read_exactly"), F.col("entry.item_texts")), item.text(), "unreadable_body").alias("raw_text"),
+        F.coalesce(exact_text, item.text(), "unreadable_body").alias("raw_text"),
     ).dropDuplicates(list(ITEM_KEY))
 
 

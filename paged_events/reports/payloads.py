@@ -93,7 +93,8 @@ def path_counts(events: DataFrame) -> DataFrame:
 
     def descend(walk: Column, _: Column) -> Column:
         found = F.concat(walk.found, F.array_distinct(F.transform(walk.level, typed)))
-        return F.when(F.size(walk.level) > 0, state(found, F.flatten(F.transform(walk.level, children)))).otherwise(walk)
+        below = F.flatten(F.transform(walk.level, children))
+        return F.when(F.size(walk.level) > 0, state(found, below)).otherwise(walk)
 
     parsed, payload = with_plain_json(events, "payload")
     root = F.array(F.struct(F.lit("$"), payload.alone()))
@@ -101,7 +102,7 @@ def path_counts(events: DataFrame) -> DataFrame:
     is_done = payload.variant.isNotNull() & (F.size("level") == 0) & ~has_lone_surrogate(F.col("payload"))
     return (
         parsed.select("*", F.inline_outer(F.array(walk)))
-        .select("feed_id", F.when(~is_done, F.col("payload")).alias("left_over"), F.when(is_done, F.col("found")).alias("found"))
+        .withColumns({"left_over": F.when(~is_done, F.col("payload")), "found": F.when(is_done, F.col("found"))})
         .select("feed_id", "left_over", F.inline_outer("found"))
         .groupBy("feed_id", "path", "json_type", "left_over")
         .agg(F.count("*").alias("events"))

@@ -63,4 +63,5 @@ def _with_body_keys(rows: DataFrame, is_wanted: Column) -> DataFrame:
 
     body = F.when(is_wanted, F.col("body"))
     exact = exactly(exact_keys, F.when(F.isnull("keys") | has_lone_surrogate(body), body), "array<string>")
-    return rows.withColumn("keys", F.json_object_keys(body)).withColumn("keys", F.coalesce(exact, F.array_distinct("keys")))
+    listed = rows.withColumn("keys", F.json_object_keys(body))
+    return listed.withColumn("keys", F.coalesce(exact, F.array_distinct("keys")))

@@ -74,7 +74,9 @@ UNREADABLE_REPLIES = replace(PAGES, name="unreadable_replies", key=(*PAGE_KEY, "
 
 # Per chunk that was fetched live, the number of its next page. The pages before it have been dealt with.
 FETCH_POSITIONS = Table(
-    "fetch_positions", CHUNK_KEY, {"run_id": "bigint not null", "chunk_no": "int not null", "next_seq": "bigint not null"}
+    "fetch_positions",
+    CHUNK_KEY,
+    {"run_id": "bigint not null", "chunk_no": "int not null", "next_seq": "bigint not null"},
 )
 
 EVENTS = Table(

@@ -145,7 +145,8 @@ class ChunkReader:
         yield self._chunk | {"state": vars(state)}
 
     def _has_work(self) -> bool:
-        return not self._state.failed and self._state.cursor is not None and len(self._answered) < self._policy.pages_per_wave
+        has_room = len(self._answered) < self._policy.pages_per_wave
+        return has_room and not self._state.failed and self._state.cursor is not None
 
     def _wait_for_turn(self, deadline_ms: float) -> bool:
         while not self._should_stop():
@@ -163,7 +164,8 @@ class ChunkReader:
 
     def _send(self) -> tuple[dict, Page | None]:
         chunk, state = self._chunk, self._state
-        request = PageRequest(chunk["feed_id"], state.endpoint, state.cursor, chunk["batch_size"], chunk["start_ms"], chunk["end_ms"])
+        bounds = chunk["start_ms"], chunk["end_ms"]
+        request = PageRequest(chunk["feed_id"], state.endpoint, state.cursor, chunk["batch_size"], *bounds)
         reply, sent_at = Reply(NO_REPLY), datetime.now(UTC)
         try:
             reply = self._getter(request)
@@ -171,8 +173,8 @@ class ChunkReader:
             pass
         finally:
             fetched_at, headers = datetime.now(UTC), {name.lower(): value for name, value in reply.headers.items()}
-            heard = {column: headers.get(name) for column, name in LOGGED_HEADERS.items()} | {"http_status": reply.status}
-            self._limit.release(self._clock.now_ms(), heard)
+            heard = {column: headers.get(name) for column, name in LOGGED_HEADERS.items()}
+            self._limit.release(self._clock.now_ms(), heard | {"http_status": reply.status})
         status, page = _read_reply(reply, headers.get("content-type") or "")
         state.attempts += 1
         return heard | {
@@ -223,7 +225,11 @@ def side_by_side(readers: Iterable[ChunkReader], workers: int) -> Iterator[dict]
     """The rows of all readers, so many of which work at a time. None gets more than one row ahead of the consumer."""
     waiting, running = map(iter, readers), {}
     with ThreadPoolExecutor(workers) as pool:
-        while running := running | {pool.submit(next, own, None): own for own in islice(waiting, workers - len(running))}:
+        while True:
+            for reader in islice(waiting, workers - len(running)):
+                running[pool.submit(next, reader, None)] = reader
+            if not running:
+                return
             for step in wait(running, return_when=FIRST_COMPLETED).done:
                 reader = running.pop(step)
                 if row := step.result():

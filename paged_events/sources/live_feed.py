@@ -81,7 +81,8 @@ def fetch_wave(chunks: DataFrame, source: Source, policy: FetchPolicy, stop: Sto
     """
     logged = ", ".join(f"{name} {sql_type}" for name, sql_type in REQUESTS.types.items() if name != "request_id")
     counts = "start_ms bigint, end_ms bigint, fetched_count bigint, inserted_count bigint"
-    schema = StructType.fromDDL(f"{logged}, {counts}, fetched_at timestamp, body string, state {WORKER_STATE}").toNullable()
+    own = f"fetched_at timestamp, body string, state {WORKER_STATE}"
+    schema = StructType.fromDDL(f"{logged}, {counts}, {own}").toNullable()
     arrow_schema, watch_for_stop = to_arrow_schema(schema), stop.for_workers()
     getter = None if isinstance(source, DataFrame) else source
 

@@ -45,7 +45,7 @@ class Recording:
                 return Reply(_NOT_FOUND)
             if (reply["latency_ms"] or 0) > REQUEST_TIMEOUT_MS:
                 raise TimeoutError
-            headers = {name: reply[column] for column, name in (LOGGED_HEADERS | {"content_type": "content-type"}).items()}
-            return Reply(reply["http_status"], reply["body"], headers)
+            headers = {name: reply[column] for column, name in LOGGED_HEADERS.items()}
+            return Reply(reply["http_status"], reply["body"], headers | {"content-type": reply["content_type"]})
 
         return get

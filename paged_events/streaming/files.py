@@ -67,6 +67,7 @@ def _write_slices(tables: Tables, table: Table, time: str, folder: Location) ->
     count = max(_FEWEST_BATCHES, math.ceil(tables.size_bytes(table) / (cores * _BYTES_PER_CORE)))
     quantiles = F.percentile_approx(F.unix_micros(time), [number / count for number in range(1, count)])
     cuts = F.lit(tables.read(table).agg(quantiles).first()[0] or [0])
-    sliced = tables.read_for_parsing(table).withColumn("slice", F.size(F.filter(cuts, lambda cut: cut < F.unix_micros(time))))
+    cuts_passed = F.size(F.filter(cuts, lambda cut: cut < F.unix_micros(time)))
+    sliced = tables.read_for_parsing(table).withColumn("slice", cuts_passed)
     sliced.write.parquet(folder.uri, partitionBy="slice")
     return [written for number in range(count) if (written := folder / f"slice={number}").exists()]

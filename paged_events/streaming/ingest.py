@@ -76,10 +76,11 @@ def drop_recent_repeats(
         properties, folders = transaction.commit.properties, list(transaction.commit.folders_of(PASSED_EVENTS))
         times = {name: time for name, time in properties.items() if name.startswith(_PASSED_AT)}
         remembered = [folders[int(name.removeprefix(_PASSED_AT))] for name in times]
-        recent = read_folders(store.spark, remembered, "event_id string, fetched_at timestamp").toDF("seen_id", "seen_at")
-        is_close = F.abs(F.unix_micros("fetched_at") - F.unix_micros("seen_at")) < span
+        recent = read_folders(store.spark, remembered, PASSED_EVENTS.ddl).alias("seen")
+        distance = F.abs(F.unix_micros("new.fetched_at") - F.unix_micros("seen.fetched_at"))
+        repeats = (F.col("new.event_id") == F.col("seen.event_id")) & (distance < span)
         with scratch_table(page_rows(batch), store.spark) as table:
-            unseen = explode_events(table, ROW_NO).join(recent, (F.col("event_id") == recent.seen_id) & is_close, "left_anti")
+            unseen = explode_events(table, ROW_NO).alias("new").join(recent, repeats, "left_anti")
             transaction.append(PASSED_EVENTS, with_payloads(first_per_key(unseen, ["event_id"], ARRIVAL_ORDER), table))
             now = max([table.agg(F.max(F.unix_micros("fetched_at"))).first()[0] or 0, *times.values()])
         properties[f"{_PASSED_AT}{len(folders)}"] = now

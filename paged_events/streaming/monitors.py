@@ -168,7 +168,8 @@ def track_unlanded_pages(store: Store, requests: DataFrame, pages: DataFrame, *,
         return floor_div(F.unix_micros(time), timeout)
 
     def is_open(request: Column) -> Column:
-        return ~F.exists("landings", lambda at: (F.unix_micros(at) - F.unix_micros(request.sent_at)).between(0, timeout))
+        sent = F.unix_micros(request.sent_at)
+        return ~F.exists("landings", lambda fetched_at: F.unix_micros(fetched_at).between(sent, sent + timeout))
 
     request = F.struct("request_id", "sent_at").alias("request")
     answered = requests.where(replies.is_success()).select(*PAGE_KEY, period("sent_at").alias("period"), request)

@@ -122,6 +122,7 @@ def test_numbers_conflict_exactly_if_their_values_differ(spark):
 @pytest.mark.parametrize("depth", [11, 12, 13, 11_000])
 def test_the_profile_has_no_limit_of_depth(spark, depth):
     profile = payloads.schema_profile(frame(spark, EVENTS, [event("a", payload="[" * depth + "1" + "]" * depth)]))
-    summary = profile.selectExpr("json_type", "length(path) AS chars").groupBy("json_type").agg({"chars": "max", "*": "count"})
+    lengths = profile.selectExpr("json_type", "length(path) AS chars")
+    summary = lengths.groupBy("json_type").agg({"chars": "max", "*": "count"})
     expected = [("array", depth, 2 * depth - 1), ("number", 1, 2 * depth + 1)]
     assert tuples(summary, "json_type", "count(1)", "max(chars)") == expected

@@ -70,13 +70,15 @@ def test_restarts_count_no_page_twice_and_add_to_the_earlier_reports(spark, stor
     for landed in ("page_seq = 0", "page_seq = 0", "true"):
         ingest.resume_runs(store, pages.where(landed), runs)
     reports = tuples(store.read(REPORTS), "reported_at", "report_id", "fetched_count", "inserted_count", "status")
-    assert [row[2:] for row in reports] == [(2, 2, "running"), (4, 3, "running"), (6, 4, "running"), (6, 4, "completed")]
+    expected = [(2, 2, "running"), (4, 3, "running"), (6, 4, "running"), (6, 4, "completed")]
+    assert [row[2:] for row in reports] == expected
     assert len({row[1] for row in reports}) == 4
 
 
 def test_loads_use_and_extend_the_id_index_also_across_a_compaction(spark, store, as_if_huge):
     fill(store, ingested_events=[event(str(no)) for no in range(300)])
-    for first, last, sizes in [(290, 310, [300]), (305, 320, [300, 10]), (0, 330, [300, 20]), (325, 340, [300, 20, 10])]:
+    loads = [(290, 310, [300]), (305, 320, [300, 10]), (0, 330, [300, 20]), (325, 340, [300, 20, 10])]
+    for first, last, sizes in loads:
         write_queue.load_task_rows(store, frame(spark, WRITE_TASKS, [task(1, map(str, range(first, last)))]))
         assert stored_ids(store) == sorted(map(str, range(last)))
         assert [segment.id_count for segment in id_index.segments(store.last_commit())] == sizes

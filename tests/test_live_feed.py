@@ -190,7 +190,8 @@ def test_a_circle_of_cursors_that_is_longer_than_a_wave_fails(spark, store):
     def getter(request):
         return Reply(200, page(0, {"a": 5}, {"x": "y", "y": "z"}.get(request.cursor, "x"))["body"])
 
-    assert tuples(ingest_feeds(store, frame(spark, RUNS, [run()]), getter, FetchPolicy(pages_per_wave=2))) == [(1, "failed")]
+    statuses = ingest_feeds(store, frame(spark, RUNS, [run()]), getter, FetchPolicy(pages_per_wave=2))
+    assert tuples(statuses) == [(1, "failed")]
 
 
 def test_eight_chunks_stay_within_one_quota(spark, store):

@@ -38,7 +38,8 @@ def test_the_states_equal_going_through_the_replies_one_by_one(spark, folder):
     for now, request_id, run_id, status, *headers in tuples(requests.select(*told, replies.reset_at_ms()).distinct()):
         remaining, reset, delay, hit_at, recovering = states[run_id]
         if 200 <= status <= 299:
-            remaining, reset = (old if new is None else float(new) for old, new in zip((remaining, reset), headers, strict=True))
+            remaining = remaining if headers[0] is None else float(headers[0])
+            reset = reset if headers[1] is None else headers[1]
             delay, recovering = (delay / 2 if delay >= 200 else 0) if recovering else delay, False
         elif status == 429 and (hit_at is None or now - hit_at >= 2000):
             delay, hit_at, recovering = min(delay * 1.3, 8000) or 1000, now, True

@@ -24,7 +24,7 @@ def test_each_kind_of_trouble_ends_as_it_should(spark, store):
     recovered = [reply(event="e", then="old"), reply(400, asked="old"), reply(asked=cursor(T0 + 500), event="f")]
     scripts = [
         ("completed", [reply(latency_ms=45_000, event="a")]),
-        ("completed", [reply(latency_ms=45_001, event="too slow"), reply(attempt=2, body='{"da'), reply(attempt=3, event="b")]),
+        ("completed", [reply(latency_ms=45_001), reply(attempt=2, body='{"da'), reply(attempt=3, event="b")]),
         ("completed", [reply(403), reply(attempt=2, event="c"), reply(endpoint="events", event="not needed")]),
         ("completed", [reply(401), reply(400, 2), reply(endpoint="events", event="d")]),
         ("completed", recovered),
@@ -67,4 +67,5 @@ def test_a_worker_reads_a_page_as_spark_does(spark, folder):
             assert not row["readable"]
         else:
             assert row["readable"]
-            assert (read.oldest_time(), read.next_cursor) == (row["oldest"], row["next_cursor"] if row["has_more"] else None)
+            assert read.oldest_time() == row["oldest"]
+            assert read.next_cursor == (row["next_cursor"] if row["has_more"] else None)

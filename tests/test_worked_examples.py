@@ -10,7 +10,22 @@ import pytest
 from paged_events import schemas
 from paged_events.plans.chunks import plan_chunks
 from paged_events.queries import catalog
-from tests.helpers import START, T0, at, checkpoint, cursor, event, frame, page, report, request, run, task, tuples, write_table
+from tests.helpers import (
+    START,
+    T0,
+    at,
+    checkpoint,
+    cursor,
+    event,
+    frame,
+    page,
+    report,
+    request,
+    run,
+    task,
+    tuples,
+    write_table,
+)
 
 HOUR = 3_600_000
 START_MS = int(START.timestamp() * 1000)
@@ -34,7 +49,8 @@ def test_a_row_written_exactly_on_a_poll_belongs_to_it(result):
 
 
 def test_lag_percentiles_are_never_interpolated(result):
-    events = [event(str(lag), timestamp_ms=START_MS - lag) for lag in range(-1, 20)] + [event("x", feed_id=8, timestamp_ms=-1)]
+    events = [event(str(lag), timestamp_ms=START_MS - lag) for lag in range(-1, 20)]
+    events.append(event("before the epoch", feed_id=8, timestamp_ms=-1))
     assert result("ingestion_lag", events=events) == [(7, 21, 1, 9, 18, 19), (8, 1, 1, None, None, None)]
 
 
@@ -52,7 +68,9 @@ def test_a_checkpoint_counts_events_on_its_start_and_none_on_its_end(result):
 def test_a_hole_with_exactly_twenty_expected_events_is_reported(result):
     hours = [hour for hour in range(48) if hour not in (1, 25)]
     events = [
-        event(f"{busy}/{no}", hour * HOUR, feed_id=busy) for busy in (39, 40) for no, hour in enumerate(hours + [1] * busy)
+        event(f"{busy}/{no}", hour * HOUR, feed_id=busy)
+        for busy in (39, 40)
+        for no, hour in enumerate(hours + [1] * busy)
     ]
     assert result("detect_volume_holes", events=events) == [(40, T0 + 25 * HOUR, T0 + 26 * HOUR, 20)]
 
@@ -66,7 +84,8 @@ def test_only_a_readable_predecessor_can_break_a_link(result):
         page(6, {}, body="{}"),
         page(0, {}, chunk_no=1),
     ]
-    assert result("page_chain_audit", pages=pages * 2) == [(1, 0, 5, 2, 2, 1, True, False), (1, 1, 1, 0, 0, 0, False, True)]
+    expected = [(1, 0, 5, 2, 2, 1, True, False), (1, 1, 1, 0, 0, 0, False, True)]
+    assert result("page_chain_audit", pages=pages * 2) == expected
 
 
 def test_a_tie_on_a_page_edge_and_an_event_behind_the_crossing(result):
@@ -87,7 +106,8 @@ def test_a_cursor_chain_follows_cursors_and_not_page_numbers(result):
 def test_log_levels_on_the_bounds_of_their_severities(result):
     said = [(39.9, "run started"), (40, "run started"), (49.9, "stop requested"), (50, "Run complete"), ("60", "x")]
     lines = [*(json.dumps({"level": level, "msg": message}) for level, message in said), "[]", None]
-    assert result("run_history_from_logs", logs=[(no, 1, line) for no, line in enumerate(lines)]) == [(1, 7, 2, 2, 1, 2, "stopped")]
+    logs = [(no, 1, line) for no, line in enumerate(lines)]
+    assert result("run_history_from_logs", logs=logs) == [(1, 7, 2, 2, 1, 2, "stopped")]
 
 
 def test_key_order_makes_no_other_shape(result):
@@ -120,13 +140,17 @@ def test_a_run_covers_both_ends_of_its_range(result):
 
 
 def test_the_time_that_an_unfinished_chunk_reached_is_still_a_gap(result):
-    saved = [checkpoint(end_ms=T0 + 100, status="completed"), checkpoint(chunk_no=1, start_ms=T0 + 500, last_ts=T0 + 700)]
+    saved = [
+        checkpoint(end_ms=T0 + 100, status="completed"),
+        checkpoint(chunk_no=1, start_ms=T0 + 500, last_ts=T0 + 700),
+    ]
     assert result("feed_coverage_gaps", checkpoints=saved) == [(7, T0 + 100, T0 + 701)]
 
 
 def test_a_cursor_has_not_expired_at_its_expiry(result):
     cursors = [cursor(5.9, "e", START_MS), cursor(5, exp=START_MS - 1), cursor("5", exp=None), "abcde"]
-    assert result("decode_cursors", requests=[request(no, 0, request_cursor=own) for no, own in enumerate(cursors)]) == [
+    requests = [request(no, 0, request_cursor=own) for no, own in enumerate(cursors)]
+    assert result("decode_cursors", requests=requests) == [
         (0, 5, START_MS, False, False),
         (1, 5, START_MS - 1, True, True),
         (2, None, None, None, True),
@@ -162,7 +186,8 @@ def test_refusals_share_their_recovery(result):
 
 def test_a_request_exactly_two_seconds_after_the_opener_opens_a_burst(result):
     requests = [request(no, seconds, 429, chunk_no=no % 2) for no, seconds in enumerate([0, 1, 1.999999, 2])]
-    assert result("throttle_bursts", requests=requests) == [(1, 1, at(0), at(1.999999), 3, 2), (1, 2, at(2), at(2), 1, 1)]
+    expected = [(1, 1, at(0), at(1.999999), 3, 2), (1, 2, at(2), at(2), 1, 1)]
+    assert result("throttle_bursts", requests=requests) == expected
 
 
 def test_a_retry_after_exactly_its_back_off_is_patient(result):
@@ -217,4 +242,5 @@ def test_a_hundred_pending_writes_hold_the_workers_back(result):
 
 def test_chunks_are_numbered_without_gaps_across_blocks(spark):
     chunks = plan_chunks(frame(spark, schemas.RUNS, [run(partition_count=131_073)]))
-    assert tuple(chunks.selectExpr("count(*)", "count(DISTINCT chunk_no)", "max(chunk_no)").first()) == (131_073, 131_073, 131_072)
+    counts = chunks.selectExpr("count(*)", "count(DISTINCT chunk_no)", "max(chunk_no)").first()
+    assert counts == (131_073, 131_073, 131_072)
