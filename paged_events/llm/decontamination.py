@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paged_events.llm.arrays import Ragged, merge_intervals, ranges, runs
 from paged_events.llm.string_tiling import Tile, greedy_tiles
-from paged_events.llm.tasks import Columns, join_by_document, map_batches
+from paged_events.llm.tasks import Columns, join_findings, map_batches
 from paged_events.llm.words import Words, byte_classes, ngram_hashes
 from paged_events.storage.scratch import materialize_pass
 
@@ -89,7 +89,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The documents that leak no item, with all their columns."""
-    return join_by_document(docs, find_leaks(docs, benchmark, overlap).select("doc_id"), "left_anti")
+    return join_findings(docs, find_leaks(docs, benchmark, overlap).select("doc_id"), "left_anti")
 
 
 class _SeedIndex:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from paged_events.llm.arrays import runs
 from paged_events.llm.pigeonhole import Partitions, Similarity, link_sets
 from paged_events.llm.shared_keys import shared_entries
-from paged_events.llm.tasks import Columns, Scratch, join_by_document, map_batches, map_partitions, replace_columns
+from paged_events.llm.tasks import Columns, Scratch, join_findings, map_batches, map_partitions, replace_columns
 from paged_events.operators.components import connected_components
 from paged_events.operators.keyed import join_summary
 
@@ -46,14 +46,14 @@ def similarity_groups(docs: DataFrame, similarity: Similarity, block_bytes: int
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity, block_bytes: int = 2 << 20) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns."""
-    return join_by_document(docs, later_members(docs, similarity, block_bytes).select("doc_id"), "left_anti")
+    return join_findings(docs, later_members(docs, similarity, block_bytes).select("doc_id"), "left_anti")
 
 
 def later_members(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """The ``doc_id`` and ``component_id`` of the documents that aren't the first of their group."""
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     with Scratch() as scratch:
-        suspects = join_by_document(docs, scratch.table(_suspect_ids(docs, similarity)), "left_semi")
+        suspects = join_findings(docs, scratch.table(_suspect_ids(docs, similarity)), "left_semi")
         suspects = scratch.table(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))))
         firsts = suspects.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
         texts = scratch.table(firsts.withColumn("weight", F.octet_length("text") + _BYTES_PER_TEXT))

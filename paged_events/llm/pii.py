@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paged_events.llm.entities import GIVEN_NAMES, Detector, Mention
 from paged_events.llm.surrogates import Surrogates, spell
-from paged_events.llm.tasks import Columns, Scratch, join_by_document, map_batches, replace_columns
+from paged_events.llm.tasks import Columns, Scratch, join_findings, map_batches, replace_columns
 
 _ENTITY = ["kind", "identity"]
 _RETRIES = "_surrogate_attempts"
@@ -52,7 +52,7 @@ def replace_personal_data(
         attempts = F.collect_set(F.struct(*_ENTITY, "attempt")).alias(_RETRIES)
         retries = scratch.result(retried.groupBy("doc_id").agg(attempts))
     schema = "text string, surrogates array<struct<kind: string, start: int, stop: int>>"
-    return replace_columns(join_by_document(docs, retries, "left"), ["text", _RETRIES], rewrite, schema)
+    return replace_columns(join_findings(docs, retries, "left"), ["text", _RETRIES], rewrite, schema)
 
 
 def _retried_entities(entities: DataFrame, surrogates: Surrogates, scratch: Scratch) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.llm.rule_ensemble import RuleEnsemble
-from paged_events.llm.tasks import Columns, Scratch, join_by_document, replace_columns
+from paged_events.llm.tasks import Columns, Scratch, join_findings, replace_columns
 from paged_events.llm.text_statistics import STATISTICS, text_statistics
 
 _STATISTICS = f"struct<{', '.join(f'{name}: double' for name in STATISTICS)}>"
@@ -26,7 +26,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 30_000) -> RuleEn
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     with Scratch() as scratch:
         sample = scratch.table(present.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most_rows))
-        labelled = join_by_document(docs.select("doc_id", "text"), sample, "inner")
+        labelled = join_findings(docs.select("doc_id", "text"), sample, "inner")
         described = replace_columns(
             labelled, ["text"], lambda text: [text_statistics(text)], f"statistics {_STATISTICS}"
         )

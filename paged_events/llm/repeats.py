@@ -36,7 +36,7 @@ from paged_events.llm.arrays import (
 )
 from paged_events.llm.run_length_index import RunLengthIndex
 from paged_events.llm.shared_keys import shared_entries
-from paged_events.llm.tasks import Columns, Scratch, join_by_document, map_batches, map_partitions, replace_columns
+from paged_events.llm.tasks import Columns, Scratch, join_findings, map_batches, map_partitions, replace_columns
 from paged_events.operators.keyed import join_summary
 
 _INTERVALS = "doc_id bigint, start int, stop int"
@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 50, crowd: int = 16384) -
         keep[ranges(texts.offsets[rows] + starts, stops - starts)] = False
         return [Ragged.of_lengths(texts.values[keep], texts.totals(keep)).to_binary(), spans]
 
-    marked = join_by_document(docs, repeated_spans(docs, match_bytes, crowd), "left")
+    marked = join_findings(docs, repeated_spans(docs, match_bytes, crowd), "left")
     return replace_columns(marked, ["text", "spans"], cut, f"kept binary, {_SPANS}")
 
 
@@ -79,8 +79,8 @@ def repeated_spans(docs: DataFrame, match_bytes: int, crowd: int) -> DataFrame:
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
         digests = docs.select("doc_id", F.octet_length("text").alias("stop"), digest)
         copies = scratch.table(_later_copies(scratch.table(digests)))
-        originals = join_by_document(docs, copies.select("doc_id"), "left_anti")
-        suspects = join_by_document(docs, scratch.table(_merged(_suspect_intervals(originals, match_bytes))), "inner")
+        originals = join_findings(docs, copies.select("doc_id"), "left_anti")
+        suspects = join_findings(docs, scratch.table(_merged(_suspect_intervals(originals, match_bytes))), "inner")
         pieces = _pieces(suspects, match_bytes, _crowded_minimizers(suspects, match_bytes, crowd))
         return scratch.result(_merged(_matched_intervals(pieces, match_bytes).unionByName(copies)))
 

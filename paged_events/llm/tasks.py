@@ -4,8 +4,8 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
-from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -14,24 +14,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paged_events.operators.keyed import ROW_BYTES
 from paged_events.session import broadcast_bytes, configure
 from paged_events.storage.files import Location
 from paged_events.storage.scratch import materialize_pass, new_folder, scratch_table
 
-# NumPy needs some tens of bytes per byte of text, so this bounds the memory of a Python worker.
-BATCH_BYTES = 2 << 20
+_SETTINGS = {
+    # NumPy needs some tens of bytes per byte of text, so this bounds the memory of a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+    # What a task combines depends on its batches. Should a rerun differ, Spark must not mix both attempts' rows.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
+# Nested rows take about this much more in a broadcast hash table than as JSON text.
+_BYTES_PER_JSON_BYTE = 4
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_supplied_contexts: WeakSet[SparkContext] = WeakSet()
+
 Columns = list
 """The columns of a batch of result rows: Arrow arrays, NumPy arrays or lists."""
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Bound the session's Arrow batches, and send this library to its executors. Safe to call repeatedly."""
-    configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    _send_library(spark.sparkContext)
-    return spark
+    """Apply the settings that the operators rely on, and send this library to the executors. Safe to call again."""
+    for name, value in _SETTINGS.items():
+        spark.conf.set(name, value)
+    if spark.sparkContext not in _supplied_contexts:
+        _send_library(spark)
+        _supplied_contexts.add(spark.sparkContext)
+    return configure(spark)
 
 
 def map_partitions(
@@ -83,18 +97,18 @@ class Scratch(ExitStack):
             return materialize_pass(rows)
 
 
-def join_by_document(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join a written table of ``findings`` to the documents; null ids match each other.
+def join_findings(docs: DataFrame, findings: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
+    """Join a written table of ``findings`` to the documents; null keys match each other.
 
-    The findings are broadcast if they measure less than the session's limit, so that no text moves.
-    Otherwise both sides are shuffled. Columns of ``docs`` that the findings also have give way.
+    The findings are broadcast if they measure less than the session's limit, so that no text moves. Otherwise
+    both sides are shuffled and sorted. Either way a task that is run again sees its rows in the same order.
+    Columns of ``docs`` that the findings also have give way.
     """
-    size = findings.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    renamed = findings.withColumnRenamed("doc_id", "_found_in")
-    if size <= broadcast_bytes(docs.sparkSession):
-        renamed = F.broadcast(renamed)
-    docs = docs.drop(*(name for name in findings.columns if name != "doc_id"))
-    return docs.join(renamed, docs["doc_id"].eqNullSafe(renamed["_found_in"]), how).drop(renamed["_found_in"])
+    size = findings.agg(F.sum(ROW_BYTES + _BYTES_PER_JSON_BYTE * F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    is_small = (size or 0) <= broadcast_bytes(docs.sparkSession)
+    renamed = findings.withColumnRenamed(key, "_found_in").hint("broadcast" if is_small else "merge")
+    docs = docs.drop(*(name for name in findings.columns if name != key))
+    return docs.join(renamed, docs[key].eqNullSafe(renamed["_found_in"]), how).drop(renamed["_found_in"])
 
 
 @contextmanager
@@ -107,8 +121,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-@cache
-def _send_library(context: SparkContext) -> None:
+def _send_library(spark: SparkSession) -> None:
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         return  # It was imported from an archive, which the job's submitter has sent already.
@@ -116,7 +129,6 @@ def _send_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
     target = Location(spark, f"{new_folder(spark, package.name)}.zip")
     target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri)
+    spark.sparkContext.addPyFile(target.uri)
