@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, match_bytes: int = 50, crowd: int = 16384) -
         keep[ranges(texts.offsets[rows] + starts, stops - starts)] = False
         return [Ragged.of_lengths(texts.values[keep], texts.totals(keep)).to_binary(), spans]
 
-    marked = join_findings(docs, repeated_spans(docs, match_bytes, crowd), "left")
+    marked = _with_spans(docs, repeated_spans(docs, match_bytes, crowd), "left")
     return replace_columns(marked, ["text", "spans"], cut, f"kept binary, {_SPANS}")
 
 
@@ -80,11 +80,16 @@ def repeated_spans(docs: DataFrame, match_bytes: int, crowd: int) -> DataFrame:
         digests = docs.select("doc_id", F.octet_length("text").alias("stop"), digest)
         copies = scratch.table(_later_copies(scratch.table(digests)))
         originals = join_findings(docs, copies.select("doc_id"), "left_anti")
-        suspects = join_findings(docs, scratch.table(_merged(_suspect_intervals(originals, match_bytes))), "inner")
+        suspects = _with_spans(docs, scratch.table(_merged(_suspect_intervals(originals, match_bytes))), "inner")
         pieces = _pieces(suspects, match_bytes, _crowded_minimizers(suspects, match_bytes, crowd))
         return scratch.result(_merged(_matched_intervals(pieces, match_bytes).unionByName(copies)))
 
 
+def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Most documents of a large corpus have spans, so these are never broadcast."""
+    return docs.drop("spans").join(spans.hint("merge"), "doc_id", how)
+
+
 def _later_copies(digests: DataFrame) -> DataFrame:
     """A text that an earlier document has in full goes as a whole, and need not be indexed again."""
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
