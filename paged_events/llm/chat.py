@@ -1,7 +1,7 @@
 """Formatting conversations as training text with a loss mask, by the round trip of `chat_grammar`."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -10,64 +10,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.llm.chat_grammar import Template, Turn, unescape
-from paged_events.llm.tasks import Columns, map_partitions
+from paged_events.llm.tasks import Columns, join_findings, map_partitions
+from paged_events.storage.scratch import materialize_pass
 
-_FORMATTED = "conv_id bigint, first_turn bigint, part int, text string, loss_mask array<struct<start: int, stop: int>>"
-_DIGESTS = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string"
+_PLACE = "conv_id bigint, first_turn bigint, part int"
+_RENDERED = "text string, loss_mask array<struct<start: int, stop: int>>"
+_DIGEST = "struct<n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint>"
 _ROWS_PER_BATCH = 256
 
 
 def format_conversations(turns: DataFrame, template: Template, row_turns: int = 1024) -> DataFrame:
     """Render rows of (``conv_id``, ``turn``, ``role``, ``text``) as each conversation's ``text`` and ``loss_mask``.
 
-    A conversation whose turn numbers or rows go beyond ``row_turns`` is rendered in several rows, by several tasks.
-    Their texts, ordered by ``first_turn`` and ``part``, are the whole conversation.
+    A conversation of more than ``row_turns`` turns is rendered by several tasks, in rows whose ``is_whole`` is false.
+    Their texts, ordered by ``first_turn`` and ``part``, make up the conversation.
 
     A null text or role is empty. Rows without ``conv_id`` form one conversation. Null turns come first, rows with
     the same turn are ordered by role and text, and a repeated row is a turn of its own. Other columns are ignored.
     """
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, _), stretch in groupby(rows, itemgetter(0, 1)):
+        for (conv_id, _, is_whole), stretch in groupby(rows, itemgetter(0, 1, 2)):
             for part, own in enumerate(batched(stretch, row_turns)):
-                yield conv_id, own[0][2], part, *template.render(Turn(role, text) for *_, role, text in own)
+                yield conv_id, own[0][3], part, *template.render(Turn(role, text) for *_, role, text in own), is_whole
 
-    placed = turns.select(
-        F.col("conv_id").cast("bigint"),
-        F.floor(F.col("turn") / row_turns).alias("stretch"),
-        F.col("turn").cast("bigint"),
+    typed = turns.select(
+        *(F.col(name).cast("bigint") for name in ("conv_id", "turn")),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
+    long_ones = materialize_pass(typed.groupBy("conv_id").count().where(F.col("count") > row_turns))
+    stretch = F.when(F.isnotnull("count"), F.floor(F.col("turn") / row_turns)).alias("stretch")
+    placed = join_findings(typed, long_ones, "left", "conv_id").select(
+        "conv_id", stretch, F.isnull("count").alias("is_whole"), "turn", "role", "text"
+    )
     in_order = placed.repartition("conv_id", "stretch").sortWithinPartitions(*placed.columns)
-    return map_partitions(in_order, lambda batches: _as_batches(render(_as_rows(batches))), _FORMATTED)
+    return _map_rows(in_order, render, f"{_PLACE}, {_RENDERED}, is_whole boolean")
 
 
 def conversation_digests(formatted: DataFrame, template: Template) -> DataFrame:
     """Parse formatted conversations, and give each one's counts and digests to hold against its source.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn. ``loss_chars`` and ``loss_sha256`` cover the
-    unescaped text under the mask. A digest is sequential, so a conversation's rows stream through one task.
+    unescaped text under the mask. A whole conversation is digested where it lies. A digest is sequential, so the
+    rows of a longer one have to stream through one task.
     """
 
-    def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter(0)):
-            of_turns, of_loss, turn_count, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-            for _, text, mask in parts:
-                turns = template.parse(text)
-                trained = "".join(unescape(text[span["start"] : span["stop"]]) for span in mask)
-                of_turns.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
-                of_loss.update(trained.encode())
-                turn_count += len(turns)
-                loss_chars += len(trained)
-                formatted_chars += len(text)
-            yield conv_id, turn_count, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
-
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn", "part")
-    return map_partitions(
-        in_order.select("conv_id", "text", "loss_mask"),
-        lambda batches: _as_batches(digest(_as_rows(batches))),
-        f"{_DIGESTS}, formatted_chars bigint",
-    )
+    def digest(parts: Iterable[tuple[str, list[dict]]]) -> tuple:
+        of_turns, of_loss, turn_count, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+        for text, mask in parts:
+            turns = template.parse(text)
+            trained = "".join(unescape(text[span["start"] : span["stop"]]) for span in mask)
+            of_turns.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
+            of_loss.update(trained.encode())
+            turn_count += len(turns)
+            loss_chars += len(trained)
+            formatted_chars += len(text)
+        return turn_count, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+
+    def digest_whole_ones(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *place, text, mask, is_whole in rows:
+            yield (*place, None, None, digest([(text, mask)])) if is_whole else (*place, text, mask, None)
+
+    def digest_the_others(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, known), parts in groupby(rows, itemgetter(0, -1)):
+            yield conv_id, tuple(known.values()) if known else digest((text, mask) for *_, text, mask, _ in parts)
+
+    given = formatted.select("conv_id", "first_turn", "part", "text", "loss_mask", "is_whole")
+    partly = _map_rows(given, digest_whole_ones, f"{_PLACE}, {_RENDERED}, digest {_DIGEST}")
+    in_order = partly.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn", "part")
+    return _map_rows(in_order, digest_the_others, f"conv_id bigint, digest {_DIGEST}").select("conv_id", "digest.*")
+
+
+def _map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    return map_partitions(rows, lambda batches: _as_batches(work(_as_rows(batches))), schema)
 
 
 def _as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -63,6 +63,12 @@ def test_awkward_conversations_read_back_whole_however_they_are_split(spark, row
     assert conversation_digests(formatted, Template()).orderBy("conv_id").collect() == expected
 
 
+def test_a_short_conversation_is_one_row_whatever_its_turn_numbers(spark):
+    rows = [(1, turn, "user", str(turn), "x", "y") for turn in (10**12, -5, 0)]
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS), Template()).select("text", "is_whole")
+    assert formatted.collect() == [("[INST]-5[/INST][INST]0[/INST][INST]1000000000000[/INST]", True)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     formatted = format_conversations(spark.createDataFrame([], TURNS), Template())
     assert conversation_digests(formatted, Template()).collect() == []
