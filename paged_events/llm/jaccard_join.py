@@ -8,8 +8,8 @@ The pigeonhole filter (see `pigeonhole`) narrows the work three times and never
 3. A task joins one block, or two that meet on a list. It indexes segment subsets and their one-deletion
    neighbourhoods, probes the cheapest of them and verifies exactly. It returns a spanning forest, never all pairs.
 
-A large group of near copies is spread over many blocks. Its members that link to the group's anchor are known
-to be connected, so their blocks never meet each other.
+A large group of near copies is spread over many blocks, all of which get the same few guests. The members that link
+to one guest are known to be connected, so they never meet each other again.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,7 @@ from paged_events.operators.keyed import join_summary
 
 # Every text weighs this much more than its bytes, which also bounds the number of texts in a block.
 _BYTES_PER_TEXT = 512
+_GUESTS_OF_EACH_KIND = 12
 
 
 def similarity_groups(docs: DataFrame, similarity: Similarity, block_bytes: int = 2 << 20) -> DataFrame:
@@ -61,8 +62,8 @@ def later_members(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
         blocks = scratch.table(_blocks(postings, texts, block_bytes))
 
         # Within blocks every text is its own cohort, so that all pairs are tried.
-        guests = blocks.select("block", F.col("anchor").alias("doc_id"))
-        tiles = blocks.select("block", "doc_id").union(guests).distinct().withColumn("cohort", F.col("doc_id"))
+        residents = blocks.select("block", "doc_id").union(_guests(blocks, postings, texts, block_bytes))
+        tiles = residents.distinct().withColumn("cohort", F.col("doc_id"))
         within = scratch.table(_link_tiles(tiles.withColumnRenamed("block", "tile"), texts, similarity, block_bytes))
         tiles = _tiles_between(postings.join(scratch.table(_cohorts(blocks, within)), "doc_id"))
         between = _link_tiles(tiles, texts, similarity, block_bytes)
@@ -111,7 +112,7 @@ def _rarest_segments(segments: DataFrame) -> DataFrame:
     whole = by_cost.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank = F.col("segments") - F.count("*").over(whole) + F.row_number().over(by_cost)
     ranked = shared.withColumns({"rank": rank, "anchor": F.mode("head", deterministic=True).over(whole)})
-    return ranked.where(F.col("rank") <= F.col("differences") + 1).select("doc_id", "signature", "anchor")
+    return ranked.where(F.col("rank") <= F.col("differences") + 1).select("doc_id", "signature", "head", "anchor")
 
 
 def _blocks(postings: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
@@ -123,12 +124,27 @@ def _blocks(postings: DataFrame, texts: DataFrame, block_bytes: int) -> DataFram
     return join_summary(anchored, parts, ["anchor"]).select("doc_id", "anchor", "parts", block.alias("block"))
 
 
+def _guests(blocks: DataFrame, postings: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
+    """For each block of a split anchor: the first of the anchor's texts, and those that head most of their lists."""
+    split, weights = blocks.where(F.col("parts") > 1), texts.select("doc_id", "weight")
+    heads = postings.drop("anchor").join(split, "doc_id").groupBy("anchor", F.col("head").alias("doc_id")).count()
+
+    def best(candidates: DataFrame, *order: Column | str) -> DataFrame:
+        ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("anchor").orderBy(*order)))
+        few = ranked.where(F.col("rank") <= _GUESTS_OF_EACH_KIND).join(weights, "doc_id")
+        return few.where((F.col("rank") - 1) * F.col("weight") < block_bytes // 4).select("anchor", "doc_id")
+
+    invited = best(split, "doc_id").union(best(heads, F.desc("count"), "doc_id"))
+    return split.select("anchor", "block").distinct().join(invited, "anchor").drop("anchor")
+
+
 def _cohorts(blocks: DataFrame, links: DataFrame) -> DataFrame:
-    """Group the texts between which nothing is left to find: those of a block, or those linked to one split anchor."""
+    """Group the texts between which nothing is left to find: those of one block, or those with a guest as root."""
     roots = links.groupBy(F.col("node").alias("doc_id")).agg(F.min("parent").alias("root"))
-    with_anchor = (F.col("parts") > 1) & (F.col("root") <= F.col("anchor"))
-    cohort = F.when(with_anchor, F.xxhash64("root")).otherwise(F.col("block"))
-    return blocks.join(roots, "doc_id", "left").select(
+    rooted = blocks.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    reach = rooted.where(F.col("parts") > 1).groupBy("root").agg((F.min("block") < F.max("block")).alias("is_guest"))
+    cohort = F.when(F.col("is_guest"), F.xxhash64("root")).otherwise(F.col("block"))
+    return join_summary(rooted, reach, ["root"], "left").select(
         "doc_id", cohort.alias("cohort"), F.xxhash64(cohort, "block").alias("block")
     )
 

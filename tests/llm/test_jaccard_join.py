@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from paged_events.llm import queries
+from paged_events.llm import jaccard_join, queries
 from paged_events.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from paged_events.llm.pigeonhole import Similarity, link_sets
 from tests.llm.corpora import AWKWARD_TEXTS, documents, edited, random_words
@@ -55,6 +55,21 @@ def test_groups_that_span_many_blocks_lose_no_link(spark, as_if_huge, similarity
     assert sorted(result.collect()) == brute_force(texts, similarity)
 
 
+def test_a_large_group_behind_an_outlier_is_not_compared_block_against_block(spark, monkeypatch):
+    words, tile_rows = random_words(random.Random(0), 200), []
+    texts = [" ".join(words[:170]), *(f"{' '.join(words)} own{number}" for number in range(3000))]
+    tiles_between = jaccard_join._tiles_between
+
+    def counted(postings):
+        tile_rows.append(tiles_between(postings).count())
+        return tiles_between(postings)
+
+    monkeypatch.setattr(jaccard_join, "_tiles_between", counted)
+    groups = similarity_groups(documents(spark, enumerate(texts)), STRICT, block_bytes=100_000)
+    assert sorted(groups.groupBy("component_id").count().collect()) == [(0, 1), (1, 3000)]
+    assert tile_rows[0] < 2 * len(texts)
+
+
 def test_awkward_rows_and_a_pair_exactly_at_the_threshold(spark):
     twelve = "a b c d e f g h i j k l"
     texts = dict(enumerate([*AWKWARD_TEXTS, *AWKWARD_TEXTS, "Hi There", "hi\tthere\n", "É", "é", twelve, twelve[:-2]]))
