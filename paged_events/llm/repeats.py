@@ -48,7 +48,7 @@ _PIECES_AT_ONCE = 1 << 17
 _HASHED_AT_ONCE = 1 << 15
 
 
-def remove_repeats(docs: DataFrame, match_bytes: int = 50, crowd: int = 16384) -> DataFrame:
+def remove_repeats(docs: DataFrame, match_bytes: int = 50, crowd: int = 2048) -> DataFrame:
     """Replace ``text`` by the ``kept`` UTF-8 bytes and the removed byte ``spans``, which are maximal and ascending.
 
     A byte is removed if it lies in ``match_bytes`` bytes that a document with a smaller ``doc_id`` has too. A cut
@@ -188,21 +188,26 @@ def _long_matches(chunk: pa.RecordBatch, match_bytes: int) -> Columns:
     """The intervals of the chunk's pieces that a piece of an earlier document, with the same key, has too."""
     doc_ids, starts = chunk["doc_id"].to_numpy(), chunk["start"].to_numpy()
     numbers, distinct = dense_ids(chunk["piece"])
-    rows, halvings, is_later = _halvings(chunk["key"].to_numpy(), doc_ids)
-
-    def distinct_pieces(half: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
-        pairs, of_row = np.unique(halvings[half] << 32 | numbers[rows[half]], return_inverse=True)
-        return Ragged.of_bytes(distinct.take(pairs & 0xFFFFFFFF)), pairs >> 32, of_row
-
-    index = RunLengthIndex.build(*distinct_pieces(~is_later)[:2])
-    *patterns, pattern_of_row = distinct_pieces(is_later)
-    lengths = index.matching_statistics(*patterns)
-    # A match that is only the rest of the one before it covers nothing new.
-    is_new = np.diff(lengths.values, prepend=0) >= 0
-    matches = Ragged(np.arange(len(is_new)), lengths.offsets).where(is_new & (lengths.values >= match_bytes))
-    places = matches.take(pattern_of_row)
-    firsts = places.values + (starts[rows[is_later]] - lengths.offsets[pattern_of_row]).repeat(places.lengths)
-    return [doc_ids[rows[is_later]].repeat(places.lengths), firsts, firsts + lengths.values[places.values]]
+    # Every document after a piece's first fares alike, so one of them stands for all.
+    is_copy = doc_ids > _least_per_number(numbers, doc_ids)[numbers]
+    proxy_of_row, _ = dense_ids(2 * numbers + is_copy)
+    proxies = np.unique(proxy_of_row, return_index=True)[1]
+    members, halvings, is_later = _halvings(chunk["key"].to_numpy()[proxies], doc_ids[proxies])
+
+    def pieces(chosen: np.ndarray) -> tuple[Ragged, np.ndarray]:
+        return Ragged.of_bytes(distinct.take(numbers[proxies[members[chosen]]])), halvings[chosen]
+
+    index = RunLengthIndex.build(*pieces(~is_later & ~is_copy[proxies[members]]))
+    lengths = index.matching_statistics(*pieces(is_later))
+    places = np.flatnonzero(lengths.values >= match_bytes)
+    patterns = lengths.row_at(places)
+    firsts = places - lengths.offsets[patterns]
+    owners = members[is_later][patterns] << 32
+    firsts, stops = merge_intervals(owners | firsts, owners | firsts + lengths.values[places])
+    by_proxy = Ragged(np.arange(len(firsts)), np.searchsorted(firsts, np.arange(len(proxies) + 1) << 32))
+    found = by_proxy.take(proxy_of_row)
+    shifted = (starts.repeat(found.lengths) + (ends[found.values] & 0xFFFFFFFF) for ends in (firsts, stops))
+    return [doc_ids.repeat(found.lengths), *shifted]
 
 
 def _halvings(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

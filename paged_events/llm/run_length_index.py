@@ -53,14 +53,13 @@ class RunLengthIndex:
 
         All patterns are streamed side by side, each with its present row, text position and match length.
         """
-        longest_first = np.argsort(-patterns.lengths, kind="stable")
-        ends, symbol_bases = patterns.offsets[1:][longest_first], collections[longest_first] << 8
-        row, position, length = np.full(len(ends), -1), np.zeros_like(ends), np.zeros_like(ends)
-        statistics = np.zeros(len(patterns.values), np.int64)
-        for step, count in enumerate(len(patterns) - np.bincount(patterns.lengths).cumsum()[:-1], 1):
-            places = ends[:count] - step
-            symbols = symbol_bases[:count] | patterns.values[places]
-            row, position, length = self._extend(symbols, row[:count], position[:count], length[:count])
+        statistics, bases = np.zeros(len(patterns.values), np.int64), collections << 8
+        starts, places = patterns.offsets[:-1], patterns.offsets[1:]
+        row, position, length = np.full(len(places), -1), np.zeros_like(places), np.zeros_like(places)
+        while len(active := np.flatnonzero(places > starts)):
+            starts, places, bases = starts[active], places[active] - 1, bases[active]
+            symbols = bases | patterns.values[places]
+            row, position, length = self._extend(symbols, row[active], position[active], length[active])
             statistics[places] = length
         return Ragged(statistics, patterns.offsets)
 
