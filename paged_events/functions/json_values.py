@@ -33,7 +33,7 @@ _LARGEST_EXACT_DOUBLE = 2.0**53
 _LEAST_REFUSED_BYTES = 1000
 
 # A number that the parser keeps as a double: one with an exponent, or with more digits than a decimal holds.
-_DOUBLE = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE])"
+_DOUBLE = r"[:,\[]\s*+-?([0-9](?:[0-9.]*+[eE][0-9+-]++|[0-9.]{38,}+))"
 
 # The escapes of the first and the second half of a surrogate pair.
 _HIGH_HALF = r"\\u[dD][89abAB].."
@@ -139,7 +139,7 @@ def with_json(
     parsed, first = with_plain_json(rows, text, name)
     refused = first.variant.isNull() & (F.octet_length(text) >= _LEAST_REFUSED_BYTES)
     alters_strings = refused | has_lone_surrogate(text)
-    check = ParserCheck(refused, alters_strings, alters_strings | text.rlike(_DOUBLE))
+    check = ParserCheck(refused, alters_strings, alters_strings | _has_inexact_double(text))
     tamed = exactly(exact_json.tamed, F.when(refused, text), "string")
     visited = parsed.withColumns({"_tamed": tamed} | {column: make(check) for column, make in further.items()})
     either = F.when(F.isnull("_tamed"), F.array(name)).otherwise(_parse_to_end(F.col("_tamed")))
@@ -194,6 +194,16 @@ def has_lone_surrogate(text: Column) -> Column:
     return text.contains("\\u") & text.rlike(lone)
 
 
+def _has_inexact_double(text: Column) -> Column:
+    """Whether a number comes back from a double with other digits. Most, such as 1.768e9, don't."""
+
+    def digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, r"\.|[eE].*", ""), F.lit("0"))
+
+    doubles = F.regexp_extract_all(text, F.lit(_DOUBLE))
+    return F.exists(doubles, lambda number: digits(number) != digits(number.try_cast("double").cast("string")))
+
+
 def _parse_to_end(text: Column) -> Column:
     """An array that holds the VARIANT ``[value, seal]`` if ``text`` is JSON and is empty otherwise.
 

@@ -25,6 +25,7 @@ REFUSED = {
 }
 ALTERED = {
     "beyond a double": "1e400",
+    "below a double": "-1e-400",
     "beyond a decimal": FORTY_DIGITS,
     "exponent": "9007199254740993e0",
     "cut emoji": r'"cut \ud83d"',
@@ -59,11 +60,11 @@ def test_a_load_stores_every_item_exactly_and_completes_no_chunk_early(spark, st
     stored = dict(tuples(store.read(EVENTS), "event_id", "payload"))
     assert [name for name, value in EXTREME.items() if stored.pop(name) != item(name, value)] == []
     assert stored == {f"beside {name}": item(f"beside {name}") for name in EXTREME}
-    assert tuples(store.read(CHECKPOINTS), "fetched_count", "status") == [(20, "running")]
+    assert tuples(store.read(CHECKPOINTS), "fetched_count", "status") == [(2 * len(EXTREME), "running")]
 
 
 def test_ordinary_pages_never_reach_python(spark):
-    ordinary = page_of(0, item("3e4-1e9", r'["\ud83d\ude00 é",-1.25,12345678901234567890]'))
+    ordinary = page_of(0, item("3e4-1e9", r'["\ud83d\ude00 é",-1.25,1.7680E+9,-25e-7,0e0,12345678901234567890]'))
     assert tuples(parse_pages(frame(spark, PAGES, [ordinary])), "read_exactly", "fetched") == [(False, 1)]
 
 
