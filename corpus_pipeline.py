@@ -4,6 +4,10 @@
 
 Each stage takes all that the one before it kept, and its result is written to the shared folder before the next
 begins. So a lost executor costs a part of one stage at most.
+
+Every stage takes texts of any length and an empty table, and passes further columns on whatever their names. A null
+text counts as empty: it is scored as such, resembles and leaks nothing, stays null, and has no ids. A row without
+``doc_id`` is in no group. Rows with the same ``doc_id`` are taken for one document, and stay or go together.
 """
 
 import argparse
@@ -38,12 +42,13 @@ def use_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Replace personal data and credentials, and keep ``n_chars`` true."""
     packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("given"))
     rewritten = replace_personal_data(packed, queries.surrogate_key(spark))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    n_chars = F.when(F.size("surrogates") > 0, F.length("text")).otherwise(F.col("given.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": n_chars}
     return rewritten.select(*(changed.get(name, F.col("given")[name]).alias(name) for name in docs.columns))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids`` and their number."""
+    """Replace each text by its token ``ids`` and ``n_tokens``. Columns that have those names give way."""
     encoded = bpe.encode(docs, queries.tokenizer_file(queries.BYTE_TOKENIZER))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
