@@ -25,6 +25,7 @@ from paged_events.llm.shared_keys import shared_entries
 from paged_events.llm.tasks import Columns, Scratch, join_findings, map_batches, map_partitions, replace_columns
 from paged_events.operators.components import connected_components
 from paged_events.operators.keyed import join_summary
+from paged_events.session import shuffle_partitions
 
 # Every text weighs this much more than its bytes, which also bounds the number of texts in a block.
 _BYTES_PER_TEXT = 512
@@ -174,8 +175,9 @@ def _link_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity, bloc
             yield [doc_ids[parents != doc_ids], parents[parents != doc_ids]]
 
     filled = tiles.join(texts.select("doc_id", "weight", "text"), "doc_id")
-    in_order = filled.repartition("tile").sortWithinPartitions("tile", "doc_id")
-    return map_partitions(in_order, link, "node bigint, parent bigint")
+    # Near copies compress so well that Spark would merge their partitions, although they are the most work.
+    dealt = filled.repartition(shuffle_partitions(tiles.sparkSession), "tile")
+    return map_partitions(dealt.sortWithinPartitions("tile", "doc_id"), link, "node bigint, parent bigint")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch], least_weight: int) -> Iterator[pa.Table]:

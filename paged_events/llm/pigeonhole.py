@@ -6,7 +6,7 @@ units, ``h + 1`` in all: in some segment the sets then differ in fewer shingles
 segments depends on the size band of the smaller set.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -72,6 +72,7 @@ class Partitions:
         home, lowest = np.searchsorted(_BAND_LIMITS, [sizes, -(-sizes * over // under)])
         band_counts = np.where(sizes > 0, home - lowest + 1, 0)
         self.row, self.band = np.repeat(np.arange(len(sets)), band_counts), ranges(lowest, band_counts)
+        self.set_count = len(sets)
         self.at_home = self.band == home[self.row]
         limits = _BAND_LIMITS[self.band]
         self.differences = np.minimum(sizes[self.row], limits) * (under - over) // over
@@ -95,14 +96,20 @@ class Partitions:
 
 
 def link_sets(sets: Ragged, cohorts: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """For each set, the lowest row that a chain of similar pairs reaches. Pairs within a cohort aren't tried."""
-    sizes, roots = sets.lengths, np.arange(len(sets))
-    present = np.zeros(sets.values.max(initial=0) + 1, bool)
-    for row, others in _candidates(Partitions(sets, similarity)):
-        others = others[(roots[others] != roots[row]) & (cohorts[others] != cohorts[row])]
-        others = others[(sizes[others] - (others < row) < sizes[row]) & similarity.holds(sizes[others], sizes[row])]
+    """For each set, the lowest row that a chain of similar pairs reaches.
+
+    Each set, the largest first, looks for partners among the smaller ones. Pairs within a cohort aren't tried, nor
+    those that are connected already.
+    """
+    sizes, roots, partitions = sets.lengths, np.arange(len(sets)), Partitions(sets, similarity)
+    index, present = _SegmentIndex(partitions), np.zeros(sets.values.max(initial=0) + 1, bool)
+    ranks = np.argsort(np.argsort(sizes, kind="stable"))
+    for partition in np.argsort(-ranks[partitions.row]):
+        row = partitions.row[partition]
+        is_open = (ranks < ranks[row]) & (roots != roots[row]) & (cohorts != cohorts[row])
+        is_open &= similarity.holds(sizes, sizes[row])
+        others = np.flatnonzero(is_open & index.candidates(partition)) if is_open.any() else ()
         if len(others):
-            others = np.flatnonzero(np.bincount(others))
             present[sets[row]] = True
             theirs = sets.take(others)
             common = theirs.totals(present[theirs.values])
@@ -113,33 +120,39 @@ def link_sets(sets: Ragged, cohorts: np.ndarray, similarity: Similarity) -> np.n
     return roots
 
 
-def _candidates(partitions: Partitions) -> Iterator[tuple[int, np.ndarray]]:
-    """For each partition, its row and rows among which are all its similar sets of that band.
+class _SegmentIndex:
+    """The segment subsets of every set, and their one-deletion neighbourhoods, in the set's own band.
 
     A segment's first unit looks up the equal subsets. Its second looks up the subsets with one shingle more or
-    less. Each costs the length of the lists that it reads, and the cheapest ``differences + 1`` are taken.
+    less. Each costs the length of the lists that it reads.
     """
-    signatures, deletions, segment_of = partitions.signatures, partitions.deletions(), partitions.segment_of_member
-    rows, indexed = partitions.row[signatures.rows()], partitions.at_home[signatures.rows()]
-    subsets = _InvertedIndex(signatures.values[indexed], rows[indexed])
-    neighbourhoods = _InvertedIndex(deletions[indexed[segment_of]], rows[segment_of][indexed[segment_of]])
-    equal, smaller = subsets.find(signatures.values), subsets.find(deletions)
-    larger = neighbourhoods.find(signatures.values)
-    first_costs = subsets.lengths[equal] - indexed
-    second_costs = neighbourhoods.lengths[larger]
-    np.add.at(second_costs, segment_of, subsets.lengths[smaller])
-    # A second unit presupposes the first, so it must not come earlier in the order of costs.
-    costs = np.stack([first_costs, np.maximum(first_costs, second_costs)])
-
-    for number, row in enumerate(partitions.row):
-        start, stop = signatures.offsets[number : number + 2]
-        own_costs = costs[:, start:stop].ravel()
-        cheapest = np.argsort(own_costs, kind="stable")[: partitions.differences[number] + 1]
-        if own_costs[cheapest[-1]]:
-            units = np.bincount(cheapest % (stop - start), minlength=stop - start)
-            members = slice(*partitions.member_offsets[number : number + 2])
-            lists = np.append(equal[start:stop][units > 0], smaller[members][units[segment_of[members] - start] == 2])
-            yield row, np.append(subsets.read(lists), neighbourhoods.read(larger[start:stop][units == 2]))
+
+    def __init__(self, partitions: Partitions):
+        signatures, deletions, segment_of = partitions.signatures, partitions.deletions(), partitions.segment_of_member
+        rows, indexed = partitions.row[signatures.rows()], partitions.at_home[signatures.rows()]
+        self._partitions = partitions
+        self._subsets = _InvertedIndex(signatures.values[indexed], rows[indexed])
+        self._neighbourhoods = _InvertedIndex(deletions[indexed[segment_of]], rows[segment_of][indexed[segment_of]])
+        self._equal, self._smaller = self._subsets.find(signatures.values), self._subsets.find(deletions)
+        self._larger = self._neighbourhoods.find(signatures.values)
+        first_costs = self._subsets.lengths[self._equal] - indexed
+        second_costs = self._neighbourhoods.lengths[self._larger]
+        np.add.at(second_costs, segment_of, self._subsets.lengths[self._smaller])
+        # A second unit presupposes the first, so it must not come earlier in the order of costs.
+        self._costs = np.stack([first_costs, np.maximum(first_costs, second_costs)])
+
+    def candidates(self, partition: int) -> np.ndarray:
+        """Mark the sets that the cheapest ``differences + 1`` units find, which include all similar ones."""
+        partitions = self._partitions
+        start, stop = partitions.signatures.offsets[partition : partition + 2]
+        by_cost = np.argsort(self._costs[:, start:stop].ravel(), kind="stable")
+        units = np.bincount(by_cost[: partitions.differences[partition] + 1] % (stop - start), minlength=stop - start)
+        members = slice(*partitions.member_offsets[partition : partition + 2])
+        smaller = self._smaller[members][units[partitions.segment_of_member[members] - start] == 2]
+        found = np.zeros(partitions.set_count, bool)
+        found[self._subsets.read(np.append(self._equal[start:stop][units > 0], smaller))] = True
+        found[self._neighbourhoods.read(self._larger[start:stop][units == 2])] = True
+        return found
 
 
 class _InvertedIndex:
