@@ -26,8 +26,9 @@ _NO_MERGE = np.iinfo(np.int32).max
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Replace ``text`` by its token ``ids``, as the tokenizers library gives them, without a shuffle.
 
-    No special token is added, and nothing is truncated or padded. A null or empty text has no ids.
-    Every row gives one row and keeps its other columns, except one that is named ``ids``.
+    No special token is added, and nothing is truncated or padded. A null or empty text has no ids. Every row gives
+    one row and keeps its other columns, except one that is named ``ids``. Texts are read whole, however long, and an
+    empty table gives no rows.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(tokenizer_file))
 
@@ -40,8 +41,9 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Replace ``ids`` by the ``text`` that they spell, special tokens included.
 
-    A null list gives the empty text, null and unknown ids are skipped, and bytes that are no UTF-8 become
-    U+FFFD. Every row gives one row and keeps its other columns, except one that is named ``text``.
+    A null list gives the empty text, null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
+    Every row gives one row and keeps its other columns, except one that is named ``text``. Lists are read whole,
+    however long, and an empty table gives no rows.
     """
     vocabulary = encoded.sparkSession.sparkContext.broadcast(Vocabulary.load(tokenizer_file))
 

@@ -25,8 +25,9 @@ def format_conversations(turns: DataFrame, template: Template, row_turns: int =
     A conversation of more than ``row_turns`` turns is rendered by several tasks, in rows whose ``is_whole`` is false.
     Their texts, ordered by ``first_turn`` and ``part``, make up the conversation.
 
-    A null text or role is empty. Rows without ``conv_id`` form one conversation. Null turns come first, rows with
-    the same turn are ordered by role and text, and a repeated row is a turn of its own. Other columns are ignored.
+    A null text or role is empty. Rows without ``conv_id`` form one conversation. Null turns come first, rows with the
+    same turn are ordered by role and text, and a repeated row is a turn of its own. Other columns are ignored. Texts
+    are read whole, however long, and an empty table gives no rows.
     """
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:

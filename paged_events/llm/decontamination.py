@@ -69,7 +69,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -
     """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and its most covered one.
 
     ``item_id`` and ``coverage`` are null for a clean document, as any with a null or empty text is. Ties go to the
-    smaller item. Rows with the same ``doc_id``, null included, are judged together.
+    smaller item. Rows with the same ``doc_id``, null included, are judged together. Texts are read whole, however
+    long, and an empty table gives no rows. Other columns are ignored.
     """
     worst = F.min(F.struct((-F.col("coverage")).alias("negated"), "item_id"))
     leaks = find_leaks(docs, benchmark, overlap).groupBy(F.col("doc_id").alias("leaking_id"))

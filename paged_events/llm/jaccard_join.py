@@ -36,8 +36,9 @@ def similarity_groups(docs: DataFrame, similarity: Similarity, block_bytes: int
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links reach.
 
     A null or empty text, or one without words, has no shingles and links with nothing. So does a row without
-    ``doc_id``, whose component is null. Rows with the same ``doc_id`` are taken for copies, and each gets its
-    result. Other columns are ignored. ``block_bytes`` sizes the tasks and changes no result.
+    ``doc_id``, whose component is null. Rows with the same ``doc_id`` are taken for copies, and each gets its result.
+    Other columns are ignored. ``block_bytes`` sizes the tasks and changes no result. Texts are read whole, however
+    long, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sizes = replace_columns(texts, ["text"], lambda text: [similarity.hashed_sets(text).lengths], "n_shingles bigint")

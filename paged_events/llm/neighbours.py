@@ -30,8 +30,9 @@ def nearest_neighbours(
     finds its own id. All vectors are indexed, but the hashes are tuned to ``recall`` on at most ``sample_rows`` of
     them; a ``recall`` of 1 searches by brute force. A task holds about ``task_rows`` vectors and as many queries.
 
-    Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite number, or
-    hasn't the most common length. Rows with the same id are taken for copies and count once.
+    Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite number, or hasn't
+    the most common length. Rows with the same id are taken for copies and count once. If either table is empty, there
+    are no rows.
     """
     prepare(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)

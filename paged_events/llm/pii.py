@@ -26,9 +26,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text``, and add ``surrogates``: the kind of each and its place, in code points, in the new text.
 
-    Keep ``key`` secret, since it lets its holder test guesses. A text without mentions stays as it is, also a null
-    or empty one. Every row gives one row, whether its ``doc_id`` is null or repeated, and keeps its other columns
-    except one named ``surrogates``. The real values lie in the shared folder while this call runs.
+    Keep ``key`` secret, since it lets its holder test guesses. A text without mentions stays as it is, also a null or
+    empty one. Every row gives one row, whether its ``doc_id`` is null or repeated, and keeps its other columns except
+    one named ``surrogates``. The real values lie in the shared folder while this call runs. Texts are read whole,
+    however long, and an empty table gives no rows.
     """
     detector, surrogates = Detector(given_names), Surrogates(key, given_names)
 

@@ -39,7 +39,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 30_000) -> RuleEn
 def score(docs: DataFrame, model: RuleEnsemble, name: str = "score") -> DataFrame:
     """Add each document's probability of being good as the column ``name``, without a shuffle.
 
-    A null text is scored as the empty one. Every row keeps its columns, except one that has that name.
+    A null text is scored as the empty one. Every row keeps its columns, except one that has that name. Texts are read
+    whole, however long, and an empty table gives no rows.
     """
 
     def describe(text: pa.Array) -> Columns:

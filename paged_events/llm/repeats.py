@@ -51,11 +51,11 @@ _HASHED_AT_ONCE = 1 << 15
 def remove_repeats(docs: DataFrame, match_bytes: int = 50, crowd: int = 2048) -> DataFrame:
     """Replace ``text`` by the ``kept`` UTF-8 bytes and the removed byte ``spans``, which are maximal and ascending.
 
-    A byte is removed if it lies in ``match_bytes`` bytes that a document with a smaller ``doc_id`` has too. A cut
-    may fall inside a character. Repeats within one document stay. A null text counts as empty. A row without
-    ``doc_id`` is kept whole and removes nothing from others. Rows with the same ``doc_id`` are taken for copies,
-    and each gets the result. Other columns stay, unless they have the name of a new one. ``crowd`` is about the
-    number of documents from which a minimizer is split up.
+    A byte is removed if it lies in ``match_bytes`` bytes that a document with a smaller ``doc_id`` has too. A cut may
+    fall inside a character. Repeats within one document stay. A null text counts as empty. A row without ``doc_id``
+    is kept whole and removes nothing from others. Rows with the same ``doc_id`` are taken for copies, and each gets
+    the result. Other columns stay, unless they have the name of a new one. ``crowd`` is about the number of documents
+    from which a minimizer is split up. Texts are read whole, however long, and an empty table gives no rows.
     """
 
     def cut(column: pa.Array, spans: pa.Array) -> Columns:

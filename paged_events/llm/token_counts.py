@@ -28,7 +28,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``n_tokens`` and the segment trees, ``char_tree`` and ``token_tree``. Store the result to edit it later.
 
     A null text becomes the empty one and has no tokens. Every row gives one row, without a shuffle, and keeps its
-    other columns unless they have the name of a new one.
+    other columns unless they have the name of a new one. Texts are read whole, however long, and an empty table gives
+    no rows.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(tokenizer_file))
 

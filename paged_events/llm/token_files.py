@@ -28,9 +28,10 @@ def write_token_files(
     """Write the ids of all documents, each followed by ``end_id``, to the new ``folder``.
 
     ``tokenize`` gives the ids of a batch of texts; `library_tokens.library_tokenizer` makes one. It runs in the task
-    that compresses, after the sort, which would otherwise tokenize again to sample its bounds. A block ends with
-    the document that fills it to ``block_ids``. A null or empty text is written as just its end id. Null
-    ``doc_id`` come first, and rows with the same one are all written, ordered by text. Other columns are ignored.
+    that compresses, after the sort, which would otherwise tokenize again to sample its bounds. A block ends with the
+    document that fills it to ``block_ids``. A null or empty text is written as just its end id. Null ``doc_id`` come
+    first, and rows with the same one are all written, ordered by text. Other columns are ignored. Texts are written
+    whole, however long, and an empty table gives files without blocks.
     """
     in_order = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id")
     numbered = in_order.sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
