@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from paged_events.functions.expressions import MAX_LONG, MIN_LONG
@@ -37,10 +37,8 @@ def insert_events(
     new = first_per_key(copies, ["event_id"], order)
     for known_ids in stored_ids_of_batch(transaction, copies.select("event_id")):
         new = new.join(known_ids, "event_id", "left_anti")
-    written = Observation()
-    stamped = fill_in(new).withColumn("ingested_at", F.current_timestamp())
-    added = transaction.append(EVENTS, stamped.observe(written, F.count("*").alias("rows")))
-    transaction.commit.counts[EVENTS_ADDED] = written.get.get("rows", 0)
+    added = transaction.append(EVENTS, fill_in(new).withColumn("ingested_at", F.current_timestamp()))
+    transaction.commit.counts[EVENTS_ADDED] = added.count()
     return added
 
 

@@ -1,6 +1,6 @@
 """The reports with which an ingest tells how far its workers have come."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paged_events.operators.ordered import running_sum, scan_in_order
@@ -28,9 +28,9 @@ def page_reports(pages: DataFrame) -> DataFrame:
 
 def append_reports(transaction: Transaction, reports: DataFrame) -> None:
     """Add reports to the commit of the events that they count. Their new ids rise in each chunk's reading order."""
-    properties, written = transaction.commit.properties, Observation()
+    properties = transaction.commit.properties
     if _LAST_REPORT_ID not in properties and transaction.commit.folders_of(REPORTS):
-        properties[_LAST_REPORT_ID] = transaction.read(REPORTS).agg(F.max("report_id")).first()[0] or 0
+        properties[_LAST_REPORT_ID] = _highest_id(transaction.read(REPORTS)) or 0
     last_id, is_page = properties.get(_LAST_REPORT_ID, 0), F.col("status") == RUNNING
     stamped = reports.orderBy(*PAGE_KEY, ~is_page).withColumns(
         {
@@ -40,5 +40,8 @@ def append_reports(transaction: Transaction, reports: DataFrame) -> None:
             "db_tx_ms": F.lit(None).cast("int"),
         }
     )
-    transaction.append(REPORTS, stamped.select(REPORTS.columns).observe(written, F.max("report_id").alias("last_id")))
-    properties[_LAST_REPORT_ID] = written.get.get("last_id") or last_id
+    properties[_LAST_REPORT_ID] = _highest_id(transaction.append(REPORTS, stamped.select(REPORTS.columns))) or last_id
+
+
+def _highest_id(reports: DataFrame) -> int | None:
+    return reports.agg(F.max("report_id")).first()[0]

@@ -142,6 +142,7 @@ class ChunkReader:
                 self._handle_failure(logged["http_status"])
             state.not_before_ms = max(state.not_before_ms, self._clock.now_ms() + self._limit.delay_ms)
         state.not_before_ms, state.delay_ms = max(state.not_before_ms, self._limit.open_at_ms()), self._limit.delay_ms
+        state.failed |= state.not_before_ms - self._clock.now_ms() > self._policy.longest_wait_ms
         yield self._chunk | {"state": vars(state)}
 
     def _has_work(self) -> bool:
@@ -156,8 +157,7 @@ class ChunkReader:
             wait_ms = max(self._state.not_before_ms - now_ms, 0) or self._limit.reserve(now_ms)
             if not wait_ms:
                 return True
-            self._state.failed = wait_ms > self._policy.longest_wait_ms
-            if self._state.failed or now_ms + wait_ms > deadline_ms:
+            if wait_ms > self._policy.longest_wait_ms or now_ms + wait_ms > deadline_ms:
                 return False
             self._clock.pause(wait_ms)
         return False

@@ -199,6 +199,17 @@ def test_eight_chunks_stay_within_one_quota(spark, store):
     assert tuples(store.read(REQUESTS).groupBy("http_status").count()) == [(200, 28)]
 
 
+def test_a_wait_beyond_the_wave_holds_up_no_other_run_and_one_of_days_fails(spark, store):
+    def getter(request):
+        reply, seconds = Source({})(request), {2: "1.5", 3: "999999"}.get(request.feed_id, "0")
+        return Reply(200, reply.body, {"Retry-After": seconds} if ':950"' in reply.body else {})
+
+    runs = frame(spark, RUNS, [run(no, feed_id=no, batch_size=15) for no in (1, 2, 3)])
+    statuses = ingest_feeds(store, runs, getter, FetchPolicy(wave_ms=1000))
+    assert tuples(statuses) == [(1, "completed"), (2, "completed"), (3, "failed")]
+    assert [commit.counts.get("events_added") for commit in store.history()] == [None, 20 + 15 + 15, 5]
+
+
 def test_teams_of_one_run_keep_to_their_share_of_the_quota():
     limit, sent = RateLimit(teams=4), 0
     while not limit.reserve(0):
