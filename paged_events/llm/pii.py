@@ -41,7 +41,7 @@ def replace_personal_data(
     def rewrite(column: pa.Array, retries: pa.Array) -> Columns:
         texts, places = column.to_pylist(), [[]] * len(column)
         for row, text, own in _detect(column, detector):
-            attempts = {(retry["kind"], retry["identity"]): retry["attempt"] for retry in retries[row].as_py() or ()}
+            attempts = {retry["tag"]: retry["attempt"] for retry in retries[row].as_py() or ()}
             texts[row], places[row] = _rewrite(text, own, surrogates, attempts)
         return [texts, places]
 
@@ -50,27 +50,29 @@ def replace_personal_data(
         mentions = scratch.table(map_batches(texts, list_mentions, "doc_id bigint, kind string, identity string"))
         entities = scratch.table(mentions.where(F.col("kind") != "given_name").select(*_ENTITY).distinct())
         retried = mentions.join(_retried_entities(entities, surrogates, scratch), _ENTITY)
-        attempts = F.collect_set(F.struct(*_ENTITY, "attempt")).alias(_RETRIES)
+        attempts = F.collect_set(F.struct("tag", "attempt")).alias(_RETRIES)
         retries = scratch.result(retried.groupBy("doc_id").agg(attempts))
     schema = "text string, surrogates array<struct<kind: string, start: int, stop: int>>"
     return replace_columns(join_findings(docs, retries, "left"), ["text", _RETRIES], rewrite, schema)
 
 
 def _retried_entities(entities: DataFrame, surrogates: Surrogates, scratch: Scratch) -> DataFrame:
-    """The entities whose first surrogate collided, each with the ``attempt`` that gave it a free one.
+    """The entities whose first surrogate collided, each with its ``tag`` and the ``attempt`` that gave a free one.
 
     Of those that draw the same free surrogate in one attempt, the smallest keeps it. The others draw again.
     """
 
     def draw(batch: pa.RecordBatch) -> Columns:
-        return [*batch.columns, list(map(surrogates.identity, *batch.to_pydict().values()))]
+        *entities, attempts = batch.to_pydict().values()
+        tags, drawn = map(surrogates.tag, *entities), map(surrogates.identity, *entities, attempts)
+        return [*batch.columns, list(tags), list(drawn)]
 
     taken = entities.select("kind", F.col("identity").alias("surrogate"))
-    waiting, retried = entities, entities.withColumn("attempt", F.lit(0)).limit(0)
+    waiting, retried = entities, entities.withColumns({"attempt": F.lit(0), "tag": F.lit("")}).limit(0)
     is_first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("identity")) == 1
     for attempt in count():
         trying = waiting.select(*_ENTITY, F.lit(attempt).alias("attempt"))
-        drawn = map_batches(trying, draw, "kind string, identity string, attempt int, surrogate string")
+        drawn = map_batches(trying, draw, "kind string, identity string, attempt int, tag string, surrogate string")
         checked = drawn.join(taken.withColumn("is_taken", F.lit(True)), ["kind", "surrogate"], "left")
         judged = scratch.table(checked.withColumn("keeps", F.col("is_taken").isNull() & is_first))
         settled, waiting = judged.where("keeps"), judged.where(~F.col("keeps"))
@@ -87,11 +89,11 @@ def _detect(texts: pa.Array, detector: Detector) -> Iterator[tuple[int, str, lis
 
 
 def _rewrite(
-    text: str, mentions: list[Mention], surrogates: Surrogates, attempts: dict[tuple[str, str], int]
+    text: str, mentions: list[Mention], surrogates: Surrogates, attempts: dict[str, int]
 ) -> tuple[str, list[tuple[str, int, int]]]:
     parts, places, position, growth = [], [], 0, 0
     for start, stop, kind, identity in mentions:
-        surrogate = surrogates.identity(kind, identity, attempts.get((kind, identity), 0))
+        surrogate = surrogates.identity(kind, identity, attempts.get(surrogates.tag(kind, identity), 0))
         spelled = spell(kind, surrogate, text[start:stop])
         parts += [text[position:start], spelled]
         places.append((kind, start + growth, start + growth + len(spelled)))

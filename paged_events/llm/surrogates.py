@@ -75,6 +75,10 @@ class Surrogates:
                 alternatives = (lambda _: _HEX_DIGITS) if set(real) <= set(_HEX_DIGITS) else _same_script
                 return _look_alike(real + "0" * extra, choose, alternatives)
 
+    def tag(self, kind: str, real: str) -> str:
+        """A name for the entity that can be stored without giving it away."""
+        return hmac.digest(self._key, f"tag {kind} {real}".encode(), "sha256")[:16].hex()
+
     def _chooser(self, kind: str, real: str, attempt: int) -> Choose:
         seed = hmac.digest(self._key, f"{kind} {attempt} {real}".encode(), "sha256")
         draws = (hashlib.blake2b(draw.to_bytes(8), key=seed, digest_size=8).digest() for draw in count())
