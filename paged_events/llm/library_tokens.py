@@ -1,13 +1,14 @@
 """Token ids from any tokenizer of the tokenizers library."""
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -63,28 +64,36 @@ class _Encoder:
         cuts[texts.offsets] = True
         words = Ragged(data, np.flatnonzero(cuts))
         numbers, distinct = dense_ids(words.to_binary())
-        ids = self._ids_of(distinct).take(numbers)
-        return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, texts.offsets)]).to_lists()
+        ids = Ragged.of_bytes(self._ids_of(distinct).take(numbers))
+        firsts = ids.offsets[np.searchsorted(words.offsets, texts.offsets)]
+        return Ragged(ids.values.view(np.int32), firsts // 4).to_lists()
 
-    def _ids_of(self, distinct: pa.Array) -> Ragged:
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Each word's 32-bit ids as bytes, which Arrow copies faster than lists."""
         keys = _WordCache.keys(Ragged.of_bytes(distinct))
         is_known, known = self._cache.get(keys)
-        words = [word.decode(errors="replace") for word in distinct.filter(~is_known).to_numpy(zero_copy_only=False)]
-        calls = [self._encode_words(some) for some in batched(words, _WORDS_PER_CALL)]
-        both = pa.concat_arrays([known.to_lists(), *calls])
-        self._cache.put(keys[~is_known], Ragged.of_lists(both[len(known) :]))
-        return Ragged.of_lists(both).take(np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1)
-
-    def _encode_words(self, words: Sequence[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        words = pc.ascii_ltrim(distinct.filter(~is_known).view(pa.string()), " ").view(pa.binary())
+        new = self._encode_words([word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)])
+        self._cache.put(keys[~is_known], new)
+        values, lengths = np.append(known.values, new.values), np.append(known.lengths, new.lengths)
+        both = Ragged.of_lengths(values.view(np.uint8), 4 * lengths).to_binary()
+        return both.take(np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1)
+
+    def _encode_words(self, words: list[str]) -> Ragged:
         word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
-        first_tokens = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        return Ragged(np.array(encoding.ids, np.int32), first_tokens).to_lists()
+        ids, token_starts = [], [word_starts[:0]]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            text = " ".join(words[first : first + _WORDS_PER_CALL])
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            token_starts.append(np.fromiter(map(itemgetter(0), encoding.offsets), np.int64) + word_starts[first])
+        return Ragged(np.array(ids, np.int32), np.searchsorted(np.concatenate(token_starts), word_starts))
 
 
 class _WordCache:
-    """The ids of words met before, in 128 MB. A word has one slot, and takes it over from whichever word was there.
+    """The ids of words met before, in 128 MB.
 
+    A new word takes over its slot, unless the word there has been asked for since the last such attempt.
     A slot holds the word itself, so a hit is never wrong. Words or ids that don't fit into one aren't kept.
     """
 
@@ -92,7 +101,7 @@ class _WordCache:
     _SLOT = np.dtype([("key", np.uint64, 3), ("count", np.int32), ("ids", np.int32, _IDS)])
 
     def __init__(self):
-        self._slots = np.zeros(self._SLOTS, self._SLOT)
+        self._slots, self._is_in_use = np.zeros(self._SLOTS, self._SLOT), np.zeros(self._SLOTS, bool)
 
     @classmethod
     def keys(cls, words: Ragged) -> np.ndarray:
@@ -105,8 +114,10 @@ class _WordCache:
 
     def get(self, keys: np.ndarray) -> tuple[np.ndarray, Ragged]:
         """Which words are known, and their ids."""
-        slots = self._slots.take(self._places(keys))
-        is_known = (slots["key"] == keys).all(axis=1)
+        places = self._places(keys)
+        slots = self._slots.take(places)
+        is_known = np.logical_and.reduce([held == own for held, own in zip(slots["key"].T, keys.T, strict=True)])
+        self._is_in_use[places[is_known]] = True
         ids = slots["ids"][np.arange(self._IDS) < (slots["count"] * is_known)[:, None]]
         return is_known, Ragged.of_lengths(ids, slots["count"][is_known])
 
@@ -115,7 +126,10 @@ class _WordCache:
         slots = np.zeros(len(fitting), self._SLOT)
         slots["key"], slots["count"] = keys[fitting], ids.lengths[fitting]
         slots["ids"][np.arange(self._IDS) < slots["count"][:, None]] = ids.take(fitting).values
-        self._slots[self._places(slots["key"])] = slots
+        places = self._places(slots["key"])
+        is_free = ~self._is_in_use[places]
+        self._slots.put(places[is_free], slots.compress(is_free))
+        self._is_in_use[places] = False
 
     def _places(self, keys: np.ndarray) -> np.ndarray:
         return mix(mix(keys[:, 0] + keys[:, 2]) + keys[:, 1]).view(np.int64) & self._SLOTS - 1

@@ -23,7 +23,9 @@ from paged_events.llm.arrays import dense_ids, offsets_of
 MAGIC = b"CMR1"
 
 _HEADER = struct.Struct("<4I")
-_LANE_IDS = 1024
+# No power of two, at which turning lanes into steps would keep hitting the same cache lines.
+_LANE_IDS = 1000
+_STEPS_PER_REFRESH = 128
 _WEIGHT_BITS = 9
 _SYMBOL_BITS = 22
 _CONFIDENCES = 16
@@ -141,11 +143,13 @@ class _Model:
         hit_one, hit_two = self._one.learn(symbols), self._two.learn(symbols)
         sizes = self._scale * self._frequencies.take(symbols) + self._mass_one * hit_one + self._mass_two * hit_two
 
-        np.add.at(self._symbol_counts, symbols, 1)
-        np.add.at(self._outcome_counts.ravel(), 3 * self._situation + (hit_one | hit_two) + hit_two, 1)
+        # The counts settle early. From then on, every fourth step is enough to follow them.
+        if self._steps < _STEPS_PER_REFRESH or self._steps % 4 == 0:
+            np.add.at(self._symbol_counts, symbols, 1)
+            np.add.at(self._outcome_counts.ravel(), 3 * self._situation + (hit_one | hit_two) + hit_two, 1)
         self._before_last, self._last = self._last, symbols
         self._steps += 1
-        if self._steps.bit_count() == 1 or self._steps % 128 == 0:
+        if self._steps.bit_count() == 1 or self._steps % _STEPS_PER_REFRESH == 0:
             self._refresh()
         return starts.view(np.uint64), sizes.view(np.uint64)
 
@@ -153,7 +157,8 @@ class _Model:
         spare = (1 << self._frequency_bits) - len(self._symbol_counts)
         self._frequencies = 1 + (4 * self._symbol_counts + 1) * spare // max((4 * self._symbol_counts + 1).sum(), 1)
         self._below = offsets_of(self._frequencies)
-        self._symbol_at = np.repeat(np.arange(len(self._frequencies), dtype=np.int32), self._frequencies)
+        symbols = np.arange(len(self._frequencies), dtype=np.min_scalar_type(len(self._frequencies)))
+        self._symbol_at = symbols.repeat(self._frequencies)
         _, one, two = self._outcome_counts.T * ((1 << _WEIGHT_BITS) - 1) // self._outcome_counts.sum(axis=1)
         self._weights = (1 << _WEIGHT_BITS) - one - two, one << self._frequency_bits, two << self._frequency_bits
 
